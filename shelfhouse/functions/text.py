@@ -30,6 +30,24 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _map_tokens(text: Column, convert: Callable[[Column, Column], Column]) -> Column:
+    """``convert(token, negated)`` for each token. A token is negated by the one just before it."""
+
+    def converted(found: Column) -> Column:
+        return F.transform(
+            found, lambda token, place: convert(token, F.get(found, place - 1).isin(*NEGATIONS))
+        )
+
+    return _once(tokens(text), converted)
+
+
+def marked_negations(text: Column) -> Column:
+    """The tokens of a text, with 'not ' in front of each negated one."""
+    return _map_tokens(
+        text, lambda token, negated: F.concat(F.when(negated, "not ").otherwise(""), token)
+    )
+
+
 def sentiment(text: Column, polarity: Callable[[Column], Column]) -> Column:
     """A score from -1 to 1: (positive - negative hits) / (all hits + 1). Null gives null.
 
@@ -37,18 +55,15 @@ def sentiment(text: Column, polarity: Callable[[Column], Column]) -> Column:
     word counting after Hu and Liu, "Mining and Summarizing Customer Reviews" (KDD 2004).
     """
 
-    def hits(found: Column) -> Column:
-        def signed(token: Column, place: Column) -> Column:
-            negated = F.get(found, place - 1).isin(*NEGATIONS)
-            return polarity(token) * F.when(negated, -1).otherwise(1)
-
-        return F.array_compact(F.transform(found, signed))
+    def signed(token: Column, negated: Column) -> Column:
+        return polarity(token) * F.when(negated, -1).otherwise(1)
 
     def score(signs: Column) -> Column:
         return F.aggregate(signs, F.lit(0), lambda total, sign: total + sign) / (F.size(signs) + 1)
 
+    hits = F.array_compact(_map_tokens(text, signed))
     # Spelling out when the score is null lets Spark test that without computing the score.
-    return F.when(text.isNotNull(), F.coalesce(_once(_once(tokens(text), hits), score), F.lit(0.0)))
+    return F.when(text.isNotNull(), F.coalesce(_once(hits, score), F.lit(0.0)))
 
 
 def summary(

@@ -8,8 +8,10 @@ from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import search_json
 from shelfhouse.plans.reports import book_ratings
 from shelfhouse.plans.search import SEARCHED_COLUMNS, THEME_QUERIES, SearchIndex, query_table
+from shelfhouse.plans.semantic_search import search_by_meaning
 from shelfhouse.queries.common import INCREMENT, incoming_books, raw_books
 from shelfhouse.sources.inputs import read_input
+from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Warehouse
 
 WELL_RATED = 4.0
@@ -21,6 +23,10 @@ def _indexed(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(search_json.parse_requests(read_input(spark, data_dir, "search_requests")))
+
+
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: one row per term and book, with the counts that scoring needs."""
     index = open_index(_indexed(spark, data_dir))
@@ -53,11 +59,18 @@ def search_well_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON response for each saved search. An invalid request is marked and fails no other."""
-    requests = search_json.parse_requests(read_input(spark, data_dir, "search_requests"))
+    requests = _saved_searches(spark, data_dir)
     index = SearchIndex.for_queries(raw_books(spark, data_dir), requests)
     return search_json.answer_requests(index, requests)
 
 
+def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each valid saved search, the books closest in meaning, whether or not a word matches."""
+    requests = _saved_searches(spark, data_dir)
+    hits = search_by_meaning(open_index(_indexed(spark, data_dir)), requests.where("is_valid"))
+    return hits.withColumnRenamed("query_id", "request_id")
+
+
 def parse_search_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged JSON responses as one typed row per returned book."""
     return search_json.returned_books(read_input(spark, data_dir, "search_log"))
