@@ -1,5 +1,6 @@
 """Readable names for language codes."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -54,5 +55,5 @@ MAIN_LANGUAGES = {code: ALL_LANGUAGES[code] for code in ("eng", "spa", "jpn")}
 
 def language_name(code: Column, names: Mapping[str, str] = ALL_LANGUAGES) -> Column:
     """The name of a code, which must match exactly. An unlisted code is its own name."""
-    lookup = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(lookup.cast("map<string,string>"), code), code)
+    lookup = F.from_json(F.lit(json.dumps(dict(names))), "map<string,string>")
+    return F.coalesce(F.try_element_at(lookup, code), code)

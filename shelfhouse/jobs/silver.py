@@ -120,7 +120,9 @@ def extend_silver(
 def _first_arrivals(books: DataFrame, arrival: str) -> DataFrame:
     """Of each book, the records that came in the first increment to hold it."""
     first = books.groupBy("book_id").agg(F.min(arrival).alias("_first"))
-    return join_totals(books, first, "book_id").where(F.col(arrival) == F.col("_first"))
+    # As an equality this would become a second join key, and with null arrivals match nothing.
+    is_late = F.coalesce(F.col(arrival) > F.col("_first"), F.lit(False))
+    return join_totals(books, first, "book_id").where(~is_late)
 
 
 def described_links(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:

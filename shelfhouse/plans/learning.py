@@ -20,16 +20,18 @@ _SENTIMENT_PENALTY = 2.0
 _RATING_PENALTY = 8.0
 # An author's record is averaged with this many imagined books that are rated just as predicted.
 _AUTHOR_PRIOR_BOOKS = 1.5
-_LOWEST_RATING, _MIDDLE_RATING, _HIGHEST_RATING = 1.0, 3.0, 5.0
 
 
 def _held_out() -> Column:
     return (F.col("book_id") % 5 == 0).alias("held_out")
 
 
-def _reported(value: Column, low: float, default: float, high: float) -> Column:
-    """A prediction within its scale, rounded so that the order of sums in training cannot show."""
-    value = F.coalesce(value, F.lit(default))
+def _reported(value: Column, low: float, high: float) -> Column:
+    """A prediction within its scale, or the middle of the scale if nothing could be learned.
+
+    It is rounded so that the order of the sums in training does not show.
+    """
+    value = F.coalesce(value, F.lit((low + high) / 2))
     return F.round(F.least(F.greatest(value, F.lit(low)), F.lit(high)), 4)
 
 
@@ -48,7 +50,7 @@ def learned_sentiment(books: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.avg("sentiment").alias("label"), F.count("*").alias("weight"))
     )
     predict = fit_ridge(materialize(texts.join(verdicts, "book_id")), _SENTIMENT_PENALTY)
-    score = _reported(F.col("prediction"), -1.0, 0.0, 1.0)
+    score = _reported(F.col("prediction"), -1.0, 1.0)
     return predict(texts).select("book_id", _held_out(), score.alias("ai_sentiment"))
 
 
@@ -67,7 +69,7 @@ def _rating_examples(books: DataFrame) -> DataFrame:
         F.get(split_names(F.col("authors")), 0).alias("lead_author"),
     )
     rating = F.col("average_rating")
-    rated = books.where(rating.between(_LOWEST_RATING, _HIGHEST_RATING)).groupBy("book_id")
+    rated = books.where(rating.between(*records.RATING_SCALE)).groupBy("book_id")
     return described.join(rated.agg(exact_mean(rating).alias("known_rating")), "book_id", "left")
 
 
@@ -86,7 +88,7 @@ def predicted_ratings(books: DataFrame) -> DataFrame:
     effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _AUTHOR_PRIOR_BOOKS)
     effects = predict(training).groupBy("lead_author").agg(effect.alias("effect"))
     rating = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
-    rating = _reported(rating, _LOWEST_RATING, _MIDDLE_RATING, _HIGHEST_RATING)
+    rating = _reported(rating, *records.RATING_SCALE)
     return join_totals(predict(examples), effects, "lead_author", "left").select(
         "book_id", "known_rating", _held_out(), rating.alias("predicted_rating")
     )

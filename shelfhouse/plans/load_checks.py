@@ -1,12 +1,16 @@
 """What a load did to the records, and what an increment changed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfhouse.functions.languages import language_name
+from shelfhouse.functions.names import split_names
 from shelfhouse.operators.audits import differences
 from shelfhouse.operators.joins import narrowed_to
 from shelfhouse.plans import records
 
+PLAUSIBLE_YEARS = (-3000, 2100)
+
 
 def conflicting_versions(books: DataFrame) -> DataFrame:
     """The book ids with more than one record, and the number of facts they multiply into."""
@@ -22,6 +26,34 @@ def conflicting_versions(books: DataFrame) -> DataFrame:
     return repeated.withColumn("fact_count", F.col("row_count") * F.col("version_count"))
 
 
+def _doubts() -> dict[str, Column]:
+    """Values that load without complaint but distort Gold or never reach it."""
+    year, code = F.col("original_publication_year"), F.col("language_code")
+    return {
+        "no_book_id": F.col("book_id").isNull(),
+        "no_author": F.size(split_names(F.concat_ws("", "authors"))) == 0,
+        "fractional_year": year != F.rint(year),
+        "implausible_year": ~year.between(*PLAUSIBLE_YEARS),
+        "unnamed_language": language_name(code) == code,
+        "rating_off_scale": ~F.col("average_rating").between(*records.RATING_SCALE),
+        "description_without_words": ~F.col("description").rlike(r"[\p{L}\p{N}]"),
+    }
+
+
+def doubtful_values(books: DataFrame) -> DataFrame:
+    """For each ``doubt``: the ``row_count``, how many rows raise it, and the lowest id of those."""
+    findings = [
+        F.struct(
+            F.lit(name).alias("doubt"),
+            F.count("*").alias("row_count"),
+            F.count_if(applies).alias("doubtful_rows"),
+            F.min(F.when(applies, F.col("book_id"))).alias("example_book_id"),
+        )
+        for name, applies in _doubts().items()
+    ]
+    return books.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+
+
 def row_outcomes(
     known: DataFrame, increment: DataFrame, first_id: int = records.FIRST_INCREMENT_ID
 ) -> DataFrame:

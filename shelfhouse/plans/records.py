@@ -13,6 +13,9 @@ VERSION_COLUMNS = ("title", "image_url", "description")
 # Ids below this one belong to the first load: an increment leaves such records in Bronze.
 FIRST_INCREMENT_ID = 50001
 
+# The lowest and the highest rating that a reader can give.
+RATING_SCALE = (1.0, 5.0)
+
 
 def version_digest() -> Column:
     """What tells a record's version from the other versions of its book."""

@@ -27,7 +27,7 @@ THEME_QUERIES = (
 
 _K1, _B = 1.2, 0.75
 _SCORE_UNITS = 1_000_000
-_PUSHED_TERMS = 1_000
+PUSHED_TERMS = 1_000
 
 
 def documents(books: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ def query_terms(queries: DataFrame) -> DataFrame:
 
 def _few_terms(wanted: DataFrame) -> list[str] | None:
     """The wanted terms, or None if they are too many to be written into a filter."""
-    first = wanted.select("term").distinct().take(_PUSHED_TERMS + 1)
-    return [row.term for row in first] if len(first) <= _PUSHED_TERMS else None
+    first = wanted.select("term").distinct().take(PUSHED_TERMS + 1)
+    return [row.term for row in first] if len(first) <= PUSHED_TERMS else None
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,7 @@
 """Queries that describe the data: previews, profiles, conflicts and sketched figures."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfhouse.jobs.audits import previews
@@ -19,14 +21,23 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     return previews(warehouse)
 
 
+def _for_both_loads(
+    spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return union_all(
+        labelled(check(read_input(spark, data_dir, name).select(BOOK_RECORD.names)), table_name=name)
+        for name in ("raw_books", "incoming_books")
+    )
+
+
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column of the first load beside the same of the deliveries, to spot a bad load."""
+    return _for_both_loads(spark, data_dir, profile_columns)
 
-    def profile(name: str) -> DataFrame:
-        books = read_input(spark, data_dir, name).select(BOOK_RECORD.names)
-        return labelled(profile_columns(books), table_name=name)
 
-    return union_all(map(profile, ("raw_books", "incoming_books")))
+def bronze_doubtful_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the first load and the deliveries hold values that are well typed but not right."""
+    return _for_both_loads(spark, data_dir, load_checks.doubtful_values)
 
 
 def conflicting_book_versions(spark: SparkSession, data_dir: str) -> DataFrame:

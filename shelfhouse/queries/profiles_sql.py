@@ -1,6 +1,8 @@
 """The results of the exact profiling queries in DuckDB SQL."""
 
+from shelfhouse.functions.languages import ALL_LANGUAGES
 from shelfhouse.model import BOOK_RECORD, TEXT
+from shelfhouse.queries.common_sql import NAMES, tokens
 
 BRONZE_COLUMN_PROFILE = " UNION ALL ".join(
     f"""
@@ -13,6 +15,26 @@ BRONZE_COLUMN_PROFILE = " UNION ALL ".join(
     for column in BOOK_RECORD
 )
 
+_DOUBTS = {
+    "no_book_id": "book_id IS NULL",
+    "no_author": f"authors IS NULL OR len({NAMES}) = 0",
+    "fractional_year": "original_publication_year % 1 <> 0",
+    "implausible_year": "original_publication_year NOT BETWEEN -3000 AND 2100",
+    "unnamed_language": f"language_code NOT IN {tuple(ALL_LANGUAGES)}",
+    "rating_off_scale": "average_rating NOT BETWEEN 1 AND 5",
+    "description_without_words": f"len({tokens('description')}) = 0",
+}
+
+BRONZE_DOUBTFUL_VALUES = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{doubt}' AS doubt, count(*) AS row_count,
+        count(*) FILTER ({applies}) AS doubtful_rows,
+        min(book_id) FILTER ({applies}) AS example_book_id
+    FROM {table}"""
+    for table in ("raw_books", "incoming_books")
+    for doubt, applies in _DOUBTS.items()
+)
+
 CONFLICTING_BOOK_VERSIONS = """
     SELECT book_id, count(*) AS row_count,
         count(DISTINCT [title, image_url, description]) AS version_count,

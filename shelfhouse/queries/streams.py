@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfhouse.jobs.gold import gold_overview
 from shelfhouse.model import AUTHOR_PERFORMANCE, DIM_AUTHOR, RAW_BOOKS
 from shelfhouse.queries import common
 from shelfhouse.sources.inputs import read_input
@@ -34,17 +35,29 @@ def _replay(rows: DataFrame, arrival: str, start: Callable[[DataFrame], Streamin
         start(read_feed(rows.sparkSession, feed, rows.schema)).awaitTermination()
 
 
-def stream_stage_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze after every file that landed in the increment stage was appended exactly once."""
-    warehouse, root = Warehouse.temporary(spark), scratch_folder(spark)
+def _replay_uploads(warehouse: Warehouse, data_dir: str, arrival: str, to_gold: bool) -> None:
+    spark, root = warehouse.spark, scratch_folder(warehouse.spark)
     stage = create_stage(spark, root, common.INCREMENT_STAGE)
     uploads = read_input(spark, data_dir, "stage_files")
-    for wave in _waves(uploads.where(F.col("stage_name") == common.INCREMENT_STAGE), "uploaded_at"):
+    for wave in _waves(uploads.where(F.col("stage_name") == common.INCREMENT_STAGE), arrival):
         land_uploads(wave, root)
-        loading.start_stage_to_bronze(warehouse, stage).awaitTermination()
+        loading.start_loading_stage(warehouse, stage, to_gold=to_gold).awaitTermination()
+
+
+def stream_stage_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after every file that landed in the increment stage was appended exactly once."""
+    warehouse = Warehouse.temporary(spark)
+    _replay_uploads(warehouse, data_dir, "uploaded_at", to_gold=False)
     return warehouse.read(RAW_BOOKS).select("file_id", *RAW_BOOKS.schema.names)
 
 
+def incremental_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of Gold after each file of the increment stage was applied, by id, as it landed."""
+    warehouse = common.with_all_layers(spark, data_dir)
+    _replay_uploads(warehouse, data_dir, "file_id", to_gold=True)
+    return gold_overview(warehouse)
+
+
 def stream_deliveries_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors' Gold figures after each delivery was carried through all three layers."""
     warehouse = common.with_all_layers(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from shelfhouse.queries.common_sql import BOOK_COLUMNS, NAMES, mean, warehouse
 from shelfhouse.queries.enrichment_sql import enriched
+from shelfhouse.queries.gold_sql import OVERVIEW_OF_GOLD
 from shelfhouse.queries.search_sql import LOGGED_RESPONSES
 from shelfhouse.queries.stages_sql import STAGED_RECORDS
 
@@ -9,6 +10,10 @@ STREAM_STAGE_TO_BRONZE = f"""WITH {STAGED_RECORDS}
     SELECT file_id, {BOOK_COLUMNS} FROM staged
     WHERE reason IS NULL AND stage_name = 'books_incremental_stage'"""
 
+INCREMENTAL_FILE_STREAM = f"""
+    WITH landed AS ({STREAM_STAGE_TO_BRONZE}),
+    {warehouse(later="landed", arrival="dense_rank() OVER (ORDER BY file_id)")} {OVERVIEW_OF_GOLD}"""
+
 STREAM_DELIVERIES_TO_GOLD = f"""
     WITH {warehouse(later="incoming_books", arrival="dense_rank() OVER (ORDER BY delivery_no)")}
     FROM gold_author_performance"""

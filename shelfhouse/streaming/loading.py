@@ -16,15 +16,21 @@ ENRICHED_ARRIVALS = Table(
 )
 
 
-def start_stage_to_bronze(
-    warehouse: Warehouse, stage: str, every: str | None = None
+def start_loading_stage(
+    warehouse: Warehouse, stage: str, every: str | None = None, to_gold: bool = False
 ) -> StreamingQuery:
-    """Append the sound records of each file that lands in a stage to Bronze, with its ``file_id``."""
+    """Append the sound records of each file that lands in a stage to Bronze, with its ``file_id``.
+
+    With ``to_gold``, each file then is an increment of its own, in the order of ``file_id``. Files
+    without an id that land together are one increment.
+    """
     warehouse.create(RAW_BOOKS)
     warehouse.add_columns(RAW_BOOKS, columns(file_id=LONG))
 
     def load(rows: DataFrame, load_id: str) -> None:
         warehouse.append_once(RAW_BOOKS, load_id, rows)
+        if to_gold:
+            promote(warehouse, load_id, arrival="file_id")
 
     records = accepted(BOOK_CSV.read_stream(warehouse.spark, stage))
     stream = records.select(*BOOK_RECORD.names, "file_id")
