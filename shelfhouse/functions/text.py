@@ -15,9 +15,7 @@ NEGATIONS = ("not", "no", "never")
 
 def words(text: Column) -> Column:
     """The longest runs of Unicode letters and numbers in a text, in order and as spelled."""
-    # Blanking the few other characters and splitting at spaces is faster than matching each run.
-    spaced = F.regexp_replace(text, r"[^\p{L}\p{N} ]+", " ")
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def tokens(text: Column) -> Column:

@@ -52,7 +52,7 @@ def open_index(warehouse: Warehouse) -> search.SearchIndex:
 
 def refresh_index(warehouse: Warehouse, arrivals: DataFrame, load_id: str) -> None:
     """Bring the index to where a rebuild over its records and ``arrivals`` would bring it."""
-    stored = narrowed_to(open_index(warehouse).documents, arrivals, "book_id")
+    stored = narrowed_to(open_index(warehouse).texts, arrivals, "book_id")
     warehouse.append_once(DOCUMENTS, load_id, _next_revisions(stored, arrivals))
     added = warehouse.read(DOCUMENTS, [load_id])
     warehouse.append_once(POSTINGS, load_id, _postings(added))

@@ -1,44 +1,45 @@
-"""Ridge regression on sets of text features."""
+"""Ridge regression on sets of terms."""
 
 from collections.abc import Callable
 
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HASHED_FEATURES = 1 << 17
-_PASSES = 15
+HASHED_FEATURES = 1 << 16
+_PASSES = 12
 
 
-def fit_ridge(
-    training: DataFrame, penalty: float, hashed_features: int = HASHED_FEATURES
-) -> Callable[[DataFrame], DataFrame]:
-    """Learn ``label`` from ``terms``, an array of strings, on rows with a ``weight``.
+def with_features(rows: DataFrame, terms: Column, size: int = HASHED_FEATURES) -> DataFrame:
+    """Add ``features``: the set of ``terms`` as a vector of length one.
 
-    Returns a function that adds ``prediction`` to rows with ``terms``. It is null if there was no
-    training row. Terms are hashed, so the model's size is fixed whatever the vocabulary.
-    ``penalty`` is in units of weight, and so matters less the more training rows there are.
+    Terms are hashed, so the size of a model is fixed whatever the vocabulary.
     """
-    hasher = HashingTF(numFeatures=hashed_features, binary=True, inputCol="terms", outputCol="_set")
-    scaler = Normalizer(inputCol="_set", outputCol="_vector")
+    hasher = HashingTF(numFeatures=size, binary=True, inputCol="_terms", outputCol="_present")
+    scaler = Normalizer(inputCol="_present", outputCol="features")
+    hashed = hasher.transform(rows.withColumn("_terms", terms))
+    return scaler.transform(hashed).drop("_terms", "_present")
+
+
+def fit_ridge(training: DataFrame, penalty: float) -> Callable[[DataFrame], DataFrame]:
+    """Learn ``label`` from ``features``, on stored rows that have a ``weight``.
 
+    Returns a function that adds ``prediction``, which is null if there was no training row.
+    ``penalty`` is in units of weight, and so matters less the more training rows there are.
+    """
     total_weight, mean, spread = training.agg(
         F.sum("weight"), F.avg("label"), F.stddev_pop("label")
     ).first()
     if not spread:
         return lambda rows: rows.withColumn("prediction", F.lit(mean).cast("double"))
 
-    def vectors(rows: DataFrame) -> DataFrame:
-        return scaler.transform(hasher.transform(rows))
-
     # Spark averages the loss over the weight and divides the penalty by the label's spread.
-    model = LinearRegression(
-        featuresCol="_vector",
+    regression = LinearRegression(
         weightCol="weight",
         regParam=penalty * spread / total_weight,
         standardization=False,
         solver="l-bfgs",
         maxIter=_PASSES,
-    ).fit(vectors(training))
-    return lambda rows: model.transform(vectors(rows)).drop("_set", "_vector")
+    )
+    return regression.fit(training).transform

@@ -34,8 +34,11 @@ def with_partners(seekers: DataFrame, members: DataFrame, block: int = LARGE_TEA
     right = members.select(
         "team", F.col("member").alias("partner"), every.alias("_row"), own.alias("_column")
     )
-    met = left.join(right, ["team", "_row", "_column"]).drop("_row", "_column")
-    return met.where(F.col("member") != F.col("partner"))
+    # The join puts out far more than it takes in, so its tasks must not be merged by input size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = ["team", "_row", "_column"]
+    met = left.repartition(tasks, *key).join(right.repartition(tasks, *key), key)
+    return met.drop("_row", "_column").where(F.col("member") != F.col("partner"))
 
 
 def influence(

@@ -33,7 +33,6 @@ def _word_uses(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("title_words", tokens(F.concat_ws("", "title")))
         .select("text_id", "title_words", spelled)
-        .where(F.col("spelled").rlike(r"\p{L}{2}"))
         .groupBy("text_id", word.alias("word"))
         .agg(
             F.count("*").alias("uses"),
@@ -55,7 +54,7 @@ def _vocabulary(texts: DataFrame, uses: DataFrame) -> DataFrame:
             F.count_if(F.col("in_title")).alias("own_titles"),
             F.count_if(F.col("lower_case")).alias("lower_case"),
         )
-        .where(F.col("texts") > 0)
+        .where((F.col("texts") > 0) & F.col("word").rlike(r"\p{L}{2}"))
     )
     total, holders = texts.agg(F.count("*")).scalar(), F.col("texts")
     above_chance = F.greatest(F.col("own_titles") - holders * (F.col("titles") / total), F.lit(0.0))
@@ -70,7 +69,7 @@ def _vocabulary(texts: DataFrame, uses: DataFrame) -> DataFrame:
 def _key_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per text: its ``character``, if it names one, and its ``subjects``, best first."""
     weight = F.col("salience") * (1 + F.log("uses"))
-    weighed = join_totals(uses, vocabulary, "word").withColumn("weight", weight)
+    weighed = uses.join(materialize(vocabulary), "word").withColumn("weight", weight)
     order = descending("weight") + ascending("word")
     best = top_per_group(weighed, ["text_id", "is_name"], order, _SUBJECTS)
     subjects = F.sort_array(F.collect_list(F.when(~F.col("is_name"), F.struct(RANK, "word"))))
@@ -95,13 +94,13 @@ def _sentence() -> Column:
         F.concat(F.lit("follows "), "character"),
         F.when(F.size(others) > 0, F.concat(F.lit("touches on "), listed)),
     )
-    sentence = F.concat(F.concat_ws(" that ", opening, F.nullif(clauses, F.lit(""))), F.lit("."))
-    return F.when(F.col("subjects").isNotNull(), sentence).otherwise("")
+    return F.concat(F.concat_ws(" that ", opening, F.nullif(clauses, F.lit(""))), F.lit("."))
 
 
 def with_written_summary(books: DataFrame) -> DataFrame:
     """Add ``ai_summary``: null for a null description, and '' for one without words."""
-    books = books.withColumn("text_id", text_digest(F.col("description")))
+    description = F.col("description")
+    books = books.withColumn("text_id", F.when(description.isNotNull(), text_digest(description)))
     described = books.dropna(subset="description").select("text_id", "title", "description")
     texts = materialize(first_per_group(described, ["text_id"], ascending("title")))
     uses = materialize(_word_uses(texts.repartition("text_id")))
@@ -109,5 +108,6 @@ def with_written_summary(books: DataFrame) -> DataFrame:
 
     led = key_words.withColumn("subject", F.get("subjects", 0))
     themed = join_totals(led, _themes(key_words), "subject", "left")
-    summary = F.when(F.col("description").isNotNull(), _sentence())
-    return books.join(themed, "text_id", "left").withColumn("ai_summary", summary).drop(*themed.columns)
+    joined = books.join(themed.select("text_id", _sentence().alias("sentence")), "text_id", "left")
+    summary = F.when(F.col("text_id").isNotNull(), F.coalesce("sentence", F.lit("")))
+    return joined.withColumn("ai_summary", summary).drop("text_id", "sentence")

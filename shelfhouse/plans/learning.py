@@ -12,7 +12,7 @@ from shelfhouse.functions.numbers import exact_mean
 from shelfhouse.functions.text import marked_negations, tokens
 from shelfhouse.operators.joins import join_totals
 from shelfhouse.operators.ranking import ascending, first_per_group
-from shelfhouse.operators.regression import fit_ridge
+from shelfhouse.operators.regression import fit_ridge, with_features
 from shelfhouse.plans import records
 from shelfhouse.sources.scratch import materialize
 
@@ -43,19 +43,20 @@ def learned_sentiment(books: DataFrame, labels: DataFrame) -> DataFrame:
     """
     described = books.dropna(subset=["book_id", "description"]).groupBy("book_id")
     texts = described.agg(F.min("description").alias("text"))
-    texts = texts.select("book_id", marked_negations(F.col("text")).alias("terms"))
+    terms = marked_negations(F.col("text"))
     verdicts = (
         labels.where(F.col("sentiment").isin(-1, 0, 1) & ~_held_out())
         .groupBy("book_id")
         .agg(F.avg("sentiment").alias("label"), F.count("*").alias("weight"))
     )
-    predict = fit_ridge(materialize(texts.join(verdicts, "book_id")), _SENTIMENT_PENALTY)
-    score = _reported(F.col("prediction"), -1.0, 1.0)
-    return predict(texts).select("book_id", _held_out(), score.alias("ai_sentiment"))
+    training = with_features(texts.join(verdicts, "book_id"), terms).drop("text")
+    predict = fit_ridge(materialize(training), _SENTIMENT_PENALTY)
+    score = _reported(F.col("prediction"), -1.0, 1.0).alias("ai_sentiment")
+    return predict(with_features(texts, terms)).select("book_id", _held_out(), score)
 
 
 def _rating_examples(books: DataFrame) -> DataFrame:
-    """Per book: ``known_rating``, and the ``terms`` and ``lead_author`` of one of its records."""
+    """Per book: ``known_rating``, and the ``features`` and ``lead_author`` of one of its records."""
     books = records.identified(books)
     traits = ["authors", "description", "title", "original_publication_year", "language_code"]
     record = first_per_group(books.select("book_id", *traits), ["book_id"], ascending(*traits))
@@ -63,11 +64,9 @@ def _rating_examples(books: DataFrame) -> DataFrame:
         F.concat_ws(":", F.lit("decade:"), records.publication_decade()),
         F.concat_ws(":", F.lit("language:"), "language_code"),
     )
-    described = record.select(
-        "book_id",
-        F.concat(tokens(F.concat_ws(" ", "title", "description")), context).alias("terms"),
-        F.get(split_names(F.col("authors")), 0).alias("lead_author"),
-    )
+    terms = F.concat(tokens(F.concat_ws(" ", "title", "description")), context)
+    lead_author = F.get(split_names(F.col("authors")), 0).alias("lead_author")
+    described = with_features(record, terms).select("book_id", "features", lead_author)
     rating = F.col("average_rating")
     rated = books.where(rating.between(*records.RATING_SCALE)).groupBy("book_id")
     return described.join(rated.agg(exact_mean(rating).alias("known_rating")), "book_id", "left")

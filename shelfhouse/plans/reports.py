@@ -1,6 +1,6 @@
 """Business reports over the Gold tables and the rating facts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.numbers import round_half_away
@@ -10,7 +10,12 @@ from shelfhouse.plans.ratings import Ratings, avg_rating, rating_totals, summed
 from shelfhouse.sources.scratch import materialize
 
 # The grains of the rating cube, in the order of their grouping ids.
-_GRAINS = ("language_decade", "language", "decade", "all")
+_GRAINS = {
+    "language_decade": ("language_code", "decade"),
+    "language": ("language_code",),
+    "decade": ("decade",),
+    "all": (),
+}
 
 
 def top_authors(performance: DataFrame, min_books: int = 3, count: int = 10) -> DataFrame:
@@ -58,19 +63,28 @@ def rating_cube(ratings: Ratings) -> DataFrame:
     """Facts, book versions and mean rating by language, by decade, by both and overall.
 
     A version can have facts in several cells, so version counts do not add up from one grain to
-    the next. The cube is therefore taken per book first.
+    the next. For each grain, a book therefore counts in just one of the cells that it merges.
     """
-    sums = summed("fact_count", "rating_sum", "rating_count")
     cell = ["language_code", "decade"]
-    grains = [["book", *cell], ["book", "language_code"], ["book", "decade"], ["book"]]
-    per_book = (
+
+    def counted_once(grain: tuple[str, ...]) -> Column:
+        place = F.row_number().over(Window.partitionBy("book", *grain).orderBy(*cell))
+        return F.when(place == 1, F.col("total_books"))
+
+    books = {f"books_by_{name}": counted_once(grain) for name, grain in _GRAINS.items()}
+    cube = (
         ratings.per_book(*cell)
-        .groupingSets(grains, "book", *cell)
-        .agg(F.grouping_id().alias("grain_no"), F.max("total_books").alias("total_books"), *sums)
+        .repartition("book")
+        .withColumns(books)
+        .cube(*cell)
+        .agg(
+            F.grouping_id().cast("int").alias("grain_no"),
+            *summed("fact_count", "rating_sum", "rating_count", *books),
+        )
     )
-    cube = per_book.groupBy("grain_no", *cell).agg(*summed("total_books"), *sums)
-    grain = F.lit(list(_GRAINS))[F.col("grain_no").cast("int")].alias("grain")
-    return cube.select(grain, *cell, "fact_count", "total_books", avg_rating())
+    grain = F.get(F.lit(list(_GRAINS)), "grain_no").alias("grain")
+    total_books = F.get(F.array(*books), "grain_no").alias("total_books")
+    return cube.select(grain, *cell, "fact_count", total_books, avg_rating())
 
 
 def top_authors_per_language(ratings: Ratings, min_books: int = 3, count: int = 10) -> DataFrame:

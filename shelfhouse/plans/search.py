@@ -42,7 +42,9 @@ def _tokenised(documents: DataFrame) -> DataFrame:
 
 
 def _counted(tokenised: DataFrame) -> DataFrame:
-    occurrences = tokenised.withColumn("term", F.explode("tokens")).drop("tokens")
+    # For a plain explode Spark adds a filter on the array, and tokenises again to evaluate it.
+    occurrences = tokenised.withColumn("term", F.explode_outer("tokens")).drop("tokens")
+    occurrences = occurrences.where(F.col("term").isNotNull())
     return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("term_count"))
 
 
@@ -83,10 +85,11 @@ def _few_terms(wanted: DataFrame) -> list[str] | None:
 class SearchIndex:
     """Documents, their postings, the totals per term, and the size of the whole corpus.
 
-    ``doc_total`` and ``token_total`` are DataFrames of one number each.
+    ``texts`` holds the documents, or the records that they are chosen from. ``doc_total`` and
+    ``token_total`` are DataFrames of one number each.
     """
 
-    documents: DataFrame
+    texts: DataFrame
     postings: DataFrame
     terms: DataFrame
     doc_total: DataFrame
@@ -98,14 +101,13 @@ class SearchIndex:
 
         For a single batch of searches this is much cheaper than storing the whole index.
         """
-        chosen = documents(books)
-        found = _tokenised(chosen)
+        found = _tokenised(documents(books))
         if (wanted := _few_terms(query_terms(queries))) is not None:
             found = found.withColumn("tokens", F.filter("tokens", lambda token: token.isin(wanted)))
         found = materialize(found)
         entries = _counted(found)
         sizes = found.agg(F.count("*")), found.agg(F.sum("doc_length"))
-        return cls(chosen, entries, term_totals(entries), *sizes)
+        return cls(books, entries, term_totals(entries), *sizes)
 
     def scores(self, wanted: DataFrame) -> DataFrame:
         """The ``score`` per ``query_id`` of every ``book_id`` that holds one of its terms.
@@ -120,13 +122,16 @@ class SearchIndex:
         total, holders = self.doc_total.scalar(), F.col("doc_count")
         rarity = F.log(1 + (total - holders + 0.5) / (holders + 0.5))
         weighted = join_totals(wanted, terms, "term").select(
-            "query_id", "term", (F.col("weight") * rarity).alias("weight")
+            "query_id",
+            "term",
+            (F.col("weight") * rarity).alias("weight"),
+            (self.token_total.scalar() / total).alias("mean_length"),
         )
-        count = F.col("term_count")
-        length = F.col("doc_length") / (self.token_total.scalar() / total)
+        count, length = F.col("term_count"), F.col("doc_length") / F.col("mean_length")
         share = F.col("weight") * (_K1 + 1) * count / (count + _K1 * (1 - _B + _B * length))
         score = F.sum(F.floor(share * _SCORE_UNITS + 0.5)) / _SCORE_UNITS
-        matches = entries.join(weighted, "term").groupBy("query_id", "book_id")
+        # Stored, the terms have a known size, and go to the postings unless they are very many.
+        matches = entries.join(materialize(weighted), "term").groupBy("query_id", "book_id")
         return matches.agg(score.alias("score"))
 
     def best(self, scores: DataFrame, limit: int | Column) -> DataFrame:
@@ -137,7 +142,7 @@ class SearchIndex:
         """
         order = descending("score") + ascending("book_id")
         hits = materialize(top_per_group(scores, ["query_id"], order, limit))
-        return hits.join(self.documents.join(hits, "book_id", "left_semi"), "book_id")
+        return hits.join(documents(self.texts.join(hits, "book_id", "left_semi")), "book_id")
 
     def search(self, queries: DataFrame, limit: int = 5, among: DataFrame | None = None) -> DataFrame:
         """The best matches of each query.

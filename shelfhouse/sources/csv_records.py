@@ -5,7 +5,6 @@ spelling of null and takes ``NaN`` for a number. Quoted fields may hold line bre
 read by one task and the parallelism comes from the number of files.
 """
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -93,10 +92,11 @@ class CsvFormat:
         file_name: str | None = None,
         spare: tuple[str, ...] = (),
     ) -> DataFrame:
-        if file_name is not None:
-            reader = reader.option("pathGlobFilter", re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file_name))
         reader = reader.schema(self._text_schema(spare)).options(**self._dialect())
-        return reader.options(header=True, recursiveFileLookup=True).csv(folder)
+        scan = reader.options(header=True, recursiveFileLookup=True).csv(folder)
+        scan = scan.withColumns(file_columns())
+        # Spark applies a filter on file columns to the listing, so other files are never opened.
+        return scan if file_name is None else scan.where(F.col("file_name") == file_name)
 
     def _checked(self, scan: DataFrame) -> DataFrame:
         names = self.schema.names
@@ -105,7 +105,7 @@ class CsvFormat:
         texts = {name: F.col(name) for name in names} | {names[-1]: without_cr}
         texts = {name: F.when(~text.isin(*self.null_tokens), text) for name, text in texts.items()}
         record_text = F.regexp_replace(_UNPARSED, r"\A\n+|\r?\n?\z", "")
-        records = scan.withColumns(texts | file_columns() | {"record_text": record_text})
+        records = scan.withColumns(texts | {"record_text": record_text})
         records = records.where(~F.col("record_text").eqNullSafe(""))
 
         values = {field.name: _converted(F.col(field.name), field.dataType) for field in self.schema}

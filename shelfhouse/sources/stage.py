@@ -1,7 +1,8 @@
-"""Stages: folders of uploaded files, laid out as ``<root>/<stage_name>/<file_id>/<file_name>``.
+"""Stages: folders of uploads, laid out as ``<root>/<stage_name>/<shard>/<file_id>~<file_name>``.
 
-The folder per upload keeps uploads of the same name apart. A plain folder of files can be loaded
-as a stage too; its files then have a null ``file_id``.
+The id keeps uploads of the same name apart. A fixed number of shards lets a stage be listed in
+parallel, but without a request for every upload. A plain folder of files can be loaded as a stage
+too; its files then have a null ``file_id`` and ``stage_name``.
 """
 
 import re
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 
 from shelfhouse.sources import folders
 
+_SHARDS = 32
+_UPLOAD_PATH = r"/([^/]+)/\d+/(-?\d+)~/?([^/]+)\z"
+# A longer name leaves no room for the id, which then becomes a folder of its own.
+_LONG_NAME_BYTES = 200
+
 # Spark passes over names that start with '.' or '_' or look half copied, cannot open those with
 # a colon, and decompresses by suffix. These rules percent-escape just those spots.
 _ESCAPES = (
@@ -45,13 +51,13 @@ def file_columns(path: Column | None = None) -> dict[str, Column]:
     if path is None:
         path = _unescaped(F.col("_metadata.file_path"))
 
-    def from_end(place: int) -> Column:
-        return F.split_part(path, F.lit("/"), F.lit(-place))
+    def part(number: int) -> Column:
+        return F.nullif(F.regexp_extract(path, _UPLOAD_PATH, number), F.lit(""))
 
     return {
-        "file_id": from_end(2).try_cast("long"),
-        "stage_name": _unescaped(from_end(3)),
-        "file_name": _unescaped(from_end(1)),
+        "file_id": part(2).try_cast("long"),
+        "stage_name": _unescaped(part(1)),
+        "file_name": F.coalesce(_unescaped(part(3)), F.substring_index(path, "/", -1)),
     }
 
 
@@ -72,27 +78,26 @@ def land_uploads(uploads: DataFrame, root: str) -> None:
 
     def write_files(rows):
         file_system, base = pyarrow.fs.FileSystem.from_uri(address)
-        for stage_name, file_id, file_name, content in rows:
-            folder = f"{base}/{stage_name}/{file_id}"
+        for path, content in rows:
+            folder, _, name = f"{base}/{path}".rpartition("/")
             draft = f"{folder}/.{uuid.uuid4().hex}"
             file_system.create_dir(folder)
             with file_system.open_output_stream(draft, compression=None) as file:
                 file.write(content)
-            file_system.move(draft, f"{folder}/{file_name}")
+            file_system.move(draft, f"{folder}/{name}")
 
-    uploads.select(
-        _escaped(F.col("stage_name")).alias("stage_name"),
-        "file_id",
-        _escaped(F.col("file_name")).alias("file_name"),
-        F.col("file_text").cast("binary"),
-    ).foreachPartition(write_files)
+    stage, name = _escaped(F.col("stage_name")), _escaped(F.col("file_name"))
+    joint = F.when(F.octet_length(name) > _LONG_NAME_BYTES, "~/").otherwise("~")
+    shard = F.pmod("file_id", F.lit(_SHARDS))
+    path = F.format_string("%s/%s/%s%s%s", stage, shard, "file_id", joint, name).alias("path")
+    uploads.select(path, F.col("file_text").cast("binary")).foreachPartition(write_files)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files under a stage, or under the root of all stages, with their ``size_bytes``.
 
     Spark's file sources leave empty files out, so tasks list the folders themselves. The top two
-    levels are opened one at a time and shuffled, which shares the upload folders out among them.
+    levels are opened one at a time and shuffled, which shares the shards out among them.
     """
     address = _arrow_address(spark, folder)
     entry_schema = "path string, size_bytes long"

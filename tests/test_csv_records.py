@@ -76,7 +76,7 @@ def test_a_broken_record_does_not_stop_the_load(spark, tmp_path, broken):
 
 
 def test_a_file_name_is_matched_exactly(spark, tmp_path):
-    names = ["1/a[1].csv", "2/a[1].csv", "3/a1.csv", "4/old_a[1].csv", "5/A[1].csv"]
+    names = ["1/a[1].csv", "2/2~a[1].csv", "3/a1.csv", "4/4~old_a[1].csv", "5/A[1].csv"]
     stage = write_stage(tmp_path, {name: f"header\n{name[0]},,," for name in names})
     assert_same_rows(loaded(spark, stage, "a[1].csv").select("id"), [(1,), (2,)])
     assert loaded(spark, stage, "*.csv").count() == 0

@@ -25,7 +25,7 @@ def titled(spark, titles):
 
 
 def contents(index):
-    parts = index.documents, index.postings, index.terms, index.doc_total, index.token_total
+    parts = index.texts, index.postings, index.terms, index.doc_total, index.token_total
     return [bag(part.drop("revision")) for part in parts]
 
 

@@ -93,7 +93,7 @@ def test_a_response_counts_once_across_batches(spark, warehouse, awkward_dir, tm
 
 
 def test_staged_files_load_once_however_old(spark, warehouse, tmp_path):
-    stage = write_stage(tmp_path / "stage", {"1/books.csv": example.FIRST_FILE})
+    stage = write_stage(tmp_path / "stage", {"1/1~books.csv": example.FIRST_FILE})
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         loading.start_loading_stage(Crashing(spark, warehouse.location), stage).awaitTermination()
 
@@ -101,8 +101,8 @@ def test_staged_files_load_once_however_old(spark, warehouse, tmp_path):
     watching = loading.start_loading_stage(reopened, stage, every="100 milliseconds")
     try:
         watching.processAllAvailable()
-        upload = write_stage(tmp_path / "upload", {"books.csv": example.INCREMENT_FILE})
-        os.utime(f"{upload}/books.csv", (86_400, 86_400))
+        upload = write_stage(tmp_path / "upload", {"2~books.csv": example.INCREMENT_FILE})
+        os.utime(f"{upload}/2~books.csv", (86_400, 86_400))
         os.rename(upload, f"{stage}/2")
         watching.processAllAvailable()
         watching.processAllAvailable()
