@@ -89,8 +89,8 @@ def _report(warehouse: Warehouse, options: Namespace) -> DataFrame:
 def _audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Check the keys of Silver. The exit status is 1 if one is broken."""
     star = audits.silver_snapshot(warehouse)
-    primary = audits.audit_primary_keys(star).withColumn("faults", F.expr("null_keys + repeated_keys"))
-    foreign = audits.audit_foreign_keys(star).withColumn("faults", F.col("orphan_rows"))
+    primary = audits.audit_primary_keys(star).selectExpr("*", "null_keys + repeated_keys AS faults")
+    foreign = audits.audit_foreign_keys(star).selectExpr("*", "orphan_rows AS faults")
     findings = materialize(primary.unionByName(foreign, allowMissingColumns=True))
     if broken := findings.where("faults > 0").collect():
         raise AuditFailed(", ".join(f"{row.table_name}.{row.key_column}" for row in broken))

@@ -39,13 +39,14 @@ def previews(warehouse: Warehouse, count: int = 10, book_count: int = 5) -> Data
 
     def preview(table: Table) -> DataFrame:
         year = F.col("publication_year") if table == DIM_YEAR else F.lit(None).cast("long")
-        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        rows = warehouse.read(table).select(year.alias("publication_year"), as_json.alias("row_json"))
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json")
+        rows = warehouse.read(table).select(year.alias("publication_year"), as_json)
         if table == DIM_YEAR:
             return top(rows, descending("publication_year"), count)
         return ranked(rows.limit(book_count if table == DIM_BOOK else count), ascending("row_json"))
 
-    return union_all(labelled(preview(table), table_name=table.name) for table in (RAW_BOOKS, *SILVER))
+    shown = (RAW_BOOKS, *SILVER)
+    return union_all(labelled(preview(table), table_name=table.name) for table in shown)
 
 
 def silver_snapshot(warehouse: Warehouse) -> dict[Table, DataFrame]:

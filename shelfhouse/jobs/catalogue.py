@@ -49,7 +49,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 
 def latest_books(warehouse: Warehouse) -> DataFrame:
-    """The catalogue, with the ``outcome`` of the merges for each book: kept, updated or inserted."""
+    """The catalogue, with each book's ``outcome`` of the merges: kept, updated or inserted."""
     outcome = (
         F.when(F.col("delivery_no").isNull(), "kept")
         .when(F.col("in_first_load"), "updated")

@@ -1,7 +1,5 @@
 """Rebuild the Gold tables from the stored star schema."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from shelfhouse.model import (
     DIM_LANGUAGE,
     DIM_YEAR,
     FACTS,
-    GOLD,
     LANGUAGE_SUMMARY,
     PUBLICATION_TRENDS,
 )
@@ -37,8 +34,8 @@ def stored_ratings(warehouse: Warehouse) -> Ratings:
     return Ratings.from_star(*map(warehouse.read, (FACTS, BRIDGE, DIM_LANGUAGE, DIM_YEAR)))
 
 
-def refresh_gold(warehouse: Warehouse, tables: Collection[Table] = GOLD) -> None:
-    """Replace ``tables``. The decades come from the stored years, and are replaced with them."""
+def refresh_gold(warehouse: Warehouse) -> None:
+    """Replace the four Gold tables. The decades are rolled up from the stored years."""
     ratings = stored_ratings(warehouse)
 
     def write(table: Table) -> None:
@@ -47,8 +44,7 @@ def refresh_gold(warehouse: Warehouse, tables: Collection[Table] = GOLD) -> None
         if table == PUBLICATION_TRENDS:
             warehouse.replace(DECADE_SUMMARY, gold.decade_summary(warehouse.read(table)))
 
-    wanted = {PUBLICATION_TRENDS if table == DECADE_SUMMARY else table for table in tables}
-    run_each(warehouse.spark, write, [table for table in _FROM_SILVER if table in wanted])
+    run_each(warehouse.spark, write, _FROM_SILVER)
 
 
 def gold_overview(warehouse: Warehouse) -> DataFrame:
@@ -59,8 +55,10 @@ def gold_overview(warehouse: Warehouse) -> DataFrame:
         PUBLICATION_TRENDS: F.col("publication_year").cast("string"),
         DECADE_SUMMARY: F.concat_ws("/", "decade", "century"),
     }
-    figures = ["total_books", "avg_rating", "min_rating", "max_rating"]
-    return union_all(
-        labelled(warehouse.read(table).select(label.alias("label"), *figures), table_name=table.name)
-        for table, label in labels.items()
-    )
+    shown = ["table_name", "label", "total_books", "avg_rating", "min_rating", "max_rating"]
+
+    def lines(table: Table) -> DataFrame:
+        rows = warehouse.read(table).withColumn("label", labels[table])
+        return labelled(rows, table_name=table.name).select(shown)
+
+    return union_all(map(lines, labels))

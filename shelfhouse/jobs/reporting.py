@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfhouse.jobs.audits import previews, row_counts
 from shelfhouse.jobs.bronze import append_stage, enrich_bronze, load_stage
 from shelfhouse.jobs.gold import stored_ratings
 from shelfhouse.jobs.loads import promote, rebuild
@@ -15,18 +16,24 @@ from shelfhouse.model import (
     DIM_AUTHOR,
     DIM_LANGUAGE,
     LANGUAGE_SUMMARY,
+    PUBLICATION_TRENDS,
     RAW_BOOKS,
 )
 from shelfhouse.operators.audits import labelled
 from shelfhouse.operators.joins import union_all
 from shelfhouse.operators.ranking import RANK
-from shelfhouse.plans import enrichment, reports, search
+from shelfhouse.plans import enrichment, load_checks, reports, search
 from shelfhouse.sources.warehouse import Warehouse
 
 
 def _books_per_author(warehouse: Warehouse) -> DataFrame:
     counts = reports.books_per_author(stored_ratings(warehouse))
-    return counts.join(warehouse.read(DIM_AUTHOR), "author_key").select("author_name", "total_books")
+    return warehouse.read(DIM_AUTHOR).join(counts, "author_key").drop("author_key")
+
+
+def _newest_authors(warehouse: Warehouse) -> DataFrame:
+    added = warehouse.read(DIM_AUTHOR, warehouse.loads(DIM_AUTHOR)[-1:])
+    return load_checks.expected_authors(warehouse.read(AUTHOR_PERFORMANCE), added)
 
 
 def _theme_searches(warehouse: Warehouse) -> DataFrame:
@@ -49,6 +56,11 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "enriched_preview": lambda w: enrichment.enriched_preview(w.read(RAW_BOOKS)),
     "enrichment_coverage": lambda w: enrichment.coverage(w.read(RAW_BOOKS)),
     "theme_searches": _theme_searches,
+    "new_authors_in_gold": _newest_authors,
+    "new_years_in_gold": lambda w: load_checks.expected_years(w.read(PUBLICATION_TRENDS)),
+    "new_decade_in_gold": lambda w: load_checks.expected_decade(w.read(DECADE_SUMMARY)),
+    "row_counts": row_counts,
+    "table_previews": previews,
 }
 
 # The reports in the digest, each with the columns that give a line its label and its amount.

@@ -28,7 +28,9 @@ from shelfhouse.plans import records, silver
 from shelfhouse.sources.warehouse import Table, Warehouse
 
 
-def _in_order(warehouse: Warehouse, tables: Collection[Table], write: Callable[[Table], None]):
+def _in_order(
+    warehouse: Warehouse, tables: Collection[Table], write: Callable[[Table], None]
+) -> None:
     """Write ``tables``, after the dimensions that they point to."""
     needed = {*tables, *(parent for table in tables for parent in FOREIGN_KEYS.get(table, ()))}
     for step in (DIMENSIONS, FOREIGN_KEYS):
@@ -39,7 +41,9 @@ def _keyed(table: Table, rows: DataFrame, after: DataFrame | None = None) -> Dat
     return with_keys(rows, PRIMARY_KEYS[table], after) if table in PRIMARY_KEYS else rows
 
 
-def build_silver(warehouse: Warehouse, books: DataFrame, tables: Collection[Table] = SILVER) -> None:
+def build_silver(
+    warehouse: Warehouse, books: DataFrame, tables: Collection[Table] = SILVER
+) -> None:
     """Create or reset ``tables``, and the dimensions they point to, from the records ``books``."""
     read = warehouse.read
     contents = {
@@ -81,8 +85,7 @@ def extend_silver(
     debuts = counted if arrival is None else _first_arrivals(counted, arrival)
 
     def new_members(dimension: Table, rows: DataFrame) -> DataFrame:
-        natural_key = rows.columns[0]
-        return rows.join(narrowed_to(read(dimension), rows, natural_key), natural_key, "left_anti")
+        return silver.unknown(rows, narrowed_to(read(dimension), rows, rows.columns[0]))
 
     def sent_versions() -> DataFrame:
         return narrowed_to(read(DIM_BOOK), counted, "book_id").select("book_key", "book_id")
@@ -118,9 +121,8 @@ def extend_silver(
 
 
 def _first_arrivals(books: DataFrame, arrival: str) -> DataFrame:
-    """Of each book, the records that came in the first increment to hold it."""
+    """Of each book, the records of the first increment to hold it, and those of no known one."""
     first = books.groupBy("book_id").agg(F.min(arrival).alias("_first"))
-    # As an equality this would become a second join key, and with null arrivals match nothing.
     is_late = F.coalesce(F.col(arrival) > F.col("_first"), F.lit(False))
     return join_totals(books, first, "book_id").where(~is_late)
 

@@ -9,7 +9,7 @@ long chain takes only a logarithmic number of passes, each over a smaller graph.
 from itertools import count
 
 import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.sources.scratch import materialize
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def draw(node: str):
+    def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))

@@ -19,14 +19,15 @@ _MOST_STEPS = 600
 
 def with_team_size(members: DataFrame) -> DataFrame:
     """Add ``team_size``, the number of members of each row's team."""
-    return join_totals(members, members.groupBy("team").agg(F.count("*").alias("team_size")), "team")
+    sizes = members.groupBy("team").agg(F.count("*").alias("team_size"))
+    return join_totals(members, sizes, "team")
 
 
 def with_partners(seekers: DataFrame, members: DataFrame, block: int = LARGE_TEAM) -> DataFrame:
     """Each row of ``seekers`` once for every other member of its team, its ``partner``.
 
     Both inputs have ``team_size``. A team is hashed into blocks of about ``block`` members, and
-    each pair of blocks is a join key of its own, so no key yields more than about ``block**2`` rows.
+    each pair of blocks is a join key of its own, which yields about ``block**2`` rows.
     """
     blocks = F.ceil(F.col("team_size") / block)
     own, every = F.pmod(F.xxhash64("member"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -42,7 +43,10 @@ def with_partners(seekers: DataFrame, members: DataFrame, block: int = LARGE_TEA
 
 
 def influence(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 0.001, large_team: int = LARGE_TEAM
+    members: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.001,
+    large_team: int = LARGE_TEAM,
 ) -> DataFrame:
     """Each ``member`` with ``partner_count`` and ``influence``, their PageRank among partners.
 
@@ -104,33 +108,31 @@ def _links(members: DataFrame, large: DataFrame | None) -> DataFrame:
 def _advanced(
     state: DataFrame, links: DataFrame, large: DataFrame | None, damping: float, boost: float
 ) -> DataFrame:
-    """One step: ``influence`` is the plain update of ``value``, and the next ``value`` overshoots it."""
-    share = F.try_divide("value", "partner_count")
-    senders = state.select(F.col("member").alias("partner"), share.alias("share"), "value", "earlier")
-    own = F.col("member") == F.col("partner")
+    """One step: ``influence`` is the plain update, which the next ``value`` overshoots."""
+    share = "try_divide(value, partner_count)"
+    senders = state.selectExpr("member AS partner", f"{share} AS share", "value", "earlier")
+    own = (
+        F.expr(f"max({name}) FILTER (WHERE member = partner) AS {name}")
+        for name in ("partner_count", "home", "value", "earlier")
+    )
     received = (
         join_totals(links, senders, "partner")
         .groupBy("member")
-        .agg(
-            F.sum(F.when(own, 0.0).otherwise(F.col("share"))).alias("inflow"),
-            *(
-                F.max(F.when(own, F.col(name))).alias(name)
-                for name in ("partner_count", "home", "value", "earlier")
-            ),
-        )
+        .agg(F.expr("sum(if(member = partner, 0, share)) AS inflow"), *own)
     )
-    inflow = F.col("inflow")
+    inflow = "inflow"
     if large is not None:
-        pools = large.join(state.drop("home"), "member").groupBy(F.col("team").alias("home"))
-        received = join_totals(received, pools.agg(F.sum(share).alias("pool")), "home", "left")
-        inflow += F.coalesce(F.col("pool") - share, F.lit(0.0))
-    updated = round(1 - damping, 12) + damping * inflow
-    return received.select(
+        shares = large.join(senders.withColumnRenamed("partner", "member"), "member")
+        pools = shares.groupBy("team").agg(F.sum("share")).toDF("home", "pool")
+        received = join_totals(received, pools, "home", "left")
+        inflow = f"(inflow + coalesce(pool - {share}, 0))"
+    updated = f"(1 - {damping} + {damping} * {inflow})"
+    return received.selectExpr(
         "member",
         "partner_count",
-        updated.alias("influence"),
-        (F.col("earlier") + boost * (updated - F.col("earlier"))).alias("value"),
-        F.col("value").alias("earlier"),
+        f"{updated} AS influence",
+        f"earlier + {boost} * ({updated} - earlier) AS value",
+        "value AS earlier",
     )
 
 

@@ -31,9 +31,9 @@ def coauthor_pairs(books: DataFrame) -> DataFrame:
 
 def _numbered(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The names with a number each, and the books as teams of those numbers."""
-    bylines = records.book_authors(books)
+    bylines = records.book_authors(books).withColumnRenamed("book_id", "team")
     names = materialize(with_keys(records.mentions(records.identified(books)).distinct(), "member"))
-    return names, bylines.join(names, "author_name").select(F.col("book_id").alias("team"), "member")
+    return names, bylines.join(names, "author_name").select("team", "member")
 
 
 def coauthor_groups(books: DataFrame) -> DataFrame:

@@ -74,14 +74,21 @@ def _key_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     best = top_per_group(weighed, ["text_id", "is_name"], order, _SUBJECTS)
     subjects = F.sort_array(F.collect_list(F.when(~F.col("is_name"), F.struct(RANK, "word"))))
     character = F.max(F.when(F.col("is_name") & (F.col(RANK) == 1), F.initcap("word")))
-    return best.groupBy("text_id").agg(subjects["word"].alias("subjects"), character.alias("character"))
+    return best.groupBy("text_id").agg(
+        subjects["word"].alias("subjects"), character.alias("character")
+    )
 
 
 def _themes(key_words: DataFrame) -> DataFrame:
     """Per ``subject``, its ``theme``: the word that most often leads the texts that mention it."""
-    led = key_words.select(F.explode("subjects").alias("subject"), F.get("subjects", 0).alias("theme"))
-    votes = led.where(F.col("subject") != F.col("theme")).groupBy("subject", "theme").count()
-    return first_per_group(votes, ["subject"], descending("count") + ascending("theme")).drop("count")
+    votes = (
+        key_words.selectExpr("explode(subjects) AS subject", "get(subjects, 0) AS theme")
+        .where("subject != theme")
+        .groupBy("subject", "theme")
+        .count()
+    )
+    winners = first_per_group(votes, ["subject"], descending("count") + ascending("theme"))
+    return winners.drop("count")
 
 
 def _sentence() -> Column:

@@ -9,32 +9,39 @@ from shelfhouse.operators.ranking import RANK, ascending, descending, ranked, to
 from shelfhouse.operators.word_tables import INLINE_WORDS, OWN_WORDS, WordTable
 from shelfhouse.plans import records
 
+_OPEN_TEXT = "_open_text"
 
-class SentimentScorer:
-    """Fills ``ai_sentiment`` from a lexicon of ``word`` and signed ``polarity``."""
 
-    def __init__(self, opinion_words: DataFrame, inline_limit: int = INLINE_WORDS):
-        opinions = opinion_words.where(F.col("polarity") != 0)
-        self._words = WordTable(opinions.withColumn("value", F.signum("polarity")), inline_limit)
+class _Filler:
+    """Fills one column from the description, for the records that have no value in it yet."""
+
+    def __init__(self, column: str, words: WordTable, value: Column):
+        self._column, self._words, self._value = column, words, value
 
     def __call__(self, books: DataFrame) -> DataFrame:
-        known, text = _known_and_open(books, "ai_sentiment")
-        score = F.coalesce(known, sentiment(text, self._words.value_of))
-        return self._words.attach(books, text).withColumn("ai_sentiment", score).drop(OWN_WORDS)
+        known = F.col(self._column) if self._column in books.columns else F.lit(None)
+        books = books.withColumn(_OPEN_TEXT, F.when(known.isNull(), F.col("description")))
+        books = self._words.attach(books, F.col(_OPEN_TEXT))
+        filled = books.withColumn(self._column, F.coalesce(known, self._value))
+        return filled.drop(_OPEN_TEXT, OWN_WORDS)
+
+
+class SentimentScorer(_Filler):
+    """Fills ``ai_sentiment`` from a lexicon of ``word`` and signed ``polarity``."""
+
+    def __init__(self, opinion_words: DataFrame, inline_limit: int = INLINE_WORDS):
+        signs = opinion_words.where("polarity != 0").withColumn("value", F.signum("polarity"))
+        words = WordTable(signs, inline_limit)
+        super().__init__("ai_sentiment", words, sentiment(F.col(_OPEN_TEXT), words.value_of))
 
 
-class Summariser:
+class Summariser(_Filler):
     """Fills ``ai_summary`` with the most telling sentences, given a table of stop words."""
 
     def __init__(self, stop_words: DataFrame, length: int = 2, inline_limit: int = INLINE_WORDS):
-        self._words = WordTable(stop_words.withColumn("value", F.lit(1)), inline_limit)
-        self._length = length
-
-    def __call__(self, books: DataFrame) -> DataFrame:
-        known, text = _known_and_open(books, "ai_summary")
-        fresh = summary(text, self._words.inline, F.map_keys(OWN_WORDS), self._length)
-        attached = self._words.attach(books, text)
-        return attached.withColumn("ai_summary", F.coalesce(known, fresh)).drop(OWN_WORDS)
+        words = WordTable(stop_words.withColumn("value", F.lit(1)), inline_limit)
+        value = summary(F.col(_OPEN_TEXT), words.inline, F.map_keys(OWN_WORDS), length)
+        super().__init__("ai_summary", words, value)
 
 
 class Enricher:
@@ -48,12 +55,6 @@ class Enricher:
         return self._summarise(self._score(books))
 
 
-def _known_and_open(books: DataFrame, column: str) -> tuple[Column, Column]:
-    """The value that a record already has, and its description if it has none."""
-    known = F.col(column) if column in books.columns else F.lit(None)
-    return known, F.when(known.isNull(), F.col("description"))
-
-
 def _start_of(column: str, characters: int) -> Column:
     return F.left(column, F.lit(characters))
 

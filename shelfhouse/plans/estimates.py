@@ -59,7 +59,7 @@ def prolific_authors(books: DataFrame, share: float = 0.001) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(author_name, {tracked})").alias("sketch"),
             F.count("*").alias("total"),
         )
-        .groupBy(F.lit("all"))  # Unlike a global aggregate, this merges nothing if there is nothing.
+        .groupBy(F.lit("all"))  # A global merge would fail where there is no sketch.
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),

@@ -19,13 +19,14 @@ def _common_figures() -> list[Column]:
 
 def author_performance(ratings: Ratings) -> DataFrame:
     """Per author with a fact: number of book versions, ratings and career span."""
+    first, last = "first_publication_year", "last_publication_year"
     return ratings.author_totals().select(
         ratings.author,
         *_common_figures(),
-        round_half_away(F.col("highest_rating") - F.col("lowest_rating"), 2).alias("rating_range"),
-        F.col("first_year").alias("first_publication_year"),
-        F.col("last_year").alias("last_publication_year"),
-        F.try_subtract("last_year", "first_year").alias("career_span_years"),
+        round_half_away(F.expr("highest_rating - lowest_rating"), 2).alias("rating_range"),
+        first,
+        last,
+        F.try_subtract(last, first).alias("career_span_years"),
     )
 
 

@@ -56,7 +56,7 @@ def learned_sentiment(books: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _rating_examples(books: DataFrame) -> DataFrame:
-    """Per book: ``known_rating``, and the ``features`` and ``lead_author`` of one of its records."""
+    """Per book: ``known_rating``, and the ``features`` and ``lead_author`` of one record."""
     books = records.identified(books)
     traits = ["authors", "description", "title", "original_publication_year", "language_code"]
     record = first_per_group(books.select("book_id", *traits), ["book_id"], ascending(*traits))

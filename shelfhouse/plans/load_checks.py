@@ -1,5 +1,7 @@
 """What a load did to the records, and what an increment changed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,20 +9,28 @@ from shelfhouse.functions.languages import language_name
 from shelfhouse.functions.names import split_names
 from shelfhouse.operators.audits import differences
 from shelfhouse.operators.joins import narrowed_to
+from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import records
 
 PLAUSIBLE_YEARS = (-3000, 2100)
 
+# What the deliveries are known to bring, and so must show in Gold afterwards.
+EXPECTED_YEARS = (2023, 2024)
+EXPECTED_DECADE = "2020s"
+
 
 def conflicting_versions(books: DataFrame) -> DataFrame:
     """The book ids with more than one record, and the number of facts they multiply into."""
-    variants = records.identified(books).groupBy(
-        "book_id", records.version_digest().alias("version"), "average_rating"
-    )
-    per_book = variants.count().groupBy("book_id").agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("version").alias("version_count"),
-        F.count_distinct("average_rating").alias("rating_count"),
+    per_book = (
+        records.identified(books)
+        .groupBy("book_id", records.version_digest().alias("version"), "average_rating")
+        .count()
+        .groupBy("book_id")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.count_distinct("version").alias("version_count"),
+            F.count_distinct("average_rating").alias("rating_count"),
+        )
     )
     repeated = per_book.where(F.col("row_count") > 1)
     return repeated.withColumn("fact_count", F.col("row_count") * F.col("version_count"))
@@ -73,6 +83,21 @@ def row_outcomes(
     )
 
 
+def expected_authors(performance: DataFrame, names: DataFrame) -> DataFrame:
+    """The Gold figures of each ``author_name``. One that did not reach Gold shows only nulls."""
+    return names.select("author_name").join(performance, "author_name", "left").drop("author_key")
+
+
+def expected_years(trends: DataFrame, years: Sequence[int] = EXPECTED_YEARS) -> DataFrame:
+    """The Gold figures of those of ``years`` that have a fact."""
+    return trends.where(F.col("publication_year").isin(*years)).drop("year_key")
+
+
+def expected_decade(decades: DataFrame, decade: str = EXPECTED_DECADE) -> DataFrame:
+    """The Gold figures of a decade, if it has a fact."""
+    return decades.where(F.col("decade") == decade).drop(RANK)
+
+
 def trend_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The years in which yearly figures kept by increments differ from freshly built ones."""
     shown = {"century": "century", "total_books": "books", "avg_rating": "rating"}

@@ -14,7 +14,18 @@ from shelfhouse.functions.years import decade_label
 from shelfhouse.operators.joins import join_totals
 from shelfhouse.plans import records
 
-_SUMS = ("fact_count", "rating_count", "rating_sum", "rating_squares")
+# The columns of a row of totals, each with the aggregate that merges several such rows.
+_TOTALS = {
+    "total_books": "sum",
+    "fact_count": "sum",
+    "rating_count": "sum",
+    "rating_sum": "sum",
+    "rating_squares": "sum",
+    "lowest_rating": "min",
+    "highest_rating": "max",
+    "first_publication_year": "min",
+    "last_publication_year": "max",
+}
 
 
 def mean_rating() -> Column:
@@ -29,10 +40,11 @@ def avg_rating() -> Column:
 
 def rating_stddev() -> Column:
     """The sample standard deviation of a row of totals to two places, null below two ratings."""
-    count, total = F.col("rating_count").cast("double"), F.col("rating_sum")
-    spread = F.greatest(count * F.col("rating_squares") - total * total, F.lit(0.0))
-    deviation = F.sqrt(F.try_divide(spread, count * (count - 1))) / UNITS_PER_ONE
-    return round_half_away(deviation, 2).alias("rating_stddev")
+    variance = F.try_divide(
+        F.expr("greatest(rating_count * rating_squares - rating_sum * rating_sum, 0)"),
+        F.expr("double(rating_count) * (rating_count - 1)"),
+    )
+    return round_half_away(F.sqrt(variance) / UNITS_PER_ONE, 2).alias("rating_stddev")
 
 
 def rating_totals() -> list[Column]:
@@ -43,13 +55,12 @@ def rating_totals() -> list[Column]:
 
 def summed(*names: str) -> list[Column]:
     """Aggregates: the sum of each column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def _merged() -> list[Column]:
-    lowest = [F.min(name).alias(name) for name in ("lowest_rating", "first_year")]
-    highest = [F.max(name).alias(name) for name in ("highest_rating", "last_year")]
-    return summed("total_books", *_SUMS) + lowest + highest
+def _merged(totals: DataFrame, *by: str) -> DataFrame:
+    merges = (F.expr(f"{merge}({name}) AS {name}") for name, merge in _TOTALS.items())
+    return totals.groupBy(*by).agg(*merges)
 
 
 @dataclass(frozen=True)
@@ -70,28 +81,41 @@ class Ratings:
         cls, facts: DataFrame, bridge: DataFrame, dim_language: DataFrame, dim_year: DataFrame
     ) -> "Ratings":
         """The ratings that Silver holds. Authors are identified by ``author_key``."""
-        resolved = facts.join(dim_language, "language_key", "left").join(dim_year, "year_key", "left")
+        facts = facts.join(dim_language, "language_key", "left").join(dim_year, "year_key", "left")
         book = F.col("book_key").alias("book")
         return cls(
-            resolved.select(book, "language_code", "publication_year", "average_rating"),
+            facts.select(book, "language_code", "publication_year", "average_rating"),
             bridge.select(book, "author_key"),
         )
 
     @classmethod
-    def from_records(cls, books: DataFrame) -> "Ratings":
+    def from_records(cls, books: DataFrame, increment: DataFrame | None = None) -> "Ratings":
         """The ratings that a Silver built from ``books`` would hold, without building it.
 
         Silver repeats each record for every version of its book. Here the record stays one row and
         is weighted instead. Authors are identified by ``author_name``.
+
+        ``increment`` holds records to insert afterwards. They give unknown books their facts, and
+        any book further authors.
         """
         book = F.col("book_id").alias("book")
         year = records.publication_year().alias("publication_year")
-        counts = records.version_digests(books).groupBy(book).agg(F.count("*").alias("versions"))
-        return cls(
-            records.identified(books).select(book, "language_code", year, "average_rating"),
-            records.book_authors(books).select(book, "author_name"),
-            counts.where(F.col("versions") > 1),
-        )
+
+        def facts_of(rows: DataFrame) -> DataFrame:
+            return records.identified(rows).select(book, "language_code", year, "average_rating")
+
+        def versions_of(rows: DataFrame) -> DataFrame:
+            counts = records.version_digests(rows).groupBy(book).count().toDF("book", "versions")
+            return counts.where("versions > 1")
+
+        facts, versions = facts_of(books), versions_of(books)
+        bylines = books.select("book_id", "authors")
+        if increment is not None:
+            known = facts.select("book").distinct()
+            facts = facts.union(join_totals(facts_of(increment), known, "book", "left_anti"))
+            versions = versions.union(versions_of(increment).join(known, "book", "left_anti"))
+            bylines = bylines.union(increment.select(bylines.columns))
+        return cls(facts, records.book_authors(bylines).select(book, "author_name"), versions)
 
     @property
     def author(self) -> str:
@@ -100,32 +124,36 @@ class Ratings:
 
     def per_book(self, *by: str) -> DataFrame:
         """Totals per book and any of ``language_code``, ``publication_year`` and ``decade``."""
-        rating, year = F.col("average_rating"), F.col("publication_year")
-        totals = (
-            self.facts.withColumn("decade", decade_label(year))
-            .groupBy("book", *by)
-            .agg(
-                F.count("*").alias("fact_count"),
-                *rating_totals(),
-                F.sum(in_units(rating) ** 2).alias("rating_squares"),
-                F.min(rating).alias("lowest_rating"),
-                F.max(rating).alias("highest_rating"),
-                F.min(year).alias("first_year"),
-                F.max(year).alias("last_year"),
-            )
+        facts = self.facts.withColumn("units", in_units(F.col("average_rating")))
+        if "decade" in by:
+            facts = facts.withColumn("decade", decade_label(F.col("publication_year")))
+        measures = (
+            "bigint(1) AS total_books",
+            "count(*) AS fact_count",
+            "count(units) AS rating_count",
+            "sum(units) AS rating_sum",
+            "sum(units * units) AS rating_squares",
+            "min(average_rating) AS lowest_rating",
+            "max(average_rating) AS highest_rating",
+            "min(publication_year) AS first_publication_year",
+            "max(publication_year) AS last_publication_year",
         )
-        one = F.lit(1).cast("long")
+        totals = facts.groupBy("book", *by).agg(*map(F.expr, measures))
         if self.versions is None:
-            return totals.withColumn("total_books", one)
-        weight = F.coalesce("versions", one)
-        weighted = {name: F.col(name) * weight for name in _SUMS} | {"total_books": weight}
-        return totals.join(self.versions, "book", "left").withColumns(weighted).drop("versions")
+            return totals
+        weighted = (
+            f"{name} * coalesce(versions, 1) AS {name}" if merge == "sum" else name
+            for name, merge in _TOTALS.items()
+        )
+        return totals.join(self.versions, "book", "left").selectExpr("book", *by, *weighted)
 
     def totals(self, *by: str) -> DataFrame:
         """Totals per value of ``by``. Null is a value like any other."""
-        return self.per_book(*by).groupBy(*by).agg(*_merged())
+        return _merged(self.per_book(*by), *by)
 
     def author_totals(self, *by: str) -> DataFrame:
         """Totals per author and non-null value of ``by``. Each co-author gets a fact in full."""
-        per_book = self.per_book(*by).dropna(subset=["book", *by])
-        return join_totals(self.authors, per_book, "book").groupBy(self.author, *by).agg(*_merged())
+        per_book = self.per_book(*by)
+        for name in by:
+            per_book = per_book.where(F.isnotnull(name))
+        return _merged(join_totals(self.authors, per_book, "book"), self.author, *by)

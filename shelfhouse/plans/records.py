@@ -38,7 +38,7 @@ def identified(books: DataFrame) -> DataFrame:
 
 
 def from_threshold(books: DataFrame, first_id: int = FIRST_INCREMENT_ID) -> DataFrame:
-    """The records that an increment takes into Silver: those with an id of at least ``first_id``."""
+    """The records that an increment takes into Silver: those from ``first_id`` upwards."""
     return books.where(F.col("book_id") >= first_id)
 
 

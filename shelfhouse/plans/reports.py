@@ -103,6 +103,7 @@ def author_career_timeline(ratings: Ratings) -> DataFrame:
     """
     career = Window.partitionBy(ratings.author).orderBy("publication_year")
     years = ratings.author_totals("publication_year").select("*", avg_rating())
+    gap = F.try_subtract("publication_year", F.lag("publication_year").over(career))
     change = F.col("avg_rating") - F.lag("avg_rating").over(career)
     return years.select(
         ratings.author,
@@ -110,7 +111,7 @@ def author_career_timeline(ratings: Ratings) -> DataFrame:
         "total_books",
         F.sum("total_books").over(career).alias("books_so_far"),
         "avg_rating",
-        F.try_subtract("publication_year", F.lag("publication_year").over(career)).alias("gap_years"),
+        gap.alias("gap_years"),
         round_half_away(change, 2).alias("rating_change"),
     )
 

@@ -144,7 +144,9 @@ class SearchIndex:
         hits = materialize(top_per_group(scores, ["query_id"], order, limit))
         return hits.join(documents(self.texts.join(hits, "book_id", "left_semi")), "book_id")
 
-    def search(self, queries: DataFrame, limit: int = 5, among: DataFrame | None = None) -> DataFrame:
+    def search(
+        self, queries: DataFrame, limit: int = 5, among: DataFrame | None = None
+    ) -> DataFrame:
         """The best matches of each query.
 
         ``among`` holds one row for each ``book_id`` that may be returned, and its other columns

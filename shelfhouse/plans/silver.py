@@ -59,6 +59,11 @@ def authors(books: DataFrame) -> DataFrame:
     return records.mentions(books).distinct()
 
 
+def unknown(members: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The languages, years or authors that a dimension lacks, matched by their first column."""
+    return members.join(dimension, members.columns[0], "left_anti")
+
+
 def links(books: DataFrame, dim_book: DataFrame, dim_author: DataFrame) -> DataFrame:
     """The key pairs that link every stored version of a book to every author of that book."""
     return (

@@ -30,6 +30,7 @@ AUTHOR_NAME_VARIANTS = rf"""
         book_count, count(*) OVER (PARTITION BY folded) AS variant_count
     FROM (
         SELECT author_name, count(book_id) AS book_count,
-            regexp_replace(lower(strip_accents(author_name)), '[^\p{{L}}\p{{N}}]', '', 'g') AS folded
+            regexp_replace(lower(strip_accents(author_name)), '[^\p{{L}}\p{{N}}]', '', 'g')
+                AS folded
         FROM {_MENTIONS} GROUP BY author_name)
     WHERE folded <> '' QUALIFY variant_count > 1"""

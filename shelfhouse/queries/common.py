@@ -46,7 +46,8 @@ def first_ratings(spark: SparkSession, data_dir: str) -> Ratings:
 
 def enricher(spark: SparkSession, data_dir: str) -> Enricher:
     """An enricher with the catalogue's lexicon and stop words."""
-    return Enricher(*(read_input(spark, data_dir, name) for name in ("opinion_words", "stop_words")))
+    lexicon = read_input(spark, data_dir, "opinion_words")
+    return Enricher(lexicon, read_input(spark, data_dir, "stop_words"))
 
 
 def landed_stages(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
@@ -71,7 +72,9 @@ def with_all_layers(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
-def with_silver(spark: SparkSession, data_dir: str, tables: Collection[Table] = SILVER) -> Warehouse:
+def with_silver(
+    spark: SparkSession, data_dir: str, tables: Collection[Table] = SILVER
+) -> Warehouse:
     """A new warehouse with Silver ``tables`` of the first load."""
     warehouse = Warehouse.temporary(spark)
     build_silver(warehouse, raw_books(spark, data_dir), tables)

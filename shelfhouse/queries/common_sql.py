@@ -33,7 +33,8 @@ def rounded(value: str, places: int = 2) -> str:
 def mean(value: str = "average_rating") -> str:
     """Aggregate: the mean to two places, in integer arithmetic."""
     total, count = f"sum(round({value} * 1e6)::HUGEINT)", f"count({value})"
-    return f"((sign({total}) * ((abs({total}) + 5000 * {count}) // (10000 * {count})))::DOUBLE / 100)"
+    hundredths = f"(abs({total}) + 5000 * {count}) // (10000 * {count})"
+    return f"((sign({total}) * ({hundredths}))::DOUBLE / 100)"
 
 
 def _language_name(names: Mapping[str, str]) -> str:
@@ -42,7 +43,8 @@ def _language_name(names: Mapping[str, str]) -> str:
 
 
 _FIGURES = f"""count(DISTINCT version) AS total_books, {mean()} AS avg_rating,
-    {rounded("min(average_rating)")} AS min_rating, {rounded("max(average_rating)")} AS max_rating"""
+    {rounded("min(average_rating)")} AS min_rating,
+    {rounded("max(average_rating)")} AS max_rating"""
 
 
 def warehouse(first: str = "raw_books", later: str | None = None, arrival: str = "1") -> str:

@@ -56,7 +56,8 @@ def append_after_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     enrich_bronze(warehouse, enricher)
     enriched = measure("enriched")
-    warehouse.append_once(RAW_BOOKS, common.INCREMENT, spread(common.incoming_books(spark, data_dir)))
+    deliveries = spread(common.incoming_books(spark, data_dir))
+    warehouse.append_once(RAW_BOOKS, common.INCREMENT, deliveries)
     appended = measure("appended")
     enrich_bronze(warehouse, enricher)
     return union_all([enriched, appended, measure("backfilled")])

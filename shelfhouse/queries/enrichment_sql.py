@@ -83,4 +83,5 @@ SENTIMENT_RATING_BY_DECADE = f"""
         if(count(DISTINCT ai_sentiment) > 1 AND count(DISTINCT average_rating) > 1,
             {rounded("corr(ai_sentiment, average_rating)", 3)}, NULL) AS correlation
     FROM {enriched()}
-    WHERE description IS NOT NULL AND {YEAR} IS NOT NULL AND average_rating IS NOT NULL GROUP BY 1"""
+    WHERE description IS NOT NULL AND {YEAR} IS NOT NULL AND average_rating IS NOT NULL
+    GROUP BY 1"""

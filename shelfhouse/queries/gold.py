@@ -7,11 +7,17 @@ figures of a stored Silver without the cost of writing one.
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfhouse.jobs.gold import gold_overview, refresh_gold
-from shelfhouse.model import AUTHOR_PERFORMANCE, DECADE_SUMMARY, LANGUAGE_SUMMARY, PUBLICATION_TRENDS
+from shelfhouse.model import (
+    AUTHOR_PERFORMANCE,
+    DECADE_SUMMARY,
+    LANGUAGE_SUMMARY,
+    PUBLICATION_TRENDS,
+)
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import gold, reports, silver
 from shelfhouse.queries.common import first_ratings, raw_books, with_silver
 from shelfhouse.queries.silver import dim_author, dim_language, dim_publication_year
+from shelfhouse.sources.scratch import materialize
 
 
 def gold_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,21 +30,21 @@ def gold_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_author_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's number of books, ratings and career span."""
     figures = gold.author_performance(first_ratings(spark, data_dir))
-    keyed = figures.join(dim_author(spark, data_dir), "author_name")
+    keyed = figures.join(materialize(dim_author(spark, data_dir)), "author_name")
     return keyed.select(AUTHOR_PERFORMANCE.schema.names)
 
 
 def gold_language_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books and ratings per language, and how its mean compares with the overall mean."""
     figures = gold.language_summary(first_ratings(spark, data_dir))
-    keyed = figures.join(dim_language(spark, data_dir), "language_code")
+    keyed = figures.join(materialize(dim_language(spark, data_dir)), "language_code")
     return keyed.select(LANGUAGE_SUMMARY.schema.names)
 
 
 def gold_publication_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Books and ratings per publication year."""
     figures = gold.publication_trends(first_ratings(spark, data_dir))
-    keyed = figures.join(dim_publication_year(spark, data_dir), "publication_year")
+    keyed = figures.join(materialize(dim_publication_year(spark, data_dir)), "publication_year")
     return keyed.select(PUBLICATION_TRENDS.schema.names)
 
 

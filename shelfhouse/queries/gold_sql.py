@@ -71,7 +71,8 @@ TOP_BOOKS_PER_DECADE = f"""
     WITH rated AS (
         SELECT {decade(YEAR)} AS decade, book_id, min(title) AS title, {mean()} AS avg_rating
         FROM raw_books
-        WHERE book_id IS NOT NULL AND {YEAR} IS NOT NULL AND average_rating IS NOT NULL GROUP BY ALL),
+        WHERE book_id IS NOT NULL AND {YEAR} IS NOT NULL AND average_rating IS NOT NULL
+        GROUP BY ALL),
     bylines AS (
         SELECT book_id, string_agg(DISTINCT name, ', ' ORDER BY name) AS names
         FROM (SELECT book_id, unnest({NAMES}) AS name FROM raw_books) GROUP BY book_id)

@@ -1,32 +1,33 @@
-"""Queries that apply the deliveries to the first load and show what came of them."""
+"""Queries that apply the deliveries to the first load and show what came of them.
+
+Those that look into one Gold table work its figures out straight from the records. The same checks
+run on the stored tables of a warehouse as standing reports.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfhouse.jobs.catalogue import build_catalogue, latest_books, merge_deliveries
-from shelfhouse.jobs.gold import gold_overview, refresh_gold
+from shelfhouse.jobs.gold import gold_overview
 from shelfhouse.jobs.loads import promote
-from shelfhouse.model import (
-    AUTHOR_PERFORMANCE,
-    DECADE_SUMMARY,
-    DIM_AUTHOR,
-    PUBLICATION_TRENDS,
-    RAW_BOOKS,
-)
+from shelfhouse.model import RAW_BOOKS
 from shelfhouse.plans import gold, load_checks, records, silver
 from shelfhouse.plans.ratings import Ratings
 from shelfhouse.queries import common
-from shelfhouse.sources.warehouse import Table, Warehouse
+from shelfhouse.sources.warehouse import Warehouse
+
 
-# What the deliveries are known to bring, and so must show in Gold afterwards.
-EXPECTED_YEARS = (2023, 2024)
-EXPECTED_DECADE = "2020s"
+def _both_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The records of the first load, and those of the increment that reach Silver."""
+    counted = records.from_threshold(common.incoming_books(spark, data_dir))
+    return common.raw_books(spark, data_dir), counted
 
 
-def _refreshed(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
-    warehouse = common.with_extended_silver(spark, data_dir)
-    refresh_gold(warehouse, [table])
-    return warehouse
+def _refreshed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    first, counted = _both_loads(spark, data_dir)
+    known = silver.years(first)
+    years = known.unionByName(silver.unknown(silver.years(counted, silver.SHORT_LABELS), known))
+    trends = gold.publication_trends(Ratings.from_records(first, counted))
+    return years.join(trends, "publication_year")
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,28 +44,28 @@ def new_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_authors_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold figures of each author whom the increment added. All are null for a lost one."""
-    warehouse = _refreshed(spark, data_dir, AUTHOR_PERFORMANCE)
-    added = warehouse.read(DIM_AUTHOR, [common.INCREMENT])
-    return added.join(warehouse.read(AUTHOR_PERFORMANCE), added.columns, "left").drop("author_key")
+    """The Gold figures of each author whom the increment added."""
+    first, counted = _both_loads(spark, data_dir)
+    added = silver.unknown(silver.authors(counted), silver.authors(first))
+    performance = gold.author_performance(Ratings.from_records(first, counted))
+    return load_checks.expected_authors(performance, added)
 
 
 def new_years_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold figures of the years that the increment is expected to bring."""
-    trends = _refreshed(spark, data_dir, PUBLICATION_TRENDS).read(PUBLICATION_TRENDS)
-    return trends.where(F.col("publication_year").isin(*EXPECTED_YEARS)).drop("year_key")
+    return load_checks.expected_years(_refreshed_trends(spark, data_dir))
 
 
 def new_decade_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold figures of the decade that the increment is expected to bring."""
-    decades = _refreshed(spark, data_dir, DECADE_SUMMARY).read(DECADE_SUMMARY)
-    return decades.where(F.col("decade") == EXPECTED_DECADE)
+    return load_checks.expected_decade(gold.decade_summary(_refreshed_trends(spark, data_dir)))
 
 
 def gold_author_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors whose Gold figures the increment changed, with the values before and after."""
-    before = gold.author_performance(common.first_ratings(spark, data_dir))
-    after = _refreshed(spark, data_dir, AUTHOR_PERFORMANCE).read(AUTHOR_PERFORMANCE)
+    first, counted = _both_loads(spark, data_dir)
+    before = gold.author_performance(Ratings.from_records(first))
+    after = gold.author_performance(Ratings.from_records(first, counted))
     return load_checks.author_changes(before, after)
 
 
@@ -76,8 +77,8 @@ def increment_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def increment_drift_from_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which the insert-only warehouse differs from one rebuilt from all of Bronze."""
-    kept = _refreshed(spark, data_dir, PUBLICATION_TRENDS).read(PUBLICATION_TRENDS)
     rebuilt = gold.publication_trends(Ratings.from_records(common.all_books(spark, data_dir)))
+    kept = _refreshed_trends(spark, data_dir)
     return load_checks.trend_drift(kept, silver.with_year_labels(rebuilt))
 
 

@@ -24,10 +24,11 @@ def table_previews(spark: SparkSession, data_dir: str) -> DataFrame:
 def _for_both_loads(
     spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    return union_all(
-        labelled(check(read_input(spark, data_dir, name).select(BOOK_RECORD.names)), table_name=name)
-        for name in ("raw_books", "incoming_books")
-    )
+    def checked(name: str) -> DataFrame:
+        books = read_input(spark, data_dir, name).select(BOOK_RECORD.names)
+        return labelled(check(books), table_name=name)
+
+    return union_all(map(checked, ("raw_books", "incoming_books")))
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

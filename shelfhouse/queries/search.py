@@ -35,9 +35,9 @@ def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The terms of the index after it took in the deliveries, with their earlier document counts."""
+    """The terms of the index after it took in the deliveries, with their earlier counts."""
     warehouse = _indexed(spark, data_dir)
-    before = open_index(warehouse).terms.select("term", F.col("doc_count").alias("previous_doc_count"))
+    before = open_index(warehouse).terms.selectExpr("term", "doc_count AS previous_doc_count")
     refresh_index(warehouse, incoming_books(spark, data_dir), INCREMENT)
     return open_index(warehouse).terms.join(before, "term", "left").fillna(0, "previous_doc_count")
 

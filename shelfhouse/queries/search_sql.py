@@ -39,7 +39,8 @@ def matches(queries: str, books: str = "raw_books") -> str:
     FROM scores JOIN {queries} USING (query_id) JOIN documents USING (book_id))"""
 
 
-MATCH_RANK = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, book_id)::INT AS rank_no"
+MATCH_RANK = """
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, book_id)::INT AS rank_no"""
 
 SEARCH_INDEX = f"WITH {index()} FROM postings"
 
@@ -74,7 +75,8 @@ TEXT_SEARCH_JSON = f"""
             AND json_array_length(body, '$.columns') > 0
             AND list_has_all(['title', 'authors', 'description'],
                 [coalesce(c, '') FOR c IN json_extract_string(body, '$.columns[*]')])),
-    hits AS (SELECT query_id, book_id, {MATCH_RANK} FROM {matches("valid")} QUALIFY rank_no <= wanted)
+    hits AS (
+        SELECT query_id, book_id, {MATCH_RANK} FROM {matches("valid")} QUALIFY rank_no <= wanted)
     SELECT request_id, query_id IS NOT NULL AS is_valid, hit_count, book_ids
     FROM search_requests LEFT JOIN (
         SELECT query_id, count(book_id) AS hit_count,

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from shelfhouse.jobs.silver import described_facts, described_links, flat_star
 from shelfhouse.model import BRIDGE, DIM_AUTHOR, DIM_BOOK, DIM_LANGUAGE, DIM_YEAR, FACTS
 from shelfhouse.operators.joins import union_all
+from shelfhouse.operators.keys import with_keys
+from shelfhouse.plans import silver
+from shelfhouse.plans.records import VERSION_COLUMNS
 from shelfhouse.queries import common
 from shelfhouse.sources.warehouse import Table, Warehouse
 
-_LINK_COLUMNS = [*BRIDGE.schema.names, "book_id", "title", "image_url", "description", "author_name"]
+_LINK_COLUMNS = [*BRIDGE.schema.names, "book_id", *VERSION_COLUMNS, "author_name"]
 _FACT_COLUMNS = [
     "fact_key",
     "book_key",
@@ -23,10 +26,6 @@ _FACT_COLUMNS = [
 ]
 
 
-def _built(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame:
-    return common.with_silver(spark, data_dir, [dimension]).read(dimension)
-
-
 def _with_is_new(warehouse: Warehouse, table: Table) -> DataFrame:
     return union_all(
         warehouse.read(table, [load_id]).withColumn("is_new", F.lit(load_id == common.INCREMENT))
@@ -40,22 +39,22 @@ def _extended(spark: SparkSession, data_dir: str, dimension: Table) -> DataFrame
 
 def dim_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language dimension: each code with a key and a readable name."""
-    return _built(spark, data_dir, DIM_LANGUAGE)
+    return with_keys(silver.languages(common.raw_books(spark, data_dir)), "language_key")
 
 
 def dim_publication_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year dimension: each whole year with a key, its decade and its century."""
-    return _built(spark, data_dir, DIM_YEAR)
+    return with_keys(silver.years(common.raw_books(spark, data_dir)), "year_key")
 
 
 def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book dimension: each version of a book with a key."""
-    return _built(spark, data_dir, DIM_BOOK)
+    return with_keys(silver.versions(common.raw_books(spark, data_dir)), "book_key")
 
 
 def dim_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """The author dimension: each name from the author lists with a key."""
-    return _built(spark, data_dir, DIM_AUTHOR)
+    return with_keys(silver.authors(common.raw_books(spark, data_dir)), "author_key")
 
 
 def bridge_book_author(spark: SparkSession, data_dir: str) -> DataFrame:

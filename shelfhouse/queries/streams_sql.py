@@ -12,7 +12,8 @@ STREAM_STAGE_TO_BRONZE = f"""WITH {STAGED_RECORDS}
 
 INCREMENTAL_FILE_STREAM = f"""
     WITH landed AS ({STREAM_STAGE_TO_BRONZE}),
-    {warehouse(later="landed", arrival="dense_rank() OVER (ORDER BY file_id)")} {OVERVIEW_OF_GOLD}"""
+    {warehouse(later="landed", arrival="dense_rank() OVER (ORDER BY file_id)")}
+    {OVERVIEW_OF_GOLD}"""
 
 STREAM_DELIVERIES_TO_GOLD = f"""
     WITH {warehouse(later="incoming_books", arrival="dense_rank() OVER (ORDER BY delivery_no)")}

@@ -45,7 +45,8 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
     increment = common.incoming_books(spark, data_dir)
     stopped = common.with_all_layers(spark, data_dir)
     stopped.append_once(RAW_BOOKS, common.INCREMENT, increment)
-    extend_silver(stopped, stopped.read(RAW_BOOKS, [common.INCREMENT]), common.INCREMENT, DIMENSIONS)
+    appended = stopped.read(RAW_BOOKS, [common.INCREMENT])
+    extend_silver(stopped, appended, common.INCREMENT, DIMENSIONS)
 
     def submit(moment: str) -> DataFrame:
         warehouse = Warehouse(spark, stopped.location)

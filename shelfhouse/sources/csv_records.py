@@ -108,7 +108,7 @@ class CsvFormat:
         records = scan.withColumns(texts | {"record_text": record_text})
         records = records.where(~F.col("record_text").eqNullSafe(""))
 
-        values = {field.name: _converted(F.col(field.name), field.dataType) for field in self.schema}
+        values = {name: _converted(F.col(name), self.schema[name].dataType) for name in names}
         first_bad = F.coalesce(
             F.lit(None).cast("string"),
             *(

@@ -50,9 +50,3 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, sorted."""
     file_system, location = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
-
-
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of one file in bytes."""
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()

@@ -1,27 +1,19 @@
 """Choices that depend on how much data lies under a scan."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
-from shelfhouse.sources import folders
-
-SMALL_SCAN_BYTES = 256 << 20
-_SMALL_SCAN_FILES = 64
+SMALL_SCAN_BYTES = 128 << 20
 _BYTES_WORTH_A_TASK = 256 << 10
 
 
-def _file_sizes_if_small(scan: DataFrame) -> list[int] | None:
-    files = scan.inputFiles()
-    if len(files) > _SMALL_SCAN_FILES:
-        return None
-    sizes = [folders.file_size(scan.sparkSession, unquote(file)) for file in files]
-    return sizes if sum(sizes) <= SMALL_SCAN_BYTES else None
+def _estimated_bytes(scan: DataFrame) -> int:
+    """The size that Spark plans with. For a file scan it comes from the sizes of the files."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def is_small(scan: DataFrame) -> bool:
-    """Whether the files under ``scan`` are so few and small that shuffling them costs little."""
-    return bool(_file_sizes_if_small(scan))
+    """Whether ``scan`` is so small that shuffling all of it costs little."""
+    return _estimated_bytes(scan) < SMALL_SCAN_BYTES
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -30,7 +22,8 @@ def spread(scan: DataFrame) -> DataFrame:
     A Parquet row group is read by one task, so a table of one or two leaves most cores without
     work. A large scan has tasks enough and is returned as it is.
     """
-    sizes = _file_sizes_if_small(scan) or []
+    if not is_small(scan):
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, sum(sizes) // _BYTES_WORTH_A_TASK)
-    return scan.repartition(tasks) if tasks > len(sizes) else scan
+    tasks = min(cores, _estimated_bytes(scan) // _BYTES_WORTH_A_TASK)
+    return scan.repartition(tasks) if tasks > len(scan.inputFiles()) else scan

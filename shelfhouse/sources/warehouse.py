@@ -11,20 +11,19 @@ import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfhouse.parallel import run_each
 from shelfhouse.sources import folders
+from shelfhouse.sources.catalog import CatalogEntry, ensure_schema
 from shelfhouse.sources.scratch import scratch_folder
 
 LAYERS = ("bronze", "silver", "gold")
 FIRST_LOAD = "first"
 
 _REPLACE, _APPEND = "replace", "append"
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
 
 @dataclass(frozen=True)
@@ -48,30 +47,30 @@ def _parse_write(folder: str) -> _Write:
     return _Write(int(sequence), action, load_id, folder)
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _partition(write: _Write) -> str:
-    return f"PARTITION (load_id = '{write.load_id}')"
+def _check_id(chosen: str) -> None:
+    if chosen in (FIRST_LOAD, _REPLACE, _APPEND):
+        raise ValueError(f"the id {chosen!r} is reserved")
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", chosen):
+        raise ValueError(f"use only letters, digits, '_' and '-' in the id {chosen!r}")
 
 
 class Warehouse:
     """The tables under one location, visible to SQL as ``<name>_<layer>.<table>``.
 
-    Opening a warehouse creates its schemas if they are missing and registers the tables found at
-    the location, so it works with a metastore and with Spark's in-memory catalog alike.
+    Opening a warehouse creates its schemas if they are missing, and registers the tables at the
+    location that the catalog lacks. So it works with a metastore and without one alike.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None):
         self.spark = spark
         self.location = folders.qualified(spark, location)
-        self.name = name or "warehouse_" + hashlib.sha256(self.location.encode()).hexdigest()[:12]
+        self.name = name or f"warehouse_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"not usable in a schema name: {self.name!r}")
-        self._columns: dict[Table, StructType] = {}
+        self._entries: dict[Table, CatalogEntry] = {}
         for layer in LAYERS:
-            self._open_layer(layer)
+            ensure_schema(spark, f"{self.name}_{layer}", f"{self.location}/{layer}")
+        run_each(spark, self._columns, self.tables())
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -83,9 +82,13 @@ class Warehouse:
         return f"{self.name}_{table.layer}.{table.name}"
 
     def tables(self) -> list[Table]:
-        """The stored tables with their present columns, by layer and name."""
-        found = [Table(key.layer, key.name, columns) for key, columns in self._columns.items()]
-        return sorted(found, key=lambda table: (LAYERS.index(table.layer), table.name))
+        """The tables that have been written, by layer and name."""
+        found = (
+            Table(layer, path.rpartition("/")[2])
+            for layer in LAYERS
+            for path in folders.glob(self.spark, f"{self.location}/{layer}/*")
+        )
+        return [table for table in found if self.loads(table)]
 
     def loads(self, table: Table) -> list[str]:
         """The ids of the table's complete loads, oldest first."""
@@ -94,10 +97,11 @@ class Warehouse:
     def read(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its loads, as it is now. Later writes leave the result alone."""
         live = self._live_writes(table)
-        if not live:
-            raise LookupError(f"{self.sql_name(table)} has not been written yet")
-        chosen = [live[load_id].folder for load_id in (live if loads is None else loads)]
-        return self.spark.read.schema(self._columns.get(table, table.schema)).parquet(*chosen)
+        chosen = list(live if loads is None else loads)
+        if unknown := [load_id for load_id in chosen if load_id not in live]:
+            raise LookupError(f"{self.sql_name(table)} has no load {unknown[0]!r}")
+        reader = self.spark.read.schema(self._columns(table))
+        return reader.parquet(*(live[load_id].folder for load_id in chosen))
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
@@ -106,49 +110,39 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Create or reset the table, with its declared columns, so that it holds ``rows``."""
-        same_layout = self._columns.get(table) == table.schema and len(self.loads(table)) == 1
-        typed = rows.select(table.schema.names).to(table.schema)
-        write = self._write(table, _REPLACE, FIRST_LOAD, typed)
-        if same_layout:
-            self._move_partition(table, write)
-        else:
-            self._register(table, table.schema)
+        self._write(table, _REPLACE, FIRST_LOAD, rows.select(table.schema.names).to(table.schema))
+        self._publish(table, table.schema)
 
     def append_once(self, table: Table, load_id: str, rows: DataFrame) -> None:
         """Add ``rows`` as one load, unless the table has a load of that id.
 
         Columns bind by name, and those that ``rows`` lacks are null.
         """
+        _check_id(load_id)
         self.create(table)
-        write = self._live_writes(table).get(load_id)
-        if write is None:
-            write = self._write(table, _APPEND, load_id, rows.to(self._columns[table]))
-        elif load_id == FIRST_LOAD:
-            raise ValueError(f"the load id {FIRST_LOAD!r} is kept for a table's first rows")
-        self._add_partitions(table, [write])
+        columns = self._columns(table)
+        if load_id not in self.loads(table):
+            self._write(table, _APPEND, load_id, rows.to(columns))
+        self._publish(table, columns)
 
     def update_once(
         self, table: Table, change_id: str, change: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Rewrite each load with ``change``, skipping those last written under ``change_id``."""
-        if change_id in (_REPLACE, _APPEND):
-            raise ValueError(f"the change id {change_id!r} is reserved")
+        _check_id(change_id)
+        columns = self._columns(table)
 
-        def rewrite(old: _Write) -> None:
-            rows = change(self.read(table, [old.load_id])).to(self._columns[table])
-            self._move_partition(table, self._write(table, change_id, old.load_id, rows))
+        def rewrite(load_id: str) -> None:
+            self._write(table, change_id, load_id, change(self.read(table, [load_id])).to(columns))
 
-        live = self._live_writes(table).values()
-        run_each(self.spark, rewrite, [write for write in live if write.action != change_id])
+        due = [load_id for load_id, w in self._live_writes(table).items() if w.action != change_id]
+        run_each(self.spark, rewrite, due)
+        self._publish(table, columns)
 
     def add_columns(self, table: Table, columns: StructType) -> None:
         """Add those of ``columns`` that the table lacks. Existing rows read null in them."""
-        present = self.read(table).columns
-        missing = [column for column in columns if column.name not in present]
-        if missing:
-            definitions = StructType(missing).toDDL()
-            self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD COLUMNS ({definitions})")
-            self._columns[table] = StructType(self._columns[table].fields + missing)
+        if not set(columns.names) <= set(self._columns(table).names):
+            self._entry(table).add_columns(columns)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and abandoned folders. They may be removed while no job uses the table."""
@@ -174,43 +168,27 @@ class Warehouse:
             live[write.load_id] = write
         return live
 
-    def _write(self, table: Table, action: str, load_id: str, rows: DataFrame) -> _Write:
-        for part in (action, load_id):
-            if not _PLAIN_NAME.fullmatch(part):
-                raise ValueError(f"use only letters, digits, '_' and '-' in {part!r}")
+    def _write(self, table: Table, action: str, load_id: str, rows: DataFrame) -> None:
         sequence = 1 + max((write.sequence for write in self._writes(table)), default=0)
-        folder = f"{self._folder(table)}/{sequence:06d}.{action}.{load_id}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return _parse_write(folder)
-
-    def _open_layer(self, layer: str) -> None:
-        schema_name, folder = f"{self.name}_{layer}", f"{self.location}/{layer}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema_name} LOCATION {_quoted(folder)}")
-        found = self.spark.catalog.getDatabase(schema_name).locationUri
-        if folder not in (found, unquote(found)):
-            raise ValueError(f"the schema {schema_name} belongs to another location: {found}")
-        for path in folders.glob(self.spark, f"{folder}/*"):
-            table = Table(layer, path.rpartition("/")[2])
-            if live := [write.folder for write in self._live_writes(table).values()]:
-                one_file_each = self.spark.read.option("pathGlobFilter", "part-00000-*")
-                self._register(table, one_file_each.parquet(*live, mergeSchema=True).schema)
-
-    def _register(self, table: Table, columns: StructType) -> None:
-        # The table is external, so dropping it only forgets its catalog entry.
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.sql_name(table)} ({columns.toDDL()}, load_id STRING) "
-            f"USING parquet PARTITIONED BY (load_id) LOCATION {_quoted(self._folder(table))}"
-        )
-        self._add_partitions(table, self._live_writes(table).values())
-        self._columns[table] = columns
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self._folder(table)}/{sequence:06d}.{action}.{load_id}")
 
-    def _add_partitions(self, table: Table, writes: Iterable[_Write]) -> None:
-        clauses = " ".join(f"{_partition(w)} LOCATION {_quoted(w.folder)}" for w in writes)
-        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} ADD IF NOT EXISTS {clauses}")
+    def _entry(self, table: Table) -> CatalogEntry:
+        if table not in self._entries:
+            entry = CatalogEntry(self.spark, self.sql_name(table), self._folder(table))
+            self._entries.setdefault(table, entry)
+        return self._entries[table]
 
-    def _move_partition(self, table: Table, write: _Write) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.sql_name(table)} {_partition(write)} "
-            f"SET LOCATION {_quoted(write.folder)}"
-        )
+    def _publish(self, table: Table, columns: StructType) -> None:
+        live = self._live_writes(table).values()
+        self._entry(table).publish(columns, {write.load_id: write.folder for write in live})
+
+    def _columns(self, table: Table) -> StructType:
+        """The table's columns. One that the catalog lacks is first registered from its files."""
+        if self._entry(table).columns is None:
+            live = [write.folder for write in self._live_writes(table).values()]
+            if not live:
+                raise LookupError(f"{self.sql_name(table)} has not been written yet")
+            one_file_each = self.spark.read.option("pathGlobFilter", "part-00000-*")
+            self._publish(table, one_file_each.parquet(*live, mergeSchema=True).schema)
+        return self._entry(table).columns

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfhouse.model import DATE, DOUBLE, INT, LONG, TEXT, columns
 from shelfhouse.operators.joins import narrowed_to
-from shelfhouse.plans import records
+from shelfhouse.plans import records, silver
 from shelfhouse.plans.ratings import avg_rating, rating_totals
 from shelfhouse.plans.search_json import response_outcomes
 from shelfhouse.sources.warehouse import Table, Warehouse
@@ -21,7 +21,9 @@ DAILY_CHANGES = Table(
 
 _DAY_AND_REQUEST = columns(answer_date=DATE, request_id=LONG)
 SEARCH_RESPONSES = Table(
-    "silver", "search_responses", columns(_DAY_AND_REQUEST, response_id=LONG, status=TEXT, books=INT)
+    "silver",
+    "search_responses",
+    columns(_DAY_AND_REQUEST, response_id=LONG, status=TEXT, books=INT),
 )
 SEARCH_OUTCOMES = Table(
     "gold",
@@ -48,7 +50,7 @@ def start_announcing_authors(
     def load(mentions: DataFrame, load_id: str) -> None:
         names = mentions.groupBy("author_name").agg(F.min("delivery_no").alias("first_delivery_no"))
         for seen in (known, warehouse.read(NEW_AUTHORS)):
-            names = names.join(narrowed_to(seen, mentions, "author_name"), "author_name", "left_anti")
+            names = silver.unknown(names, narrowed_to(seen, mentions, "author_name"))
         warehouse.append_once(NEW_AUTHORS, load_id, names)
 
     stream = records.mentions(records.from_threshold(deliveries), "delivery_no")
@@ -68,9 +70,12 @@ def start_daily_changes(
 
     def load(revised: DataFrame, _: str) -> None:
         # Totals only grow, so of a stored and a revised row the one with more records is current.
-        both = revised.unionByName(warehouse.read(DAILY_CHANGES)).groupBy(group)
-        count, mean = F.max("row_count"), F.max_by("avg_rating", "row_count")
-        warehouse.replace(DAILY_CHANGES, both.agg(count.alias("row_count"), mean.alias("avg_rating")))
+        both = revised.unionByName(warehouse.read(DAILY_CHANGES))
+        current = both.groupBy(group).agg(
+            F.max("row_count").alias("row_count"),
+            F.max_by("avg_rating", "row_count").alias("avg_rating"),
+        )
+        warehouse.replace(DAILY_CHANGES, current)
 
     totals = (
         deliveries.where(F.col("changed_at").isNotNull())

@@ -17,9 +17,8 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
     found, wanted = bag(actual), bag(expected)
     extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, (
-        f"{len(extra)} unexpected, such as {extra[:3]}; {len(missing)} missing, such as {missing[:3]}"
-    )
+    assert not extra, f"{len(extra)} unexpected rows, such as {extra[:3]}; wanted {missing[:3]}"
+    assert not missing, f"{len(missing)} missing rows, such as {missing[:3]}"
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -100,6 +100,7 @@ def test_enriching_again_fills_only_what_is_missing(spark, warehouse):
     ids=["summaries", "both"],
 )
 def test_previews_are_rows_of_the_enriched_table(spark, data_dir, query, count, shown):
-    _, candidates = run_sql(data_dir, f"SELECT {shown} FROM {enriched()} WHERE description NOT NULL")
+    sql = f"SELECT {shown} FROM {enriched()} WHERE description IS NOT NULL"
+    _, candidates = run_sql(data_dir, sql)
     preview = bag(query(spark, data_dir))
     assert preview.total() == count and preview <= bag(candidates)

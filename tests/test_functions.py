@@ -25,8 +25,8 @@ def check(spark):
 
 
 def test_halves_go_away_from_zero(check):
-    cases = {4.015: 4.02, -4.015: -4.02, 1.005: 1.01, 4.0149: 4.01, 4.02 - 4.015: 0.01, 1e300: 1e300}
-    check(lambda value: round_half_away(value, 2), "double", cases)
+    cases = {4.015: 4.02, -4.015: -4.02, 1.005: 1.01, 4.0149: 4.01, 4.02 - 4.015: 0.01}
+    check(lambda value: round_half_away(value, 2), "double", cases | {1e300: 1e300})
 
 
 @pytest.mark.parametrize("partitions", [1, 7])
@@ -66,7 +66,8 @@ def test_centuries_start_at_full_hundreds(check):
 def test_an_unlisted_language_code_is_its_own_name(check):
     cases = {"kor": "Korean", "en-GB": "English (UK)", "ENG": "ENG", " eng": " eng"}
     check(language_name, "string", cases)
-    check(lambda code: language_name(code, MAIN_LANGUAGES), "string", {"kor": "kor", "spa": "Spanish"})
+    few = {"kor": "kor", "spa": "Spanish"}
+    check(lambda code: language_name(code, MAIN_LANGUAGES), "string", few)
 
 
 def test_names_split_at_every_comma_and_lose_only_spaces(check):
@@ -81,7 +82,8 @@ def test_folding_keeps_only_base_letters_and_numbers(check):
 
 def test_tokens_are_runs_of_letters_and_numbers(check):
     cases = {"It's 21.5_OK": ["it", "s", "21", "5", "ok"], " ... ": [], "": []}
-    check(tokens, "string", cases | {"\u0414\u0410\u00a0e\u0301\u00bd": ["\u0434\u0430", "e", "\u00bd"]})
+    cases |= {"\u0414\u0410\u00a0e\u0301\u00bd": ["\u0434\u0430", "e", "\u00bd"]}
+    check(tokens, "string", cases)
 
 
 def test_a_negation_marks_only_the_next_token(check):
@@ -102,7 +104,7 @@ def test_json_must_be_whole(check):
 
 def test_json_values_are_not_coerced(check):
     def field(read):
-        return lambda text: read(member(parse_whole(F.concat(F.lit('{"a":'), text, F.lit("}"))), "a"))
+        return lambda text: read(member(parse_whole(F.format_string('{"a": %s}', text)), "a"))
 
     check(field(as_text), "string", {'"5"': "5", "5": None, "true": None, '["x"]': None})
     whole = {"5": 5, "-5": -5, "9" * 25: 2**63 - 1}

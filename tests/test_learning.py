@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows, run_sql
 
 def test_learned_sentiment_follows_held_out_verdicts(spark, large_dir):
     rows = learning.sentiment_model(spark, large_dir).collect()
-    sql = "SELECT DISTINCT book_id, book_id % 5 = 0 FROM raw_books WHERE book_id || description NOT NULL"
+    sql = """SELECT DISTINCT book_id, book_id % 5 = 0 FROM raw_books
+        WHERE book_id IS NOT NULL AND description IS NOT NULL"""
     assert_same_rows([row[:2] for row in rows], run_sql(large_dir, sql)[1])
     assert all(-1 <= row.ai_sentiment <= 1 for row in rows)
 
@@ -79,7 +80,8 @@ def test_written_summaries_name_the_character_and_the_subjects(spark):
     for number in range(400):
         shelf, hero = shelves[number % 2], draw.choice(["Mira", "Tobin", "Ysolde", "Karel"])
         one, other = draw.sample(shelf, 2)
-        text = f"When {hero} finds the {one}, the {other} wait.<br /> So when {hero} runs, so do we."
+        text = f"When {hero} finds the {one}, the {other} wait.<br /> "
+        text += f"So when {hero} runs, so do we."
         books.append(book(number, title=f"{hero} and the {one}", description=f"{text} {number}"))
         truth[number] = {hero, one, other}, {hero, *shelf}
 
@@ -95,11 +97,13 @@ def test_written_summaries_name_the_character_and_the_subjects(spark):
 
 def test_every_record_gets_a_written_summary_if_it_has_a_description(spark, data_dir):
     found = learning.abstractive_summaries(spark, data_dir)
+    found = found.withColumn("ai_summary", F.isnull("ai_summary"))
     sql = "SELECT row_index, book_id, title, description IS NULL FROM raw_books"
-    assert_same_rows(found.withColumn("ai_summary", F.isnull("ai_summary")), run_sql(data_dir, sql)[1])
+    assert_same_rows(found, run_sql(data_dir, sql)[1])
 
 
 def test_written_summaries_of_stubs(spark):
     expected = {"...": "", "": "", "Mira": "A book that follows Mira.", "tea": "A book about tea."}
     books = frame(spark, [book(None, description=text) for text in expected])
-    assert_same_rows(with_written_summary(books).select("description", "ai_summary"), expected.items())
+    found = with_written_summary(books).select("description", "ai_summary")
+    assert_same_rows(found, expected.items())

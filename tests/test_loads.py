@@ -3,7 +3,12 @@
 import pytest
 
 from shelfhouse import Warehouse, model
-from shelfhouse.jobs.audits import audit_foreign_keys, audit_primary_keys, row_counts, silver_snapshot
+from shelfhouse.jobs.audits import (
+    audit_foreign_keys,
+    audit_primary_keys,
+    row_counts,
+    silver_snapshot,
+)
 from shelfhouse.jobs.gold import gold_overview
 from shelfhouse.jobs.loads import full_load, incremental_load, rebuild
 from shelfhouse.jobs.reporting import REPORTS
@@ -93,11 +98,18 @@ def test_an_increment_only_inserts(loaded, later_stage, monkeypatch, small_scan_
 
     after = silver_rows(loaded)
     assert all(before[table] <= after[table] for table in model.SILVER)
-    figures = {row.label: (row.total_books, row.avg_rating) for row in gold_overview(loaded).collect()}
+    gold = gold_overview(loaded).collect()
+    figures = {row.label: (row.total_books, row.avg_rating) for row in gold}
     assert figures["Ann Lee"] == (4, 4.13)
     assert figures["Di Fox"] == (2, 3.83)
     assert figures["2020s/21st"] == (2, 4.0)
     assert "1850s/20th" in figures and "Low Id" not in figures
+    for check, expected in (
+        ("new_authors_in_gold", ["Di Fox", "Ed Kim"]),
+        ("new_years_in_gold", [2023, 2024]),
+        ("new_decade_in_gold", ["2020s"]),
+    ):
+        assert sorted(row[0] for row in REPORTS[check](loaded).collect()) == expected
 
     extend_silver(loaded, loaded.read(model.RAW_BOOKS, ["week-1"]), "the-same-again")
     assert silver_rows(loaded) == after

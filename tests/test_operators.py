@@ -12,6 +12,7 @@ from shelfhouse.operators.audits import (
 from shelfhouse.operators.joins import split_by_keys
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.operators.ranking import ascending, descending, top, top_per_group
+from shelfhouse.sources import scans
 from shelfhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
@@ -54,10 +55,12 @@ def test_top_per_group_equals_sorting_each_group(spark, count):
     assert_same_rows(top_per_group(rows, ["group"], ascending("value"), limit), expected)
 
 
-def test_splitting_by_keys_loses_no_row_and_misses_no_key(spark):
+def test_splitting_by_keys_loses_no_row_and_misses_no_key(spark, monkeypatch):
+    monkeypatch.setattr(scans, "SMALL_SCAN_BYTES", 0)
     table = spark.range(50_000).select(F.nullif("id", F.lit(1)).alias("key"))
     wanted = spark.range(0, 60_000, 10).select(F.col("id").cast("int").alias("key"))
-    likely, others = ([row.key for row in part.collect()] for part in split_by_keys(table, wanted, "key"))
+    parts = split_by_keys(table, wanted, "key")
+    likely, others = ([row.key for row in part.collect()] for part in parts)
     assert len(likely) + len(others) == len({*likely, *others}) == 50_000
     assert set(range(0, 50_000, 10)) <= set(likely)
     assert len(likely) < 5_100

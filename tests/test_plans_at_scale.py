@@ -4,7 +4,6 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfhouse.jobs.search_index import build_index, open_index
 from shelfhouse.jobs.silver import build_silver
@@ -59,7 +58,8 @@ def test_a_hot_book_and_a_hot_author_are_split_over_tasks(warehouse, configure,
 
 
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample_dir, skewed_books):
-    for result in (gold.top_authors_per_language(spark, sample_dir), search.documents(skewed_books)):
+    documents = search.documents(skewed_books)
+    for result in (gold.top_authors_per_language(spark, sample_dir), documents):
         assert re.search(r"WindowGroupLimit .*Partial", final_plan(result))
 
 
@@ -82,8 +82,8 @@ def test_gold_figures_shuffle_no_text_and_stay_in_the_jvm(spark, sample_dir):
 
 def test_texts_are_tokenised_once(spark, sample_dir, configure):
     configure({"spark.sql.debug.maxToStringFields": "1000"})
-    documents = search.documents(common.raw_books(spark, sample_dir))
-    for result in (enrichment.most_positive(spark, sample_dir), search.postings(documents).limit(1)):
+    postings = search.postings(search.documents(common.raw_books(spark, sample_dir)))
+    for result in (enrichment.most_positive(spark, sample_dir), postings.limit(1)):
         assert final_plan(result).count("regexp_extract_all") == 1
 
 

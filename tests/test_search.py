@@ -82,7 +82,7 @@ def test_half_a_refresh_is_invisible_and_can_be_finished(spark, warehouse):
 
 def test_json_responses_hold_exactly_the_requested_columns(spark, data_dir):
     texts = {row.book_id: row for row in search.documents(raw_books(spark, data_dir)).collect()}
-    asked = {row["request_id"]: row["request_json"] for row in read_rows(data_dir, "search_requests")}
+    asked = {r["request_id"]: r["request_json"] for r in read_rows(data_dir, "search_requests")}
     for response in text_search_json(spark, data_dir).collect():
         if not response.is_valid:
             assert response.search_results is None

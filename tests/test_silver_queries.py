@@ -30,7 +30,8 @@ def test_keys_and_natural_values_determine_each_other(spark, sample_dir, configu
     for key, natural in _STANDS_FOR.items():
         if {key, *natural} <= set(result.columns):
             pairs = {(row[key], tuple(row[name] for name in natural)) for row in rows}
-            assert len(pairs) == len({one for one, _ in pairs}) == len({other for _, other in pairs})
+            keys, values = map(set, zip(*pairs))
+            assert len(pairs) == len(keys) == len(values)
             assert all((one is None) == (other == (None,)) for one, other in pairs)
     if "fact_key" in result.columns:
         assert len({row.fact_key for row in rows} - {None}) == len(rows)

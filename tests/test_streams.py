@@ -22,10 +22,9 @@ class Crashing(Warehouse):
 
     def _write(self, table, *rest):
         written_before = self.loads(table)
-        write = super()._write(table, *rest)
+        super()._write(table, *rest)
         if written_before:
             raise InterruptedError
-        return write
 
 
 def replay(warehouse, feed, waves, start):

@@ -109,13 +109,32 @@ def test_writes_that_fail_leave_the_table_whole(spark, warehouse):
 
 def test_files_of_a_write_that_was_never_marked_complete_do_not_count(spark, warehouse):
     warehouse.replace(NUMBERS, spark.range(1))
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{warehouse.location}/bronze/numbers/000002.append.later")
+    writer = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(f"{warehouse.location}/bronze/numbers/000002.append.later")
     assert_holds(warehouse, [(0,)])
     warehouse.append_once(NUMBERS, "later", spark.range(1, 2))
     assert_holds(warehouse, [(0,), (1,)])
 
 
+def test_a_rerun_publishes_what_a_stop_left_out_of_the_catalog(spark, warehouse):
+    class Unpublishing(Warehouse):
+        def _publish(self, table, columns):
+            raise InterruptedError
+
+    warehouse.replace(NUMBERS, spark.range(1))
+    warehouse.add_columns(NUMBERS, NOTE)
+    for job, expected in (
+        (lambda w: w.append_once(NUMBERS, "later", spark.range(1, 2)), [(0, None), (1, None)]),
+        (lambda w: w.update_once(NUMBERS, "note", noted), [(0, "seen"), (1, "seen")]),
+        (lambda w: w.replace(NUMBERS, spark.range(7, 8)), [(7,)]),
+    ):
+        with pytest.raises(InterruptedError):
+            job(Unpublishing(spark, warehouse.location))
+        restarted = Warehouse(spark, warehouse.location)
+        job(restarted)
+        assert_holds(restarted, expected)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({"spark.checkpoint.dir": str(tmp_path)})
