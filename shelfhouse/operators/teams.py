@@ -68,7 +68,8 @@ def influence(
     state = nodes.withColumns({"value": start, "earlier": start})
     boost = 1.0
     for step in range(1, _MOST_STEPS):
-        state = _advanced(state, links, large, damping, boost)
+        # Rounded, the boost soon stops changing, and later steps reuse the same generated code.
+        state = _advanced(state, links, large, damping, round(boost, 2))
         boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
         due = step % _STEPS_PER_CHECK == 0
         # With homes a step reads the state twice, so an unwritten plan would double each time.

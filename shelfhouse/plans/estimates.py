@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.names import split_names
+from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.quantiles import weighted_quantiles
 from shelfhouse.plans import records
 
 # 2**15 registers give a standard error of about 0.6%.
 _HLL_BITS = 15
-# A quantile is off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 1000
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _MERGE_GROUPS = 256
 
@@ -34,14 +34,17 @@ def distinct_by_language(books: DataFrame) -> DataFrame:
 
 
 def rating_quantiles(books: DataFrame) -> DataFrame:
-    """Per decade: the number of rated facts and estimates of their median and outer deciles."""
+    """Per decade: the number of rated facts and estimates of their median and outer deciles.
+
+    A record is weighted by the versions of its book, instead of being repeated for each.
+    """
     decade = records.publication_decade().alias("decade")
-    rated = books.select("book_id", decade, "average_rating").dropna()
-    facts = rated.join(records.version_digests(books), "book_id")
-    estimates = F.percentile_approx("average_rating", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    decades = facts.groupBy("decade").agg(F.count("*").alias("rating_count"), estimates.alias("at"))
-    quantiles = [F.col("at")[place].alias(name) for place, name in enumerate(_QUANTILES)]
-    return decades.select("decade", "rating_count", *quantiles)
+    rated = books.select("book_id", decade, F.col("average_rating").alias("value")).dropna()
+    copies = rated.groupBy(rated.columns).count()
+    facts = join_totals(copies, records.several_versions(books), "book_id", "left")
+    facts = facts.withColumn("weight", F.col("count") * F.coalesce("versions", F.lit(1)))
+    decades = weighted_quantiles(facts, "decade", _QUANTILES)
+    return decades.withColumnRenamed("total_weight", "rating_count")
 
 
 def prolific_authors(books: DataFrame, share: float = 0.001) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfhouse.functions.names import split_names
 from shelfhouse.functions.numbers import exact_mean
 from shelfhouse.functions.text import marked_negations, tokens
-from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.joins import join_totals, narrowed_to
 from shelfhouse.operators.ranking import ascending, first_per_group
 from shelfhouse.operators.regression import fit_ridge, with_features
 from shelfhouse.plans import records
@@ -35,24 +35,29 @@ def _reported(value: Column, low: float, high: float) -> Column:
     return F.round(F.least(F.greatest(value, F.lit(low)), F.lit(high)), 4)
 
 
+def _first_descriptions(books: DataFrame) -> DataFrame:
+    described = books.dropna(subset=["book_id", "description"])
+    return described.groupBy("book_id").agg(F.min("description").alias("text"))
+
+
 def learned_sentiment(books: DataFrame, labels: DataFrame) -> DataFrame:
     """Each described book's ``ai_sentiment``, learned from readers' verdicts of -1, 0 or 1.
 
     The model is linear in the words of the book's first description, a negated word counting as a
     word of its own. Several verdicts on a book become one training row with their mean and weight.
     """
-    described = books.dropna(subset=["book_id", "description"]).groupBy("book_id")
-    texts = described.agg(F.min("description").alias("text"))
     terms = marked_negations(F.col("text"))
     verdicts = (
         labels.where(F.col("sentiment").isin(-1, 0, 1) & ~_held_out())
         .groupBy("book_id")
         .agg(F.avg("sentiment").alias("label"), F.count("*").alias("weight"))
     )
-    training = with_features(texts.join(verdicts, "book_id"), terms).drop("text")
+    judged = _first_descriptions(narrowed_to(books, verdicts, "book_id"))
+    training = with_features(judged.join(verdicts, "book_id"), terms).drop("text")
     predict = fit_ridge(materialize(training), _SENTIMENT_PENALTY)
     score = _reported(F.col("prediction"), -1.0, 1.0).alias("ai_sentiment")
-    return predict(with_features(texts, terms)).select("book_id", _held_out(), score)
+    scored = predict(with_features(_first_descriptions(books), terms))
+    return scored.select("book_id", _held_out(), score)
 
 
 def _rating_examples(books: DataFrame) -> DataFrame:

@@ -105,8 +105,7 @@ class Ratings:
             return records.identified(rows).select(book, "language_code", year, "average_rating")
 
         def versions_of(rows: DataFrame) -> DataFrame:
-            counts = records.version_digests(rows).groupBy(book).count().toDF("book", "versions")
-            return counts.where("versions > 1")
+            return records.several_versions(rows).select(book, "versions")
 
         facts, versions = facts_of(books), versions_of(books)
         bylines = books.select("book_id", "authors")

@@ -52,6 +52,7 @@ def book_authors(books: DataFrame) -> DataFrame:
     return mentions(identified(books), "book_id").distinct()
 
 
-def version_digests(books: DataFrame) -> DataFrame:
-    """One row per ``book_id`` and ``version`` of it."""
-    return identified(books).select("book_id", version_digest().alias("version")).distinct()
+def several_versions(books: DataFrame) -> DataFrame:
+    """Each ``book_id`` that has more than one version, with the number of its ``versions``."""
+    different = identified(books).select("book_id", version_digest().alias("version")).distinct()
+    return different.groupBy("book_id").count().toDF("book_id", "versions").where("versions > 1")

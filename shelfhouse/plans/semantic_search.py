@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.text import tokens
-from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.joins import join_totals, narrowed_to
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans.search import SEARCHED_COLUMNS, SearchIndex, query_terms
 from shelfhouse.sources.scratch import materialize
@@ -30,9 +30,10 @@ def related_terms(index: SearchIndex, seeds: DataFrame) -> DataFrame:
     telling = index.terms.where(F.col("doc_count") <= _COMMON_SHARE * total)
     seeds = materialize(telling.join(seeds, "term", "left_semi").select("term", "doc_count"))
     others = telling.select(F.col("term").alias("related"), F.col("doc_count").alias("its_count"))
+    holders = index.postings.join(seeds, "term")
+    beside = narrowed_to(index.postings, holders, "book_id")
     shared = (
-        index.postings.join(seeds, "term")
-        .join(index.postings.select("book_id", F.col("term").alias("related")), "book_id")
+        holders.join(beside.select("book_id", F.col("term").alias("related")), "book_id")
         .where(F.col("term") != F.col("related"))
         .groupBy("term", "doc_count", "related")
         .count()

@@ -28,6 +28,8 @@ class CatalogEntry:
         # Where each partition points, or None if another process set it.
         self._partitions: dict[str, str | None] = {}
         if spark.catalog.tableExists(name):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists, but not as an external table")
             self.columns = spark.table(name).drop("load_id").schema
             shown = self._sql(f"SHOW PARTITIONS {name}").collect()
             self._partitions = dict.fromkeys(row[0].removeprefix("load_id=") for row in shown)

@@ -19,18 +19,20 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def _converted(text: Column, kind: T.DataType) -> Column:
-    """The value that ``text`` spells, or null if it spells no finite value of that type."""
+def _number(text: Column, kind: T.DataType) -> Column:
+    """The number that ``text`` spells, or null if it spells no finite number of that type."""
     if isinstance(kind, T.IntegralType):
         return F.when(text.rlike(_INTEGER), text.try_cast(kind))
     if isinstance(kind, T.FractionalType):
         number = F.when(text.rlike(_DECIMAL), text.try_cast(kind))
         return F.when(F.abs(number) < float("inf"), number)
-    if isinstance(kind, T.StringType):
-        return text
     raise TypeError(f"a CSV column holds text or numbers, not {kind.simpleString()}")
 
 
+def _without_final_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """Files with one header line, LF or CRLF endings, optional quotes and no escape character."""
@@ -42,8 +44,8 @@ class CsvFormat:
     def read(self, spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
         """Every record under ``folder``, or only in the files called exactly ``file_name``.
 
-        A row has the typed columns, the columns of its file, and ``reason`` and ``bad_column``,
-        which are null for a sound record. Pass the result to ``accepted`` to keep those.
+        A row has the typed columns, the columns of its file, and the ``reason`` to reject it, which
+        is null for a sound record. Pass the result to ``accepted`` to keep those.
         """
         return self._checked(self._scan(spark.read, folder, file_name))
 
@@ -57,16 +59,16 @@ class CsvFormat:
         Spark hands over the text only of records that do not fit the schema. Those with a bad
         number do fit, so their text comes from a second scan with one column too many.
         """
-        wrong_width = self.read(spark, folder, file_name).where(F.col("reason") == "field_count")
-        reparsed = F.from_csv("record_text", self._text_schema().toDDL(), self._dialect())
+        wrong_width = self.read(spark, folder, file_name).where("reason = 'field_count'")
+        wrong_width = wrong_width.withColumn("bad_column", F.lit(None))
+        misfit = F.from_csv("record_text", self._text_schema().toDDL(), self._dialect())[_UNPARSED]
         bad_numbers = (
             self._checked(self._scan(spark.read, folder, file_name, spare=("_spare",)))
-            .where(F.col("_first_bad").isNotNull() & F.col("record_text").isNotNull())
-            .where(F.transform(F.array(reparsed), lambda record: record[_UNPARSED])[0].isNull())
-            .withColumns({"reason": F.lit("bad_number"), "bad_column": F.col("_first_bad")})
+            .where(F.isnotnull("bad_column") & F.isnotnull("record_text") & misfit.isNull())
+            .withColumn("reason", F.lit("bad_number"))
         )
         shown = ["file_id", "file_name", "reason", "bad_column", "record_text"]
-        return wrong_width.select(shown).unionByName(bad_numbers.select(shown))
+        return bad_numbers.select(shown).unionByName(wrong_width.select(shown))
 
     def _dialect(self) -> dict[str, str]:
         # With LF as the only line ending, Spark leaves the breaks inside quotes as they are and
@@ -76,7 +78,7 @@ class CsvFormat:
             "escape": '"',
             "lineSep": "\n",
             "multiLine": "true",
-            "maxColumns": "100000",
+            "maxColumns": "1000000",
             "columnPruning": "false",
             "columnNameOfCorruptRecord": _UNPARSED,
         }
@@ -99,29 +101,25 @@ class CsvFormat:
         return scan if file_name is None else scan.where(F.col("file_name") == file_name)
 
     def _checked(self, scan: DataFrame) -> DataFrame:
-        names = self.schema.names
-        last = F.col(names[-1])
-        without_cr = F.when(last.endswith("\r"), F.left(last, F.length(last) - 1)).otherwise(last)
-        texts = {name: F.col(name) for name in names} | {names[-1]: without_cr}
-        texts = {name: F.when(~text.isin(*self.null_tokens), text) for name, text in texts.items()}
+        *_, last = names = self.schema.names
+        texts = {name: F.col(name) for name in names} | {last: _without_final_cr(F.col(last))}
+        nulls = [F.lit(token) for token in self.null_tokens]
+        texts = {name: F.when(~text.isin(nulls), text) for name, text in texts.items()}
         record_text = F.regexp_replace(_UNPARSED, r"\A\n+|\r?\n?\z", "")
-        records = scan.withColumns(texts | {"record_text": record_text})
-        records = records.where(~F.col("record_text").eqNullSafe(""))
-
-        values = {name: _converted(F.col(name), self.schema[name].dataType) for name in names}
-        first_bad = F.coalesce(
-            F.lit(None).cast("string"),
-            *(
-                F.when(F.col(field.name).isNotNull() & values[field.name].isNull(), field.name)
-                for field in self.schema
-                if isinstance(field.dataType, T.NumericType)
-            ),
-        )
-        fits = F.col("record_text").isNull()
-        reason = F.when(~fits, "field_count").when(F.col("_first_bad").isNotNull(), "bad_number")
-        return records.withColumns(values | {"_first_bad": first_bad}).withColumns(
-            {"reason": reason, "bad_column": F.when(fits, F.col("_first_bad"))}
-        )
+        records = scan.withColumns(texts | {"record_text": record_text}).drop(_UNPARSED)
+        records = records.where("record_text IS DISTINCT FROM ''")
+
+        numbers = {
+            field.name: _number(F.col(field.name), field.dataType)
+            for field in self.schema
+            if field.dataType != T.StringType()
+        }
+        faults = (F.when(F.isnotnull(name) & F.isnull(numbers[name]), name) for name in numbers)
+        bad_column = F.coalesce(*faults, F.lit(None).cast("string"))
+        reason = F.when(F.isnotnull("record_text"), "field_count")
+        reason = reason.when(F.isnotnull("bad_column"), "bad_number")
+        typed = records.withColumns(numbers | {"bad_column": bad_column})
+        return typed.withColumn("reason", reason)
 
 
 def accepted(records: DataFrame) -> DataFrame:

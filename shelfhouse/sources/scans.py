@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 SMALL_SCAN_BYTES = 128 << 20
+
 _BYTES_WORTH_A_TASK = 256 << 10
+_FULL_TASK_BYTES = 64 << 20
 
 
 def _estimated_bytes(scan: DataFrame) -> int:
@@ -20,10 +22,10 @@ def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to the idle cores before costly work on each row.
 
     A Parquet row group is read by one task, so a table of one or two leaves most cores without
-    work. A large scan has tasks enough and is returned as it is.
+    work. A scan that fills a whole task for each core is returned as it is.
     """
-    if not is_small(scan):
+    size, cores = _estimated_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
+    if size >= cores * _FULL_TASK_BYTES:
         return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _estimated_bytes(scan) // _BYTES_WORTH_A_TASK)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     return scan.repartition(tasks) if tasks > len(scan.inputFiles()) else scan

@@ -68,7 +68,11 @@ def test_counting_agrees_with_collecting(spark, tmp_path):
     assert loaded(spark, stage).count() == loaded(spark, stage).select("id").distinct().count() == 1
 
 
-@pytest.mark.parametrize("broken", ['2,"a"b"c,x,d\n', '2,"never closed,1,d\n', "2" + "," * 30_000])
+@pytest.mark.parametrize(
+    "broken",
+    ['2,"a"b"c,x,d\n', '2,"never closed,1,d\n', "2" + "," * 300_000],
+    ids=["stray quotes", "open quote", "endless fields"],
+)
 def test_a_broken_record_does_not_stop_the_load(spark, tmp_path, broken):
     stage = write_stage(tmp_path, {"a.csv": f"header\n1,a,1,a\n{broken}", "b.csv": "h\n3,b,1,b"})
     assert_same_rows(loaded(spark, stage).select("id"), [(1,), (3,)])
@@ -82,6 +86,11 @@ def test_a_file_name_is_matched_exactly(spark, tmp_path):
     assert loaded(spark, stage, "*.csv").count() == 0
 
 
+def test_files_of_other_names_are_not_opened(spark, tmp_path):
+    stage = write_stage(tmp_path, {"a.csv": "header\n1,,,", "draft.csv.gz": "not compressed"})
+    assert loaded(spark, stage, "a.csv").count() == 1
+
+
 def test_a_plain_folder_is_a_stage_too(spark, tmp_path):
     files = {"a b+c.csv": "h\n1,,,\nx,,,", "empty.csv": "", "semi.csv": "h\n1;;;", "_SUCCESS": ""}
     stage = write_stage(tmp_path / "plain folder", files)

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from shelfhouse.operators.quantiles import weighted_quantiles
 from shelfhouse.plans.estimates import prolific_authors
 from shelfhouse.queries import profiles
 from shelfhouse.queries.common_sql import FIRST_WAREHOUSE
@@ -43,6 +44,20 @@ def test_quantiles(spark, large_dir, awkward_dir):
                 assert sum(value <= estimate for value in values) >= (share - 0.01) * count - 1
 
 
+def test_weighted_quantiles_of_far_more_values_than_slices(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id % 2 AS half", "hash(id) / 1e6 AS value", "if(id = 7, 20000, id % 5 + 1) AS weight"
+    )
+    shares = {"low": 0.0, "tenth": 0.1, "median": 0.5, "high": 1.0}
+    everything = rows.collect()
+    for half, total, *found in weighted_quantiles(rows, "half", shares, 100, salts=4).collect():
+        own = [row for row in everything if row.half == half]
+        assert total == sum(row.weight for row in own)
+        for share, value in zip(shares.values(), found):
+            assert sum(row.weight for row in own if row.value < value) <= (share + 0.01) * total
+            assert sum(row.weight for row in own if row.value <= value) >= (share - 0.01) * total
+
+
 def assert_heavy_hitters(found: dict, true: Counter):
     total = true.total()
     assert {name for name, count in true.items() if count >= 0.001 * total} <= set(found)

@@ -46,6 +46,13 @@ def test_a_name_cannot_be_taken_over_from_another_location(spark, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), "taken")
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.sql_name(NUMBERS))
+    with pytest.raises(ValueError, match="external"):
+        warehouse.replace(NUMBERS, spark.range(1))
+    assert spark.table(warehouse.sql_name(NUMBERS)).count() == 3
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "Ann's books"))
     warehouse.replace(NUMBERS, spark.range(1))
