@@ -21,7 +21,7 @@ from shelfhouse.model import (
     PRIMARY_KEYS,
     SILVER,
 )
-from shelfhouse.operators.joins import join_totals, narrowed_to
+from shelfhouse.operators.joins import join_dimension, join_totals, narrowed_to
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.parallel import run_each
 from shelfhouse.plans import records, silver
@@ -129,25 +129,26 @@ def _first_arrivals(books: DataFrame, arrival: str) -> DataFrame:
 
 def described_links(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:
     """Bridge rows with the version and the author that their keys point to."""
-    books, authors = warehouse.read(DIM_BOOK), warehouse.read(DIM_AUTHOR)
-    return bridge.join(authors, "author_key").join(books, "book_key")
+    named = join_dimension(bridge, warehouse.read(DIM_AUTHOR), "author_key")
+    return named.join(warehouse.read(DIM_BOOK), "book_key")
 
 
 def described_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    """Facts with the version, language and year that their keys point to."""
-    return (
-        facts.join(warehouse.read(DIM_BOOK), "book_key")
-        .join(warehouse.read(DIM_LANGUAGE), "language_key", "left")
-        .join(warehouse.read(DIM_YEAR), "year_key", "left")
-    )
+    """Facts with the book, title, language and year that their keys point to."""
+    return _described(warehouse, facts, _titles(warehouse))
 
 
 def flat_star(warehouse: Warehouse) -> DataFrame:
     """The whole star joined up: one row per fact and author, or per fact if there is no author."""
-    bylines = warehouse.read(BRIDGE).join(warehouse.read(DIM_AUTHOR), "author_key")
-    versions = warehouse.read(DIM_BOOK).join(bylines, "book_key", "left")
-    return (
-        join_totals(warehouse.read(FACTS), versions, "book_key")
-        .join(warehouse.read(DIM_LANGUAGE), "language_key", "left")
-        .join(warehouse.read(DIM_YEAR), "year_key", "left")
-    )
+    bylines = join_dimension(warehouse.read(BRIDGE), warehouse.read(DIM_AUTHOR), "author_key")
+    versions = _titles(warehouse).join(bylines, "book_key", "left")
+    return _described(warehouse, warehouse.read(FACTS), versions)
+
+
+def _titles(warehouse: Warehouse) -> DataFrame:
+    return warehouse.read(DIM_BOOK).select("book_key", "book_id", "title")
+
+
+def _described(warehouse: Warehouse, facts: DataFrame, versions: DataFrame) -> DataFrame:
+    titled = join_dimension(facts, versions, "book_key")
+    return silver.with_language_and_year(titled, *map(warehouse.read, (DIM_LANGUAGE, DIM_YEAR)))

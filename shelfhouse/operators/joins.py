@@ -6,8 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfhouse.sources.scans import is_small
+from shelfhouse.sources.scans import fits_broadcast, is_small
 
+_HOT_SHARE = 0.01
+_SALTS = 256
 _FILTER_WORDS = 1 << 21
 
 
@@ -16,6 +18,27 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def join_dimension(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of stored ``rows`` with a stored table that they point to.
+
+    The dimension is broadcast if its size allows. Beyond that, one pass over the key finds the at
+    most hundred values that may be on more than a hundredth of the rows. Their rows are salted, and
+    only their part of the dimension is repeated for each salt. The salt depends on a row's values
+    and partition but not on its position, so a retried task deals its rows out the same way.
+    """
+    if fits_broadcast(dimension):
+        return rows.join(F.broadcast(dimension), key, how)
+    (frequent,) = rows.select(key).dropna().freqItems([key], _HOT_SHARE).first()
+    is_hot = F.col(key).isin(frequent)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
+    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
+    salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
+    repeated = dimension.withColumn("_salt", F.explode(salts))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate over ``key``, in a form in which Spark can split a hot key.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfhouse.functions.names import folded_name
 from shelfhouse.operators import teams
 from shelfhouse.operators.components import connected_components
-from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.joins import join_dimension, join_totals
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.plans import records
 from shelfhouse.plans.ratings import avg_rating, rating_totals, summed
@@ -31,9 +31,9 @@ def coauthor_pairs(books: DataFrame) -> DataFrame:
 
 def _numbered(books: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The names with a number each, and the books as teams of those numbers."""
-    bylines = records.book_authors(books).withColumnRenamed("book_id", "team")
-    names = materialize(with_keys(records.mentions(records.identified(books)).distinct(), "member"))
-    return names, bylines.join(names, "author_name").select("team", "member")
+    named = records.mentions(records.identified(books), "book_id").toDF("team", "author_name")
+    names = materialize(with_keys(named.select("author_name").distinct(), "member"))
+    return names, join_dimension(named, names, "author_name").select("team", "member").distinct()
 
 
 def coauthor_groups(books: DataFrame) -> DataFrame:

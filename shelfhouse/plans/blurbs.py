@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.digests import text_digest
 from shelfhouse.functions.text import tokens, words
-from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.joins import join_dimension, join_totals
 from shelfhouse.operators.ranking import RANK, ascending, descending, first_per_group, top_per_group
 from shelfhouse.sources.scratch import materialize
 
@@ -69,7 +69,7 @@ def _vocabulary(texts: DataFrame, uses: DataFrame) -> DataFrame:
 def _key_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per text: its ``character``, if it names one, and its ``subjects``, best first."""
     weight = F.col("salience") * (1 + F.log("uses"))
-    weighed = uses.join(materialize(vocabulary), "word").withColumn("weight", weight)
+    weighed = join_dimension(uses, materialize(vocabulary), "word").withColumn("weight", weight)
     order = descending("weight") + ascending("word")
     best = top_per_group(weighed, ["text_id", "is_name"], order, _SUBJECTS)
     subjects = F.sort_array(F.collect_list(F.when(~F.col("is_name"), F.struct(RANK, "word"))))

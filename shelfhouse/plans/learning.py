@@ -52,8 +52,8 @@ def learned_sentiment(books: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("book_id")
         .agg(F.avg("sentiment").alias("label"), F.count("*").alias("weight"))
     )
-    judged = _first_descriptions(narrowed_to(books, verdicts, "book_id"))
-    training = with_features(judged.join(verdicts, "book_id"), terms).drop("text")
+    labelled = _first_descriptions(narrowed_to(books, verdicts, "book_id"))
+    training = with_features(labelled.join(verdicts, "book_id"), terms).drop("text")
     predict = fit_ridge(materialize(training), _SENTIMENT_PENALTY)
     score = _reported(F.col("prediction"), -1.0, 1.0).alias("ai_sentiment")
     scored = predict(with_features(_first_descriptions(books), terms))

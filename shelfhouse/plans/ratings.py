@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfhouse.functions.numbers import UNITS_PER_ONE, in_units, round_half_away
 from shelfhouse.functions.years import decade_label
 from shelfhouse.operators.joins import join_totals
-from shelfhouse.plans import records
+from shelfhouse.plans import records, silver
 
 # The columns of a row of totals, each with the aggregate that merges several such rows.
 _TOTALS = {
@@ -81,7 +81,7 @@ class Ratings:
         cls, facts: DataFrame, bridge: DataFrame, dim_language: DataFrame, dim_year: DataFrame
     ) -> "Ratings":
         """The ratings that Silver holds. Authors are identified by ``author_key``."""
-        facts = facts.join(dim_language, "language_key", "left").join(dim_year, "year_key", "left")
+        facts = silver.with_language_and_year(facts, dim_language, dim_year)
         book = F.col("book_key").alias("book")
         return cls(
             facts.select(book, "language_code", "publication_year", "average_rating"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.text import tokens
-from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.joins import join_dimension, join_totals
 from shelfhouse.operators.ranking import ascending, descending, first_per_group, top_per_group
 from shelfhouse.plans import records
 from shelfhouse.sources.scratch import materialize
@@ -131,8 +131,8 @@ class SearchIndex:
         share = F.col("weight") * (_K1 + 1) * count / (count + _K1 * (1 - _B + _B * length))
         score = F.sum(F.floor(share * _SCORE_UNITS + 0.5)) / _SCORE_UNITS
         # Stored, the terms have a known size, and go to the postings unless they are very many.
-        matches = entries.join(materialize(weighted), "term").groupBy("query_id", "book_id")
-        return matches.agg(score.alias("score"))
+        matches = join_dimension(entries, materialize(weighted), "term")
+        return matches.groupBy("query_id", "book_id").agg(score.alias("score"))
 
     def best(self, scores: DataFrame, limit: int | Column) -> DataFrame:
         """The ``limit`` highest ``scores`` of each query, ranked, with their documents' texts.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.languages import ALL_LANGUAGES, MAIN_LANGUAGES, language_name
 from shelfhouse.functions.years import ALL_CENTURIES, MODERN_CENTURIES, century_label, decade_label
+from shelfhouse.operators.joins import join_dimension
 from shelfhouse.plans import records
 
 
@@ -66,25 +67,26 @@ def unknown(members: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def links(books: DataFrame, dim_book: DataFrame, dim_author: DataFrame) -> DataFrame:
     """The key pairs that link every stored version of a book to every author of that book."""
-    return (
-        records.book_authors(books)
-        .join(dim_author, "author_name")
-        .join(dim_book, "book_id")
-        .select("book_key", "author_key")
-    )
+    named = records.mentions(records.identified(books), "book_id")
+    bylines = join_dimension(named, dim_author, "author_name").select("book_id", "author_key")
+    return bylines.distinct().join(dim_book, "book_id").select("book_key", "author_key")
 
 
 def facts(
     books: DataFrame, dim_book: DataFrame, dim_language: DataFrame, dim_year: DataFrame
 ) -> DataFrame:
-    """One fact per record and stored version of its book. A language or year may be missing.
-
-    Only keys and the rating are shuffled, and adaptive execution splits a hot ``book_id``.
-    """
-    return (
-        books.withColumn("publication_year", records.publication_year())
-        .join(dim_language, "language_code", "left")
-        .join(dim_year, "publication_year", "left")
-        .join(dim_book.select("book_key", "book_id"), "book_id")
-        .select("book_key", "language_key", "year_key", "average_rating")
-    )
+    """One fact per record and stored version of its book. A language or year may be missing."""
+    year = records.publication_year().alias("publication_year")
+    rows = records.identified(books).select("book_id", "language_code", year, "average_rating")
+    rows = join_dimension(rows, dim_book.select("book_key", "book_id"), "book_id")
+    rows = join_dimension(rows, dim_language, "language_code", "left")
+    rows = join_dimension(rows, dim_year, "publication_year", "left")
+    return rows.select("book_key", "language_key", "year_key", "average_rating")
+
+
+def with_language_and_year(
+    facts: DataFrame, dim_language: DataFrame, dim_year: DataFrame
+) -> DataFrame:
+    """Add what each fact's ``language_key`` and ``year_key`` point to, or nulls."""
+    facts = join_dimension(facts, dim_language, "language_key", "left")
+    return join_dimension(facts, dim_year, "year_key", "left")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfhouse.jobs.search_index import build_index, open_index, refresh_index
+from shelfhouse.operators.joins import join_dimension
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import search_json
 from shelfhouse.plans.reports import book_ratings
@@ -30,7 +31,7 @@ def _saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored index: one row per term and book, with the counts that scoring needs."""
     index = open_index(_indexed(spark, data_dir))
-    entries = index.postings.join(index.terms, "term")
+    entries = join_dimension(index.postings, index.terms, "term")
     return entries.select("term", "book_id", "term_count", "doc_length", "doc_count")
 
 

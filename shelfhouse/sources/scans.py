@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+TINY_SCAN_BYTES = 64 << 10
 SMALL_SCAN_BYTES = 128 << 20
 
 _BYTES_WORTH_A_TASK = 256 << 10
@@ -18,6 +19,12 @@ def is_small(scan: DataFrame) -> bool:
     return _estimated_bytes(scan) < SMALL_SCAN_BYTES
 
 
+def fits_broadcast(scan: DataFrame) -> bool:
+    """Whether ``scan`` is tiny, or within the size up to which the session broadcasts."""
+    allowed = scan.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(scan) <= max(allowed, TINY_SCAN_BYTES)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small scan out to the idle cores before costly work on each row.
 

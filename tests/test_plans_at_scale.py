@@ -1,19 +1,22 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfhouse.jobs.search_index import build_index, open_index
 from shelfhouse.jobs.silver import build_silver
 from shelfhouse.model import DIM_AUTHOR, DIM_BOOK, DIM_LANGUAGE, DIM_YEAR, DIMENSIONS
-from shelfhouse.operators.joins import narrowed_to
+from shelfhouse.operators.joins import join_dimension, narrowed_to
 from shelfhouse.plans import search, silver
 from shelfhouse.plans.ratings import Ratings
 from shelfhouse.queries import common, enrichment, gold, increments
 from shelfhouse.sources import scans
 from shelfhouse.sources.scratch import materialize
+from tests.compare import assert_same_rows
 
 # Scaled down, so that a few thousand rows are too large to broadcast and large enough to be skewed.
 CLUSTER_IN_MINIATURE = {
@@ -31,10 +34,16 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that comes from the busiest task."""
+    per_task = Counter(row[0] for row in result.select(F.spark_partition_id()).collect())
+    return max(per_task.values()) / per_task.total()
+
+
 @pytest.fixture(scope="module")
 def skewed_books(spark):
     """A third of the records are of one book, and another third have one author."""
-    records = spark.range(0, 30_000, 1, 8).selectExpr(
+    records = spark.range(0, 90_000, 1, 8).selectExpr(
         "if(id % 3 = 0, 0, id) AS book_id",
         "if(id % 3 = 1, 'Hot', concat('Author ', id)) AS authors",
         "double(1900 + id % 7) AS original_publication_year",
@@ -45,13 +54,30 @@ def skewed_books(spark):
     return materialize(records)
 
 
-def test_a_hot_book_and_a_hot_author_are_split_over_tasks(warehouse, configure, skewed_books):
+def test_the_facts_of_a_hot_book_are_made_by_many_tasks(warehouse, configure, skewed_books):
+    build_silver(warehouse, skewed_books, DIMENSIONS)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    facts = silver.facts(skewed_books, *map(warehouse.read, (DIM_BOOK, DIM_LANGUAGE, DIM_YEAR)))
+    assert "SortMergeJoin" in final_plan(facts)
+    assert largest_share(facts) < 0.25
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_spreads_hot_and_null_keys_and_keeps_every_row(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(0, 9_000, 1, 4).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS key")
+    dimension = spark.range(12_000).selectExpr("nullif(id % 6000, 5) AS key", "id AS name")
+    joined = join_dimension(rows, dimension, "key", how)
+    assert "SortMergeJoin" in final_plan(joined)
+    assert largest_share(joined) < 0.25
+    assert_same_rows(joined, rows.join(dimension, "key", how))
+
+
+def test_the_authors_of_a_hot_book_are_split_over_tasks(warehouse, configure, skewed_books):
     build_silver(warehouse, skewed_books, DIMENSIONS)
     configure(CLUSTER_IN_MINIATURE)
-    read = warehouse.read
     for result in (
-        silver.facts(skewed_books, read(DIM_BOOK), read(DIM_LANGUAGE), read(DIM_YEAR)),
-        silver.links(skewed_books, read(DIM_BOOK), read(DIM_AUTHOR)),
+        silver.links(skewed_books, warehouse.read(DIM_BOOK), warehouse.read(DIM_AUTHOR)),
         Ratings.from_records(skewed_books).author_totals(),
     ):
         assert "skew=true" in final_plan(result)

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -17,6 +18,21 @@ def _queries_with_sql():
                 yield pytest.param(query, sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """The selected comparisons, running a few at a time, since one leaves most cores idle."""
+
+    def compare(query, sql, tables):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[tables]
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("query, sql", list(_queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+def test_query_matches_sql(request, comparisons, query, sql, tables):
+    comparisons[request.node.name].result()
