@@ -21,7 +21,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of stored ``rows`` with a stored table that they point to.
+    """An inner, left or semi join of stored ``rows`` with a stored table that they point to.
 
     The dimension is broadcast if its size allows. Beyond that, one pass over the key finds the at
     most hundred values that may be on more than a hundredth of the rows. Their rows are salted, and

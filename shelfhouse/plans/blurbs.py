@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfhouse.functions.digests import text_digest
 from shelfhouse.functions.text import tokens, words
 from shelfhouse.operators.joins import join_dimension, join_totals
+from shelfhouse.operators.keys import with_keys
 from shelfhouse.operators.ranking import RANK, ascending, descending, first_per_group, top_per_group
 from shelfhouse.sources.scratch import materialize
 
@@ -107,14 +108,17 @@ def _sentence() -> Column:
 def with_written_summary(books: DataFrame) -> DataFrame:
     """Add ``ai_summary``: null for a null description, and '' for one without words."""
     description = F.col("description")
-    books = books.withColumn("text_id", F.when(description.isNotNull(), text_digest(description)))
-    described = books.dropna(subset="description").select("text_id", "title", "description")
-    texts = materialize(first_per_group(described, ["text_id"], ascending("title")))
+    digest = F.when(description.isNotNull(), F.base64(text_digest(description)))
+    books = books.withColumn("digest", digest)
+    described = books.where(description.isNotNull()).select("digest", "title", "description")
+    texts = first_per_group(described, ["digest"], ascending("title"))
+    texts = materialize(with_keys(texts, "text_id"))
     uses = materialize(_word_uses(texts.repartition("text_id")))
     key_words = materialize(_key_words(uses, _vocabulary(texts, uses)))
 
     led = key_words.withColumn("subject", F.get("subjects", 0))
-    themed = join_totals(led, _themes(key_words), "subject", "left")
-    joined = books.join(themed.select("text_id", _sentence().alias("sentence")), "text_id", "left")
-    summary = F.when(F.col("text_id").isNotNull(), F.coalesce("sentence", F.lit("")))
-    return joined.withColumn("ai_summary", summary).drop("text_id", "sentence")
+    themed = join_totals(led, _themes(key_words), "subject", "left").join(texts, "text_id")
+    sentences = materialize(themed.select("digest", _sentence().alias("sentence")))
+    summary = F.when(F.isnotnull("digest"), F.coalesce("sentence", F.lit("")))
+    summarised = join_dimension(books, sentences, "digest", "left")
+    return summarised.withColumn("ai_summary", summary).drop("digest", "sentence")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.numbers import round_half_away
+from shelfhouse.operators.joins import join_dimension
 from shelfhouse.operators.ranking import RANK, ascending, descending, ranked, top, top_per_group
 from shelfhouse.plans import records
 from shelfhouse.plans.ratings import Ratings, avg_rating, rating_totals, summed
@@ -128,9 +129,15 @@ def top_books_per_decade(books: DataFrame, count: int = 10) -> DataFrame:
     order = descending("avg_rating") + ascending("book_id")
     winners = materialize(top_per_group(means, ["decade"], order, count))
 
-    titled = rated.join(winners, entry).groupBy(winners.columns).agg(F.min("title").alias("title"))
+    titled = (
+        join_dimension(rated.select(*entry, "title"), winners, "book_id", "left_semi")
+        .groupBy(entry)
+        .agg(F.min("title").alias("title"))
+        .join(winners, entry)
+    )
+    lists = join_dimension(books.select("book_id", "authors"), winners, "book_id", "left_semi")
     bylines = (
-        records.mentions(books.join(winners, "book_id", "left_semi"), "book_id")
+        records.mentions(lists, "book_id")
         .groupBy("book_id")
         .agg(F.sort_array(F.collect_set("author_name")).alias("names"))
     )

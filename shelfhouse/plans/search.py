@@ -142,7 +142,8 @@ class SearchIndex:
         """
         order = descending("score") + ascending("book_id")
         hits = materialize(top_per_group(scores, ["query_id"], order, limit))
-        return hits.join(documents(self.texts.join(hits, "book_id", "left_semi")), "book_id")
+        texts = self.texts.select("book_id", *SEARCHED_COLUMNS)
+        return hits.join(documents(join_dimension(texts, hits, "book_id", "left_semi")), "book_id")
 
     def search(
         self, queries: DataFrame, limit: int = 5, among: DataFrame | None = None

@@ -2,37 +2,34 @@
 
 import importlib
 import importlib.util
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfhouse.queries import all_queries
+from shelfhouse.sources import scans
 from tests.compare import assert_matches_sql
 
+QUERIES = all_queries()
 
-def _queries_with_sql():
-    for name, query in all_queries().items():
-        beside = f"{query.__module__}_sql"
-        if importlib.util.find_spec(beside):
-            if sql := getattr(importlib.import_module(beside), name.upper(), None):
-                yield pytest.param(query, sql, id=name)
 
+def statement(name: str) -> str | None:
+    """The SQL constant of the query's name in the module beside it, if there is one."""
+    beside = f"{QUERIES[name].__module__}_sql"
+    if importlib.util.find_spec(beside) is None:
+        return None
+    return getattr(importlib.import_module(beside), name.upper(), None)
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir):
-    """The selected comparisons, running a few at a time, since one leaves most cores idle."""
 
-    def compare(query, sql, tables):
-        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[tables]
-        assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.parametrize("name", list(filter(statement, QUERIES)))
+def test_query_matches_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
 
-
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
-@pytest.mark.parametrize("query, sql", list(_queries_with_sql()))
-def test_query_matches_sql(request, comparisons, query, sql, tables):
-    comparisons[request.node.name].result()
+@pytest.mark.parametrize("name", ["gold_refresh", "search_index_refresh", "text_search"])
+def test_query_matches_sql_when_no_table_counts_as_small(
+    spark, awkward_dir, configure, monkeypatch, name
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(scans, "TINY_SCAN_BYTES", 0)
+    monkeypatch.setattr(scans, "SMALL_SCAN_BYTES", 0)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement(name))
