@@ -3,15 +3,17 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfhouse.jobs import audits, bronze, loads, reporting, search_index
 from shelfhouse.model import RAW_BOOKS, REJECTED_RECORDS
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import records, search, semantic_search, silver
+from shelfhouse.plans.enrichment import Enricher
 from shelfhouse.queries import all_queries, common
 from shelfhouse.session import build_session
+from shelfhouse.sources import english
 from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Warehouse
 from shelfhouse.streaming.loading import start_loading_stage
@@ -21,6 +23,12 @@ class AuditFailed(Exception):
     """The warehouse breaks one of its declared keys."""
 
 
+def _enricher(spark: SparkSession, word_lists: str | None) -> Enricher:
+    if word_lists:
+        return common.enricher(spark, word_lists)
+    return Enricher(english.opinion_words(spark), english.stop_words(spark))
+
+
 def _full_load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Create or reset Bronze, Silver and Gold from a folder of CSV files."""
     return loads.full_load(warehouse, options.stage)
@@ -54,7 +62,7 @@ def _quarantine(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _enrich(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Score and summarise the descriptions in Bronze that lack it."""
-    bronze.enrich_bronze(warehouse, common.enricher(warehouse.spark, options.word_lists))
+    bronze.enrich_bronze(warehouse, _enricher(warehouse.spark, options.word_lists))
     return reporting.REPORTS["enrichment_coverage"](warehouse)
 
 
@@ -104,7 +112,7 @@ def _sql(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _run(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run both loads, enrichment and indexing, and show the headline reports."""
-    enricher = common.enricher(warehouse.spark, options.word_lists)
+    enricher = _enricher(warehouse.spark, options.word_lists)
     lines = reporting.full_run(warehouse, options.stage, options.increment_stage, enricher)
     return lines.orderBy("report", RANK)
 
@@ -124,7 +132,7 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, required=True, metavar="FOLDER")
         return added
 
-    command("run", _run, "--stage", "--increment-stage", "--word-lists")
+    run = command("run", _run, "--stage", "--increment-stage")
     command("full-load", _full_load, "--stage")
     increment = command("increment", _increment, "--stage")
     increment.add_argument("--load-id", required=True, help="a name for this increment")
@@ -136,7 +144,9 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--to-gold", action="store_true", help="apply each file as an increment")
     command("rebuild", _rebuild)
     command("quarantine", _quarantine, "--stage")
-    command("enrich", _enrich, "--word-lists")
+    for enriching in (run, command("enrich", _enrich)):
+        lists = "holds opinion_words.parquet and stop_words.parquet (default: small English lists)"
+        enriching.add_argument("--word-lists", metavar="FOLDER", help=lists)
     command("index", _index).add_argument("--load-id")
     finder = command("search", _search)
     finder.add_argument("text", nargs="+", help="one or more queries")

@@ -105,7 +105,7 @@ def extend_silver(
         unrated = sent_versions().join(rated, "book_key", "left_anti")
         return silver.facts(debuts, unrated, read(DIM_LANGUAGE), read(DIM_YEAR))
 
-    additions = {
+    missing = {
         DIM_LANGUAGE: lambda: new_members(DIM_LANGUAGE, silver.languages(counted, labels)),
         DIM_YEAR: lambda: new_members(DIM_YEAR, silver.years(counted, labels)),
         DIM_AUTHOR: lambda: new_members(DIM_AUTHOR, silver.authors(counted)),
@@ -115,13 +115,13 @@ def extend_silver(
     }
 
     def write(table: Table) -> None:
-        warehouse.append_once(table, load_id, _keyed(table, additions[table](), read(table)))
+        warehouse.append_once(table, load_id, lambda: _keyed(table, missing[table](), read(table)))
 
     _in_order(warehouse, tables, write)
 
 
 def _first_arrivals(books: DataFrame, arrival: str) -> DataFrame:
-    """Of each book, the records of the first increment to hold it, and those of no known one."""
+    """Of each book, the records of the first increment to hold it. A null arrival is not late."""
     first = books.groupBy("book_id").agg(F.min(arrival).alias("_first"))
     is_late = F.coalesce(F.col(arrival) > F.col("_first"), F.lit(False))
     return join_totals(books, first, "book_id").where(~is_late)

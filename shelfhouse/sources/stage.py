@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from shelfhouse.sources import folders
 
 _SHARDS = 32
-_UPLOAD_PATH = r"/([^/]+)/\d+/(-?\d+)~/?([^/]+)\z"
 # A longer name leaves no room for the id, which then becomes a folder of its own.
 _LONG_NAME_BYTES = 200
 
 # Spark passes over names that start with '.' or '_' or look half copied, cannot open those with
-# a colon, and decompresses by suffix. These rules percent-escape just those spots.
+# a colon, and decompresses by suffix. These rules percent-escape those spots and the '~'.
 _ESCAPES = (
     ("%", "%25"),
     (":", "%3A"),
+    ("~", "%7E"),
     ("^_", "%5F"),
     (r"(?i)^\.|\.(?=(_COPYING_|bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)", "%2E"),
 )
@@ -48,16 +48,20 @@ def _arrow_address(spark: SparkSession, folder: str) -> str:
 
 def file_columns(path: Column | None = None) -> dict[str, Column]:
     """``file_id``, ``stage_name`` and ``file_name`` of a path, by default the file being read."""
-    if path is None:
-        path = _unescaped(F.col("_metadata.file_path"))
-
-    def part(number: int) -> Column:
-        return F.nullif(F.regexp_extract(path, _UPLOAD_PATH, number), F.lit(""))
-
+    is_url = path is None
+    # This runs for every record, so it cuts the path first and decodes only the short pieces.
+    path = F.replace("_metadata.file_path" if is_url else path, F.lit("~/"), F.lit("~"))
+    stage = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
+    leaf = F.substring_index(path, "/", -1)
+    file_id = F.when(leaf.contains("~"), F.substring_index(leaf, "~", 1).try_cast("long"))
+    if is_url:
+        stage, leaf = _unescaped(stage), _unescaped(leaf)
+    is_upload = file_id.isNotNull()
+    uploaded_name = _unescaped(F.substring_index(leaf, "~", -1))
     return {
-        "file_id": part(2).try_cast("long"),
-        "stage_name": _unescaped(part(1)),
-        "file_name": F.coalesce(_unescaped(part(3)), F.substring_index(path, "/", -1)),
+        "file_id": file_id,
+        "stage_name": F.when(is_upload, _unescaped(stage)),
+        "file_name": F.when(is_upload, uploaded_name).otherwise(leaf),
     }
 
 

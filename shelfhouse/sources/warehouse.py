@@ -113,15 +113,19 @@ class Warehouse:
         self._write(table, _REPLACE, FIRST_LOAD, rows.select(table.schema.names).to(table.schema))
         self._publish(table, table.schema)
 
-    def append_once(self, table: Table, load_id: str, rows: DataFrame) -> None:
+    def append_once(
+        self, table: Table, load_id: str, rows: DataFrame | Callable[[], DataFrame]
+    ) -> None:
         """Add ``rows`` as one load, unless the table has a load of that id.
 
-        Columns bind by name, and those that ``rows`` lacks are null.
+        Columns bind by name, and those that ``rows`` lacks are null. Rows that are costly to plan
+        can be given as a function, which is called only if they are needed.
         """
         _check_id(load_id)
         self.create(table)
         columns = self._columns(table)
         if load_id not in self.loads(table):
+            rows = rows() if callable(rows) else rows
             self._write(table, _APPEND, load_id, rows.to(columns))
         self._publish(table, columns)
 

@@ -1,7 +1,8 @@
 """Feeds of Parquet files, and the sink that makes a stream's writes happen exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,22 @@ def read_feed(spark: SparkSession, feed: str, schema: StructType) -> DataFrame:
     return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(feed)
 
 
+@contextmanager
+def few_state_partitions(spark: SparkSession, most: int = 4) -> Iterator[None]:
+    """Give a stream that is first started in this block at most ``most`` state stores.
+
+    A stream keeps one store, and commits it in every batch, for each shuffle partition that the
+    session had at its start. A session sized for the whole catalogue has thousands.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(most, int(before)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def start_loading(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -10,7 +10,7 @@ from shelfhouse.plans import records, silver
 from shelfhouse.plans.ratings import avg_rating, rating_totals
 from shelfhouse.plans.search_json import response_outcomes
 from shelfhouse.sources.warehouse import Table, Warehouse
-from shelfhouse.streaming.feeds import start_loading
+from shelfhouse.streaming.feeds import few_state_partitions, start_loading
 
 NEW_AUTHORS = Table("silver", "new_authors", columns(author_name=TEXT, first_delivery_no=INT))
 
@@ -84,7 +84,8 @@ def start_daily_changes(
         .agg(F.count("*").alias("row_count"), *rating_totals())
         .select(*group, "row_count", avg_rating())
     )
-    return start_loading(totals, warehouse, DAILY_CHANGES.name, load, every, output_mode="update")
+    with few_state_partitions(deliveries.sparkSession):
+        return start_loading(totals, warehouse, DAILY_CHANGES.name, load, every, "update")
 
 
 def start_search_outcomes(

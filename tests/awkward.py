@@ -96,7 +96,7 @@ _UPLOADS = [
     ("books_incremental_stage", "book_incremental.csv", _LATER_CSV),
     ("books_incremental_stage", "Book_Incremental.csv", _LATER_CSV),
     ("books_incremental_stage", "book_incremental.csv.bak", _LATER_CSV),
-    ("_model=stage [1]", "model.yaml", "a: 1\r\rb: 2\r\n\n"),
+    ("_model=stage [1]~", "model.yaml", "a: 1\r\rb: 2\r\n\n"),
 ]
 
 _RESPONSES = [

@@ -40,6 +40,14 @@ def test_loading_searching_and_auditing(spark, run, tmp_path):
     assert "dim_author.author_key" in run("audit", *at, status=1)
 
 
+def test_one_run_with_the_built_in_word_lists(run, tmp_path):
+    first = write_stage(tmp_path / "first", {"books.csv": example.FIRST_FILE})
+    later = write_stage(tmp_path / "later", {"book_incremental.csv": example.INCREMENT_FILE})
+    at = ["--warehouse", tmp_path / "warehouse", "--name", "whole"]
+    printed = run("run", *at, "--stage", first, "--increment-stage", later)
+    assert "|most_positive|1|Alpha|0.5|" in printed and "|search_3|1|Beta|" in printed
+
+
 def test_running_a_ready_made_query(spark, run, sample_dir, tmp_path):
     assert "top_authors:Thetenbest-rated" in run("queries")
     run("query", "top_authors", "--data", sample_dir, "--output", tmp_path / "result")

@@ -71,6 +71,7 @@ def test_salting_spreads_hot_and_null_keys_and_keeps_every_row(spark, configure,
     assert "SortMergeJoin" in final_plan(joined)
     assert largest_share(joined) < 0.25
     assert_same_rows(joined, rows.join(dimension, "key", how))
+    assert join_dimension(rows.where("id < 0"), dimension, "key", how).isEmpty()
 
 
 def test_the_authors_of_a_hot_book_are_split_over_tasks(warehouse, configure, skewed_books):

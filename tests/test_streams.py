@@ -81,6 +81,9 @@ def test_late_changes_revise_their_day(warehouse, awkward_dir, deliveries, tmp_p
     replay(warehouse, tmp_path / "feed", deliveries, monitoring.start_daily_changes)
     stored = warehouse.read(monitoring.DAILY_CHANGES)
     assert_matches_sql(stored, awkward_dir, streams_sql.STREAM_DAILY_CHANGES)
+    stores = (tmp_path / "warehouse/checkpoints/daily_changes/state/0").glob("[0-9]*")
+    assert len(list(stores)) == 4
+    assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_response_counts_once_across_batches(spark, warehouse, awkward_dir, tmp_path):
