@@ -28,6 +28,18 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def term_counts(column: str) -> Column:
+    """Each different token of an array column, as a struct of ``term`` and ``term_count``.
+
+    The tokens are sorted and their runs measured within the row, so counting needs no shuffle.
+    """
+    edges = "filter(sequence(0, size(terms)), i -> NOT get(terms, i - 1) <=> get(terms, i))"
+    run = "named_struct('term', terms[edges[n]], 'term_count', bigint(edge - edges[n]))"
+    runs = f"transform(slice(edges, 2, size(edges)), (edge, n) -> {run})"
+    from_terms = f"transform(array({edges}), edges -> {runs})[0]"
+    return F.expr(f"transform(array(sort_array({column})), terms -> {from_terms})[0]")
+
+
 def _map_tokens(text: Column, convert: Callable[[Column, Column], Column]) -> Column:
     """``convert(token, negated)`` for each token. A token is negated by the one just before it."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfhouse.model import INT, LONG, TEXT, columns
 from shelfhouse.operators.joins import narrowed_to
 from shelfhouse.plans import search
+from shelfhouse.sources.scans import spread
 from shelfhouse.sources.warehouse import Table, Warehouse
 
 _REVISION = columns(book_id=LONG, revision=INT)
@@ -24,8 +25,8 @@ TERMS = Table("silver", "search_terms", columns(term=TEXT, doc_count=LONG, total
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    """Postings split by book, so that no term is hot, and sorted so that scans skip other terms."""
-    return search.postings(documents.repartition("book_id")).sortWithinPartitions("term")
+    """Postings stay with their documents, so no term is hot. Sorting lets scans skip most."""
+    return search.postings(spread(documents)).sortWithinPartitions("term")
 
 
 def build_index(warehouse: Warehouse, books: DataFrame) -> None:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfhouse.functions.text import tokens
+from shelfhouse.functions.text import term_counts, tokens
 from shelfhouse.operators.joins import join_dimension, join_totals
 from shelfhouse.operators.ranking import ascending, descending, first_per_group, top_per_group
 from shelfhouse.plans import records
@@ -42,17 +42,11 @@ def _tokenised(documents: DataFrame) -> DataFrame:
 
 
 def _counted(tokenised: DataFrame) -> DataFrame:
-    # For a plain explode Spark adds a filter on the array, and tokenises again to evaluate it.
-    occurrences = tokenised.withColumn("term", F.explode_outer("tokens")).drop("tokens")
-    occurrences = occurrences.where(F.col("term").isNotNull())
-    return occurrences.groupBy(occurrences.columns).agg(F.count("*").alias("term_count"))
+    return tokenised.select("*", F.inline(term_counts("tokens"))).drop("tokens")
 
 
 def postings(documents: DataFrame) -> DataFrame:
-    """One row per document and ``term`` in it, with ``term_count`` and ``doc_length``.
-
-    Documents that are already partitioned by book are counted in place, without a shuffle.
-    """
+    """One row per document and ``term`` in it, with ``term_count`` and ``doc_length``."""
     return _counted(_tokenised(documents))
 
 

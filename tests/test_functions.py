@@ -8,7 +8,7 @@ from shelfhouse.functions.json_values import as_array, as_integer, as_text, memb
 from shelfhouse.functions.languages import MAIN_LANGUAGES, language_name
 from shelfhouse.functions.names import folded_name, split_names
 from shelfhouse.functions.numbers import correlation, exact_mean, round_half_away
-from shelfhouse.functions.text import marked_negations, tokens
+from shelfhouse.functions.text import marked_negations, term_counts, tokens
 from shelfhouse.functions.years import MODERN_CENTURIES, century_label, decade_label, whole_year
 
 
@@ -86,6 +86,12 @@ def test_tokens_are_runs_of_letters_and_numbers(check):
     check(tokens, "string", cases)
 
 
+def test_terms_are_counted_within_the_row(spark):
+    rows = spark.createDataFrame([(list("babcb"),), (["a"],), ([],)], "found array<string>")
+    counted = [row[0] for row in rows.select(term_counts("found")).collect()]
+    assert counted == [[("a", 1), ("b", 3), ("c", 1)], [("a", 1)], []]
+
+
 def test_a_negation_marks_only_the_next_token(check):
     check(marked_negations, "string", {"Never, dull or sad": ["never", "not dull", "or", "sad"]})
 
