@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from shelfhouse.sources import folders
 
 _SHARDS = 32
-# A longer name leaves no room for the id, which then becomes a folder of its own.
+
+# With its id and escapes, a name can outgrow the 255 bytes that file systems allow. A long one is
+# therefore wrapped over nested folders, with this mark at each break.
 _LONG_NAME_BYTES = 200
+_NAME_BREAK = "~/~"
 
 # Spark passes over names that start with '.' or '_' or look half copied, cannot open those with
 # a colon, and decompresses by suffix. These rules percent-escape those spots and the '~'.
@@ -50,7 +53,7 @@ def file_columns(path: Column | None = None) -> dict[str, Column]:
     """``file_id``, ``stage_name`` and ``file_name`` of a path, by default the file being read."""
     is_url = path is None
     # This runs for every record, so it cuts the path first and decodes only the short pieces.
-    path = F.replace("_metadata.file_path" if is_url else path, F.lit("~/"), F.lit("~"))
+    path = F.replace("_metadata.file_path" if is_url else path, F.lit(_NAME_BREAK))
     stage = F.substring_index(F.substring_index(path, "/", -3), "/", 1)
     leaf = F.substring_index(path, "/", -1)
     file_id = F.when(leaf.contains("~"), F.substring_index(leaf, "~", 1).try_cast("long"))
@@ -91,9 +94,10 @@ def land_uploads(uploads: DataFrame, root: str) -> None:
             file_system.move(draft, f"{folder}/{name}")
 
     stage, name = _escaped(F.col("stage_name")), _escaped(F.col("file_name"))
-    joint = F.when(F.octet_length(name) > _LONG_NAME_BYTES, "~/").otherwise("~")
+    wrapped = F.regexp_replace(name, f"(?s).{{{_LONG_NAME_BYTES // 4}}}(?=.)", f"$0{_NAME_BREAK}")
+    name = F.when(F.octet_length(name) > _LONG_NAME_BYTES, wrapped).otherwise(name)
     shard = F.pmod("file_id", F.lit(_SHARDS))
-    path = F.format_string("%s/%s/%s%s%s", stage, shard, "file_id", joint, name).alias("path")
+    path = F.format_string("%s/%s/%s~%s", stage, shard, "file_id", name).alias("path")
     uploads.select(path, F.col("file_text").cast("binary")).foreachPartition(write_files)
 
 

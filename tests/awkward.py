@@ -90,6 +90,7 @@ _UPLOADS = [
     ("books_stage", ".hidden: 100%25 [a+b]*.csv.gz", f"{HEADER}\n0,3,A,2000,T,eng,3,u,d\n1;2;3\n"),
     ("books_stage", "b\u00fccher \U0001f4da.csv", f"{HEADER}\nonly;one;field\n"),
     ("books_stage", "7~" + "long" * 62 + ".csv", f"{HEADER}\n0,4,A,2000,T,eng,3,u,d\n"),
+    ("books_stage", "%_.\U0001f4da" * 36, f"{HEADER}\n0,5,A,2000,T,eng,3,u,d\n"),
     ("books_stage", "books.csv", ""),
     ("books_stage", "header.csv", HEADER),
     ("books_incremental_stage", "book_incremental.csv", _LATER_CSV),
