@@ -12,6 +12,7 @@ import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfhouse.operators.joins import join_dimension
 from shelfhouse.sources.scratch import materialize
 
 REMAINDER_EDGES = 200_000
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """Each ``node`` of the ``edges`` (``a``, ``b``, both bigint) with the id of its ``component``.
 
     Once no more than ``remainder_edges`` edges are left, one task finishes them, which saves a
-    long tail of passes over next to nothing.
+    long tail of passes over next to nothing. Hubs are salted, and the result is a stored table.
     """
     merges = []
     for seed in count():
@@ -30,10 +31,11 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
         if edges.count() <= remainder_edges:
             break
 
-    components = _solved(edges)
+    components = materialize(_solved(edges))
     for merge in reversed(merges):
-        followed = merge.join(components.toDF("joined", "component"), "joined", "left")
-        components = followed.select("node", F.coalesce("component", "joined").alias("component"))
+        followed = join_dimension(merge, components.toDF("joined", "component"), "joined", "left")
+        component = F.coalesce("component", "joined").alias("component")
+        components = materialize(followed.select("node", component))
     return components
 
 
@@ -47,7 +49,8 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+    moved = join_dimension(edges, merge.toDF("a", "new_a"), "a")
+    moved = join_dimension(moved, merge.toDF("b", "new_b"), "b")
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
 

@@ -1,15 +1,18 @@
 """Joins that stay balanced under a hot key and cheap against a very large table."""
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfhouse.sources.scans import fits_broadcast, is_small
+from shelfhouse.functions.columns import comparable_columns, unused_name
+from shelfhouse.sources.scans import fits_broadcast, is_small, shuffle_partitions
 
-_HOT_SHARE = 0.01
-_SALTS = 256
+_FINEST_SPLIT = 4096
+_COUNTERS_PER_TASK = 16
+_SALTS_PER_TASK = 8
 _FILTER_WORDS = 1 << 21
 
 
@@ -18,25 +21,47 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _salts_of_hot_keys(rows: DataFrame, hashed_key: Column) -> dict[int, int]:
+    """The number of salts for each key that has more rows than a shuffle task gets on average.
+
+    One pass with a frequent-items sketch of fixed size finds those keys and their weights.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    parts = min(partitions, _FINEST_SPLIT)
+    sizes = F.lit(parts), F.lit(parts * _COUNTERS_PER_TASK)
+    total, frequent = rows.agg(
+        F.count("*"), F.call_function("approx_top_k", hashed_key, *sizes)
+    ).first()
+    return {
+        key: math.ceil(_SALTS_PER_TASK * partitions * count / total)
+        for key, count in frequent
+        if count * parts > total
+    }
+
+
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join of stored ``rows`` with a stored table that they point to.
+    """An inner, left, semi or anti join of ``rows`` with a stored table that they point to.
 
-    The dimension is broadcast if its size allows. Beyond that, one pass over the key finds the at
-    most hundred values that may be on more than a hundredth of the rows. Their rows are salted, and
-    only their part of the dimension is repeated for each salt. The salt depends on a row's values
-    and partition but not on its position, so a retried task deals its rows out the same way.
+    The dimension is broadcast if its size allows. Beyond that, the rows of each hot key get salts
+    in proportion to their number, and only their part of the dimension is repeated for each salt.
+    The salt depends on a row's values and partition but not on its position, so a retried task
+    deals its rows out the same way.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    (frequent,) = rows.select(key).dropna().freqItems([key], _HOT_SHARE).first()
-    is_hot = F.col(key).isin(frequent)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_SALTS))
-    salted = rows.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(salts))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    hashed_key = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+    hot = _salts_of_hot_keys(rows, hashed_key)
+    if not hot:
+        return rows.join(dimension, key, how)
+    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
+    salts = F.when(hashed_key.isin(list(hot)), by_key[hashed_key]).otherwise(1)
+    salt = unused_name("salt", rows, dimension)
+    drawn = F.hash(F.spark_partition_id(), *comparable_columns(rows))
+    salted = rows.withColumn(salt, F.pmod(drawn, salts))
+    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -70,9 +95,9 @@ def split_by_keys(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFr
     if is_small(table):
         return table, table.where(F.lit(False))
     word, bits = _filter_slot(key)
-    bloom = wanted.select(F.col(key).cast(table.schema[key].dataType))
+    bloom = wanted.select(F.col(key).cast(table.schema[key].dataType.simpleString()))
     bloom = F.broadcast(bloom.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    passes = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
     return table.join(bloom, passes, "left_semi"), table.join(bloom, passes, "left_anti")
 
 

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)

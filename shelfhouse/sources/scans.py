@@ -1,6 +1,6 @@
 """Choices that depend on how much data lies under a scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 TINY_SCAN_BYTES = 64 << 10
 SMALL_SCAN_BYTES = 128 << 20
@@ -14,6 +14,11 @@ def _estimated_bytes(scan: DataFrame) -> int:
     return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether ``scan`` is so small that shuffling all of it costs little."""
     return _estimated_bytes(scan) < SMALL_SCAN_BYTES
