@@ -1,8 +1,9 @@
 """Cut a page into its leaf blocks: the runs of visible text that no block element interrupts."""
 
+import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # The HTML elements that flow within a line, that have no content, and whose content is not shown.
 _INLINE = frozenset(
@@ -11,8 +12,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
-    """audio canvas datalist iframe noembed noframes noscript object script select style svg
-    template textarea title video""".split()
+    "audio canvas datalist iframe noembed noframes noscript object select svg template video".split()
 )
 # For a start tag, the open elements that it ends without an end tag, besides a paragraph.
 _ENDS = {
@@ -25,6 +25,22 @@ _ENDS = {
     "body": ("head",),
 }
 
+# A comment, a tag or a declaration. Each may be cut off, and none is read twice, so any input takes
+# linear time. The standard library's parser raises on some malformed declarations.
+_MARKUP = re.compile(
+    r"""<(?:!(?=--).*?(?:-->|\Z)
+    |(?P<closes>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+    |[!?/][^>]*+>?)""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_END_OF_RAW_TEXT = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+# Python refuses to convert thousands of digits, and no character has a number of more than seven.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(eq=False)
 class Element:
@@ -55,30 +71,46 @@ class Page:
 
 def parse_page(html: str) -> Page:
     """Parse any string. Missing end tags are implied, and stray ones ignored."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, done = _BlockReader(), 0
+    html = _OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
+    while found := _MARKUP.search(html, done):
+        if found.start() > done:
+            reader.add_text(html[done : found.start()])
+        done = found.end()
+        closes, tag, rest = found.groups("")
+        if closes:
+            reader.end_tag(tag.lower())
+        elif (tag := tag.lower()) in _END_OF_RAW_TEXT and not rest.endswith("/"):
+            end = _END_OF_RAW_TEXT[tag].search(html, done)
+            if tag == "title" and not reader.page.title:
+                reader.page.title = " ".join(unescape(html[done : end.start()]).split())
+            done = end.end()
+        elif tag:
+            reader.start_tag(tag, rest)
+    reader.add_text(html[done:])
+    reader.end_block()
     return reader.page
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.page = Page(elements=[Element("", "", None)])
         self._open, self._open_tags = list(self.page.elements), Counter()
         self._pieces, self._link_chars = [], 0
         # How many elements were open where the current link, and the unshown part, began.
         self._link_depth = self._unshown_depth = 0
 
-    def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE and not self._unshown_depth and tag not in _UNSHOWN:
-            self._end_block()
+    def start_tag(self, tag: str, rest: str) -> None:
+        if rest.endswith("/") and (tag in _UNSHOWN or tag in _END_OF_RAW_TEXT):
+            return
+        is_block = tag not in _INLINE and tag not in _UNSHOWN
+        if is_block and not self._unshown_depth:
+            self.end_block()
         if tag in _VOID:
             return
-        if tag not in _INLINE and tag not in _UNSHOWN:
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
-                self._close_element()
-        values = dict(attrs)
+        while is_block and (self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ())):
+            self._close_element()
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
         if not self._unshown_depth and (tag in _UNSHOWN or values and _is_hidden(tag, values)):
             self._unshown_depth = len(self._open)
         if tag not in _INLINE or self._unshown_depth:
@@ -89,27 +121,28 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in values else 0
 
-    def handle_endtag(self, tag):
-        if self._open_tags[tag]:
+    def end_tag(self, tag: str) -> None:
+        if self._open_tags.get(tag):
             while self._close_element() != tag:
                 pass
         elif tag == "a":
             self._link_depth = 0
 
-    def handle_data(self, data):
+    def add_text(self, written: str) -> None:
         if not self._unshown_depth:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._link_depth else 0
-        elif self._open[-1].tag == "title" and not self.page.title:
-            self.page.title = " ".join(data.split())
+            self._pieces.append(unescape(written))
+            self._link_chars += len(self._pieces[-1].strip()) if self._link_depth else 0
 
-    def close(self):
-        super().close()
-        self._end_block()
+    def end_block(self) -> None:
+        if self._pieces:
+            if text := " ".join("".join(self._pieces).split()):
+                link_chars = min(self._link_chars, len(text))
+                self.page.blocks.append(Block(text, link_chars, self._open[-1]))
+            self._pieces, self._link_chars = [], 0
 
     def _close_element(self) -> str:
         if not self._unshown_depth:
-            self._end_block()
+            self.end_block()
         tag = self._open.pop().tag
         self._open_tags[tag] -= 1
         if len(self._open) <= self._unshown_depth:
@@ -118,13 +151,6 @@ class _BlockReader(HTMLParser):
             self._link_depth = 0
         return tag
 
-    def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                link_chars = min(self._link_chars, len(text))
-                self.page.blocks.append(Block(text, link_chars, self._open[-1]))
-            self._pieces, self._link_chars = [], 0
-
 
 def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     """A page that hides its whole body means to show it once its scripts have run."""
