@@ -1,41 +1,65 @@
 """A read-only map from 64-bit hashes to tuples of counts, kept as sorted arrays in files.
 
-The range of hashes is cut into equal shards. A shard's file holds two sizes, its sorted keys, each
-different tuple once, and for every key the number of its tuple. Few tuples are different, so an
-entry takes nine or ten bytes and no count is rounded. Readers map the files into memory: the
-workers of a machine share one copy, and only pages that are touched are ever loaded.
+The range of hashes is cut into equal shards, one file each, with the entries in the order of their
+hashes. Hashes are spread evenly, so their leading bits are not stored: an index says where each
+small stretch of the range begins, and a lookup compares the trailing bits of the few entries there.
+Each different tuple is stored once and entries hold its number, so no count is rounded.
+
+Readers map the files into memory. The workers of a machine share one copy, and only pages that are
+touched are ever loaded.
 """
 
 import mmap
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from shelfhouse.llm.arrays import run_starts, tuple_hashes
+from shelfhouse.llm.arrays import owners, run_starts, tuple_hashes
 from shelfhouse.llm.files import create_file, mounted_path
 from shelfhouse.sources import folders
 
 MAX_SHIPPED_BYTES = 32 << 30
 
 _MAPPED_SHARDS = 8192
+_ENTRIES_PER_STRETCH = 5
+_HALF = np.uint64(32)
+
+
+class Shard(NamedTuple):
+    """The arrays of one file, in the order in which they follow its header of their sizes."""
+
+    tuples: np.ndarray
+    tails: np.ndarray
+    """For each entry, the trailing bits of its hash."""
+    index: np.ndarray
+    """For each stretch of hashes its first entry, and lastly the number of entries."""
+    codes: np.ndarray
+    """For each entry, the number of its tuple."""
 
 
 @dataclass(frozen=True)
 class HashArrays:
-    """The ``shards`` files in ``folder``, with ``width`` counts for each key."""
+    """The ``shards`` files in ``folder``, with ``width`` counts for each key.
+
+    With 8 ``tail_bytes`` keys are compared in full. With 4, an entry takes about seven bytes and
+    one lookup in a billion finds the entry of another key.
+    """
 
     folder: str
     shards: int
     width: int
+    tail_bytes: int = 8
 
     def shard_ranges(self, sorted_keys: np.ndarray) -> list[tuple[int, slice]]:
-        """Each shard that some of the keys belong to, with the stretch that they take up."""
-        shard_of = (sorted_keys >> np.uint64(32)) * np.uint64(self.shards) >> np.uint64(32)
+        """Each shard that some of the keys belong to, with the part of them that it takes."""
+        shard_of = self._shard_of(sorted_keys)
         starts = run_starts(shard_of).tolist()
         stops = [*starts[1:], len(sorted_keys)]
         return [(int(shard_of[start]), slice(start, stop)) for start, stop in zip(starts, stops)]
@@ -43,49 +67,58 @@ class HashArrays:
     def write_shard(self, shard: int, sorted_keys: np.ndarray, values: np.ndarray) -> None:
         """Store a shard. ``values`` has ``width`` rows and one column for each key."""
         codes, different = pd.factorize(tuple_hashes(values))
-        tuples = np.zeros((len(different), self.width), "<i8")
+        tuples = np.zeros((len(different), self.width), np.int64)
         tuples[codes] = values.T
+        stretches = len(sorted_keys) // _ENTRIES_PER_STRETCH + 1
+        sizes = np.bincount(self._stretch_of(sorted_keys, stretches), minlength=stretches)
+        arrays = Shard(tuples, sorted_keys, np.append(0, np.cumsum(sizes)), codes)
         with create_file(f"{self.folder}/{shard}.bin") as stream:
-            stream.write(np.array([len(sorted_keys), len(tuples)], "<i8").tobytes())
-            stream.write(sorted_keys.astype("<u8").tobytes())
-            stream.write(tuples.tobytes())
-            stream.write(codes.astype(_code_type(len(tuples))).tobytes())
+            stream.write(np.array([array.size for array in arrays], "<i8").tobytes())
+            for array, kind in zip(arrays, self._types(len(tuples))):
+                stream.write(array.astype(kind).tobytes())
 
-    def map_shard(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A shard's keys, tuples and tuple numbers, as views of its memory-mapped file."""
+    def map_shard(self, shard: int) -> Shard:
+        """A shard's arrays as views of its memory-mapped file."""
         folder = mounted_path(self.folder) or SparkFiles.get(posixpath.basename(self.folder))
         with open(f"{folder}/{shard}.bin", "rb") as file:
             data = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False)
-        sizes = np.frombuffer(data, "<i8", 2)
-        n_keys, n_tuples = sizes.tolist()
-        keys = np.frombuffer(data, "<u8", n_keys, sizes.nbytes)
-        tuples = np.frombuffer(data, "<i8", n_tuples * self.width, sizes.nbytes + keys.nbytes)
-        codes_at = sizes.nbytes + keys.nbytes + tuples.nbytes
-        codes = np.frombuffer(data, _code_type(n_tuples), n_keys, codes_at)
-        return keys, tuples.reshape(n_tuples, self.width), codes
+        arrays = [sizes := np.frombuffer(data, "<i8", len(Shard._fields))]
+        for size, kind in zip(sizes, self._types(sizes[0] // self.width)):
+            arrays.append(np.frombuffer(data, kind, size, sum(array.nbytes for array in arrays)))
+        return Shard(arrays[1].reshape(-1, self.width), *arrays[2:])
+
+    def lookup(self, keys: np.ndarray) -> np.ndarray:
+        """A row of ``width`` counts for each key, all zero if the key is not stored."""
+        by_shard = np.argsort(self._shard_of(keys), kind="stable")
+        keys, found = keys[by_shard], np.zeros((len(keys), self.width), np.int64)
+        for shard, part in self.shard_ranges(keys):
+            tuples, tails, index, codes = self._mapped(shard)
+            stretch = self._stretch_of(keys[part], len(index) - 1)
+            stops = index[stretch + 1].astype(np.int64)
+            sizes = stops - index[stretch]
+            askers = owners(sizes)
+            entries = np.arange(len(askers)) + (stops - np.cumsum(sizes))[askers]
+            hits = np.flatnonzero(tails[entries] == keys[part].astype(tails.dtype)[askers])
+            found[by_shard[part][askers[hits]]] = tuples.take(codes[entries[hits]], axis=0)
+        return found
 
     @cached_property
-    def _mapped(self):
+    def _mapped(self) -> Callable[[int], Shard]:
         return lru_cache(_MAPPED_SHARDS)(self.map_shard)
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_mapped"}
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """A row of ``width`` counts for each key, all zero if the key is not stored."""
-        wanted, back = np.unique(keys, return_inverse=True)
-        found = np.zeros((len(wanted), self.width), np.int64)
-        for shard, part in self.shard_ranges(wanted):
-            stored, tuples, codes = self._mapped(shard)
-            if len(stored):
-                at = np.minimum(np.searchsorted(stored, wanted[part]), len(stored) - 1)
-                hits = np.flatnonzero(stored[at] == wanted[part])
-                found[part.start + hits] = tuples.take(codes[at[hits]], axis=0)
-        return found.take(back, axis=0)
-
-
-def _code_type(n_tuples: int) -> np.dtype:
-    return np.min_scalar_type(n_tuples).newbyteorder("<")
+    def _shard_of(self, keys: np.ndarray) -> np.ndarray:
+        shards = (keys >> _HALF) * np.uint64(self.shards) >> _HALF
+        return shards.astype(np.min_scalar_type(self.shards))
+
+    def _stretch_of(self, keys: np.ndarray, stretches: int) -> np.ndarray:
+        place_in_shard = (keys >> _HALF) * np.uint64(self.shards) & np.uint64(0xFFFFFFFF)
+        return (place_in_shard * np.uint64(stretches) >> _HALF).view(np.int64)
+
+    def _types(self, n_tuples: int) -> tuple[str, ...]:
+        return "<i8", f"<u{self.tail_bytes}", "<u4", f"<u{np.min_scalar_type(n_tuples).itemsize}"
 
 
 def make_mappable(spark: SparkSession, table: HashArrays) -> None:

@@ -120,7 +120,7 @@ def train_language_model(
     busy = min(shuffle_partitions(spark), n_tokens // _TOKENS_WORTH_A_SHARD)
     shards = max(1, busy, math.ceil(n_tokens / TALLY_SIZE))
     ngrams = [
-        HashArrays(f"{prefix}-order-{n}", shards, 1 if n == order else _CONTEXT_WIDTH)
+        HashArrays(f"{prefix}-order-{n}", shards, 1 if n == order else _CONTEXT_WIDTH, tail_bytes=4)
         for n in range(1, order + 1)
     ]
     _store_ngrams(texts, vocabulary, ngrams)
@@ -261,7 +261,7 @@ def _count_spectra(spark: SparkSession, tables: list[HashArrays]) -> list[tuple[
     names = ["table", "total", "different", "once", "twice", "thrice", "four_times"]
 
     def of_shard(table: HashArrays, shard: int) -> list[int]:
-        _, tuples, codes = table.map_shard(shard)
+        tuples, _, _, codes = table.map_shard(shard)
         counts, entries = tuples[:, 0], np.bincount(codes, minlength=len(tuples))
         kinds = [counts, counts > 0, *(counts == times for times in (1, 2, 3, 4))]
         return [int(entries @ kind) for kind in kinds]

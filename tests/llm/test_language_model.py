@@ -116,11 +116,12 @@ def test_a_model_of_no_texts(spark):
     assert score_texts(documents(spark, ["a b"]), model).first()[2:] == (3, 0, 0.0, 0.0, 1.0)
 
 
-def test_hash_arrays_find_exactly_what_was_stored(tmp_path):
+@pytest.mark.parametrize("tail_bytes", [4, 8])
+def test_hash_arrays_find_exactly_what_was_stored(tmp_path, tail_bytes):
     draw = np.random.default_rng(0)
     keys = np.unique(np.append(draw.integers(0, 2**64, 5000, np.uint64), np.uint64([0, 2**64 - 1])))
     values = draw.integers(1, 40, (2, len(keys)))
-    stored = HashArrays(f"file:{tmp_path}", 7, 2)
+    stored = HashArrays(f"file:{tmp_path}", 7, 2, tail_bytes)
     for shard, part in stored.shard_ranges(keys):
         stored.write_shard(shard, keys[part], values[:, part])
     assert (stored.lookup(keys[::-1]) == values.T[::-1]).all()
