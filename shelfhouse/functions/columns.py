@@ -1,4 +1,6 @@
-"""Refer to the columns of a table whatever they are called."""
+"""Refer to columns whatever they are called, and to values without computing them twice."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def unused_name(stem: str, *tables: DataFrame) -> str:
     """A name for a working column that none of the ``tables`` has."""
     taken = {name.lower() for table in tables for name in table.columns}

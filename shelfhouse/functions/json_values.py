@@ -1,47 +1,55 @@
-"""Strictly typed access to JSON that may be broken or hold values of the wrong type."""
+"""Strictly typed access to JSON that may be broken or hold values of the wrong type.
+
+Spark's variants refuse a repeated key unless the session says otherwise, and ``from_json`` does not
+say whether it read "5" or 5. So every string in the text is first given a leading mark. A value
+then is either the mark and a decoded string, or the JSON of anything else. The last of several
+values for one key counts.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfhouse.functions.columns import once
+
+_MARK = "_"
 _END = "end of document"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_whole(text: Column) -> Column:
-    """The variant that ``text`` spells, or null unless all of it is one valid JSON value.
+    """The value that ``text`` spells, or null unless all of it is one valid JSON value.
 
     Spark stops reading after the first value, so the text is parsed as the first of two array
     elements, and anything left over keeps the second from being found.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    marked = F.regexp_replace(text, _STRING, f'"{_MARK}$1')
+    pair = F.concat(F.lit("["), marked, F.lit(f',"{_END}"]'))
 
     def first_of_two(parts: Column) -> Column:
-        return F.when((F.size(parts) == 2) & (as_text(F.get(parts, 1)) == _END), F.get(parts, 0))
+        is_whole = (F.size(parts) == 2) & (F.get(parts, 1) == _END)
+        return F.when(is_whole, F.coalesce(F.get(parts, 0), F.lit("null")))
 
-    return F.transform(F.array(as_array(wrapped)), first_of_two)[0]
+    return once(F.from_json(pair, "array<string>", _STRICT), first_of_two)
 
 
 def member(value: Column, key: str) -> Column:
-    """The variant under ``key``, or null if ``value`` is no object or lacks that key."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
+    """The value under ``key``, or null if it is null, missing, or ``value`` is no object."""
+    fields = F.from_json(value, f"`{_MARK}{key}` string")
+    return F.when(value.startswith("{"), fields[_MARK + key])
 
 
 def as_array(value: Column) -> Column:
-    """The elements of a JSON array as variants, or null for any other value."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    """The values in a JSON array, or null for any other value."""
+    return once(value, lambda it: F.when(it.startswith("["), F.from_json(it, "array<string>")))
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, decoded, or null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return once(value, lambda it: F.when(it.startswith(_MARK), F.substr(it, F.lit(len(_MARK) + 1))))
 
 
 def as_integer(value: Column) -> Column:
     """A JSON integer, clamped to 64 bits, or null for any other value, such as 5.0 or "5"."""
-    kind = F.schema_of_variant(value)
-    number = value.try_cast("double")
-    whole = kind.like("DECIMAL(%,0)")
-    return (
-        F.when(kind == "BIGINT", value.try_cast("long"))
-        .when(whole & (number >= 2.0**63), 2**63 - 1)
-        .when(whole & (number <= -(2.0**63)), -(2**63))
-    )
+    bound = F.when(value.startswith("-"), -(2**63)).otherwise(2**63 - 1)
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), F.coalesce(value.try_cast("long"), bound))

@@ -9,6 +9,8 @@ import pyarrow
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfhouse.functions.columns import once
+
 # Words that turn the opinion word right after them into its opposite.
 NEGATIONS = ("not", "no", "never")
 
@@ -23,11 +25,6 @@ def tokens(text: Column) -> Column:
     return words(F.lower(text))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def term_counts(column: str) -> Column:
     """Each different token of an array column, as a struct of ``term`` and ``term_count``.
 
@@ -48,7 +45,7 @@ def _map_tokens(text: Column, convert: Callable[[Column, Column], Column]) -> Co
             found, lambda token, place: convert(token, F.get(found, place - 1).isin(*NEGATIONS))
         )
 
-    return _once(tokens(text), converted)
+    return once(tokens(text), converted)
 
 
 def marked_negations(text: Column) -> Column:
@@ -73,7 +70,7 @@ def sentiment(text: Column, polarity: Callable[[Column], Column]) -> Column:
 
     hits = F.array_compact(_map_tokens(text, signed))
     # Spelling out when the score is null lets Spark test that without computing the score.
-    return F.when(text.isNotNull(), F.coalesce(_once(hits, score), F.lit(0.0)))
+    return F.when(text.isNotNull(), F.coalesce(once(hits, score), F.lit(0.0)))
 
 
 def summary(

@@ -11,8 +11,6 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON that repeats a key is valid, and its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # One load generates more classes than the default cache holds, and the next reuses them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.

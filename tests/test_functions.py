@@ -103,9 +103,18 @@ def test_digests_tell_apart_what_concatenation_would_not(spark):
 
 
 def test_json_must_be_whole(check):
-    broken = ["", "{", '{"a": 1} x', "1, 2", "[1", '"a', "1]", "{'a': 1}", "NaN"]
-    cases = dict.fromkeys(broken) | {' {"a": 1}\n': '{"a":1}', "null": "null"}
-    check(lambda text: F.to_json(parse_whole(text)), "string", cases)
+    broken = ["", "{", '{"a": 1} x', "1, 2", "[1", '"a', "1]", "{'a': 1}", "NaN", '{"a": ["\\q"]}']
+    broken += ['1,"end of document"]', "[01]", '"a\nb"', '{"a": 1,}']
+    whole = [' {"a": 1}\n', "null", '"a\\""', '{"a": 1, "a": 2}', "[1e999]"]
+    cases = dict.fromkeys(broken) | dict.fromkeys(whole, True)
+    check(lambda text: F.when(parse_whole(text).isNotNull(), True), "string", cases)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark, check):
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    cases = {'{"a": "x", "b": 1, "b": 2, "a": "\\u00e9\\n"}': "\u00e9\n", '[{"a": "x"}]': None}
+    cases |= {'{"A": "x"}': None, '"{\\"a\\": \\"x\\"}"': None, '{"\\u0061": ""}': ""}
+    check(lambda text: as_text(member(parse_whole(text), "a")), "string", cases)
 
 
 def test_json_values_are_not_coerced(check):
