@@ -1,9 +1,18 @@
 """Load staged CSV files into Bronze, quarantine their bad records, and enrich what was loaded."""
 
-from shelfhouse.model import BOOK_RECORD, ENRICHMENT, RAW_BOOKS, REJECTED_RECORDS
+import re
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfhouse.model import BOOK_RECORD, ENRICHMENT, RAW_BOOKS, REJECTED_RECORDS, TEXT, columns
+from shelfhouse.operators.joins import union_all
 from shelfhouse.plans.enrichment import Enricher
-from shelfhouse.sources.csv_records import CsvFormat, accepted
-from shelfhouse.sources.warehouse import Warehouse
+from shelfhouse.sources.csv_records import CsvFormat, accepted, rejected
+from shelfhouse.sources.scratch import materialize
+from shelfhouse.sources.stage import list_files
+from shelfhouse.sources.warehouse import FromFiles, Warehouse
 
 BOOK_CSV = CsvFormat(BOOK_RECORD)
 
@@ -11,22 +20,76 @@ BOOK_CSV = CsvFormat(BOOK_RECORD)
 INCREMENT_FILE = "book_incremental.csv"
 
 
+def sound_records(files: DataFrame) -> FromFiles:
+    """What Bronze takes from the listed files."""
+    return FromFiles(files, lambda stored: accepted(BOOK_CSV.read(stored)))
+
+
+def untaken(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """The listed files that no load has taken since Bronze was reset. A file is known by its path."""
+    taken = warehouse.source_files(RAW_BOOKS)
+    return files if taken is None else files.join(taken, "path", "left_anti").select(files.columns)
+
+
+def loads_named(warehouse: Warehouse, name: str) -> list[str]:
+    """The ids that ``append_files`` gave the loads of that name, oldest first."""
+    series = re.compile(rf"{re.escape(name)}(_part\d+)?")
+    return list(filter(series.fullmatch, warehouse.loads(RAW_BOOKS)))
+
+
 def load_stage(warehouse: Warehouse, stage: str) -> None:
     """Create or reset Bronze with the sound records of every file in the stage."""
-    warehouse.replace(RAW_BOOKS, accepted(BOOK_CSV.read(warehouse.spark, stage)))
+    warehouse.replace(RAW_BOOKS, sound_records(list_files(warehouse.spark, stage)))
+
+
+def append_files(warehouse: Warehouse, files: DataFrame, name: str) -> str | None:
+    """Append the sound records of those listed files that Bronze has not taken yet.
+
+    Returns the id of the load, or None if no file was new. The id is ``name``, and for further
+    loads under the same name ``<name>_part2`` and so on.
+    """
+    new_files = materialize(untaken(warehouse, files))
+    if new_files.isEmpty():
+        return None
+    earlier = len(loads_named(warehouse, name))
+    load_id = f"{name}_part{earlier + 1}" if earlier else name
+    warehouse.append_once(RAW_BOOKS, load_id, sound_records(new_files))
+    return load_id
 
 
 def append_stage(
-    warehouse: Warehouse, stage: str, load_id: str, file_name: str | None = INCREMENT_FILE
-) -> None:
-    """Append the sound records of the stage's files of that name, once per ``load_id``."""
-    records = BOOK_CSV.read(warehouse.spark, stage, file_name)
-    warehouse.append_once(RAW_BOOKS, load_id, accepted(records))
+    warehouse: Warehouse, stage: str, name: str, file_name: str | None = INCREMENT_FILE
+) -> str | None:
+    """``append_files`` for the stage's files of that name."""
+    return append_files(warehouse, list_files(warehouse.spark, stage, file_name), name)
+
+
+def load_new_files(warehouse: Warehouse, stages: Mapping[str, str | None], name: str) -> DataFrame:
+    """Append what is new in several stages, each with the one file name to take or with None.
+
+    Records keep the ``path`` of their file. Returns, from what was stored, each file's ``status``
+    (taken or skipped) and ``rows_added``, and all ``bronze_rows`` after the load.
+    """
+    files = materialize(union_all(list_files(warehouse.spark, *each) for each in stages.items()))
+    warehouse.create(RAW_BOOKS)
+    warehouse.add_columns(RAW_BOOKS, columns(path=TEXT))
+    load_id = append_files(warehouse, files, name)
+
+    taken = warehouse.source_files(RAW_BOOKS, [load_id]) if load_id else files.limit(0)
+    added = warehouse.read(RAW_BOOKS, [load_id] if load_id else []).groupBy("path").count()
+    outcomes = taken.select("path", F.lit("taken").alias("status")).join(added, "path", "left")
+    return files.join(outcomes, "path", "left").select(
+        "file_id",
+        F.coalesce("status", F.lit("skipped")).alias("status"),
+        F.coalesce("count", F.lit(0)).alias("rows_added"),
+        F.lit(warehouse.read(RAW_BOOKS).count()).cast("long").alias("bronze_rows"),
+    )
 
 
 def quarantine_stage(warehouse: Warehouse, stage: str, file_name: str | None = None) -> None:
     """Store the records that loading the stage skips, with the reason, for repair."""
-    warehouse.replace(REJECTED_RECORDS, BOOK_CSV.rejected(warehouse.spark, stage, file_name))
+    files = materialize(list_files(warehouse.spark, stage, file_name))
+    warehouse.replace(REJECTED_RECORDS, rejected(BOOK_CSV.read(files)))
 
 
 def enrich_bronze(warehouse: Warehouse, enricher: Enricher) -> None:

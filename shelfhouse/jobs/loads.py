@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfhouse.jobs.audits import row_counts
-from shelfhouse.jobs.bronze import INCREMENT_FILE, append_stage, load_stage
+from shelfhouse.jobs.bronze import INCREMENT_FILE, append_stage, load_stage, loads_named
 from shelfhouse.jobs.gold import refresh_gold
 from shelfhouse.jobs.silver import build_silver, extend_silver
 from shelfhouse.model import (
@@ -45,9 +45,19 @@ def full_load(warehouse: Warehouse, stage: str) -> DataFrame:
 def incremental_load(
     warehouse: Warehouse, stage: str, load_id: str, file_name: str = INCREMENT_FILE, **rules
 ) -> DataFrame:
-    """Apply the stage's files of that name as one increment. Return counts before and after."""
+    """Apply the stage's new files of that name as one increment. Return counts before and after.
+
+    If the last load under ``load_id`` stopped halfway, it is finished first.
+    """
+
+    def extend(part: str) -> None:
+        extend_silver(warehouse, warehouse.read(RAW_BOOKS, [part]), part, **rules)
+
     before = labelled(row_counts(warehouse, _RECONCILED), status="BEFORE LOAD")
-    append_stage(warehouse, stage, load_id, file_name)
-    promote(warehouse, load_id, **rules)
+    if earlier := loads_named(warehouse, load_id):
+        extend(earlier[-1])
+    if appended := append_stage(warehouse, stage, load_id, file_name):
+        extend(appended)
+    refresh_gold(warehouse)
     after = labelled(row_counts(warehouse, _RECONCILED), status="AFTER LOAD")
     return before.unionByName(after).drop("layer")

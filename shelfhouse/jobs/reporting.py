@@ -10,6 +10,7 @@ from shelfhouse.jobs.bronze import append_stage, enrich_bronze, load_stage
 from shelfhouse.jobs.gold import stored_ratings
 from shelfhouse.jobs.loads import promote, rebuild
 from shelfhouse.jobs.search_index import build_index, open_index
+from shelfhouse.jobs.storage import storage_report
 from shelfhouse.model import (
     AUTHOR_PERFORMANCE,
     DECADE_SUMMARY,
@@ -60,6 +61,7 @@ REPORTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "new_years_in_gold": lambda w: load_checks.expected_years(w.read(PUBLICATION_TRENDS)),
     "new_decade_in_gold": lambda w: load_checks.expected_decade(w.read(DECADE_SUMMARY)),
     "row_counts": row_counts,
+    "storage": storage_report,
     "table_previews": previews,
 }
 
@@ -96,8 +98,8 @@ def full_run(
     """Run everything in order: first load, increment, enrichment, search index and the digest."""
     load_stage(warehouse, stage)
     rebuild(warehouse)
-    append_stage(warehouse, increment_stage, "increment")
-    promote(warehouse, "increment")
+    if load_id := append_stage(warehouse, increment_stage, "increment"):
+        promote(warehouse, load_id)
     enrich_bronze(warehouse, enricher)
     build_index(warehouse, warehouse.read(RAW_BOOKS))
     return digest(warehouse)

@@ -4,9 +4,9 @@ Dimensions are stored before the bridge and the facts are joined with them, so t
 keys that were really handed out. Increments only insert: no Silver row or key ever changes.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.model import (
@@ -25,16 +25,14 @@ from shelfhouse.operators.joins import join_dimension, join_totals, narrowed_to
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.parallel import run_each
 from shelfhouse.plans import records, silver
+from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Table, Warehouse
 
 
-def _in_order(
-    warehouse: Warehouse, tables: Collection[Table], write: Callable[[Table], None]
-) -> None:
-    """Write ``tables``, after the dimensions that they point to."""
+def _steps(tables: Collection[Table]) -> list[list[Table]]:
+    """The dimensions that ``tables`` are or point to, and then the tables that point to them."""
     needed = {*tables, *(parent for table in tables for parent in FOREIGN_KEYS.get(table, ()))}
-    for step in (DIMENSIONS, FOREIGN_KEYS):
-        run_each(warehouse.spark, write, [table for table in step if table in needed])
+    return [[table for table in step if table in needed] for step in (DIMENSIONS, FOREIGN_KEYS)]
 
 
 def _keyed(table: Table, rows: DataFrame, after: DataFrame | None = None) -> DataFrame:
@@ -58,7 +56,8 @@ def build_silver(
     def write(table: Table) -> None:
         warehouse.replace(table, _keyed(table, contents[table]()))
 
-    _in_order(warehouse, tables, write)
+    for step in _steps(tables):
+        run_each(warehouse.spark, write, step)
 
 
 def extend_silver(
@@ -69,7 +68,7 @@ def extend_silver(
     *,
     first_id: int = records.FIRST_INCREMENT_ID,
     labels: silver.Labels = silver.SHORT_LABELS,
-    arrival: str | None = None,
+    arrival: Column | None = None,
 ) -> None:
     """Insert what an increment brings and ``tables``, or the dimensions they point to, lack.
 
@@ -77,8 +76,8 @@ def extend_silver(
     facts. A known book keeps its own, whatever changed, but can gain authors. Tables that already
     have ``load_id`` are skipped, so the same call finishes an increment that stopped halfway.
 
-    ``arrival`` names a column that orders several increments passed together. The outcome is that
-    of applying them one by one, at the cost of one pass over Silver.
+    ``arrival`` orders several increments that are passed together. The outcome is that of
+    applying them one by one, at the cost of one pass over Silver.
     """
     read = warehouse.read
     counted = records.from_threshold(increment, first_id)
@@ -96,13 +95,13 @@ def extend_silver(
 
     def new_links() -> DataFrame:
         authors = narrowed_to(read(DIM_AUTHOR), records.mentions(counted), "author_name")
-        linked = narrowed_to(read(BRIDGE), sent_versions(), "book_key")
-        links = silver.links(counted, sent_versions(), authors)
+        linked = narrowed_to(read(BRIDGE), sent, "book_key")
+        links = silver.links(counted, sent, authors)
         return links.join(linked, BRIDGE.schema.names, "left_anti")
 
     def new_facts() -> DataFrame:
-        rated = narrowed_to(read(FACTS), sent_versions(), "book_key").select("book_key").distinct()
-        unrated = sent_versions().join(rated, "book_key", "left_anti")
+        rated = narrowed_to(read(FACTS), sent, "book_key").select("book_key").distinct()
+        unrated = sent.join(rated, "book_key", "left_anti")
         return silver.facts(debuts, unrated, read(DIM_LANGUAGE), read(DIM_YEAR))
 
     missing = {
@@ -117,13 +116,17 @@ def extend_silver(
     def write(table: Table) -> None:
         warehouse.append_once(table, load_id, lambda: _keyed(table, missing[table](), read(table)))
 
-    _in_order(warehouse, tables, write)
+    dimensions, dependents = _steps(tables)
+    run_each(warehouse.spark, write, dimensions)
+    is_due = any(load_id not in warehouse.loads(table) for table in dependents)
+    sent = materialize(sent_versions()) if is_due else None
+    run_each(warehouse.spark, write, dependents)
 
 
-def _first_arrivals(books: DataFrame, arrival: str) -> DataFrame:
+def _first_arrivals(books: DataFrame, arrival: Column) -> DataFrame:
     """Of each book, the records of the first increment to hold it. A null arrival is not late."""
     first = books.groupBy("book_id").agg(F.min(arrival).alias("_first"))
-    is_late = F.coalesce(F.col(arrival) > F.col("_first"), F.lit(False))
+    is_late = F.coalesce(arrival > F.col("_first"), F.lit(False))
     return join_totals(books, first, "book_id").where(~is_late)
 
 

@@ -1,14 +1,23 @@
 """Queries over uploaded files: looking at them, loading them into Bronze, accounting for them."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from shelfhouse.jobs.bronze import BOOK_CSV, append_stage, load_stage, quarantine_stage
+from pyspark.sql import functions as F
+
+from shelfhouse.jobs.bronze import (
+    BOOK_CSV,
+    INCREMENT_FILE,
+    append_stage,
+    load_new_files,
+    load_stage,
+    quarantine_stage,
+)
 from shelfhouse.model import RAW_BOOKS, REJECTED_RECORDS
+from shelfhouse.operators.joins import union_all
 from shelfhouse.queries import common
 from shelfhouse.sources.csv_records import load_report
 from shelfhouse.sources.inputs import read_input
-from shelfhouse.sources.scratch import scratch_folder
-from shelfhouse.sources.stage import land_uploads, list_files, scan_lines
+from shelfhouse.sources.scratch import materialize, scratch_folder
+from shelfhouse.sources.stage import create_stage, land_uploads, list_files, scan_lines
 from shelfhouse.sources.warehouse import Warehouse
 
 
@@ -20,7 +29,7 @@ def _all_stages(spark: SparkSession, data_dir: str) -> str:
 
 def stage_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that lie in the stages, empty ones too, with their sizes in bytes."""
-    return list_files(spark, _all_stages(spark, data_dir))
+    return list_files(spark, _all_stages(spark, data_dir)).drop("path", "modified_at")
 
 
 def stage_raw_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +64,28 @@ def bronze_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of the first stage, how many records the load takes and how many it skips."""
     (stage,) = common.landed_stages(spark, data_dir, common.FIRST_STAGE)
-    return load_report(list_files(spark, stage), BOOK_CSV.read(spark, stage))
+    files = materialize(list_files(spark, stage))
+    return load_report(files, BOOK_CSV.read(files))
+
+
+def bronze_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What four runs of the same batch load take from each file, as uploads land and Bronze resets.
+
+    Uploads with an odd id land before the first run and the others before the second. The third
+    finds nothing new, and the fourth follows a reset.
+    """
+    uploads, root = read_input(spark, data_dir, "stage_files"), scratch_folder(spark)
+    eligible = {common.FIRST_STAGE: None, common.INCREMENT_STAGE: INCREMENT_FILE}
+    stages = {create_stage(spark, root, stage): name for stage, name in eligible.items()}
+    warehouse = Warehouse.temporary(spark)
+
+    def run(number: int) -> DataFrame:
+        return load_new_files(warehouse, stages, "batch").select(F.lit(number).alias("run_no"), "*")
+
+    is_odd = F.col("file_id") % 2 != 0
+    land_uploads(uploads.where(is_odd), root)
+    runs = [run(1)]
+    land_uploads(uploads.where(~is_odd), root)
+    runs += [run(2), run(3)]
+    warehouse.replace(RAW_BOOKS, warehouse.read(RAW_BOOKS).limit(0))
+    return union_all([*runs, run(4)])

@@ -69,3 +69,16 @@ BRONZE_LOAD_REPORT = f"""WITH {STAGED_RECORDS}
             ELSE 'partly_loaded' END AS status
     FROM stage_files LEFT JOIN staged USING (file_id, stage_name, file_name)
     WHERE stage_name = 'books_stage' GROUP BY file_id, file_name"""
+
+BRONZE_LOAD_NEW_FILES = f"""WITH {STAGED_RECORDS},
+    eligible AS (
+        SELECT file_id, if(file_id % 2 <> 0, 1, 2) AS landed,
+            count(record_text) - count(reason) AS sound
+        FROM stage_files LEFT JOIN staged USING (file_id, stage_name, file_name)
+        WHERE stage_name = 'books_stage'
+            OR stage_name = 'books_incremental_stage' AND file_name = 'book_incremental.csv'
+        GROUP BY file_id)
+    SELECT run_no::INT AS run_no, file_id, if(run_no IN (landed, 4), 'taken', 'skipped') AS status,
+        if(status = 'taken', sound, 0) AS rows_added,
+        (sum(sound) OVER (PARTITION BY run_no))::BIGINT AS bronze_rows
+    FROM eligible JOIN range(1, 5) runs(run_no) ON run_no >= landed"""

@@ -1,20 +1,28 @@
 """Read CSV files into typed rows, carrying on past bad records and saying why each is bad.
 
-Fields bind by position and are first read as text, because Spark's own conversion knows only one
-spelling of null and takes ``NaN`` for a number. Quoted fields may hold line breaks, so a file is
-read by one task and the parallelism comes from the number of files.
+Spark's CSV reader loses data here: it takes the first line with content for the header, cannot tell
+the CR of a line ending from one within quotes, knows one spelling of null and takes ``NaN`` for a
+number. So tasks stream the files and cut them into records, and built-in functions split and type
+the fields, which bind by position. Quoted fields may hold line breaks, so a file is read by one
+task and the parallelism comes from the number of files.
 """
 
+import io
+import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
-from shelfhouse.sources.stage import file_columns
+from shelfhouse.sources.files import open_decompressed
 
-_UNPARSED = "_unparsed"
+_BYTES_PER_TASK = 128 << 20
+_BYTES_PER_BATCH = 4 << 20
+_QUOTED = '"(?:[^"]++|"")*+"'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -29,8 +37,47 @@ def _number(text: Column, kind: T.DataType) -> Column:
     raise TypeError(f"a CSV column holds text or numbers, not {kind.simpleString()}")
 
 
-def _without_final_cr(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+def _unquoted(text: Column) -> Column:
+    inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
+
+
+def _record_texts(files: DataFrame, delimiter: str) -> DataFrame:
+    """Each file's columns with the bytes of each of its records, without their line ending."""
+    field = f'(?:{_QUOTED}|(?!"))[^{re.escape(delimiter)}]*+'
+    is_closed = re.compile(f"{field}(?:{re.escape(delimiter)}{field})*+".encode()).fullmatch
+
+    def batches_of(path: str) -> Iterator[list[bytes]]:
+        with io.BufferedReader(open_decompressed(path)) as file:
+            file.readline()
+            unfinished = []
+            while lines := file.readlines(_BYTES_PER_BATCH):
+                records = []
+                for line in lines:
+                    if not is_closed(b'"' + line if unfinished else line):
+                        unfinished.append(line)
+                        continue
+                    last = line[:-2] if line.endswith(b"\r\n") else line.removesuffix(b"\n")
+                    if unfinished or last:
+                        records.append(b"".join(unfinished) + last)
+                        unfinished = []
+                yield records
+            if unfinished:
+                yield [b"".join(unfinished)]
+
+    def cut(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
+        for batch in batches:
+            for row, path in enumerate(batch["path"].to_pylist()):
+                for records in batches_of(path):
+                    texts = pyarrow.array(records, pyarrow.binary())
+                    of_file = batch.take(pyarrow.repeat(row, len(records)))
+                    yield of_file.append_column("record_text", texts)
+
+    count, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(count, max(cores, math.ceil((size or 0) / _BYTES_PER_TASK))))
+    schema = T.StructType([*files.schema, T.StructField("record_text", T.BinaryType())])
+    return files.repartition(tasks, "path").mapInArrow(cut, schema)
 
 
 @dataclass(frozen=True)
@@ -41,73 +88,24 @@ class CsvFormat:
     delimiter: str = ","
     null_tokens: tuple[str, ...] = ("", "NULL", "null")
 
-    def read(self, spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
-        """Every record under ``folder``, or only in the files called exactly ``file_name``.
+    def read(self, files: DataFrame) -> DataFrame:
+        """Every record of the listed ``files``. Their first lines and empty lines are none.
 
-        A row has the typed columns, the columns of its file, and the ``reason`` to reject it, which
-        is null for a sound record. Pass the result to ``accepted`` to keep those.
+        A row has the typed columns, the columns of its file, the ``record_text`` as it was written,
+        and the ``reason`` to reject it and the ``bad_column``, which are null for a sound record.
         """
-        return self._checked(self._scan(spark.read, folder, file_name))
-
-    def read_stream(self, spark: SparkSession, folder: str) -> DataFrame:
-        """As ``read``, for files as they land, however old their modification times are."""
-        return self._checked(self._scan(spark.readStream.option("maxFileAge", "36500d"), folder))
-
-    def rejected(self, spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
-        """The records that ``accepted`` drops, each with its ``record_text`` as in the file.
-
-        Spark hands over the text only of records that do not fit the schema. Those with a bad
-        number do fit, so their text comes from a second scan with one column too many.
-        """
-        wrong_width = self.read(spark, folder, file_name).where("reason = 'field_count'")
-        wrong_width = wrong_width.withColumn("bad_column", F.lit(None))
-        misfit = F.from_csv("record_text", self._text_schema().toDDL(), self._dialect())[_UNPARSED]
-        bad_numbers = (
-            self._checked(self._scan(spark.read, folder, file_name, spare=("_spare",)))
-            .where(F.isnotnull("bad_column") & F.isnotnull("record_text") & misfit.isNull())
-            .withColumn("reason", F.lit("bad_number"))
+        text = F.make_valid_utf8(F.col("record_text").cast("string"))
+        records = _record_texts(files, self.delimiter).withColumn("record_text", text)
+        field = f'{re.escape(self.delimiter)}((?:{_QUOTED}?)?+[^{re.escape(self.delimiter)}]*+)'
+        found = F.regexp_extract_all(F.concat(F.lit(self.delimiter), "record_text"), F.lit(field))
+        # Behind a generator the record is split once, however many filters refer to its fields.
+        split = records.withColumn("_written", F.explode(F.array(found)))
+        nulls = [F.lit(spelt) for token in self.null_tokens for spelt in (token, f'"{token}"')]
+        written = {name: F.get("_written", n) for n, name in enumerate(self.schema.names)}
+        fields = split.withColumns(
+            {name: F.when(~text.isin(nulls), _unquoted(text)) for name, text in written.items()}
         )
-        shown = ["file_id", "file_name", "reason", "bad_column", "record_text"]
-        return bad_numbers.select(shown).unionByName(wrong_width.select(shown))
-
-    def _dialect(self) -> dict[str, str]:
-        # With LF as the only line ending, Spark leaves the breaks inside quotes as they are and
-        # copes with files that mix endings. The CR of a CRLF is taken off afterwards.
-        return {
-            "sep": self.delimiter,
-            "escape": '"',
-            "lineSep": "\n",
-            "multiLine": "true",
-            "maxColumns": "1000000",
-            "columnPruning": "false",
-            "columnNameOfCorruptRecord": _UNPARSED,
-        }
-
-    def _text_schema(self, spare: tuple[str, ...] = ()) -> T.StructType:
-        names = (*self.schema.names, *spare, _UNPARSED)
-        return T.StructType([T.StructField(name, T.StringType()) for name in names])
-
-    def _scan(
-        self,
-        reader: DataFrameReader | DataStreamReader,
-        folder: str,
-        file_name: str | None = None,
-        spare: tuple[str, ...] = (),
-    ) -> DataFrame:
-        reader = reader.schema(self._text_schema(spare)).options(**self._dialect())
-        scan = reader.options(header=True, recursiveFileLookup=True).csv(folder)
-        scan = scan.withColumns(file_columns())
-        # Spark applies a filter on file columns to the listing, so other files are never opened.
-        return scan if file_name is None else scan.where(F.col("file_name") == file_name)
-
-    def _checked(self, scan: DataFrame) -> DataFrame:
-        *_, last = names = self.schema.names
-        texts = {name: F.col(name) for name in names} | {last: _without_final_cr(F.col(last))}
-        nulls = [F.lit(token) for token in self.null_tokens]
-        texts = {name: F.when(~text.isin(nulls), text) for name, text in texts.items()}
-        record_text = F.regexp_replace(_UNPARSED, r"\A\n+|\r?\n?\z", "")
-        records = scan.withColumns(texts | {"record_text": record_text}).drop(_UNPARSED)
-        records = records.where("record_text IS DISTINCT FROM ''")
+        fits = F.size("_written") == len(self.schema)
 
         numbers = {
             field.name: _number(F.col(field.name), field.dataType)
@@ -115,11 +113,11 @@ class CsvFormat:
             if field.dataType != T.StringType()
         }
         faults = (F.when(F.isnotnull(name) & F.isnull(numbers[name]), name) for name in numbers)
-        bad_column = F.coalesce(*faults, F.lit(None).cast("string"))
-        reason = F.when(F.isnotnull("record_text"), "field_count")
+        bad_column = F.when(fits, F.coalesce(*faults, F.lit(None).cast("string")))
+        reason = F.when(~fits, "field_count")
         reason = reason.when(F.isnotnull("bad_column"), "bad_number")
-        typed = records.withColumns(numbers | {"bad_column": bad_column})
-        return typed.withColumn("reason", reason)
+        typed = fields.withColumns(numbers | {"bad_column": bad_column})
+        return typed.withColumn("reason", reason).drop("_written")
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -127,6 +125,11 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("reason").isNull())
 
 
+def rejected(records: DataFrame) -> DataFrame:
+    """The records that ``accepted`` drops."""
+    return records.where(F.col("reason").isNotNull())
+
+
 def load_report(files: DataFrame, records: DataFrame) -> DataFrame:
     """For each listed file, also one without records, how many were taken and how many skipped."""
     file = ["file_id", "file_name"]

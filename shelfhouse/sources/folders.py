@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process made. They are the only ones that it ever removes anything from.
+_made_here: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,11 +37,35 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that does not exist yet, and note it as made by this process."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+    make_folder(spark, path)
+    _made_here.add(path)
+
+
+def is_own_folder(path: str) -> bool:
+    """Whether this process made the folder."""
+    return path in _made_here
+
+
+def remove_from_own_folder(spark: SparkSession, path: str, pattern: str = "") -> None:
+    """Remove a folder that this process made, or only what matches ``pattern`` in it."""
+    if not is_own_folder(path):
+        raise PermissionError(f"{path} was not made by this process")
+    for found in glob(spark, f"{path}/{pattern}") if pattern else [path]:
+        file_system, location = _locate(spark, found)
+        file_system.delete(location, True)
+    if not pattern:
+        _made_here.remove(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name under ``parent``. It lasts until the application ends."""
     path = f"{parent}/shelfhouse-{uuid.uuid4().hex}"
+    make_own_folder(spark, path)
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 

@@ -15,6 +15,8 @@ INPUT_SCHEMAS = {
     "search_requests": columns(request_id=LONG, request_json=TEXT),
     "opinion_words": columns(word=TEXT, polarity=INT),
     "stop_words": columns(word=TEXT),
+    "book_themes": columns(tag_id=LONG, book_id=LONG, theme=TEXT),
+    "search_themes": columns(request_id=LONG, theme=TEXT),
 }
 
 

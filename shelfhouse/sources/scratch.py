@@ -1,11 +1,14 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfhouse.sources import folders
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach. It lasts until the application ends."""
@@ -24,6 +27,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, and so broadcasts it exactly when it is small enough.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the files of what ``materialize`` returned, once nothing will read it again."""
+    folders.remove_from_own_folder(stored.sparkSession, _folder_of.pop(stored))

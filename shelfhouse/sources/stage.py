@@ -6,17 +6,19 @@ too; its files then have a null ``file_id`` and ``stage_name``.
 """
 
 import re
-import uuid
-from urllib.parse import quote
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import pyarrow
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfhouse.sources import folders
+from shelfhouse.sources.files import create_file, list_folder
 
 _SHARDS = 32
+_ENTRIES_PER_BATCH = 10_000
 
 # With its id and escapes, a name can outgrow the 255 bytes that file systems allow. A long one is
 # therefore wrapped over nested folders, with this mark at each break.
@@ -44,11 +46,6 @@ def _unescaped(name: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def _arrow_address(spark: SparkSession, folder: str) -> str:
-    address = quote(folders.qualified(spark, folder), safe="/:@")
-    return address.replace("s3a://", "s3://", 1)
-
-
 def file_columns(path: Column | None = None) -> dict[str, Column]:
     """``file_id``, ``stage_name`` and ``file_name`` of a path, by default the file being read."""
     is_url = path is None
@@ -81,17 +78,12 @@ def land_uploads(uploads: DataFrame, root: str) -> None:
     Spark's text writer would add a line ending, so the bytes are written directly. A file gets
     its name only when it is complete, so neither a stream nor a retried task sees half of one.
     """
-    address = _arrow_address(uploads.sparkSession, root)
+    root = folders.qualified(uploads.sparkSession, root)
 
     def write_files(rows):
-        file_system, base = pyarrow.fs.FileSystem.from_uri(address)
         for path, content in rows:
-            folder, _, name = f"{base}/{path}".rpartition("/")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(draft, compression=None) as file:
+            with create_file(f"{root}/{path}") as file:
                 file.write(content)
-            file_system.move(draft, f"{folder}/{name}")
 
     stage, name = _escaped(F.col("stage_name")), _escaped(F.col("file_name"))
     wrapped = F.regexp_replace(name, f"(?s).{{{_LONG_NAME_BYTES // 4}}}(?=.)", f"$0{_NAME_BREAK}")
@@ -101,38 +93,54 @@ def land_uploads(uploads: DataFrame, root: str) -> None:
     uploads.select(path, F.col("file_text").cast("binary")).foreachPartition(write_files)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under a stage, or under the root of all stages, with their ``size_bytes``.
+def list_files(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """The files under a stage, or under the root of all stages, or only those of one exact name.
 
-    Spark's file sources leave empty files out, so tasks list the folders themselves. The top two
-    levels are opened one at a time and shuffled, which shares the shards out among them.
+    Each has its ``file_columns``, ``size_bytes``, ``path`` and the time it was ``modified_at``.
+    Spark's file sources leave empty files out, so tasks list the folders themselves. One task opens
+    the top level, and the shards that it finds there are shared out among all.
     """
-    address = _arrow_address(spark, folder)
-    entry_schema = "path string, size_bytes long"
+    top = folders.qualified(spark, folder)
+    entry_schema = "path string, size_bytes long, modified_at timestamp"
+
+    def opened(entries: Iterable[dict], recursive: bool) -> Iterator[dict]:
+        """Replace each folder, which is an entry without a size, by what it holds."""
+        for entry in entries:
+            if entry["size_bytes"] is not None:
+                yield entry
+                continue
+            for name, found in list_folder(entry["path"], recursive):
+                if not re.search("(^|/)[._]", name):
+                    path, size = f"{entry['path']}/{name}", found.size if found.is_file else None
+                    yield {"path": path, "size_bytes": size, "modified_at": found.mtime}
 
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         def list_entries(batches):
-            file_system, top = pyarrow.fs.FileSystem.from_uri(address)
             for batch in batches:
-                yield batch.filter(batch["size_bytes"].is_valid())
-                for path in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
-                    selector = pyarrow.fs.FileSelector(path or top, recursive=recursive)
-                    found = [
-                        {"path": entry.path, "size_bytes": entry.size if entry.is_file else None}
-                        for entry in file_system.get_file_info(selector)
-                        if not re.search("/[._]", entry.path.removeprefix(top))
-                    ]
+                for found in batched(opened(batch.to_pylist(), recursive), _ENTRIES_PER_BATCH):
                     yield pyarrow.RecordBatch.from_pylist(found, schema=batch.schema)
 
         return entries.mapInArrow(list_entries, entry_schema)
 
-    # An entry without a size is a folder, and the one without a path is the folder to list.
-    tasks = spark.sparkContext.defaultParallelism
-    entries = open_folders(spark.sql("SELECT string(NULL) path, bigint(NULL) size_bytes"), False)
-    entries = open_folders(entries.repartition(tasks, "path"), False)
-    entries = open_folders(entries.repartition(tasks, "path"), True)
-    files = entries.where(F.col("size_bytes").isNotNull()).withColumns(file_columns(F.col("path")))
-    return files.select("file_id", "stage_name", "file_name", "size_bytes")
+    start = spark.range(0, 1, 1, 1).select(F.lit(top).alias("path"))
+    shards = open_folders(start.to(StructType.fromDDL(entry_schema)), False)
+    entries = open_folders(shards.repartition(spark.sparkContext.defaultParallelism, "path"), True)
+    files = _described(entries.where(F.col("size_bytes").isNotNull()))
+    return files if file_name is None else files.where(F.col("file_name") == file_name)
+
+
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``list_files``, but a stream of the files with content as they land, however old."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    landed = reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(folder)
+    names = {"length": "size_bytes", "modificationTime": "modified_at"}
+    return _described(landed.withColumnsRenamed(names))
+
+
+def _described(entries: DataFrame) -> DataFrame:
+    files = entries.withColumns(file_columns(F.col("path")))
+    return files.select("file_id", "stage_name", "file_name", "size_bytes", "path", "modified_at")
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:

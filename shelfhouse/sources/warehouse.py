@@ -4,6 +4,9 @@ Every table is partitioned by ``load_id``. A write never touches existing files:
 folder, ``<layer>/<table>/<sequence>.<action>.<load_id>``, and the partition is pointed at that
 folder once Spark has marked it with ``_SUCCESS``. A job that stops therefore leaves each table
 whole, and the marks tell its next run which steps are done. A table has one writer at a time.
+
+A load from files keeps their listing in its own folder. So the files count as taken exactly when
+their rows are in the table, and a reset forgets both together.
 """
 
 import hashlib
@@ -24,6 +27,8 @@ LAYERS = ("bronze", "silver", "gold")
 FIRST_LOAD = "first"
 
 _REPLACE, _APPEND = "replace", "append"
+_SOURCE_FILES = "_source/files"
+_DATA_FILES = "part-[0-9]*-*.parquet"
 
 
 @dataclass(frozen=True)
@@ -35,6 +40,13 @@ class Table:
     schema: StructType = field(default_factory=StructType, compare=False, repr=False)
 
 
+class FromFiles(NamedTuple):
+    """Rows that ``read`` makes from a ``listing`` of files, which is stored with them."""
+
+    listing: DataFrame
+    read: Callable[[DataFrame], DataFrame]
+
+
 class _Write(NamedTuple):
     sequence: int
     action: str
@@ -108,13 +120,14 @@ class Warehouse:
         if not self.loads(table):
             self.replace(table, self.spark.range(0).to(table.schema))
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
+    def replace(self, table: Table, rows: DataFrame | FromFiles) -> None:
         """Create or reset the table, with its declared columns, so that it holds ``rows``."""
-        self._write(table, _REPLACE, FIRST_LOAD, rows.select(table.schema.names).to(table.schema))
+        names = table.schema.names
+        self._write(table, _REPLACE, FIRST_LOAD, rows, lambda it: it.select(names).to(table.schema))
         self._publish(table, table.schema)
 
     def append_once(
-        self, table: Table, load_id: str, rows: DataFrame | Callable[[], DataFrame]
+        self, table: Table, load_id: str, rows: DataFrame | FromFiles | Callable[[], DataFrame]
     ) -> None:
         """Add ``rows`` as one load, unless the table has a load of that id.
 
@@ -126,7 +139,7 @@ class Warehouse:
         columns = self._columns(table)
         if load_id not in self.loads(table):
             rows = rows() if callable(rows) else rows
-            self._write(table, _APPEND, load_id, rows.to(columns))
+            self._write(table, _APPEND, load_id, rows, lambda it: it.to(columns))
         self._publish(table, columns)
 
     def update_once(
@@ -137,7 +150,8 @@ class Warehouse:
         columns = self._columns(table)
 
         def rewrite(load_id: str) -> None:
-            self._write(table, change_id, load_id, change(self.read(table, [load_id])).to(columns))
+            rows = self.read(table, [load_id])
+            self._write(table, change_id, load_id, rows, lambda it: change(it).to(columns))
 
         due = [load_id for load_id, w in self._live_writes(table).items() if w.action != change_id]
         run_each(self.spark, rewrite, due)
@@ -148,11 +162,45 @@ class Warehouse:
         if not set(columns.names) <= set(self._columns(table).names):
             self._entry(table).add_columns(columns)
 
+    def source_files(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame | None:
+        """The listings that the table's loads, or some of them, were read from. None if none was."""
+        chosen, since = set(self.loads(table) if loads is None else loads), self.generation(table)
+        complete = set(self._writes(table, "/_SUCCESS"))
+        listings = [
+            f"{write.folder}/{_SOURCE_FILES}"
+            for write in self._writes(table, f"/{_SOURCE_FILES}")
+            if write in complete and write.sequence >= since and write.load_id in chosen
+        ]
+        return self.spark.read.parquet(*listings) if listings else None
+
+    def generation(self, table: Table) -> int:
+        """A number that grows whenever the table is reset."""
+        resets = (w.sequence for w in self._writes(table, "/_SUCCESS") if w.action == _REPLACE)
+        return max(resets, default=0)
+
     def unused_folders(self, table: Table) -> list[str]:
-        """Superseded and abandoned folders. They may be removed while no job uses the table."""
+        """The superseded and abandoned folders, whose rows the table no longer reads."""
         live = set(self._live_writes(table).values())
         return [write.folder for write in self._writes(table) if write not in live]
 
+    def superseded_files(self, table: Table) -> list[str]:
+        """The data files in the table's unused folders."""
+        patterns = (f"{folder}/{_DATA_FILES}" for folder in self.unused_folders(table))
+        return [path for pattern in patterns for path in folders.glob(self.spark, pattern)]
+
+    def reclaim(self, table: Table) -> None:
+        """Remove those superseded files that this process wrote. No job may be using the table.
+
+        Folders from before the last reset go too, unless someone else put a file in them. Later
+        ones keep their marks and listings, which say what was loaded. Stopping halfway is harmless.
+        """
+        since = self.generation(table)
+        for folder in filter(folders.is_own_folder, self.unused_folders(table)):
+            folders.remove_from_own_folder(self.spark, folder, _DATA_FILES)
+            left = {path.rpartition("/")[2] for path in folders.glob(self.spark, f"{folder}/*")}
+            if _parse_write(folder).sequence < since and left <= {"_SUCCESS", "_source"}:
+                folders.remove_from_own_folder(self.spark, folder)
+
     def stream_checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this warehouse keeps its progress."""
         return f"{self.location}/checkpoints/{stream_name}"
@@ -172,10 +220,23 @@ class Warehouse:
             live[write.load_id] = write
         return live
 
-    def _write(self, table: Table, action: str, load_id: str, rows: DataFrame) -> None:
+    def _write(
+        self,
+        table: Table,
+        action: str,
+        load_id: str,
+        rows: DataFrame | FromFiles,
+        shape: Callable[[DataFrame], DataFrame],
+    ) -> None:
         sequence = 1 + max((write.sequence for write in self._writes(table)), default=0)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._folder(table)}/{sequence:06d}.{action}.{load_id}")
+        folder = f"{self._folder(table)}/{sequence:06d}.{action}.{load_id}"
+        folders.make_own_folder(self.spark, folder)
+        if isinstance(rows, FromFiles):
+            rows.listing.write.parquet(f"{folder}/{_SOURCE_FILES}")
+            stored = self.spark.read.schema(rows.listing.schema)
+            rows = rows.read(stored.parquet(f"{folder}/{_SOURCE_FILES}"))
+        writer = shape(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(folder, mode="append")
 
     def _entry(self, table: Table) -> CatalogEntry:
         if table not in self._entries:

@@ -1,40 +1,65 @@
 """Streams that carry arriving files and deliveries into the warehouse."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfhouse.jobs.bronze import BOOK_CSV
+from shelfhouse.jobs.bronze import sound_records, untaken
 from shelfhouse.jobs.loads import promote
-from shelfhouse.model import BOOK_RECORD, ENRICHMENT, INT, LONG, RAW_BOOKS, columns
+from shelfhouse.model import (
+    BOOK_RECORD,
+    ENRICHMENT,
+    GOLD,
+    INT,
+    LONG,
+    RAW_BOOKS,
+    TEXT,
+    TIME,
+    columns,
+)
 from shelfhouse.plans.enrichment import Enricher
-from shelfhouse.sources.csv_records import accepted
+from shelfhouse.sources import folders
+from shelfhouse.sources.stage import watch_files
 from shelfhouse.sources.warehouse import Table, Warehouse
 from shelfhouse.streaming.feeds import start_loading
 
+_FILE_ORDER = columns(file_id=LONG, modified_at=TIME, path=TEXT)
+
 ENRICHED_ARRIVALS = Table(
     "bronze", "enriched_arrivals", columns(BOOK_RECORD, ENRICHMENT, delivery_no=INT)
 )
 
 
 def start_loading_stage(
-    warehouse: Warehouse, stage: str, every: str | None = None, to_gold: bool = False
+    warehouse: Warehouse,
+    stage: str,
+    every: str | None = None,
+    to_gold: bool = False,
+    reclaim: bool = False,
 ) -> StreamingQuery:
     """Append the sound records of each file that lands in a stage to Bronze, with its ``file_id``.
 
-    With ``to_gold``, each file then is an increment of its own, in the order of ``file_id``. Files
-    without an id that land together are one increment.
+    Files that a batch load has taken are passed over. Progress is kept for each stage, and starts
+    afresh when Bronze is reset. With ``to_gold``, each file then is an increment of its own, in the
+    order of ``file_id``, or without one of its time and path. With ``reclaim``, each batch first
+    removes the copies of Gold that this process replaced in earlier batches.
     """
     warehouse.create(RAW_BOOKS)
-    warehouse.add_columns(RAW_BOOKS, columns(file_id=LONG))
+    warehouse.add_columns(RAW_BOOKS, _FILE_ORDER)
 
-    def load(rows: DataFrame, load_id: str) -> None:
-        warehouse.append_once(RAW_BOOKS, load_id, rows)
+    def load(files: DataFrame, load_id: str) -> None:
+        for table in GOLD if reclaim else ():
+            warehouse.reclaim(table)
+        warehouse.append_once(RAW_BOOKS, load_id, sound_records(untaken(warehouse, files)))
         if to_gold:
-            promote(warehouse, load_id, arrival="file_id")
+            promote(warehouse, load_id, arrival=F.struct(*_FILE_ORDER.names))
 
-    records = accepted(BOOK_CSV.read_stream(warehouse.spark, stage))
-    stream = records.select(*BOOK_RECORD.names, "file_id")
-    return start_loading(stream, warehouse, "staged_files", load, every)
+    stage = folders.qualified(warehouse.spark, stage)
+    name = f"stage_{hashlib.sha256(stage.encode()).hexdigest()[:12]}"
+    name += f"_{warehouse.generation(RAW_BOOKS)}"
+    return start_loading(watch_files(warehouse.spark, stage), warehouse, name, load, every)
 
 
 def start_deliveries_to_gold(
@@ -43,15 +68,17 @@ def start_deliveries_to_gold(
     """Apply each delivery as an increment of its own, and keep Gold current.
 
     Deliveries must be published whole and in the order of ``delivery_no``. Those that wait
-    together are applied in one pass, with the outcome of applying them one after another.
+    together are applied in one pass, with the outcome of applying them one after another. After a
+    reset of Bronze, the stream starts from the beginning.
     """
     warehouse.add_columns(RAW_BOOKS, columns(delivery_no=INT))
 
     def load(rows: DataFrame, load_id: str) -> None:
         warehouse.append_once(RAW_BOOKS, load_id, rows)
-        promote(warehouse, load_id, arrival="delivery_no")
+        promote(warehouse, load_id, arrival=F.col("delivery_no"))
 
-    return start_loading(deliveries, warehouse, "deliveries", load, every)
+    name = f"deliveries_{warehouse.generation(RAW_BOOKS)}"
+    return start_loading(deliveries, warehouse, name, load, every)
 
 
 def start_enriching_arrivals(

@@ -1,20 +1,27 @@
 """Streams that watch the deliveries and the search log. None of them drops a late row."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfhouse.model import DATE, DOUBLE, INT, LONG, TEXT, columns
 from shelfhouse.operators.joins import narrowed_to
 from shelfhouse.plans import records, silver
-from shelfhouse.plans.ratings import avg_rating, rating_totals
+from shelfhouse.plans.ratings import avg_rating, rating_totals, summed
 from shelfhouse.plans.search_json import response_outcomes
 from shelfhouse.sources.warehouse import Table, Warehouse
-from shelfhouse.streaming.feeds import few_state_partitions, start_loading
+from shelfhouse.streaming.feeds import start_loading
 
 NEW_AUTHORS = Table("silver", "new_authors", columns(author_name=TEXT, first_delivery_no=INT))
 
 _DAY_AND_LANGUAGE = columns(change_date=DATE, language_code=TEXT)
+BATCH_CHANGES = Table(
+    "silver",
+    "batch_changes",
+    columns(_DAY_AND_LANGUAGE, row_count=LONG, rating_count=LONG, rating_sum=DOUBLE),
+)
 DAILY_CHANGES = Table(
     "gold", "daily_changes", columns(_DAY_AND_LANGUAGE, row_count=LONG, avg_rating=DOUBLE)
 )
@@ -62,30 +69,27 @@ def start_daily_changes(
 ) -> StreamingQuery:
     """Keep the number of changed records and their mean rating per day and language.
 
-    There is no watermark, so a record revises its day however late it comes. The state is three
-    numbers per day and language.
+    There is no watermark, so a record revises its day however late it comes. Each batch stores
+    three numbers per day and language, and its days are added up again. Without a state store,
+    no number of partitions is fixed when the stream first starts.
     """
+    warehouse.create(BATCH_CHANGES)
     warehouse.create(DAILY_CHANGES)
     group = _DAY_AND_LANGUAGE.names
 
-    def load(revised: DataFrame, _: str) -> None:
-        # Totals only grow, so of a stored and a revised row the one with more records is current.
-        both = revised.unionByName(warehouse.read(DAILY_CHANGES))
-        current = both.groupBy(group).agg(
-            F.max("row_count").alias("row_count"),
-            F.max_by("avg_rating", "row_count").alias("avg_rating"),
-        )
-        warehouse.replace(DAILY_CHANGES, current)
-
-    totals = (
-        deliveries.where(F.col("changed_at").isNotNull())
-        .withColumn("change_date", F.col("changed_at").cast("date"))
-        .groupBy(group)
-        .agg(F.count("*").alias("row_count"), *rating_totals())
-        .select(*group, "row_count", avg_rating())
-    )
-    with few_state_partitions(deliveries.sparkSession):
-        return start_loading(totals, warehouse, DAILY_CHANGES.name, load, every, "update")
+    def totals(batches: DataFrame) -> DataFrame:
+        added = batches.groupBy(group).agg(*summed("row_count", "rating_count", "rating_sum"))
+        return added.select(*group, "row_count", avg_rating())
+
+    def load(rows: DataFrame, load_id: str) -> None:
+        counted = rows.groupBy(group).agg(F.count("*").alias("row_count"), *rating_totals())
+        warehouse.append_once(BATCH_CHANGES, load_id, counted)
+        touched = _on_days_of(warehouse.read(BATCH_CHANGES, [load_id]), "change_date")
+        _recount(warehouse, DAILY_CHANGES, touched, BATCH_CHANGES, totals)
+
+    dated = deliveries.withColumn("change_date", F.col("changed_at").cast("date"))
+    dated = dated.dropna(subset="change_date")
+    return start_loading(dated, warehouse, BATCH_CHANGES.name, load, every)
 
 
 def start_search_outcomes(
@@ -101,24 +105,35 @@ def start_search_outcomes(
     warehouse.create(SEARCH_OUTCOMES)
 
     def load(rows: DataFrame, load_id: str) -> None:
-        first_day, last_day = rows.agg(F.min("answer_date"), F.max("answer_date")).first()
-        if first_day is None:
-            return
-        touched = F.col("answer_date").between(first_day, last_day)
+        touched = _on_days_of(rows, "answer_date")
         books = F.coalesce(F.array_size("results"), F.lit(0))
         responses = response_outcomes(rows).withColumn("books", books)
         seen = warehouse.read(SEARCH_RESPONSES).where(touched)
         unseen = responses.select(seen.columns).distinct().join(seen, "response_id", "left_anti")
         warehouse.append_once(SEARCH_RESPONSES, load_id, unseen)
-
-        recounted = _outcome_totals(warehouse.read(SEARCH_RESPONSES).where(touched))
-        other_days = warehouse.read(SEARCH_OUTCOMES).where(~touched)
-        warehouse.replace(SEARCH_OUTCOMES, other_days.unionByName(recounted))
+        _recount(warehouse, SEARCH_OUTCOMES, touched, SEARCH_RESPONSES, _outcome_totals)
 
     dated = log.withColumn("answer_date", F.col("answered_at").cast("date"))
     return start_loading(dated, warehouse, SEARCH_OUTCOMES.name, load, every)
 
 
+def _on_days_of(rows: DataFrame, day: str) -> Column:
+    """A filter for just the days that occur in ``rows``. The calendar bounds their number."""
+    return F.col(day).isin([row[day] for row in rows.select(day).distinct().collect()])
+
+
+def _recount(
+    warehouse: Warehouse,
+    table: Table,
+    touched: Column,
+    source: Table,
+    totals: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Replace the ``touched`` rows of ``table`` by the ``totals`` of those of ``source``."""
+    recounted = totals(warehouse.read(source).where(touched))
+    warehouse.replace(table, warehouse.read(table).where(~touched).unionByName(recounted))
+
+
 def _outcome_totals(responses: DataFrame) -> DataFrame:
     status = F.col("status")
     return responses.groupBy(_DAY_AND_REQUEST.names).agg(

@@ -97,6 +97,7 @@ _UPLOADS = [
     ("books_incremental_stage", "book_incremental.csv", _LATER_CSV),
     ("books_incremental_stage", "Book_Incremental.csv", _LATER_CSV),
     ("books_incremental_stage", "book_incremental.csv.bak", _LATER_CSV),
+    ("books_stage", "no header.csv", '\n1,6,A,2000,T,eng,4,u,"NULL\r"\r\n'),
     ("_model=stage [1]~", "model.yaml", "a: 1\r\rb: 2\r\n\n"),
 ]
 
@@ -114,6 +115,7 @@ _RESPONSES = [
     '{"results": []}, {"results": []}',
     "{'results': []}",
     '{"error": {"code": 1}}',
+    '{"results": [{"title": "Repeated key"}], "x": 1, "x": 2}',
     ' {"more": 1, "results": [{"title": "Caf\\u00e9 \\"x\\"", "authors": 5}, null, 7, [], {}]}\n',
     '{"results": [{"title": {"a": 1}, "authors": true, "description": "null"}]}',
 ]
@@ -124,6 +126,7 @@ _REQUESTS = [
     '{"query": "magic", "columns": ["title"], "limit": 1} trailing',
     '{"query": "MAGIC, magic war", "columns": ["title", "title"], "limit": 1, "more": {}}',
     '{"query": "love", "columns": ["description", "authors"], "limit": 5000000000}',
+    '{"query": "war", "columns": ["title"], "limit": 1, "x": 1, "x": 2}',
     '{"query": "", "columns": ["title"], "limit": 1}',
     '{"query": "happy", "columns": ["title"], "limit": 9}',
     '{"query": 5, "columns": ["title"], "limit": 1}',

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfhouse import Warehouse, build_session
 from tests import awkward
@@ -24,14 +25,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +72,16 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

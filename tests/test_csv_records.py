@@ -5,7 +5,7 @@ import random
 import pytest
 
 from shelfhouse.model import DOUBLE, LONG, TEXT, columns
-from shelfhouse.sources.csv_records import CsvFormat, accepted, load_report
+from shelfhouse.sources.csv_records import CsvFormat, accepted, load_report, rejected
 from shelfhouse.sources.stage import list_files
 from tests.builders import write_stage
 from tests.compare import assert_same_rows
@@ -14,7 +14,11 @@ FORMAT = CsvFormat(columns(id=LONG, name=TEXT, score=DOUBLE, note=TEXT))
 
 
 def loaded(spark, stage, file_name=None):
-    return accepted(FORMAT.read(spark, stage, file_name)).select(FORMAT.schema.names)
+    return accepted(FORMAT.read(list_files(spark, stage, file_name))).select(FORMAT.schema.names)
+
+
+def skipped(spark, stage):
+    return rejected(FORMAT.read(list_files(spark, stage)))
 
 
 def _random_field(draw: random.Random) -> tuple[str, str | None]:
@@ -23,15 +27,16 @@ def _random_field(draw: random.Random) -> tuple[str, str | None]:
     if draw.random() < 0.5:
         value = "".join(draw.choices(plain, k=draw.randint(0, 4))).lstrip('"')
         return value, value or None
-    value = "".join(draw.choices([*plain, ",", "\n", "\r\n", "\r."], k=draw.randint(0, 4)))
+    value = "".join(draw.choices([*plain, ",", "\n", "\r\n", "\r"], k=draw.randint(0, 4)))
     return '"' + value.replace('"', '""') + '"', value or None
 
 
-def test_random_records_come_back_as_written(spark, tmp_path):
-    """One file is several times the size of the parser's buffer, so records straddle it."""
+def test_random_records_come_back_as_written(spark, tmp_path, monkeypatch):
+    """One file takes several batches, so records straddle them. Two start with an empty line."""
+    monkeypatch.setattr("shelfhouse.sources.csv_records._BYTES_PER_BATCH", 50_000)
     draw, files, sound, bad = random.Random(7), {}, [], []
     for number, size in enumerate([40_000, 0, 1, 50]):
-        lines = ["id,name,score,note"]
+        lines = [("id,name,score,note", "", '"open', "")[number]]
         for row in range(size):
             (name, name_value), (note, note_value) = _random_field(draw), _random_field(draw)
             fields = [str(row), name, "1.5", note]
@@ -48,7 +53,16 @@ def test_random_records_come_back_as_written(spark, tmp_path):
 
     stage = write_stage(tmp_path, files)
     assert_same_rows(loaded(spark, stage), sound)
-    assert_same_rows(FORMAT.rejected(spark, stage).select("reason", "record_text"), bad)
+    assert_same_rows(skipped(spark, stage).select("reason", "record_text"), bad)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_only_the_first_line_and_the_line_endings_are_left_out(spark, tmp_path, ending):
+    lines = ["", "1,a,1,first", '2,a,1,"x\r"', '3,a,1,"NULL\r"', "4,a\rb,1,NULL", "5,\0,1,\uffff!", " "]
+    stage = write_stage(tmp_path, {"a.csv": ending.join(lines) + ending})
+    notes = [("a", "first"), ("a", "x\r"), ("a", "NULL\r"), ("a\rb", None), ("\0", "\uffff!")]
+    assert_same_rows(loaded(spark, stage).select("name", "note"), notes)
+    assert_same_rows(skipped(spark, stage).select("record_text"), [(" ",)])
 
 
 def test_only_plain_finite_numbers_are_numbers(spark, tmp_path):
@@ -59,7 +73,7 @@ def test_only_plain_finite_numbers_are_numbers(spark, tmp_path):
     stage = write_stage(tmp_path, {"a.csv": "header\n" + "\n".join(lines)})
     sound = [(-(2**63), None, -0.5, None), (7, None, 5.0, None), (None,) * 4]
     assert_same_rows(loaded(spark, stage), sound)
-    blamed = FORMAT.rejected(spark, stage).groupBy("bad_column").count()
+    blamed = skipped(spark, stage).groupBy("bad_column").count()
     assert_same_rows(blamed, [("id", len(ids)), ("score", len(scores))])
 
 
@@ -76,7 +90,7 @@ def test_counting_agrees_with_collecting(spark, tmp_path):
 def test_a_broken_record_does_not_stop_the_load(spark, tmp_path, broken):
     stage = write_stage(tmp_path, {"a.csv": f"header\n1,a,1,a\n{broken}", "b.csv": "h\n3,b,1,b"})
     assert_same_rows(loaded(spark, stage).select("id"), [(1,), (3,)])
-    assert FORMAT.rejected(spark, stage).count() == 1
+    assert skipped(spark, stage).count() == 1
 
 
 def test_a_file_name_is_matched_exactly(spark, tmp_path):
@@ -95,7 +109,7 @@ def test_a_plain_folder_is_a_stage_too(spark, tmp_path):
     files = {"a b+c.csv": "h\n1,,,\nx,,,", "empty.csv": "", "semi.csv": "h\n1;;;", "_SUCCESS": ""}
     stage = write_stage(tmp_path / "plain folder", files)
     assert_same_rows(
-        load_report(list_files(spark, stage), FORMAT.read(spark, stage)),
+        load_report(list_files(spark, stage), FORMAT.read(list_files(spark, stage))),
         [
             (None, "a b+c.csv", 2, 1, 1, "partly_loaded"),
             (None, "empty.csv", 0, 0, 0, "loaded"),

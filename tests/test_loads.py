@@ -1,6 +1,7 @@
 """The first load and an increment, against tables worked out by hand."""
 
 import pytest
+from pyspark.errors import PythonException
 
 from shelfhouse import Warehouse, model
 from shelfhouse.jobs.audits import (
@@ -9,6 +10,7 @@ from shelfhouse.jobs.audits import (
     row_counts,
     silver_snapshot,
 )
+from shelfhouse.jobs.bronze import append_stage
 from shelfhouse.jobs.gold import gold_overview
 from shelfhouse.jobs.loads import full_load, incremental_load, rebuild
 from shelfhouse.jobs.reporting import REPORTS
@@ -115,6 +117,15 @@ def test_an_increment_only_inserts(loaded, later_stage, monkeypatch, small_scan_
     assert silver_rows(loaded) == after
 
 
+def test_the_checks_of_gold_notice_a_skipped_refresh(loaded, later_stage):
+    load_id = append_stage(loaded, later_stage, "week-1")
+    extend_silver(loaded, loaded.read(model.RAW_BOOKS, [load_id]), load_id)
+    authors = REPORTS["new_authors_in_gold"](loaded).select("author_name", "total_books")
+    assert_same_rows(authors, [("Di Fox", None), ("Ed Kim", None)])
+    assert REPORTS["new_years_in_gold"](loaded).isEmpty()
+    assert REPORTS["new_decade_in_gold"](loaded).isEmpty()
+
+
 def test_with_the_full_rules_an_increment_of_new_books_equals_a_rebuild(loaded, later_stage):
     incremental_load(loaded, later_stage, "week-1", first_id=0, labels=FULL_LABELS)
     kept, languages = gold_overview(loaded), loaded.read(model.DIM_LANGUAGE).drop("language_key")
@@ -146,3 +157,26 @@ def test_an_increment_survives_a_stop_at_every_step(loaded, later_stage):
     star = silver_snapshot(resumed)
     assert audit_primary_keys(star).where("null_keys + repeated_keys > 0").isEmpty()
     assert audit_foreign_keys(star).where("orphan_rows > 0").isEmpty()
+
+
+@pytest.mark.parametrize("second_id", ["week-1", "week-2"])
+def test_a_second_increment_from_one_stage_takes_only_the_new_file(loaded, tmp_path, second_id):
+    stage = write_stage(tmp_path / "s", {"1/book_incremental.csv": "h\n1,60001,New,,,,2,,"})
+    incremental_load(loaded, stage, "week-1")
+    write_stage(tmp_path / "s", {"2/book_incremental.csv": "h\n1,60002,New,,,,4,,"})
+    incremental_load(loaded, stage, second_id)
+    added = loaded.read(model.RAW_BOOKS).where("authors = 'New'")
+    assert_same_rows(added.select("book_id"), [(60001,), (60002,)])
+    assert gold_overview(loaded).where("label = 'New'").first()[2:4] == (2, 3.0)
+
+
+def test_the_files_of_a_failed_load_are_not_taken(warehouse, tmp_path):
+    # The second file is corrupt on purpose.
+    stage = write_stage(tmp_path / "s", {"a.csv": "h\n1,1,,,,,,,", "b.csv.gz": "not compressed"})
+    with pytest.raises(PythonException):
+        append_stage(warehouse, stage, "failed", None)
+    assert append_stage(warehouse, stage, "again", "a.csv") == "again"
+    warehouse.update_once(model.RAW_BOOKS, "rewritten", lambda rows: rows)
+    warehouse.reclaim(model.RAW_BOOKS)
+    assert append_stage(warehouse, stage, "failed", "a.csv") is None
+    assert warehouse.read(model.RAW_BOOKS).count() == 1

@@ -6,6 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfhouse import Warehouse
+from shelfhouse.jobs.bronze import append_stage, load_stage
+from shelfhouse.jobs.gold import gold_overview
+from shelfhouse.jobs.loads import full_load
 from shelfhouse.model import AUTHOR_PERFORMANCE, RAW_BOOKS
 from shelfhouse.plans import silver
 from shelfhouse.queries import common, streams_sql
@@ -81,9 +84,7 @@ def test_late_changes_revise_their_day(warehouse, awkward_dir, deliveries, tmp_p
     replay(warehouse, tmp_path / "feed", deliveries, monitoring.start_daily_changes)
     stored = warehouse.read(monitoring.DAILY_CHANGES)
     assert_matches_sql(stored, awkward_dir, streams_sql.STREAM_DAILY_CHANGES)
-    stores = (tmp_path / "warehouse/checkpoints/daily_changes/state/0").glob("[0-9]*")
-    assert len(list(stores)) == 4
-    assert warehouse.spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert not list(tmp_path.glob("warehouse/checkpoints/*/state"))
 
 
 def test_a_response_counts_once_across_batches(spark, warehouse, awkward_dir, tmp_path):
@@ -111,3 +112,28 @@ def test_staged_files_load_once_however_old(spark, warehouse, tmp_path):
     finally:
         watching.stop()
     assert_same_rows(reopened.read(RAW_BOOKS).groupBy("file_id").count(), [(1, 6), (2, 5)])
+
+
+def test_a_stream_takes_each_file_once_after_a_reset_or_a_batch_load(warehouse, tmp_path):
+    first = write_stage(tmp_path / "first", {"books.csv": "h\n1,1,,,,,,,"})
+    files = {"a b.csv": '\n1,60001,,,,,,,"x\r"\r\n', "100%.csv": "h\n1,60002,,,,,,,"}
+    live = write_stage(tmp_path / "live stage", files)
+    other = write_stage(tmp_path / "other", {"a b.csv": "h\n1,60003,,,,,,,"})
+    for taken_in_batch in (None, "a b.csv", "100%.csv"):
+        load_stage(warehouse, first)
+        if taken_in_batch:
+            append_stage(warehouse, live, "batch", taken_in_batch)
+        for stage in (live, other):
+            loading.start_loading_stage(warehouse, stage).awaitTermination()
+        assert append_stage(warehouse, live, "late", None) is None
+        expected = [(1, None), (60001, "x\r"), (60002, None), (60003, None)]
+        assert_same_rows(warehouse.read(RAW_BOOKS).select("book_id", "description"), expected)
+
+
+def test_plain_files_that_land_together_are_applied_in_the_order_of_their_times(warehouse, tmp_path):
+    full_load(warehouse, write_stage(tmp_path / "first", {"books.csv": "h"}))
+    files = {"b.csv": "h\n1,60001,Al,,T,,2,,", "a.csv": "h\n1,60001,Al,,T,,4,,"}
+    stage = write_stage(tmp_path / "live", files)
+    os.utime(f"{stage}/b.csv", (86_400, 86_400))
+    loading.start_loading_stage(warehouse, stage, to_gold=True).awaitTermination()
+    assert_same_rows(gold_overview(warehouse).select("label", "avg_rating"), [("Al", 2.0)])
