@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HASHED_FEATURES = 1 << 16
-_PASSES = 12
+# Training ends when twenty more passes lower the loss by less than this share of where it began.
+TOLERANCE = 1e-3
+MOST_PASSES = 10_000
 
 
 def with_features(rows: DataFrame, terms: Column, size: int = HASHED_FEATURES) -> DataFrame:
@@ -22,6 +24,20 @@ def with_features(rows: DataFrame, terms: Column, size: int = HASHED_FEATURES) -
     return scaler.transform(hashed).drop("_terms", "_present")
 
 
+def with_pooled_features(
+    rows: DataFrame, key: str, terms: Column, size: int = HASHED_FEATURES
+) -> DataFrame:
+    """One row per ``key``, with the ``features`` of the terms of all its rows together.
+
+    Terms are hashed before they are pooled, so a key has a bounded number whatever its rows.
+    """
+    hashed = F.pmod(F.xxhash64("term"), F.lit(8 * size))
+    used = rows.select(key, F.explode_outer(F.array_distinct(terms)).alias("term"))
+    pooled = used.select(key, hashed.alias("term")).distinct().groupBy(key)
+    pooled = pooled.agg(F.collect_list("term").alias("pooled"))
+    return with_features(pooled, F.col("pooled"), size).drop("pooled")
+
+
 def fit_ridge(training: DataFrame, penalty: float) -> Callable[[DataFrame], DataFrame]:
     """Learn ``label`` from ``features``, on stored rows that have a ``weight``.
 
@@ -40,6 +56,10 @@ def fit_ridge(training: DataFrame, penalty: float) -> Callable[[DataFrame], Data
         regParam=penalty * spread / total_weight,
         standardization=False,
         solver="l-bfgs",
-        maxIter=_PASSES,
+        tol=TOLERANCE,
+        maxIter=MOST_PASSES,
     )
-    return regression.fit(training).transform
+    model = regression.fit(training)
+    if model.summary.totalIterations >= MOST_PASSES:
+        raise ArithmeticError(f"the regression did not converge in {MOST_PASSES} passes")
+    return model.transform

@@ -2,17 +2,21 @@
 
 What to say is learned from the catalogue's titles, after Banko, Mittal and Witbrock, "Headline
 Generation Based on Statistical Translation" (ACL 2000): a word matters if books that have it in
-their description tend to have it in their title. A summary names the description's main
-character, its main subjects and the broader theme that those belong to, a word which need not
-occur in it. The sentence around them is a fixed English frame; there is no language model.
+their description tend to have it in their title. A summary names the description's main character
+and its main subjects, which must be words that the catalogue uses as nouns.
+
+It may open with a broader theme, a word that need not occur in the description. A noun supports a
+theme if the texts that hold it are led by that theme far more often than chance would have it. The
+theme is named only if several of the description's nouns support it, most of its subjects among
+them. The sentence around these words is a fixed English frame; there is no language model.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.digests import text_digest
-from shelfhouse.functions.text import tokens, words
-from shelfhouse.operators.joins import join_dimension, join_totals
+from shelfhouse.functions.text import tokens
+from shelfhouse.operators.joins import join_dimension
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.operators.ranking import RANK, ascending, descending, first_per_group, top_per_group
 from shelfhouse.sources.scratch import materialize
@@ -25,26 +29,39 @@ _FUNCTION_WORD_SHARE = 0.4
 _NAME_LOWER_CASE_SHARE = 0.1
 # Each word starts as if it had been in this many more texts, and at this rate in their titles.
 _PRIOR_TEXTS, _PRIOR_TITLE_RATE = 20, 0.002
+# A word counts as a noun if at least this share of its uses end a phrase.
+_NOUN_SHARE = 0.4
+# How many times chance, and how many standard deviations above it, support for a theme must be.
+_LEAST_LIFT, _LEAST_EVIDENCE = 1.5, 2.0
+_LEAST_SUPPORTERS = 2
+
+# The English conjunctions, prepositions and auxiliaries that, like punctuation, follow the end of a
+# phrase. An adjective is followed by its noun instead, and a verb by an article.
+_AFTER_PHRASE = "and|or|but|of|in|on|at|to|for|with|from|by|that|is|are|was|were|has|have"
+# A word, with the space after it if its phrase goes on.
+_WORD_USE = rf"[\p{{L}}\p{{N}}]+(?: (?!(?:{_AFTER_PHRASE}) )(?=[\p{{L}}\p{{N}}]))?"
 
 
 def _word_uses(texts: DataFrame) -> DataFrame:
-    """Per text and ``word``: its ``uses``, and whether it is in the title or ever in lower case."""
-    spelled = F.explode(words(F.regexp_replace("description", _MARKUP, " "))).alias("spelled")
-    word = F.lower("spelled")
+    """Per text and ``word``: its ``uses``, how many of them are ``phrase_ends``, and its spelling."""
+    plain = F.regexp_replace("description", _MARKUP, " ")
+    use = F.explode(F.regexp_extract_all(plain, F.lit(_WORD_USE), 0)).alias("use")
+    word = F.lower(F.rtrim("use"))
     return (
         texts.withColumn("title_words", tokens(F.concat_ws("", "title")))
-        .select("text_id", "title_words", spelled)
+        .select("text_id", "title_words", use)
         .groupBy("text_id", word.alias("word"))
         .agg(
             F.count("*").alias("uses"),
+            F.count_if(~F.col("use").endswith(" ")).alias("phrase_ends"),
             F.max(F.array_contains("title_words", word)).alias("in_title"),
-            F.max(F.col("spelled") == word).alias("lower_case"),
+            F.max(F.rtrim("use") == word).alias("lower_case"),
         )
     )
 
 
 def _vocabulary(texts: DataFrame, uses: DataFrame) -> DataFrame:
-    """Per ``word``: whether it ``is_name``, and its ``salience`` as a thing to mention."""
+    """Per ``word``: whether it ``is_name`` or else a noun, and its ``salience``. Other words go."""
     title_words = texts.select(F.explode(F.array_distinct(tokens(F.col("title")))).alias("word"))
     counts = (
         uses.unionByName(title_words, allowMissingColumns=True)
@@ -54,23 +71,25 @@ def _vocabulary(texts: DataFrame, uses: DataFrame) -> DataFrame:
             F.count_if(F.col("uses").isNull()).alias("titles"),
             F.count_if(F.col("in_title")).alias("own_titles"),
             F.count_if(F.col("lower_case")).alias("lower_case"),
+            (F.sum("phrase_ends") >= _NOUN_SHARE * F.sum("uses")).alias("is_noun"),
         )
         .where((F.col("texts") > 0) & F.col("word").rlike(r"\p{L}{2}"))
     )
     total, holders = texts.agg(F.count("*")).scalar(), F.col("texts")
     above_chance = F.greatest(F.col("own_titles") - holders * (F.col("titles") / total), F.lit(0.0))
     rate = (above_chance + _PRIOR_TEXTS * _PRIOR_TITLE_RATE) / (holders + _PRIOR_TEXTS)
-    return counts.where(holders <= _FUNCTION_WORD_SHARE * total + _PRIOR_TEXTS).select(
+    is_name = F.col("lower_case") < _NAME_LOWER_CASE_SHARE * holders
+    is_telling = holders <= _FUNCTION_WORD_SHARE * total + _PRIOR_TEXTS
+    return counts.where(is_telling & (is_name | F.col("is_noun"))).select(
         "word",
-        (F.col("lower_case") < _NAME_LOWER_CASE_SHARE * holders).alias("is_name"),
+        is_name.alias("is_name"),
         (rate * F.log((total + 1) / holders)).alias("salience"),
+        (holders / total).alias("text_share"),
     )
 
 
-def _key_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _key_words(weighed: DataFrame) -> DataFrame:
     """Per text: its ``character``, if it names one, and its ``subjects``, best first."""
-    weight = F.col("salience") * (1 + F.log("uses"))
-    weighed = join_dimension(uses, materialize(vocabulary), "word").withColumn("weight", weight)
     order = descending("weight") + ascending("word")
     best = top_per_group(weighed, ["text_id", "is_name"], order, _SUBJECTS)
     subjects = F.sort_array(F.collect_list(F.when(~F.col("is_name"), F.struct(RANK, "word"))))
@@ -80,20 +99,36 @@ def _key_words(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _themes(key_words: DataFrame) -> DataFrame:
-    """Per ``subject``, its ``theme``: the word that most often leads the texts that mention it."""
-    votes = (
-        key_words.selectExpr("explode(subjects) AS subject", "get(subjects, 0) AS theme")
-        .where("subject != theme")
-        .groupBy("subject", "theme")
-        .count()
+def _supports(nouns: DataFrame) -> DataFrame:
+    """Each ``word`` with every ``theme`` that it supports, and the ``evidence``."""
+    leads = nouns.where(F.col("word") == F.col("theme")).groupBy("theme")
+    leads = materialize(leads.agg(F.count("*").alias("leads")))
+    seen = nouns.groupBy("word", "text_share", "theme").count()
+    chance = F.col("leads") * F.col("text_share")
+    evidence = F.round((F.col("count") - _LEAST_LIFT * chance) / F.sqrt("count"), 6)
+    tested = join_dimension(materialize(seen), leads, "theme").withColumn("evidence", evidence)
+    return tested.where(evidence >= _LEAST_EVIDENCE).select("word", "theme", "evidence")
+
+
+def _themes(weighed: DataFrame, key_words: DataFrame) -> DataFrame:
+    """The ``theme`` of each text that has one: the word that most of its nouns support."""
+    nouns = weighed.where(~F.col("is_name")).join(key_words, "text_id")
+    is_subject = F.array_contains("subjects", F.col("word")).alias("is_subject")
+    lead = F.get("subjects", 0).alias("theme")
+    nouns = materialize(nouns.select("text_id", "word", "text_share", is_subject, lead))
+    votes = join_dimension(nouns.drop("theme"), materialize(_supports(nouns)), "word")
+    tallies = votes.groupBy("text_id", "theme").agg(
+        F.count("*").alias("supporters"),
+        F.count_if(F.col("is_subject")).alias("subjects"),
+        F.min("evidence").alias("evidence"),
     )
-    winners = first_per_group(votes, ["subject"], descending("count") + ascending("theme"))
-    return winners.drop("count")
+    order = descending("subjects", "supporters", "evidence") + ascending("theme")
+    upheld = tallies.where(F.col("subjects") >= _LEAST_SUPPORTERS)
+    return first_per_group(upheld, ["text_id"], order).select("text_id", "theme")
 
 
 def _sentence() -> Column:
-    theme = F.coalesce("theme", "subject")
+    theme = F.coalesce("theme", F.get("subjects", 0))
     others = F.array_remove("subjects", theme)
     listed = F.regexp_replace(F.array_join(others, ", "), r", (?=[^,]+$)", " and ")
     opening = F.concat(F.lit("A book"), F.coalesce(F.concat(F.lit(" about "), theme), F.lit("")))
@@ -114,10 +149,11 @@ def with_written_summary(books: DataFrame) -> DataFrame:
     texts = first_per_group(described, ["digest"], ascending("title"))
     texts = materialize(with_keys(texts, "text_id"))
     uses = materialize(_word_uses(texts.repartition("text_id")))
-    key_words = materialize(_key_words(uses, _vocabulary(texts, uses)))
+    weighed = join_dimension(uses, materialize(_vocabulary(texts, uses)), "word")
+    weighed = weighed.withColumn("weight", F.col("salience") * (1 + F.log("uses")))
+    key_words = materialize(_key_words(weighed))
 
-    led = key_words.withColumn("subject", F.get("subjects", 0))
-    themed = join_totals(led, _themes(key_words), "subject", "left").join(texts, "text_id")
+    themed = key_words.join(_themes(weighed, key_words), "text_id", "left").join(texts, "text_id")
     sentences = materialize(themed.select("digest", _sentence().alias("sentence")))
     summary = F.when(F.isnotnull("digest"), F.coalesce("sentence", F.lit("")))
     summarised = join_dimension(books, sentences, "digest", "left")

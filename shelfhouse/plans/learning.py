@@ -7,13 +7,12 @@ reach training, so they measure how well a model does on books it has not seen.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfhouse.functions.names import split_names
 from shelfhouse.functions.numbers import exact_mean
 from shelfhouse.functions.text import marked_negations, tokens
-from shelfhouse.operators.joins import join_totals, narrowed_to
-from shelfhouse.operators.ranking import ascending, first_per_group
-from shelfhouse.operators.regression import fit_ridge, with_features
+from shelfhouse.operators.joins import join_dimension, narrowed_to
+from shelfhouse.operators.regression import fit_ridge, with_features, with_pooled_features
 from shelfhouse.plans import records
+from shelfhouse.sources.scans import spread
 from shelfhouse.sources.scratch import materialize
 
 _SENTIMENT_PENALTY = 2.0
@@ -61,38 +60,42 @@ def learned_sentiment(books: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _rating_examples(books: DataFrame) -> DataFrame:
-    """Per book: ``known_rating``, and the ``features`` and ``lead_author`` of one record."""
+    """Per book: ``known_rating``, and the ``features`` of all its records."""
     books = records.identified(books)
-    traits = ["authors", "description", "title", "original_publication_year", "language_code"]
-    record = first_per_group(books.select("book_id", *traits), ["book_id"], ascending(*traits))
     context = F.array(
         F.concat_ws(":", F.lit("decade:"), records.publication_decade()),
         F.concat_ws(":", F.lit("language:"), "language_code"),
     )
     terms = F.concat(tokens(F.concat_ws(" ", "title", "description")), context)
-    lead_author = F.get(split_names(F.col("authors")), 0).alias("lead_author")
-    described = with_features(record, terms).select("book_id", "features", lead_author)
+    described = with_pooled_features(spread(books), "book_id", terms)
     rating = F.col("average_rating")
     rated = books.where(rating.between(*records.RATING_SCALE)).groupBy("book_id")
     return described.join(rated.agg(exact_mean(rating).alias("known_rating")), "book_id", "left")
 
 
+def _author_effects(bylines: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per book, the mean ``effect`` of those of its authors who have a book with an ``error``."""
+    effect = (F.sum("error") / (F.count("*") + _AUTHOR_PRIOR_BOOKS)).alias("effect")
+    by_author = join_dimension(bylines, errors, "book_id").groupBy("author_name").agg(effect)
+    credited = join_dimension(bylines, materialize(by_author), "author_name")
+    return credited.groupBy("book_id").agg(F.avg("effect").alias("effect"))
+
+
 def predicted_ratings(books: DataFrame) -> DataFrame:
     """Each book's ``known_rating``, if it has one, and its ``predicted_rating``.
 
-    A linear model reads the words, decade and language. What it gets wrong on a lead author's
-    books is then added as that author's effect. Effects live in a table rather than in the model,
-    because the number of authors grows with the catalogue.
+    A linear model reads the words, decades and languages of all the book's records. What it gets
+    wrong on an author's books is that author's effect, and every co-author's effect counts. Effects
+    live in a table rather than in the model, because the authors grow with the catalogue.
     """
     examples = materialize(_rating_examples(books))
     training = examples.where(F.col("known_rating").isNotNull() & ~_held_out())
     training = training.withColumns({"label": F.col("known_rating"), "weight": F.lit(1.0)})
     predict = fit_ridge(training, _RATING_PENALTY)
 
-    effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _AUTHOR_PRIOR_BOOKS)
-    effects = predict(training).groupBy("lead_author").agg(effect.alias("effect"))
+    errors = materialize(predict(training).selectExpr("book_id", "label - prediction AS error"))
+    effects = _author_effects(materialize(records.book_authors(books)), errors)
     rating = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
-    rating = _reported(rating, *records.RATING_SCALE)
-    return join_totals(predict(examples), effects, "lead_author", "left").select(
-        "book_id", "known_rating", _held_out(), rating.alias("predicted_rating")
-    )
+    rating = _reported(rating, *records.RATING_SCALE).alias("predicted_rating")
+    scored = predict(examples).join(effects, "book_id", "left")
+    return scored.select("book_id", "known_rating", _held_out(), rating)

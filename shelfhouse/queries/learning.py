@@ -15,7 +15,7 @@ def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book's rating as predicted from its author, year, language and text."""
+    """Each book's rating as predicted from its authors, year, language and text."""
     return predicted_ratings(raw_books(spark, data_dir))
 
 

@@ -1,10 +1,14 @@
 """The learned jobs: accuracy on held-out books, no leakage, and inputs with nothing to learn."""
 
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy
+import pytest
 from pyspark.sql import functions as F
 
+from shelfhouse.operators import regression
 from shelfhouse.plans.blurbs import with_written_summary
 from shelfhouse.plans.learning import learned_sentiment, predicted_ratings
 from shelfhouse.queries import learning
@@ -73,14 +77,33 @@ def test_ratings_with_little_or_nothing_to_learn_from(spark):
     assert_same_rows(predicted_ratings(frame(spark, unusable + one_book)), expected)
 
 
+def test_every_author_and_every_record_of_a_book_count(spark):
+    books = []
+    for number in range(240):
+        second, tone = number % 2, number // 2 % 2
+        rating = 2.0 + second + tone
+        books.append(book(number, f"Ann, {('Bo', 'Cy')[second]}", rating=rating, title="A"))
+        books.append(book(number, "Zed", title=("dull", "grand")[tone]))
+    held_out = predicted_ratings(frame(spark, books)).where("held_out")
+    by_kind = dict(held_out.groupBy(F.col("book_id") % 4).avg("predicted_rating").collect())
+    assert by_kind[1] - by_kind[0] > 0.25 and by_kind[2] - by_kind[0] > 0.25
+
+
+def test_training_that_ends_on_its_pass_limit_is_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(regression, "MOST_PASSES", 3)
+    with pytest.raises(ArithmeticError, match="converge"):
+        learning.sentiment_model(spark, sample_dir)
+
+
 def test_written_summaries_name_the_character_and_the_subjects(spark):
     draw = random.Random(5)
     shelves = [["magic", "dragons", "spells", "runes"], ["crime", "clues", "alibis", "motives"]]
+    shelves += [["war", "forts", "guns", "drums"], ["bread", "soup", "herbs", "tea"]]
     books, truth = [], {}
-    for number in range(400):
-        shelf, hero = shelves[number % 2], draw.choice(["Mira", "Tobin", "Ysolde", "Karel"])
+    for number in range(800):
+        shelf, hero = shelves[number % 4], draw.choice(["Mira", "Tobin", "Ysolde", "Karel"])
         one, other = draw.sample(shelf, 2)
-        text = f"When {hero} finds the {one}, the {other} wait.<br /> "
+        text = f"When {hero} finds the {one}, the {other} are near.<br /> "
         text += f"So when {hero} runs, so do we."
         books.append(book(number, title=f"{hero} and the {one}", description=f"{text} {number}"))
         truth[number] = {hero, one, other}, {hero, *shelf}
@@ -95,6 +118,40 @@ def test_written_summaries_name_the_character_and_the_subjects(spark):
     assert with_new_word > 0
 
 
+def test_a_theme_needs_the_support_of_several_words(spark):
+    draw = random.Random(6)
+    shelves = ["magic dragons spells runes", "bread soup herbs tea", "war forts guns drums"]
+    books = []
+    for number in range(600):
+        lead, *others = shelves[number % 3].split()
+        text = f"Of {lead}, of {' and of '.join(draw.sample(others, 2))}. {number}"
+        books.append(book(number, title=lead, description=text))
+    odd = ["Of dragons and of runes.", "Of distant comets and of soup.", "Of tea and of second drums."]
+    books += [book(-number, description=text) for number, text in enumerate(odd, 1)]
+
+    rows = with_written_summary(frame(spark, books)).where("book_id < 0").collect()
+    said = {row.book_id: set(re.findall(r"\w+", row.ai_summary)) for row in rows}
+    frame_words = {"A", "book", "about", "that", "touches", "on", "and"}
+    assert said[-1] - frame_words == {"magic", "dragons", "runes"}
+    assert said[-2] - frame_words == {"comets", "soup"}
+    assert said[-3] - frame_words == {"tea", "drums"}
+
+
+def test_themes_in_new_words_agree_with_how_readers_filed_the_books(spark, sample_dir):
+    """About one in eight of the readers' tags is itself off."""
+    filed = {row["book_id"]: row["theme"] for row in read_rows(sample_dir, "book_themes")}
+    rows = with_written_summary(raw_books(spark, sample_dir)).dropna(subset="ai_summary").collect()
+    shelves_of, named = defaultdict(Counter), []
+    for row in (row for row in rows if row.book_id and filed.get(row.book_id)):
+        words = set(re.findall(r"\w+", row.description.lower()))
+        for word in words:
+            shelves_of[word][filed[row.book_id]] += 1
+        new_words = set(re.findall(r"about (\w+)", row.ai_summary)) - words
+        named += [(word, filed[row.book_id]) for word in new_words]
+    agreeing = sum(shelves_of[word].most_common(1)[0][0] == shelf for word, shelf in named)
+    assert len(named) > 500 and agreeing > 0.82 * len(named)
+
+
 def test_every_record_gets_a_written_summary_if_it_has_a_description(spark, data_dir):
     found = learning.abstractive_summaries(spark, data_dir)
     found = found.withColumn("ai_summary", F.isnull("ai_summary"))
