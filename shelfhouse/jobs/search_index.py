@@ -8,10 +8,11 @@ revisions. The term totals are written last, and a load counts only once they ha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfhouse.model import INT, LONG, TEXT, columns
+from shelfhouse.model import DOUBLE, INT, LONG, TEXT, columns
 from shelfhouse.operators.joins import narrowed_to
-from shelfhouse.plans import search
+from shelfhouse.plans import search, search_json, semantic_search
 from shelfhouse.sources.scans import spread
+from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Table, Warehouse
 
 _REVISION = columns(book_id=LONG, revision=INT)
@@ -22,6 +23,9 @@ POSTINGS = Table(
     "silver", "search_postings", columns(_REVISION, term=TEXT, term_count=LONG, doc_length=LONG)
 )
 TERMS = Table("silver", "search_terms", columns(term=TEXT, doc_count=LONG, total_count=LONG))
+RELATIONS = Table(
+    "silver", "search_relations", columns(term=TEXT, related=TEXT, relatedness=DOUBLE)
+)
 
 
 def _postings(documents: DataFrame) -> DataFrame:
@@ -64,6 +68,21 @@ def refresh_index(warehouse: Warehouse, arrivals: DataFrame, load_id: str) -> No
     warehouse.append_once(TERMS, load_id, gained.unionByName(lost))
 
 
+def learn_relations(warehouse: Warehouse) -> None:
+    """Store which words of the index go together, for searches by meaning.
+
+    They change slowly, so they need not be learned again after every refresh.
+    """
+    relations = semantic_search.related_terms(open_index(warehouse))
+    warehouse.replace(RELATIONS, relations.sortWithinPartitions("term"))
+
+
+def serve_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+    """Answer each ``request_id`` and ``request_json`` from the stored index."""
+    parsed = materialize(search_json.parse_requests(requests))
+    return search_json.answer_requests(open_index(warehouse), parsed)
+
+
 def _next_revisions(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The arriving documents that are new, or that sort before the stored one of their book."""
     texts = map(F.col, search.SEARCHED_COLUMNS)

@@ -1,6 +1,7 @@
 """Ranks, and the best rows overall or per group."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,26 +33,45 @@ def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int | Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each group, ranked. ``count`` may differ between groups.
+    """The first ``count`` rows of each group, ranked.
 
     A hot group never meets in one task: each input partition is cut to its own best rows first.
-    Spark does that by itself, before the shuffle, for a small constant count. Otherwise the first
-    cut is made here, with the partition number as a salt.
+    Spark does that by itself, before the shuffle, for a small count. Otherwise the first cut is
+    made here, with the partition number as a salt.
     """
 
     def cut(part: DataFrame, keys: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return part.withColumn(RANK, place).where(F.col(RANK) <= count)
 
-    small = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if isinstance(count, Column) or count > small:
+    if count > _largest_early_cut(rows):
         salted = rows.withColumn("_salt", F.spark_partition_id())
         rows = cut(salted, [*group, "_salt"]).drop("_salt", RANK)
     return cut(rows, group)
 
 
+def top_by_limits(rows: DataFrame, limits: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The first rows of each group, ranked. ``limits`` has the groups' key and each one's ``limit``.
+
+    Spark cuts before the shuffle only to a constant. So the groups with small limits are cut to the
+    largest of those first, and only the groups beyond that take the slower way.
+    """
+    (key,) = (name for name in limits.columns if name != "limit")
+    is_small = F.col("limit") <= _largest_early_cut(rows)
+    largest = dict(limits.groupBy(is_small).max("limit").dropna().collect()) or {True: 1}
+    parts = (
+        top_per_group(rows.join(limits.where(is_small == small), key), [key], order, count)
+        for small, count in sorted(largest.items())
+    )
+    return reduce(DataFrame.union, parts).where(F.col(RANK) <= F.col("limit")).drop("limit")
+
+
+def _largest_early_cut(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, group, order, 1).drop(RANK)

@@ -7,12 +7,18 @@ Beyond" (2009). Queries are rows of a DataFrame, so any number are answered in o
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.text import term_counts, tokens
 from shelfhouse.operators.joins import join_dimension, join_totals
-from shelfhouse.operators.ranking import ascending, descending, first_per_group, top_per_group
+from shelfhouse.operators.ranking import (
+    ascending,
+    descending,
+    first_per_group,
+    top_by_limits,
+    top_per_group,
+)
 from shelfhouse.plans import records
 from shelfhouse.sources.scratch import materialize
 
@@ -128,14 +134,17 @@ class SearchIndex:
         matches = join_dimension(entries, materialize(weighted), "term")
         return matches.groupBy("query_id", "book_id").agg(score.alias("score"))
 
-    def best(self, scores: DataFrame, limit: int | Column) -> DataFrame:
+    def best(self, scores: DataFrame, limit: int | DataFrame) -> DataFrame:
         """The ``limit`` highest ``scores`` of each query, ranked, with their documents' texts.
 
-        The hits are stored first. Spark then knows how few they are and takes them to the
-        documents, instead of shuffling every text.
+        ``limit`` may be a table of one for each ``query_id``. The hits are stored first. Spark then
+        knows how few they are and takes them to the documents, instead of shuffling every text.
         """
         order = descending("score") + ascending("book_id")
-        hits = materialize(top_per_group(scores, ["query_id"], order, limit))
+        if isinstance(limit, int):
+            hits = materialize(top_per_group(scores, ["query_id"], order, limit))
+        else:
+            hits = materialize(top_by_limits(scores, limit.select("query_id", "limit"), order))
         texts = self.texts.select("book_id", *SEARCHED_COLUMNS)
         return hits.join(documents(join_dimension(texts, hits, "book_id", "left_semi")), "book_id")
 

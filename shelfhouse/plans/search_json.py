@@ -33,8 +33,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def answer_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """One response per parsed request: its hits' ids, and JSON with the requested columns."""
     valid = requests.where("is_valid")
-    scores = index.scores(query_terms(valid)).join(valid.select("query_id", "limit"), "query_id")
-    hits = index.best(scores, F.col("limit")).join(valid.select("query_id", "columns"), "query_id")
+    scores = index.scores(query_terms(valid))
+    hits = index.best(scores, valid).join(valid.select("query_id", "columns"), "query_id")
 
     texts = F.map_from_arrays(F.lit(list(SEARCHED_COLUMNS)), F.array(*SEARCHED_COLUMNS))
     shown = F.map_filter(texts, lambda name, _: F.array_contains("columns", name))
@@ -58,7 +58,7 @@ def answer_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
 
 
 def response_outcomes(log: DataFrame) -> DataFrame:
-    """Replace ``response_json`` by its ``status`` and its ``results``, an array of variants.
+    """Replace ``response_json`` by its ``status`` and its ``results``, an array of JSON values.
 
     The status is 'hit', 'empty', 'malformed' (not complete JSON) or 'error' (any other JSON).
     """

@@ -1,74 +1,87 @@
 """Search by meaning: a query also finds the words that the catalogue uses together with its own.
 
-Two words are related if they share far more documents than chance would give, measured by
-normalised pointwise mutual information (Bouma, 2009). A query is widened by the words related to
-its words, after Qiu and Frei, "Concept Based Query Expansion" (SIGIR 1993), and then scored through
-the index. So no query is compared with every book, and no model or vocabulary is broadcast.
+Two words are related if they stand near each other far more often than chance would have it,
+measured by normalised pointwise mutual information (Bouma, 2009). That is learned once, in time
+linear in the texts, and stored with the index. A search looks its words up there and is widened by
+the related ones, after Qiu and Frei, "Concept Based Query Expansion" (SIGIR 1993). It is then scored
+through the index, so no query is compared with every book and no vocabulary is broadcast.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.text import tokens
-from shelfhouse.operators.joins import join_totals, narrowed_to
+from shelfhouse.operators.joins import join_dimension, join_totals
 from shelfhouse.operators.ranking import RANK
+from shelfhouse.operators.word_tables import WordTable
 from shelfhouse.plans.search import SEARCHED_COLUMNS, SearchIndex, query_terms
+from shelfhouse.sources.scans import spread
 from shelfhouse.sources.scratch import materialize
 
 # Words in more than this share of the documents say nothing about a subject.
-_COMMON_SHARE = 0.25
-_LEAST_RELATEDNESS = 0.2
-# How many standard deviations the shared documents must lie above chance.
+_COMMON_SHARE = 0.1
+# How far apart two near words may be among the different telling words of a text.
+_REACH = 16
+_LEAST_RELATEDNESS = 0.1
+# How many standard deviations the meetings of two words must lie above chance.
 _LEAST_EVIDENCE = 2.0
 # The weight of a perfectly related word, where a word of the query itself has 1.
-_RELATED_WEIGHT = 0.5
+_RELATED_WEIGHT = 1.0
 
 
-def related_terms(index: SearchIndex, seeds: DataFrame) -> DataFrame:
-    """Each ``term`` of ``seeds`` with its ``related`` words and their ``relatedness``, up to 1."""
-    total = index.doc_total.scalar()
-    telling = index.terms.where(F.col("doc_count") <= _COMMON_SHARE * total)
-    seeds = materialize(telling.join(seeds, "term", "left_semi").select("term", "doc_count"))
-    others = telling.select(F.col("term").alias("related"), F.col("doc_count").alias("its_count"))
-    holders = index.postings.join(seeds, "term")
-    beside = narrowed_to(index.postings, holders, "book_id")
-    shared = (
-        holders.join(beside.select("book_id", F.col("term").alias("related")), "book_id")
-        .where(F.col("term") != F.col("related"))
-        .groupBy("term", "doc_count", "related")
-        .count()
-        .where(F.col("count") >= _LEAST_EVIDENCE**2)
-        .join(others, "related")
-    )
-    seen, chance = F.col("count"), F.col("doc_count") * (F.col("its_count") / total)
-    relatedness = F.try_divide(F.log(seen / chance), F.log(total / seen))
-    return (
-        shared.where((seen - chance) / F.sqrt(seen) >= _LEAST_EVIDENCE)
-        .select("term", "related", relatedness.alias("relatedness"))
-        .where(F.col("relatedness") >= _LEAST_RELATEDNESS)
-    )
+def related_terms(index: SearchIndex) -> DataFrame:
+    """Each ``term`` of the index with its ``related`` words and their ``relatedness``, up to 1."""
+    pairs = materialize(_near_pairs(index))
+    ends = pairs.select(F.explode(F.array("term", "related")).alias("term"), "count")
+    meetings = materialize(ends.groupBy("term").agg(F.sum("count")))
+    seen, total = F.col("count"), ends.agg(F.sum("count")).scalar()
+    frequent = pairs.where(seen >= _LEAST_EVIDENCE**2)
+    frequent = join_dimension(frequent, meetings.toDF("term", "own"), "term")
+    frequent = join_dimension(frequent, meetings.toDF("related", "its"), "related")
+
+    chance = F.col("own") * (F.col("its") / total)
+    relatedness = F.round(F.log(seen / chance) / F.log(total / seen), 6)
+    evidence = (seen - chance) / F.sqrt(seen)
+    is_related = (evidence >= _LEAST_EVIDENCE) & (relatedness >= _LEAST_RELATEDNESS)
+    reverse = F.struct(F.col("related").alias("term"), F.col("term").alias("related"))
+    both_ways = F.inline(F.array(F.struct("term", "related"), reverse))
+    return frequent.where(is_related).select(both_ways, relatedness.alias("relatedness"))
+
+
+def _near_pairs(index: SearchIndex) -> DataFrame:
+    """Each two telling words, in sort order, with the ``count`` of texts in which they are near."""
+    common = index.terms.where(F.col("doc_count") > _COMMON_SHARE * index.doc_total.scalar())
+    common = WordTable(common.select(F.col("term").alias("word"), F.lit(1).alias("value")))
+    text = F.concat_ws(" ", *SEARCHED_COLUMNS)
+    telling = F.filter(F.array_distinct(tokens(text)), lambda word: common.value_of(word).isNull())
+    words = common.attach(spread(index.texts), text).select(telling.alias("words"))
+    placed = words.select("words", F.posexplode_outer("words").alias("place", "word"))
+    near = placed.select("word", F.explode(F.slice("words", F.col("place") + 2, _REACH)))
+    pair = F.least(*near.columns).alias("term"), F.greatest(*near.columns).alias("related")
+    return near.groupBy(*pair).count()
 
 
-def widened_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
+def widened_terms(relations: DataFrame, queries: DataFrame) -> DataFrame:
     """Each query's own terms at full weight, and other words by their mean relatedness to them."""
     own = query_terms(queries)
     sized = join_totals(own, own.groupBy("query_id").count(), "query_id")
     weight = F.round(F.sum(_RELATED_WEIGHT * F.col("relatedness") / F.col("count")), 6)
     added = (
-        sized.join(related_terms(index, own), "term")
+        join_dimension(relations, materialize(sized), "term")
         .groupBy("query_id", F.col("related").alias("term"))
         .agg(weight.alias("weight"))
     )
     return own.unionByName(added).groupBy("query_id", "term").agg(F.max("weight").alias("weight"))
 
 
-def search_by_meaning(index: SearchIndex, queries: DataFrame) -> DataFrame:
+def search_by_meaning(index: SearchIndex, relations: DataFrame, queries: DataFrame) -> DataFrame:
     """For each ``query_id``, ``query`` and ``limit``, the books closest to it in meaning.
 
-    ``shared_words`` is the number of the query's own words that a book holds, and may be 0.
+    ``relations`` is what ``related_terms`` learned. ``shared_words`` is the number of the query's
+    own words that a book holds, and may be 0.
     """
-    scores = index.scores(materialize(widened_terms(index, queries)))
-    hits = index.best(scores.join(queries.select("query_id", "limit"), "query_id"), F.col("limit"))
+    scores = index.scores(materialize(widened_terms(relations, queries)))
+    hits = index.best(scores, queries)
     shared = F.array_intersect(tokens(F.col("query")), tokens(F.concat_ws(" ", *SEARCHED_COLUMNS)))
     return hits.join(queries.select("query_id", "query"), "query_id").select(
         "query_id",

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfhouse.jobs.search_index import build_index, open_index, refresh_index
+from shelfhouse.jobs.search_index import (
+    RELATIONS,
+    build_index,
+    learn_relations,
+    open_index,
+    refresh_index,
+    serve_requests,
+)
+from shelfhouse.operators.audits import labelled
 from shelfhouse.operators.joins import join_dimension
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import search_json
@@ -65,10 +73,20 @@ def text_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_json.answer_requests(index, requests)
 
 
+def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved searches answered from the stored index, before and after it takes the deliveries."""
+    warehouse, requests = _indexed(spark, data_dir), read_input(spark, data_dir, "search_requests")
+    first = labelled(serve_requests(warehouse, requests), moment="first")
+    refresh_index(warehouse, incoming_books(spark, data_dir), INCREMENT)
+    return first.unionByName(labelled(serve_requests(warehouse, requests), moment="refreshed"))
+
+
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each valid saved search, the books closest in meaning, whether or not a word matches."""
-    requests = _saved_searches(spark, data_dir)
-    hits = search_by_meaning(open_index(_indexed(spark, data_dir)), requests.where("is_valid"))
+    warehouse, requests = _indexed(spark, data_dir), _saved_searches(spark, data_dir)
+    learn_relations(warehouse)
+    relations = warehouse.read(RELATIONS)
+    hits = search_by_meaning(open_index(warehouse), relations, requests.where("is_valid"))
     return hits.withColumnRenamed("query_id", "request_id")
 
 

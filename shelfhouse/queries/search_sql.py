@@ -61,8 +61,10 @@ SEARCH_WELL_RATED_BOOKS = f"""
     JOIN (SELECT book_id, {mean()} AS avg_rating FROM raw_books GROUP BY book_id) USING (book_id)
     WHERE avg_rating >= 4 QUALIFY rank_no <= 5"""
 
-# The layout of the JSON response is open, so this states the other columns.
-TEXT_SEARCH_JSON = f"""
+
+def responses(books: str) -> str:
+    """The answers to the saved searches, without the JSON text, whose layout is open."""
+    return f"""
     WITH bodies AS (
         SELECT request_id, if(json_valid(request_json), request_json, 'null') AS body
         FROM search_requests),
@@ -76,7 +78,8 @@ TEXT_SEARCH_JSON = f"""
             AND list_has_all(['title', 'authors', 'description'],
                 [coalesce(c, '') FOR c IN json_extract_string(body, '$.columns[*]')])),
     hits AS (
-        SELECT query_id, book_id, {MATCH_RANK} FROM {matches("valid")} QUALIFY rank_no <= wanted)
+        SELECT query_id, book_id, {MATCH_RANK} FROM {matches("valid", books)}
+        QUALIFY rank_no <= wanted)
     SELECT request_id, query_id IS NOT NULL AS is_valid, hit_count, book_ids
     FROM search_requests LEFT JOIN (
         SELECT query_id, count(book_id) AS hit_count,
@@ -85,6 +88,13 @@ TEXT_SEARCH_JSON = f"""
     ) ON query_id = request_id"""
 
 
+TEXT_SEARCH_JSON = responses("raw_books")
+
+SEARCH_STORED_INDEX = f"""
+    SELECT 'first' AS moment, * FROM ({TEXT_SEARCH_JSON})
+    UNION ALL SELECT 'refreshed', * FROM ({responses(ALL_BOOKS)})"""
+
+
 def _text(key: str) -> str:
     return f"if(json_type(book, '$.{key}') = 'VARCHAR', book ->> '$.{key}', NULL) AS {key}"
 

@@ -11,7 +11,7 @@ from shelfhouse.operators.audits import (
 )
 from shelfhouse.operators.joins import split_by_keys
 from shelfhouse.operators.keys import with_keys
-from shelfhouse.operators.ranking import ascending, descending, top, top_per_group
+from shelfhouse.operators.ranking import ascending, descending, top, top_by_limits, top_per_group
 from shelfhouse.sources import scans
 from shelfhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows
@@ -46,13 +46,17 @@ def test_top_puts_nulls_last_in_either_direction(spark):
 def test_top_per_group_equals_sorting_each_group(spark, count):
     group = F.least(F.col("id") % 5, F.lit(2)).alias("group")
     rows = spark.range(0, 4000, 1, 6).select(group, F.xxhash64("id").alias("value"))
-    limit = F.col("group") * 700 + 1 if count == "per group" else count
+    if count == "per group":
+        limits = spark.range(3).selectExpr("id AS group", "id * 700 + 1 AS limit")
+        found = top_by_limits(rows, limits, ascending("value"))
+    else:
+        found = top_per_group(rows, ["group"], ascending("value"), count)
     expected, everything = [], sorted(rows.collect())
     for number in range(3):
         wanted = number * 700 + 1 if count == "per group" else count
         members = [row for row in everything if row.group == number][:wanted]
         expected += [(*row, place) for place, row in enumerate(members, 1)]
-    assert_same_rows(top_per_group(rows, ["group"], ascending("value"), limit), expected)
+    assert_same_rows(found, expected)
 
 
 def test_splitting_by_keys_loses_no_row_and_misses_no_key(spark, monkeypatch):

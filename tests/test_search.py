@@ -11,7 +11,7 @@ from shelfhouse import Warehouse
 from shelfhouse.jobs.search_index import POSTINGS, TERMS, build_index, open_index, refresh_index
 from shelfhouse.plans import search
 from shelfhouse.plans.search import SearchIndex, query_table
-from shelfhouse.plans.semantic_search import search_by_meaning
+from shelfhouse.plans.semantic_search import related_terms, search_by_meaning
 from shelfhouse.queries.common import raw_books
 from shelfhouse.queries.search import semantic_search, text_search_json
 from tests.builders import book, frame, read_rows
@@ -110,16 +110,21 @@ def test_meaning_finds_books_of_the_same_theme_that_share_no_word(spark, warehou
     texts = [f"the theme{theme}word0" for theme in range(themes)] + ["unheard"]
     queries = query_table(spark, texts).withColumn("limit", F.lit(per_theme))
 
-    hits = search_by_meaning(open_index(warehouse), queries).collect()
+    index = open_index(warehouse)
+    hits = search_by_meaning(index, related_terms(index), queries).collect()
     assert len(hits) == themes * per_theme
     assert sum(hit.book_id // per_theme == hit.query_id - 1 for hit in hits) >= 0.98 * len(hits)
     assert sum("word0" not in hit.description for hit in hits) >= 0.5 * len(hits)
 
 
-def test_saved_searches_by_meaning_are_ranked_within_their_limits(spark, sample_dir):
+def test_saved_searches_by_meaning_are_on_theme_and_within_their_limits(spark, sample_dir):
     hits = semantic_search(spark, sample_dir).orderBy("request_id", "rank_no").collect()
     asked = {r["request_id"]: r["request_json"] for r in read_rows(sample_dir, "search_requests")}
     assert any(hit.shared_words == 0 for hit in hits)
+    wanted = {row["request_id"]: row["theme"] for row in read_rows(sample_dir, "search_themes")}
+    filed = {row["book_id"]: row["theme"] for row in read_rows(sample_dir, "book_themes")}
+    judged = list(filter(all, ((wanted[hit.request_id], filed.get(hit.book_id)) for hit in hits)))
+    assert sum(one == other for one, other in judged) > 0.85 * len(judged)
     for request_id in {hit.request_id for hit in hits}:
         own = [hit for hit in hits if hit.request_id == request_id]
         assert [hit.rank_no for hit in own] == list(range(1, len(own) + 1))
