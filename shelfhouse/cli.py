@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfhouse.jobs import audits, bronze, loads, reporting, search_index
+from shelfhouse.jobs import audits, bronze, gold, loads, reporting, search_index
 from shelfhouse.model import RAW_BOOKS, REJECTED_RECORDS
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans import records, search, semantic_search, silver
@@ -18,9 +18,11 @@ from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Warehouse
 from shelfhouse.streaming.loading import start_loading_stage
 
+_EXPECTED_KINDS = ("author", "year", "decade")
+
 
 class AuditFailed(Exception):
-    """The warehouse breaks one of its declared keys."""
+    """The warehouse breaks one of its declared keys, or lacks an expected value."""
 
 
 def _enricher(spark: SparkSession, word_lists: str | None) -> Enricher:
@@ -35,7 +37,7 @@ def _full_load(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def _increment(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Apply an increment. After a stop, run it again with the same load id."""
+    """Apply a stage's new files as an increment. After a stop, run it again with the same load id."""
     labels = silver.FULL_LABELS if options.full_labels else silver.SHORT_LABELS
     rules = {"first_id": options.first_id, "labels": labels}
     stage, load_id = options.stage, options.load_id
@@ -50,7 +52,8 @@ def _rebuild(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _watch(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load the files that land in a stage, each exactly once."""
-    start_loading_stage(warehouse, options.stage, options.every, options.to_gold).awaitTermination()
+    how = options.every, options.to_gold, options.reclaim
+    start_loading_stage(warehouse, options.stage, *how).awaitTermination()
     return audits.row_counts(warehouse, warehouse.tables())
 
 
@@ -73,19 +76,25 @@ def _index(warehouse: Warehouse, options: Namespace) -> DataFrame:
         search_index.refresh_index(warehouse, arrivals, options.load_id)
     else:
         search_index.build_index(warehouse, warehouse.read(RAW_BOOKS))
+    if options.relations:
+        search_index.learn_relations(warehouse)
     return search_index.open_index(warehouse).doc_total.toDF("documents")
 
 
 def _search(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Find books by words, or by meaning."""
-    index = search_index.open_index(warehouse)
+    """Find books by words or by meaning, or answer JSON requests."""
     queries = search.query_table(warehouse.spark, options.text)
+    if options.json:
+        requests = queries.toDF("request_id", "request_json")
+        return search_index.serve_requests(warehouse, requests).orderBy("request_id")
+    index = search_index.open_index(warehouse)
     if options.by_meaning:
         queries = queries.withColumn("limit", F.lit(options.limit))
-        hits = semantic_search.search_by_meaning(index, queries)
+        relations = warehouse.read(search_index.RELATIONS)
+        hits = semantic_search.search_by_meaning(index, relations, queries)
     else:
         hits = index.search(queries, options.limit)
-    shown = ["query", RANK, "book_id", "score", *search.SEARCHED_COLUMNS]
+    shown = ["query", RANK, "book_id", "score", *(options.column or search.SEARCHED_COLUMNS)]
     return hits.orderBy("query_id", RANK).select(shown)
 
 
@@ -101,7 +110,18 @@ def _audit(warehouse: Warehouse, options: Namespace) -> DataFrame:
     foreign = audits.audit_foreign_keys(star).selectExpr("*", "orphan_rows AS faults")
     findings = materialize(primary.unionByName(foreign, allowMissingColumns=True))
     if broken := findings.where("faults > 0").collect():
-        raise AuditFailed(", ".join(f"{row.table_name}.{row.key_column}" for row in broken))
+        keys = ", ".join(f"{row.table_name}.{row.key_column}" for row in broken)
+        raise AuditFailed(f"broken keys: {keys}")
+    return findings
+
+
+def _expect(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Look authors, years and decades up in Gold. The exit status is 1 if one is missing."""
+    values = [(kind, value) for kind in _EXPECTED_KINDS for value in getattr(options, kind)]
+    expected = warehouse.spark.createDataFrame(values, "kind string, expected_value string")
+    findings = gold.check_expected(warehouse, expected)
+    if missing := findings.where("NOT found").collect():
+        raise AuditFailed(f"not in Gold: {', '.join(row.expected_value for row in missing)}")
     return findings
 
 
@@ -142,16 +162,25 @@ def _parser() -> ArgumentParser:
     watch = command("watch", _watch, "--stage")
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
     watch.add_argument("--to-gold", action="store_true", help="apply each file as an increment")
+    watch.add_argument("--reclaim", action="store_true", help="remove the Gold that it replaces")
     command("rebuild", _rebuild)
     command("quarantine", _quarantine, "--stage")
     for enriching in (run, command("enrich", _enrich)):
         lists = "holds opinion_words.parquet and stop_words.parquet (default: small English lists)"
         enriching.add_argument("--word-lists", metavar="FOLDER", help=lists)
-    command("index", _index).add_argument("--load-id")
+    index = command("index", _index)
+    index.add_argument("--load-id")
+    index.add_argument("--relations", action="store_true", help="prepare for search by meaning")
     finder = command("search", _search)
     finder.add_argument("text", nargs="+", help="one or more queries")
     finder.add_argument("--limit", type=int, default=5)
-    finder.add_argument("--by-meaning", action="store_true")
+    finder.add_argument("--column", action="append", choices=search.SEARCHED_COLUMNS)
+    manner = finder.add_mutually_exclusive_group()
+    manner.add_argument("--by-meaning", action="store_true", help="needs 'index --relations'")
+    manner.add_argument("--json", action="store_true", help="each text is a JSON request")
+    expect = command("expect", _expect)
+    for kind in _EXPECTED_KINDS:
+        expect.add_argument(f"--{kind}", action="append", default=[])
     command("report", _report).add_argument("report", choices=reporting.REPORTS)
     command("audit", _audit)
     command("sql", _sql).add_argument("statement")
@@ -177,8 +206,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             result = all_queries()[options.query](spark, options.data)
         else:
             result = options.action(Warehouse(spark, options.warehouse, options.name), options)
-    except AuditFailed as broken:
-        print(f"broken keys: {broken}")
+    except AuditFailed as failure:
+        print(failure)
         return 1
     if options.output:
         result.write.parquet(options.output)

@@ -18,17 +18,17 @@ LATEST_BOOKS = Table(
     "latest_books",
     columns(BOOK_RECORD, delivery_no=INT, changed_at=TIME, in_first_load=FLAG),
 )
-_VALUES = BOOK_RECORD.names[2:]
+VALUES = BOOK_RECORD.names[2:]
 
 
-def _precedence() -> list[Column]:
+def precedence() -> list[Column]:
     """The latest change wins. First-load records have no time or delivery, and so lose to any."""
-    return descending("changed_at", "delivery_no", "row_index") + ascending(*_VALUES)
+    return descending("changed_at", "delivery_no", "row_index") + ascending(*VALUES)
 
 
 def _winners(books: DataFrame, in_first_load: bool) -> DataFrame:
     entries = records.identified(books).withColumn("in_first_load", F.lit(in_first_load))
-    return first_per_group(entries.to(LATEST_BOOKS.schema), ["book_id"], _precedence())
+    return first_per_group(entries.to(LATEST_BOOKS.schema), ["book_id"], precedence())
 
 
 def build_catalogue(warehouse: Warehouse, books: DataFrame) -> None:
@@ -44,7 +44,7 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     concerned, untouched = split_by_keys(warehouse.read(LATEST_BOOKS), deliveries, "book_id")
     rivals = concerned.unionByName(_winners(deliveries, in_first_load=False))
     either = F.max("in_first_load").over(Window.partitionBy("book_id"))
-    merged = first_per_group(rivals.withColumn("in_first_load", either), ["book_id"], _precedence())
+    merged = first_per_group(rivals.withColumn("in_first_load", either), ["book_id"], precedence())
     warehouse.replace(LATEST_BOOKS, untouched.unionByName(merged))
 
 
@@ -55,4 +55,4 @@ def latest_books(warehouse: Warehouse) -> DataFrame:
         .when(F.col("in_first_load"), "updated")
         .otherwise("inserted")
     )
-    return warehouse.read(LATEST_BOOKS).select("book_id", *_VALUES, outcome.alias("outcome"))
+    return warehouse.read(LATEST_BOOKS).select("book_id", *VALUES, outcome.alias("outcome"))

@@ -62,3 +62,28 @@ def gold_overview(warehouse: Warehouse) -> DataFrame:
         return labelled(rows, table_name=table.name).select(shown)
 
     return union_all(map(lines, labels))
+
+
+def check_expected(warehouse: Warehouse, expected: DataFrame) -> DataFrame:
+    """Look each ``expected_value`` up in the stored Gold table of its ``kind``.
+
+    The kinds are author, year and decade. A value gives one row for each Gold row that has it, or
+    one row that is not ``found``, which is how a refresh that was skipped shows.
+    """
+    tables = {
+        "author": (AUTHOR_PERFORMANCE, "author_name", F.lit(None)),
+        "year": (PUBLICATION_TRENDS, "publication_year", F.col("century")),
+        "decade": (DECADE_SUMMARY, "decade", F.col("century")),
+    }
+    stored = union_all(
+        warehouse.read(table).select(
+            F.lit(kind).alias("kind"),
+            F.col(value).cast("string").alias("expected_value"),
+            century.alias("century"),
+            F.lit(True).alias("found"),
+            "total_books",
+            "avg_rating",
+        )
+        for kind, (table, value, century) in tables.items()
+    )
+    return expected.join(stored, ["kind", "expected_value"], "left").fillna(False, "found")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.operators.joins import join_dimension
-from shelfhouse.sources.scratch import materialize
+from shelfhouse.sources.scratch import materialize, release
 
 REMAINDER_EDGES = 200_000
 
@@ -27,7 +27,9 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     merges = []
     for seed in count():
         merges.append(materialize(_lowest_neighbours(edges, seed)))
-        edges = materialize(_contracted(edges, merges[-1]))
+        earlier, edges = edges, materialize(_contracted(edges, merges[-1]))
+        if seed:
+            release(earlier)
         if edges.count() <= remainder_edges:
             break
 

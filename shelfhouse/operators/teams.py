@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfhouse.operators.joins import join_totals
 from shelfhouse.operators.ranking import ascending, descending, first_per_group
-from shelfhouse.sources.scratch import materialize
+from shelfhouse.sources.scratch import materialize, release
 
 LARGE_TEAM = 500
 
@@ -66,7 +66,7 @@ def influence(
 
     start = F.when(F.col("partner_count") > 0, 1.0).otherwise(1 - damping)
     state = nodes.withColumns({"value": start, "earlier": start})
-    boost = 1.0
+    boost, written = 1.0, None
     for step in range(1, _MOST_STEPS):
         # Rounded, the boost soon stops changing, and later steps reuse the same generated code.
         state = _advanced(state, links, large, damping, round(boost, 2))
@@ -75,6 +75,9 @@ def influence(
         # With homes a step reads the state twice, so an unwritten plan would double each time.
         if due or large is not None:
             state = materialize(state)
+            if written is not None:
+                release(written)
+            written = state
         if due and _error_bound(state, damping) <= tolerance:
             return state.select("member", "partner_count", "influence")
     raise ArithmeticError(f"influence did not come within {tolerance} in {_MOST_STEPS} steps")

@@ -98,6 +98,17 @@ def expected_decade(decades: DataFrame, decade: str = EXPECTED_DECADE) -> DataFr
     return decades.where(F.col("decade") == decade).drop(RANK)
 
 
+def values_on(books: DataFrame) -> DataFrame:
+    """Each author, year and decade on the records once, as a ``kind`` and an ``expected_value``."""
+    by_kind = F.create_map(
+        *(F.lit("author"), split_names(F.col("authors"))),
+        *(F.lit("year"), F.array(records.publication_year().cast("string"))),
+        *(F.lit("decade"), F.array(records.publication_decade())),
+    )
+    listed = books.select(F.explode(by_kind).alias("kind", "values"))
+    return listed.select("kind", F.explode("values").alias("expected_value")).dropna().distinct()
+
+
 def trend_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The years in which yearly figures kept by increments differ from freshly built ones."""
     shown = {"century": "century", "total_books": "books", "avg_rating": "rating"}

@@ -52,7 +52,15 @@ def book_authors(books: DataFrame) -> DataFrame:
     return mentions(identified(books), "book_id").distinct()
 
 
+def outlines(books: DataFrame) -> DataFrame:
+    """The records with a ``version`` digest in place of their texts. Gold needs no more of them."""
+    if "version" in books.columns:
+        return books
+    kept = "book_id", "authors", "original_publication_year", "language_code", "average_rating"
+    return books.select(*kept, version_digest().alias("version"))
+
+
 def several_versions(books: DataFrame) -> DataFrame:
-    """Each ``book_id`` that has more than one version, with the number of its ``versions``."""
-    different = identified(books).select("book_id", version_digest().alias("version")).distinct()
+    """Each ``book_id`` of records or outlines that has several versions, with their number."""
+    different = identified(outlines(books)).select("book_id", "version").distinct()
     return different.groupBy("book_id").count().toDF("book_id", "versions").where("versions > 1")

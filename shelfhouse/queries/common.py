@@ -33,6 +33,13 @@ def incoming_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "incoming_books")
 
 
+def deliveries(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The records of each delivery in their order, by a load id for it."""
+    books, number = incoming_books(spark, data_dir), F.col("delivery_no")
+    numbers = books.select(number).distinct().orderBy(number).collect()
+    return {f"delivery_{n}": books.where(number.eqNullSafe(n)) for (n,) in numbers}
+
+
 def all_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of Bronze once every delivery is appended."""
     later = incoming_books(spark, data_dir).select(BOOK_RECORD.names)

@@ -1,41 +1,39 @@
-"""Queries that apply the deliveries to the first load and show what came of them.
-
-Those that look into one Gold table work its figures out straight from the records. The same checks
-run on the stored tables of a warehouse as standing reports.
-"""
+"""Queries that apply the deliveries to the first load and show what came of them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfhouse.jobs.catalogue import build_catalogue, latest_books, merge_deliveries
-from shelfhouse.jobs.gold import gold_overview
+from shelfhouse.jobs.gold import check_expected, gold_overview, refresh_gold
+from shelfhouse.jobs.history import BOOK_HISTORY, book_versions, build_history, merge_changes
 from shelfhouse.jobs.loads import promote
-from shelfhouse.model import RAW_BOOKS
+from shelfhouse.jobs.silver import extend_silver
+from shelfhouse.model import AUTHOR_PERFORMANCE, DECADE_SUMMARY, PUBLICATION_TRENDS, RAW_BOOKS
+from shelfhouse.operators.audits import labelled
+from shelfhouse.parallel import run_each
 from shelfhouse.plans import gold, load_checks, records, silver
 from shelfhouse.plans.ratings import Ratings
 from shelfhouse.queries import common
+from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Warehouse
 
 
-def _both_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The records of the first load, and those of the increment that reach Silver."""
-    counted = records.from_threshold(common.incoming_books(spark, data_dir))
-    return common.raw_books(spark, data_dir), counted
+def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A warehouse of the first load, after all deliveries went through it as one increment."""
+    warehouse = common.with_all_layers(spark, data_dir)
+    warehouse.append_once(RAW_BOOKS, common.INCREMENT, common.incoming_books(spark, data_dir))
+    promote(warehouse, common.INCREMENT)
+    return warehouse
 
 
-def _refreshed_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    first, counted = _both_loads(spark, data_dir)
-    known = silver.years(first)
-    years = known.unionByName(silver.unknown(silver.years(counted, silver.SHORT_LABELS), known))
-    trends = gold.publication_trends(Ratings.from_records(first, counted))
-    return years.join(trends, "publication_year")
+def _outlines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The first load and the deliveries, stored without their texts, which are so read only once."""
+    loads = common.raw_books(spark, data_dir), common.incoming_books(spark, data_dir)
+    return run_each(spark, lambda books: materialize(records.outlines(books)), loads)
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the increment through a loaded warehouse, and list the rows of the new Gold."""
-    warehouse = common.with_all_layers(spark, data_dir)
-    warehouse.append_once(RAW_BOOKS, common.INCREMENT, common.incoming_books(spark, data_dir))
-    promote(warehouse, common.INCREMENT)
-    return gold_overview(warehouse)
+    return gold_overview(_refreshed(spark, data_dir))
 
 
 def new_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,28 +42,38 @@ def new_bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_authors_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold figures of each author whom the increment added."""
-    first, counted = _both_loads(spark, data_dir)
-    added = silver.unknown(silver.authors(counted), silver.authors(first))
-    performance = gold.author_performance(Ratings.from_records(first, counted))
-    return load_checks.expected_authors(performance, added)
+    """What the refreshed Gold holds on each author whom the increment should have added."""
+    sent = silver.authors(records.from_threshold(common.incoming_books(spark, data_dir)))
+    added = silver.unknown(sent, silver.authors(common.raw_books(spark, data_dir)))
+    return load_checks.expected_authors(_refreshed(spark, data_dir).read(AUTHOR_PERFORMANCE), added)
 
 
 def new_years_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold figures of the years that the increment is expected to bring."""
-    return load_checks.expected_years(_refreshed_trends(spark, data_dir))
+    """What the refreshed Gold holds on the years that the increment is expected to bring."""
+    return load_checks.expected_years(_refreshed(spark, data_dir).read(PUBLICATION_TRENDS))
 
 
 def new_decade_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold figures of the decade that the increment is expected to bring."""
-    return load_checks.expected_decade(gold.decade_summary(_refreshed_trends(spark, data_dir)))
+    """What the refreshed Gold holds on the decade that the increment is expected to bring."""
+    return load_checks.expected_decade(_refreshed(spark, data_dir).read(DECADE_SUMMARY))
+
+
+def gold_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries' authors, years and decades looked up in Gold, before and after its refresh."""
+    warehouse, sent = common.with_all_layers(spark, data_dir), common.incoming_books(spark, data_dir)
+    expected = materialize(load_checks.values_on(sent))
+    warehouse.append_once(RAW_BOOKS, common.INCREMENT, sent)
+    extend_silver(warehouse, warehouse.read(RAW_BOOKS, [common.INCREMENT]), common.INCREMENT)
+    stale = materialize(labelled(check_expected(warehouse, expected), moment="stale"))
+    refresh_gold(warehouse)
+    return stale.unionByName(labelled(check_expected(warehouse, expected), moment="refreshed"))
 
 
 def gold_author_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The authors whose Gold figures the increment changed, with the values before and after."""
-    first, counted = _both_loads(spark, data_dir)
+    first, later = _outlines(spark, data_dir)
     before = gold.author_performance(Ratings.from_records(first))
-    after = gold.author_performance(Ratings.from_records(first, counted))
+    after = gold.author_performance(Ratings.from_records(first, records.from_threshold(later)))
     return load_checks.author_changes(before, after)
 
 
@@ -77,8 +85,12 @@ def increment_row_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def increment_drift_from_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """The years in which the insert-only warehouse differs from one rebuilt from all of Bronze."""
-    rebuilt = gold.publication_trends(Ratings.from_records(common.all_books(spark, data_dir)))
-    kept = _refreshed_trends(spark, data_dir)
+    first, later = _outlines(spark, data_dir)
+    counted, known = records.from_threshold(later), silver.years(first)
+    years = known.unionByName(silver.unknown(silver.years(counted, silver.SHORT_LABELS), known))
+    kept = gold.publication_trends(Ratings.from_records(first, counted))
+    kept = years.join(kept, "publication_year")
+    rebuilt = gold.publication_trends(Ratings.from_records(first.union(later)))
     return load_checks.trend_drift(kept, silver.with_year_labels(rebuilt))
 
 
@@ -88,3 +100,13 @@ def upsert_latest_books(spark: SparkSession, data_dir: str) -> DataFrame:
     build_catalogue(warehouse, common.raw_books(spark, data_dir))
     merge_deliveries(warehouse, common.incoming_books(spark, data_dir))
     return latest_books(warehouse)
+
+
+def book_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every book with its period, after the deliveries were merged one by one."""
+    warehouse = Warehouse.temporary(spark)
+    build_history(warehouse, common.raw_books(spark, data_dir))
+    for delivery in common.deliveries(spark, data_dir).values():
+        merge_changes(warehouse, delivery)
+        warehouse.reclaim(BOOK_HISTORY)
+    return book_versions(warehouse)

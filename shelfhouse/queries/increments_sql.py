@@ -3,7 +3,10 @@
 from shelfhouse.queries.common_sql import (
     BOOK_COLUMNS,
     FIRST_WAREHOUSE,
+    NAMES,
     REFRESHED_WAREHOUSE,
+    YEAR,
+    decade,
     warehouse,
 )
 from shelfhouse.queries.gold_sql import OVERVIEW_OF_GOLD
@@ -23,6 +26,24 @@ NEW_YEARS_IN_GOLD = f"""WITH {REFRESHED_WAREHOUSE}
 NEW_DECADE_IN_GOLD = f"""WITH {REFRESHED_WAREHOUSE}
     SELECT * EXCLUDE rank_no FROM gold_decade_summary WHERE decade = '2020s'"""
 
+_EXPECTED_IN_GOLD = f"""
+    SELECT kind, expected_value, century, total_books IS NOT NULL AS found, total_books, avg_rating
+    FROM (
+        SELECT 'author' AS kind, unnest({NAMES}) AS expected_value FROM incoming_books
+        UNION SELECT 'year', {YEAR}::VARCHAR FROM incoming_books
+        UNION SELECT 'decade', {decade(YEAR)} FROM incoming_books)
+    LEFT JOIN (
+        SELECT 'author' AS kind, author_name AS expected_value, * FROM gold_author_performance
+        UNION ALL BY NAME SELECT 'year' AS kind, publication_year::VARCHAR AS expected_value, *
+        FROM gold_publication_trends
+        UNION ALL BY NAME SELECT 'decade' AS kind, decade AS expected_value, *
+        FROM gold_decade_summary) USING (kind, expected_value)
+    WHERE expected_value IS NOT NULL"""
+
+GOLD_EXPECTED_VALUES = f"""
+    SELECT 'stale' AS moment, * FROM (WITH {FIRST_WAREHOUSE} {_EXPECTED_IN_GOLD})
+    UNION ALL SELECT 'refreshed', * FROM (WITH {REFRESHED_WAREHOUSE} {_EXPECTED_IN_GOLD})"""
+
 GOLD_AUTHOR_CHANGES = f"""
     SELECT author_name, if(b.total_books IS NULL, 'added', 'changed') AS change_kind,
         b.total_books AS books_before, a.total_books AS books_after,
@@ -62,3 +83,18 @@ UPSERT_LATEST_BOOKS = """
     QUALIFY 1 = row_number() OVER (PARTITION BY book_id ORDER BY delivered DESC,
         changed_at DESC NULLS LAST, delivery_no DESC, row_index DESC NULLS LAST, authors,
         original_publication_year, title, language_code, average_rating, image_url, description)"""
+
+_VALUES = """authors, original_publication_year, title, language_code, average_rating, image_url,
+    description"""
+
+BOOK_CHANGE_HISTORY = f"""
+    WITH winners AS (
+        FROM (FROM raw_books UNION ALL BY NAME FROM incoming_books) WHERE book_id IS NOT NULL
+        QUALIFY 1 = row_number() OVER (PARTITION BY book_id, changed_at
+            ORDER BY delivery_no DESC NULLS LAST, row_index DESC NULLS LAST, {_VALUES})),
+    changes AS (
+        FROM winners QUALIFY row({_VALUES}) IS DISTINCT FROM
+            lag(row({_VALUES})) OVER (PARTITION BY book_id ORDER BY changed_at NULLS FIRST))
+    SELECT book_id, (row_number() OVER by_time)::INT AS version_no, changed_at AS valid_from,
+        lead(changed_at) OVER by_time AS valid_to, valid_to IS NULL AS is_current, {_VALUES}
+    FROM changes WINDOW by_time AS (PARTITION BY book_id ORDER BY changed_at NULLS FIRST)"""

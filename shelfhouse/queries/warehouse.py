@@ -7,7 +7,8 @@ from shelfhouse.jobs.bronze import load_stage
 from shelfhouse.jobs.loads import full_load, incremental_load, promote, rebuild
 from shelfhouse.jobs.reporting import full_run
 from shelfhouse.jobs.silver import extend_silver
-from shelfhouse.model import DIMENSIONS, RAW_BOOKS
+from shelfhouse.jobs.storage import reclaim_storage, storage_report
+from shelfhouse.model import CORE_TABLES, DIMENSIONS, RAW_BOOKS
 from shelfhouse.operators.audits import labelled
 from shelfhouse.queries import common
 from shelfhouse.sources.warehouse import Warehouse
@@ -55,3 +56,27 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame
         return labelled(row_counts(warehouse).drop("layer"), moment=moment)
 
     return submit("resumed").unionByName(submit("replayed"))
+
+
+def warehouse_reclaim_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the deliveries one by one, reclaim storage and replay the last, counting each time."""
+    warehouse = common.with_all_layers(spark, data_dir)
+    deliveries = list(common.deliveries(spark, data_dir).items())
+
+    def submit(chosen: list[tuple[str, DataFrame]]) -> None:
+        for load_id, rows in chosen:
+            warehouse.append_once(RAW_BOOKS, load_id, rows)
+            promote(warehouse, load_id)
+
+    def counted(moment: str) -> DataFrame:
+        report = storage_report(warehouse, CORE_TABLES).drop("layer")
+        return report.toDF("table_name", f"rows_{moment}", f"superseded_{moment}")
+
+    submit(deliveries)
+    before = counted("before")
+    reclaim_storage(spark, warehouse.location)
+    after = counted("after")
+    submit(deliveries[-1:])
+    rows = "rows_before", "rows_after", "rows_replayed"
+    all_three = before.join(after, "table_name").join(counted("replayed"), "table_name")
+    return all_three.select("table_name", *rows, "superseded_before", "superseded_after")

@@ -11,13 +11,13 @@ from shelfhouse.queries.stages_sql import STAGED_RECORDS
 _ALL_STAGED = "(FROM first_records UNION ALL FROM increment_records)"
 
 
-def _counts(bronze: str, first: str, later: str | None = None) -> str:
+def _counts(bronze: str, first: str, later: str | None = None, arrival: str = "1") -> str:
     counts = " UNION ALL ".join(
         f"SELECT '{table.layer}' AS layer, '{table.name}' AS table_name, count(*) AS row_count "
         f"FROM {bronze if table == RAW_BOOKS else table.name}"
         for table in CORE_TABLES
     )
-    return f"(WITH {warehouse(first, later)} {counts})"
+    return f"(WITH {warehouse(first, later, arrival)} {counts})"
 
 
 WAREHOUSE_FULL_LOAD = f"WITH {STAGED_RECORDS} FROM {_counts('first_records', 'first_records')}"
@@ -34,6 +34,11 @@ WAREHOUSE_RESUME_AFTER_STOP = f"""
     SELECT unnest(['resumed', 'replayed']) AS moment, table_name, row_count
     FROM {_counts(ALL_BOOKS, "raw_books", "incoming_books")}"""
 
+ROW_COUNTS_AFTER_ALL_DELIVERIES = f"""
+    SELECT table_name, row_count FROM
+    {_counts(ALL_BOOKS, "raw_books", "incoming_books", "dense_rank() OVER (ORDER BY delivery_no)")}
+"""
+
 WAREHOUSE_FULL_RUN = f"""
     WITH {STAGED_RECORDS}, {warehouse("first_records", "increment_records")},
     bronze AS (FROM {enriched(_ALL_STAGED)})

@@ -31,6 +31,12 @@ def test_loading_searching_and_auditing(spark, run, tmp_path):
     assert "|10|" in run("index", *at, "--load-id", "w1")
     assert "|11|4|4|" in run("enrich", *at, "--word-lists", words)
     assert "|romance|1|50001|" in run("search", *at, "romance")
+    request = '{"query": "romance", "columns": ["title"], "limit": 1}'
+    assert "|1|true|1|50001|" in run("search", *at, "--json", request, "{")
+    run("index", *at, "--load-id", "w1", "--relations")
+    assert "|romance|1|50001|" in run("search", *at, "romance", "--by-meaning", "--column", "title")
+    assert "|year|2023|21st|true|" in run("expect", *at, "--author", "Di Fox", "--year", 2023)
+    assert "notinGold:1700s" in run("expect", *at, "--decade", "1700s", status=1)
     assert "|1|AnnLee|4|4.13|33|" in run("report", *at, "top_authors")
     assert "|kor|kor|w1|" in run("sql", *at, "SELECT * FROM shop_silver.dim_language")
 

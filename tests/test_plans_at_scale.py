@@ -7,14 +7,22 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfhouse.jobs.search_index import build_index, open_index
-from shelfhouse.jobs.silver import build_silver
+from shelfhouse.jobs.search_index import (
+    RELATIONS,
+    build_index,
+    learn_relations,
+    open_index,
+    serve_requests,
+)
+from shelfhouse.jobs.silver import build_silver, extend_silver
 from shelfhouse.model import DIM_AUTHOR, DIM_BOOK, DIM_LANGUAGE, DIM_YEAR, DIMENSIONS
 from shelfhouse.operators.joins import join_dimension, narrowed_to
 from shelfhouse.plans import search, silver
 from shelfhouse.plans.ratings import Ratings
+from shelfhouse.plans.semantic_search import search_by_meaning
 from shelfhouse.queries import common, enrichment, gold, increments
 from shelfhouse.sources import scans
+from shelfhouse.sources.inputs import read_input
 from shelfhouse.sources.scratch import materialize
 from tests.compare import assert_same_rows
 
@@ -34,6 +42,11 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scans_of(column: str, plans: list[str]) -> int:
+    """How many file scans read ``column``."""
+    return len(re.findall(rf"FileScan parquet \[[^]]*\b{column}#", "".join(plans)))
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of the rows that comes from the busiest task."""
     per_task = Counter(row[0] for row in result.select(F.spark_partition_id()).collect())
@@ -74,6 +87,14 @@ def test_salting_spreads_hot_and_null_keys_and_keeps_every_row(spark, configure,
     assert join_dimension(rows.where("id < 0"), dimension, "key", how).isEmpty()
 
 
+def test_a_key_is_salted_once_it_outweighs_a_task(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    rows = spark.range(0, 100_000, 1, 4).selectExpr("id", "if(id % 200 = 0, 0, id) AS key")
+    joined = join_dimension(rows, spark.range(100_000).toDF("key"), "key")
+    assert largest_share(joined) < 0.005 / 2
+
+
 def test_the_authors_of_a_hot_book_are_split_over_tasks(warehouse, configure, skewed_books):
     build_silver(warehouse, skewed_books, DIMENSIONS)
     configure(CLUSTER_IN_MINIATURE)
@@ -118,3 +139,40 @@ def test_a_search_reads_only_the_postings_of_its_terms(spark, warehouse, skewed_
     build_index(warehouse, skewed_books)
     wanted = search.query_terms(search.query_table(spark, ["hot 17"]))
     assert re.search(r"PushedFilters: \[In\(term", final_plan(open_index(warehouse).scores(wanted)))
+
+
+def test_requests_are_cut_to_their_limits_before_the_shuffle(warehouse, awkward_dir, written_plans):
+    build_index(warehouse, common.raw_books(warehouse.spark, awkward_dir))
+    serve_requests(warehouse, read_input(warehouse.spark, awkward_dir, "search_requests"))
+    assert re.search(r"WindowGroupLimit \[query_id.*Partial", written_plans[-1])
+
+
+def test_a_search_by_meaning_reads_the_postings_once(spark, warehouse, awkward_dir, written_plans):
+    build_index(warehouse, common.raw_books(spark, awkward_dir))
+    learn_relations(warehouse)
+    written_plans.clear()
+    queries = search.query_table(spark, ["war"]).withColumn("limit", F.lit(3))
+    hits = search_by_meaning(open_index(warehouse), warehouse.read(RELATIONS), queries)
+    assert scans_of("term_count", [*written_plans, final_plan(hits)]) == 1
+
+
+@pytest.mark.parametrize(
+    "query", [increments.gold_author_changes, increments.increment_drift_from_rebuild]
+)
+def test_comparisons_read_the_texts_of_each_input_once(spark, sample_dir, written_plans, query):
+    last_plan = final_plan(query(spark, sample_dir))
+    assert scans_of("description", [*written_plans, last_plan]) == 2
+
+
+def test_an_increment_reads_the_book_dimension_once_for_links_and_facts(
+    spark, awkward_dir, written_plans, monkeypatch
+):
+    warehouse = common.with_silver(spark, awkward_dir)
+    monkeypatch.setattr(scans, "SMALL_SCAN_BYTES", 0)
+    sent = common.incoming_books(spark, awkward_dir)
+    extend_silver(warehouse, sent, "later", DIMENSIONS)
+    reads, read = [], warehouse.read
+    monkeypatch.setattr(warehouse, "read", lambda table: reads.append(table) or read(table))
+    written_plans.clear()
+    extend_silver(warehouse, sent, "later")
+    assert reads.count(DIM_BOOK) == 1 and len(written_plans) == 3
