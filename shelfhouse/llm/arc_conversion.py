@@ -35,10 +35,10 @@ from shelfhouse.llm.archive_files import (
     record_batches,
     split_http_response,
 )
-from shelfhouse.llm.files import create_file
 from shelfhouse.llm.warc import compressed_record, labelled_digest
 from shelfhouse.operators.joins import join_dimension
 from shelfhouse.sources import folders
+from shelfhouse.sources.files import create_file
 from shelfhouse.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfhouse.llm.files import open_file
+from shelfhouse.sources.files import open_file
 
 _CHUNK_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20

@@ -22,8 +22,8 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 from shelfhouse.llm.arrays import owners, run_starts, tuple_hashes
-from shelfhouse.llm.files import create_file, mounted_path
 from shelfhouse.sources import folders
+from shelfhouse.sources.files import create_file, mounted_path
 
 MAX_SHIPPED_BYTES = 32 << 30
 

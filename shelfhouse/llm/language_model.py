@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfhouse.llm.arrays import gathered, owners, tuple_hashes
-from shelfhouse.llm.files import create_file, open_file
 from shelfhouse.llm.frames import slices, text_of, with_results
 from shelfhouse.llm.hash_arrays import HashArrays, make_mappable
 from shelfhouse.llm.ngram_counts import BLOCK, TALLY_SIZE, for_each_shard, to_blocks
 from shelfhouse.llm.words import split_words, string_hashes
 from shelfhouse.sources import folders
+from shelfhouse.sources.files import create_file, open_file
 from shelfhouse.sources.scans import shuffle_partitions
 from shelfhouse.sources.scratch import scratch_folder
 

@@ -1,7 +1,6 @@
 """Fixtures for the tests of the corpus operators."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from shelfhouse.llm.inputs import CORPUS_SCHEMAS
 from tests.builders import read_rows
@@ -27,16 +26,3 @@ def nothing_is_small(monkeypatch, configure):
     monkeypatch.setattr("shelfhouse.sources.scans.TINY_SCAN_BYTES", -1)
     monkeypatch.setattr("shelfhouse.sources.scans.SMALL_SCAN_BYTES", -1)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-
-
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plan of everything that is written as Parquet during the test."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
