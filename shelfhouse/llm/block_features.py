@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from shelfhouse.llm.html_blocks import Block, Element, Page
 
@@ -16,18 +17,19 @@ ROLE_WORDS = {
     "notice": "alert consent cookie cookies dialog gdpr modal notice overlay popup",
     "advert": "ad ads adv advert advertisement advertising adverts promo sponsor sponsored",
     "form": "button fieldset form login newsletter search signup subscribe",
-    "comment": "comment comments discussion replies reply respond responses thread",
+    "comment": "cmt comment comments discussion feedback reactions replies reply responses",
     "extras": "author byline meta share sharing social tags",
 }
 # How the elements of two adjacent blocks can be related.
-SIBLINGS, COUSINS, APART, OTHER_ROLE = EDGE_KINDS = range(4)
+SIBLINGS, COUSINS, APART, OTHER_REGION, OTHER_ROLE = EDGE_KINDS = range(5)
 
 _ROLE_OF_WORD = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
 _LAYOUT_TAGS = frozenset(
-    "article blockquote body dd div dl figcaption figure h1 h2 h3 h4 li main ol p pre section "
-    "table td th ul".split()
+    "article blockquote div figure h1 h2 h3 h4 li main ol p pre section table td ul".split()
 )
 _MAIN_ROLES = frozenset({"content", "lead"})
+# How much text counts towards the main container when it is in one of several like items.
+_LISTED_WEIGHT = 0.3
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SMALL_PRINT = re.compile(r"©|cookie|rights reserved|subscribe|sponsored|advertisement|sign in")
 
@@ -44,44 +46,61 @@ class _Context:
         return not self.roles <= _MAIN_ROLES
 
 
+class _Run(NamedTuple):
+    """The blocks with one tag in one container, such as the paragraphs of an article."""
+
+    container: Element | None
+    tag: str
+
+
 def describe_blocks(page: Page) -> tuple[list[list[str]], list[int]]:
     """The features of each block, and the kind of its edge to the block before.
 
-    The features come from a fixed set of about a hundred, whatever names the page uses.
+    The features come from a fixed set of under two hundred, whatever names the page uses.
     """
     sizes = _text_sizes(page)
     contexts = _contexts(page, sizes)
     headline = _headline(page, contexts)
-    prose = Counter()
+    listing = _subtree(page, _listed_items(page, sizes))
+    prose, paragraphs = Counter(), Counter()
     for block in page.blocks:
         if not contexts[block.element].is_marginal:
-            prose[_container(block, sizes)] += len(block.text) - block.link_chars
-    heaviest = max(prose, key=prose.get, default=None)
+            weight = _LISTED_WEIGHT if block.element in listing else 1
+            prose[_run_of(block, sizes)] += weight * (len(block.text) - block.link_chars)
+            paragraphs[_run_of(block, sizes)] += 1
+    heaviest = max(prose, key=prose.get, default=_Run(None, ""))
+    all_prose = max(prose.total(), 1)
     regions = {
-        "heaviest": _subtree(page, {heaviest}),
-        "headline": _subtree(page, {_headline_scope(page, headline, sizes)}),
-        "listing": _subtree(page, _listed_items(page, sizes)),
+        "heaviest": _subtree(page, {heaviest.container}),
+        "headed": _subtree(page, {_headline_scope(page, headline, sizes)}),
+        "content": {e for e in page.elements if contexts[e].roles and not contexts[e].is_marginal},
+        "listing": listing,
     }
-    has_content = any(contexts[block.element].roles == {"content"} for block in page.blocks)
-    most_prose = max(prose[heaviest], 1)
 
     described, stage = [], "before" if headline else "no"
     for block in page.blocks:
         element, context = block.element, contexts[block.element]
         stage = "the" if block is headline else "after" if stage == "the" else stage
         features = [*context.features, *_text_features(block, page.title), f"headline:{stage}"]
-        features += (f"region:{name}" for name, members in regions.items() if element in members)
         features.append(f"tag:{element.tag if element.tag in _LAYOUT_TAGS else 'other'}")
         if context.is_marginal:
             features.append("marginal")
         else:
-            features.append(f"weight:{4 * prose[_container(block, sizes)] // most_prose}")
-            features.append(f"marked:{'block' if context.roles else has_content and 'page'}")
+            run = _run_of(block, sizes)
+            placed = [f"{name}:{element in inner}" for name, inner in regions.items() if inner]
+            placed.append(f"weight:{int(4 * prose[run] / max(prose[heaviest], 1))}")
+            placed.append(f"share:{int(4 * prose[run] / all_prose)}")
+            placed.append(f"paragraphs:{min(paragraphs[run], 4)}")
+            placed.append(f"usual tag:{run.tag == heaviest.tag}")
+            placed.append(f"beside heaviest:{run.container is heaviest.container}")
+            # Where no part is named as the content, the layout has to count for more.
+            features += placed if regions["content"] else (f"unnamed {name}" for name in placed)
         described.append(features)
 
     elements = [block.element for block in page.blocks]
+    core = regions["headed"] or regions["heaviest"]
     pairs = zip(elements[:1] + elements, elements)
-    return described, [_edge_kind(before, after, contexts) for before, after in pairs]
+    return described, [_edge_kind(before, after, contexts, core) for before, after in pairs]
 
 
 def _text_features(block: Block, title: str) -> list[str]:
@@ -95,6 +114,8 @@ def _text_features(block: Block, title: str) -> list[str]:
         features.append("text:title")
     if len(text) < 200 and _SMALL_PRINT.search(text.lower()):
         features.append("text:small print")
+    if text.startswith("©"):
+        features.append("text:copyright")
     return features
 
 
@@ -109,10 +130,10 @@ def _text_sizes(page: Page) -> Counter:
 
 
 def _contexts(page: Page, sizes: Counter) -> dict[Element | None, _Context]:
-    """A wrapper of the headline and most text, such as ``has-sidebar``, is no marginal part."""
+    """What wraps most text and the headline or main part, as ``has-sidebar`` may, is no margin."""
     wrappers = {block.element for block in page.blocks if block.element.tag == "h1"}
     for element in reversed(page.elements):
-        if element in wrappers:
+        if element in wrappers or "main" in (element.tag, *element.names.split()):
             wrappers.add(element.parent)
 
     contexts, known = {None: _Context()}, {}
@@ -128,6 +149,8 @@ def _entered(outer: _Context, tag: str, names: str, holds_page: bool) -> _Contex
     roles = {_ROLE_OF_WORD[word] for word in words if word in _ROLE_OF_WORD}
     if tag in ("html", "body"):
         roles.clear()
+    if tag in ("article", "main"):
+        roles.discard("extras")
     if "header" in roles and "content" in roles | outer.roles:
         roles ^= {"header", "lead"}
     if holds_page:
@@ -142,17 +165,18 @@ def _headline(page: Page, contexts: dict) -> Block | None:
     def doubts(block: Block) -> tuple:
         in_title = block.text in page.title
         starts_title = page.title.startswith(block.text)
-        return block.link_chars > 0, not starts_title, not in_title, block.element.tag
+        return block.link_chars > 0, not starts_title, not in_title, block.element.tag != "h1"
 
-    headings = (block for block in page.blocks if block.element.tag in ("h1", "h2"))
+    headings = (b for b in page.blocks if b.element.tag in ("h1", "h2") or b.text == page.title)
     central = (block for block in headings if not contexts[block.element].is_marginal)
     return min(central, key=doubts, default=None)
 
 
-def _container(block: Block, sizes: Counter) -> Element:
-    """A block's element, or its parent if the block is all that the element holds."""
+def _run_of(block: Block, sizes: Counter) -> _Run:
+    """The container is the block's element, or its parent if the block is all that it holds."""
     element = block.element
-    return element if sizes[element] > len(block.text) else element.parent or element
+    is_alone = sizes[element] == len(block.text)
+    return _Run(is_alone and element.parent or element, element.tag)
 
 
 def _headline_scope(page: Page, headline: Block | None, sizes: Counter) -> Element | None:
@@ -180,9 +204,11 @@ def _subtree(page: Page, tops: set[Element | None]) -> set[Element]:
     return members
 
 
-def _edge_kind(before: Element, after: Element, contexts: dict) -> int:
+def _edge_kind(before: Element, after: Element, contexts: dict, core: set[Element]) -> int:
     if contexts[before].is_marginal != contexts[after].is_marginal:
         return OTHER_ROLE
+    if (before in core) != (after in core):
+        return OTHER_REGION
     if before.parent is after.parent:
         return SIBLINGS
     for inner, outer in ((before, after), (after, before)):

@@ -1,14 +1,15 @@
 """Extract the article from web pages with a conditional random field over their leaf blocks.
 
 The field is trained on a bounded sample of labelled pages, whose blocks are described in Spark. It
-has about a hundred weights. Extraction is one pass over whole pages, without a shuffle.
+has under two hundred weights. Extraction is one pass over whole pages, without a shuffle.
 """
 
-from itertools import compress
+from collections.abc import Mapping
+from difflib import SequenceMatcher
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ def train_extractor(
 ) -> Crf:
     """Learn from at most ``max_pages`` pages, drawn by hash, and the main text of each.
 
-    A block is main text if it equals a line of that text, so a null text marks a page without any.
+    Blocks are matched with the lines of that text, and a null text marks a page without an article.
     Repeated pages count once. Without pages, the field finds no main text anywhere.
     """
     pages = labelled.select(text_of(html_column).alias("html"), text_of(text_column).alias("text"))
@@ -38,16 +39,19 @@ def train_extractor(
 
     schema = "blocks array<string>, features array<array<string>>, edges array<long>"
     described = with_results(sample, F.col("html"), _described, schema)
-    described = described.withColumn("main", F.array_intersect("blocks", F.split("text", "\n")))
-    labels = F.transform("blocks", lambda block: F.array_contains("main", block).cast("long"))
-    table = described.select("draw", "features", "edges", labels.alias("labels")).toArrow()
-    table = table.sort_by("draw")
-    chains = Chains(
-        pc.list_flatten(table["features"]).to_pandas().tolist(),
-        pc.list_flatten(table["edges"]).to_numpy(),
-        pc.list_value_length(table["edges"]).to_numpy(),
-    )
-    return fit_crf(chains, pc.list_flatten(table["labels"]).to_numpy(), len(EDGE_KINDS))
+    texts = {"blocks": F.col("blocks"), "text": F.split("text", "\n")}
+    hashed = {name: F.transform(parts, lambda part: F.xxhash64(part)) for name, parts in texts.items()}
+    found = described.withColumns(hashed).drop("html").toArrow().sort_by("draw").to_pandas()
+    labels = chain.from_iterable(map(_aligned, found["blocks"], found["text"]))
+    return fit_crf(_chains(found), np.fromiter(labels, int), len(EDGE_KINDS))
+
+
+def _aligned(blocks: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """1 for the blocks that line up with ``lines``, which a menu entry like a heading does not."""
+    labels = np.zeros(len(blocks), int)
+    for start, _, size in SequenceMatcher(None, list(blocks), list(lines)).get_matching_blocks():
+        labels[start : start + size] = 1
+    return labels
 
 
 def extract_main_text(pages: DataFrame, model: Crf, html_column: str = "html") -> DataFrame:
@@ -60,10 +64,8 @@ def extract_main_text(pages: DataFrame, model: Crf, html_column: str = "html") -
 
     def extract(htmls: pa.Array) -> dict:
         found = _described(htmls)
-        lengths = np.array([len(blocks) for blocks in found["blocks"]])
-        features = [names for page in found["features"] for names in page]
-        edges = np.array([edge for page in found["edges"] for edge in page], int)
-        labels = np.split(model.decode(Chains(features, edges, lengths)), np.cumsum(lengths))
+        chains = _chains(found)
+        labels = np.split(model.decode(chains), np.cumsum(chains.lengths))
         return {"text": ["\n".join(compress(*page)) for page in zip(found["blocks"], labels)]}
 
     return with_results(pages, text_of(html_column), extract, "text string")
@@ -77,3 +79,11 @@ def _described(htmls: pa.Array) -> dict[str, list]:
         found["features"].append(features)
         found["edges"].append(edges)
     return found
+
+
+def _chains(found: Mapping) -> Chains:
+    return Chains(
+        list(chain.from_iterable(found["features"])),
+        np.fromiter(chain.from_iterable(found["edges"]), int),
+        np.fromiter(map(len, found["edges"]), int),
+    )
