@@ -37,7 +37,7 @@ def _full_load(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 
 def _increment(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    """Apply a stage's new files as an increment. After a stop, run it again with the same load id."""
+    """Apply a stage's new files as an increment. After a stop, repeat with the same load id."""
     labels = silver.FULL_LABELS if options.full_labels else silver.SHORT_LABELS
     rules = {"first_id": options.first_id, "labels": labels}
     stage, load_id = options.stage, options.load_id

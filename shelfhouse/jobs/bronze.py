@@ -26,7 +26,7 @@ def sound_records(files: DataFrame) -> FromFiles:
 
 
 def untaken(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """The listed files that no load has taken since Bronze was reset. A file is known by its path."""
+    """The listed files whose paths no load has taken since Bronze was reset."""
     taken = warehouse.source_files(RAW_BOOKS)
     return files if taken is None else files.join(taken, "path", "left_anti").select(files.columns)
 

@@ -53,7 +53,7 @@ def top_per_group(
 
 
 def top_by_limits(rows: DataFrame, limits: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """The first rows of each group, ranked. ``limits`` has the groups' key and each one's ``limit``.
+    """The first rows of each group, ranked. ``limits`` has each group's key and ``limit``.
 
     Spark cuts before the shuffle only to a constant. So the groups with small limits are cut to the
     largest of those first, and only the groups beyond that take the slower way.

@@ -43,7 +43,7 @@ _WORD_USE = rf"[\p{{L}}\p{{N}}]+(?: (?!(?:{_AFTER_PHRASE}) )(?=[\p{{L}}\p{{N}}])
 
 
 def _word_uses(texts: DataFrame) -> DataFrame:
-    """Per text and ``word``: its ``uses``, how many of them are ``phrase_ends``, and its spelling."""
+    """Per text and ``word``: its ``uses``, its ``phrase_ends``, and where and how it is spelt."""
     plain = F.regexp_replace("description", _MARKUP, " ")
     use = F.explode(F.regexp_extract_all(plain, F.lit(_WORD_USE), 0)).alias("use")
     word = F.lower(F.rtrim("use"))
@@ -100,18 +100,18 @@ def _key_words(weighed: DataFrame) -> DataFrame:
 
 
 def _supports(nouns: DataFrame) -> DataFrame:
-    """Each ``word`` with every ``theme`` that it supports, and the ``evidence``."""
+    """Each ``word`` with every ``theme`` that it supports, and how many texts that ``leads``."""
     leads = nouns.where(F.col("word") == F.col("theme")).groupBy("theme")
     leads = materialize(leads.agg(F.count("*").alias("leads")))
     seen = nouns.groupBy("word", "text_share", "theme").count()
     chance = F.col("leads") * F.col("text_share")
-    evidence = F.round((F.col("count") - _LEAST_LIFT * chance) / F.sqrt("count"), 6)
-    tested = join_dimension(materialize(seen), leads, "theme").withColumn("evidence", evidence)
-    return tested.where(evidence >= _LEAST_EVIDENCE).select("word", "theme", "evidence")
+    evidence = (F.col("count") - _LEAST_LIFT * chance) / F.sqrt("count")
+    tested = join_dimension(materialize(seen), leads, "theme")
+    return tested.where(evidence >= _LEAST_EVIDENCE).select("word", "theme", "leads")
 
 
 def _themes(weighed: DataFrame, key_words: DataFrame) -> DataFrame:
-    """The ``theme`` of each text that has one: the word that most of its nouns support."""
+    """The ``theme`` of each text that has one: the broadest of those with the most support."""
     nouns = weighed.where(~F.col("is_name")).join(key_words, "text_id")
     is_subject = F.array_contains("subjects", F.col("word")).alias("is_subject")
     lead = F.get("subjects", 0).alias("theme")
@@ -120,9 +120,9 @@ def _themes(weighed: DataFrame, key_words: DataFrame) -> DataFrame:
     tallies = votes.groupBy("text_id", "theme").agg(
         F.count("*").alias("supporters"),
         F.count_if(F.col("is_subject")).alias("subjects"),
-        F.min("evidence").alias("evidence"),
+        F.max("leads").alias("leads"),
     )
-    order = descending("subjects", "supporters", "evidence") + ascending("theme")
+    order = descending("subjects", "supporters", "leads") + ascending("theme")
     upheld = tallies.where(F.col("subjects") >= _LEAST_SUPPORTERS)
     return first_per_group(upheld, ["text_id"], order).select("text_id", "theme")
 

@@ -28,10 +28,8 @@ def with_versions(changes: DataFrame) -> DataFrame:
     rows = rows.join(_hours(rows), group)
     is_version = F.coalesce("differs", "opens_with_change")
     next_in_hour = F.min(F.when(is_version, time)).over(_after(group, "changed_at"))
-    numbered = {
-        "version_no": (F.col("earlier_versions") + F.count_if(is_version).over(in_hour)).cast("int"),
-        "valid_to": F.coalesce(next_in_hour, "next_change"),
-    }
+    number = (F.col("earlier_versions") + F.count_if(is_version).over(in_hour)).cast("int")
+    numbered = {"version_no": number, "valid_to": F.coalesce(next_in_hour, "next_change")}
     added = (F.when(is_version, value).alias(name) for name, value in numbered.items())
     return rows.select(*changes.columns, *added)
 

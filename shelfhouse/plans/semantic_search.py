@@ -3,8 +3,8 @@
 Two words are related if they stand near each other far more often than chance would have it,
 measured by normalised pointwise mutual information (Bouma, 2009). That is learned once, in time
 linear in the texts, and stored with the index. A search looks its words up there and is widened by
-the related ones, after Qiu and Frei, "Concept Based Query Expansion" (SIGIR 1993). It is then scored
-through the index, so no query is compared with every book and no vocabulary is broadcast.
+the related ones, after Qiu and Frei, "Concept Based Query Expansion" (SIGIR 1993). It is then
+scored through the index, so no query is compared with every book and no vocabulary is broadcast.
 """
 
 from pyspark.sql import DataFrame

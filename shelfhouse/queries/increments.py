@@ -26,7 +26,7 @@ def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def _outlines(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The first load and the deliveries, stored without their texts, which are so read only once."""
+    """The first load and the deliveries, stored so that their texts are read only once."""
     loads = common.raw_books(spark, data_dir), common.incoming_books(spark, data_dir)
     return run_each(spark, lambda books: materialize(records.outlines(books)), loads)
 
@@ -59,8 +59,9 @@ def new_decade_in_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries' authors, years and decades looked up in Gold, before and after its refresh."""
-    warehouse, sent = common.with_all_layers(spark, data_dir), common.incoming_books(spark, data_dir)
+    """The delivered authors, years and decades looked up in Gold, before and after its refresh."""
+    warehouse = common.with_all_layers(spark, data_dir)
+    sent = common.incoming_books(spark, data_dir)
     expected = materialize(load_checks.values_on(sent))
     warehouse.append_once(RAW_BOOKS, common.INCREMENT, sent)
     extend_silver(warehouse, warehouse.read(RAW_BOOKS, [common.INCREMENT]), common.INCREMENT)

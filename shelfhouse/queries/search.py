@@ -74,7 +74,7 @@ def text_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved searches answered from the stored index, before and after it takes the deliveries."""
+    """The saved searches answered from the stored index, before and after its refresh."""
     warehouse, requests = _indexed(spark, data_dir), read_input(spark, data_dir, "search_requests")
     first = labelled(serve_requests(warehouse, requests), moment="first")
     refresh_index(warehouse, incoming_books(spark, data_dir), INCREMENT)

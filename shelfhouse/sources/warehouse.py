@@ -163,7 +163,7 @@ class Warehouse:
             self._entry(table).add_columns(columns)
 
     def source_files(self, table: Table, loads: Iterable[str] | None = None) -> DataFrame | None:
-        """The listings that the table's loads, or some of them, were read from. None if none was."""
+        """The files that the table's loads, or some of them, were read from, if there are any."""
         chosen, since = set(self.loads(table) if loads is None else loads), self.generation(table)
         complete = set(self._writes(table, "/_SUCCESS"))
         listings = [

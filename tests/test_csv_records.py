@@ -58,7 +58,8 @@ def test_random_records_come_back_as_written(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_only_the_first_line_and_the_line_endings_are_left_out(spark, tmp_path, ending):
-    lines = ["", "1,a,1,first", '2,a,1,"x\r"', '3,a,1,"NULL\r"', "4,a\rb,1,NULL", "5,\0,1,\uffff!", " "]
+    lines = ["", "1,a,1,first", '2,a,1,"x\r"', '3,a,1,"NULL\r"', "4,a\rb,1,NULL"]
+    lines += ["5,\0,1,\uffff!", " "]
     stage = write_stage(tmp_path, {"a.csv": ending.join(lines) + ending})
     notes = [("a", "first"), ("a", "x\r"), ("a", "NULL\r"), ("a\rb", None), ("\0", "\uffff!")]
     assert_same_rows(loaded(spark, stage).select("name", "note"), notes)

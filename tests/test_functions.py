@@ -63,6 +63,18 @@ def test_centuries_start_at_full_hundreds(check):
     check(lambda year: century_label(year, MODERN_CENTURIES), "long", {-5: "20th", 2000: "21st"})
 
 
+def test_every_listed_language_has_its_name(check):
+    # The catalogue's language codes and their names, stated apart from the library's own table.
+    listed = """eng=English; en-US=English (US); en-GB=English (UK); en-CA=English (Canada);
+        spa=Spanish; fre=French; ger=German; jpn=Japanese; por=Portuguese; ita=Italian; rus=Russian;
+        chi=Chinese; ara=Arabic; dut=Dutch; swe=Swedish; nor=Norwegian; dan=Danish; fin=Finnish;
+        pol=Polish; tur=Turkish; kor=Korean; gre=Greek; heb=Hebrew; hun=Hungarian; cze=Czech;
+        rum=Romanian; ind=Indonesian; hin=Hindi; ben=Bengali; vie=Vietnamese; tha=Thai;
+        ukr=Ukrainian; cat=Catalan; lat=Latin; wel=Welsh; gla=Scottish Gaelic; gle=Irish;
+        mul=Multiple Languages; zxx=No Linguistic Content"""
+    check(language_name, "string", dict(entry.strip().split("=") for entry in listed.split(";")))
+
+
 def test_an_unlisted_language_code_is_its_own_name(check):
     cases = {"kor": "Korean", "en-GB": "English (UK)", "ENG": "ENG", " eng": " eng"}
     check(language_name, "string", cases)

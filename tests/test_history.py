@@ -30,7 +30,7 @@ def test_a_late_change_makes_a_version_of_a_change_that_changed_nothing(spark, w
     expected = [(1, None, day(10), "Old"), (2, day(10), day(20), "New"), (3, day(20), None, "Old")]
     assert_same_rows(periods(), expected)
     for number, version in ((9, 1), (10, 2), (20, 3)):
-        assert [row.version_no for row in book_versions(warehouse, day(number)).collect()] == [version]
+        assert_same_rows(book_versions(warehouse, day(number)).select("version_no"), [(version,)])
 
 
 def test_many_changes_within_and_across_hours(spark, tmp_path, monkeypatch):

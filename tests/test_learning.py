@@ -126,7 +126,7 @@ def test_a_theme_needs_the_support_of_several_words(spark):
         lead, *others = shelves[number % 3].split()
         text = f"Of {lead}, of {' and of '.join(draw.sample(others, 2))}. {number}"
         books.append(book(number, title=lead, description=text))
-    odd = ["Of dragons and of runes.", "Of distant comets and of soup.", "Of tea and of second drums."]
+    odd = ["Of dragons and runes.", "Of distant comets and soup.", "Of tea and second drums."]
     books += [book(-number, description=text) for number, text in enumerate(odd, 1)]
 
     rows = with_written_summary(frame(spark, books)).where("book_id < 0").collect()

@@ -130,7 +130,7 @@ def test_a_stream_takes_each_file_once_after_a_reset_or_a_batch_load(warehouse,
         assert_same_rows(warehouse.read(RAW_BOOKS).select("book_id", "description"), expected)
 
 
-def test_plain_files_that_land_together_are_applied_in_the_order_of_their_times(warehouse, tmp_path):
+def test_plain_files_that_land_together_are_applied_by_their_times(warehouse, tmp_path):
     full_load(warehouse, write_stage(tmp_path / "first", {"books.csv": "h"}))
     files = {"b.csv": "h\n1,60001,Al,,T,,2,,", "a.csv": "h\n1,60001,Al,,T,,4,,"}
     stage = write_stage(tmp_path / "live", files)
