@@ -230,7 +230,7 @@ def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_i
 def encode_and_decode(
     docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text"
 ) -> DataFrame:
-    """``encode_texts`` and then ``decode_ids`` in one Python worker, to prove that ids are whole."""
+    """``encode_texts`` and then ``decode_ids`` in one pass, to prove that the ids are whole."""
 
     def round_trip(texts: pa.Array) -> dict:
         ids = tokenizer.encode(texts)

@@ -65,7 +65,7 @@ class Crf:
 
 
 def fit_crf(chains: Chains, labels: np.ndarray, n_edge_kinds: int, l2: float = L2) -> Crf:
-    """Maximise the conditional likelihood of ``labels``, less ``l2 / 2`` times the squared weights."""
+    """Maximise the log likelihood of ``labels``, less ``l2 / 2`` times the squared weights."""
     names = sorted({name for present in chains.features for name in present})
     column = {name: number for number, name in enumerate(names)}
     rows = owners(np.array([len(present) for present in chains.features], int))

@@ -12,7 +12,8 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
-    "audio canvas datalist iframe noembed noframes noscript object select svg template video".split()
+    """audio canvas datalist iframe noembed noframes noscript object select svg template
+    video""".split()
 )
 # For a start tag, the open elements that it ends without an end tag, besides a paragraph.
 _ENDS = {
@@ -152,7 +153,7 @@ class _BlockReader:
         return tag
 
 
-def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     """A page that hides its whole body means to show it once its scripts have run."""
-    style = (attributes.get("style") or "").replace(" ", "").lower()
+    style = attributes.get("style", "").replace(" ", "").lower()
     return tag not in ("html", "body") and ("hidden" in attributes or "display:none" in style)

@@ -39,8 +39,10 @@ def train_extractor(
 
     schema = "blocks array<string>, features array<array<string>>, edges array<long>"
     described = with_results(sample, F.col("html"), _described, schema)
-    texts = {"blocks": F.col("blocks"), "text": F.split("text", "\n")}
-    hashed = {name: F.transform(parts, lambda part: F.xxhash64(part)) for name, parts in texts.items()}
+    hashed = {
+        name: F.transform(texts, lambda text: F.xxhash64(text))
+        for name, texts in (("blocks", F.col("blocks")), ("text", F.split("text", "\n")))
+    }
     found = described.withColumns(hashed).drop("html").toArrow().sort_by("draw").to_pandas()
     labels = chain.from_iterable(map(_aligned, found["blocks"], found["text"]))
     return fit_crf(_chains(found), np.fromiter(labels, int), len(EDGE_KINDS))

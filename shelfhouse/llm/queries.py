@@ -50,7 +50,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests() -> list[Column]:
-    """The number of ``token_ids``, their SHA-256 as decimals with commas, and that of ``decoded``."""
+    """The number of ``token_ids``, and the SHA-256 of them joined by commas and of ``decoded``."""
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return [
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -36,7 +36,7 @@ _COUNTED_CHARACTERS = {
 
 
 def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Every count of ``STATISTICS`` for each text. Words and lines compare exactly, case and all."""
+    """Every count of ``STATISTICS`` for each text. Words and lines compare exactly."""
     found = _character_counts(texts) | _word_counts(split_words(texts)) | _line_counts(texts)
     return {name: found[name].astype(np.int64) for name in STATISTICS}
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import random
+from operator import attrgetter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ def test_both_versions_keep_their_payloads_and_gain_types_dates_and_digests(spar
             record("ftp://a.example/file", huge, version, kind="no-type"),
         ]
 
-    files = {"one.arc": b"".join(archive(1)), "a 100%/two.arc.gz": members(*archive(2), *archive(1))}
+    concatenated = members(*archive(2), *archive(1))
+    files = {"one.arc": b"".join(archive(1)), "a 100%/two.arc.gz": concatenated}
     report, records = convert(spark, tmp_path, files)
     assert report["one.arc"][1:] == (False, 1, 3, 0, 1, 0, 0)
     rows = records.withColumn("date", F.col("fetched_at").cast("string")).collect()
@@ -77,8 +79,8 @@ def test_large_equal_payloads_revisit_the_earliest_capture(spark, tmp_path, noth
     revisits = resolve_revisits(records).where("record_type = 'revisit'")
     same_digest = F.col("payload_digest") == F.col("original.payload_digest")
     found = revisits.select("url", "payload_bytes", "original.url", same_digest, "is_intact")
-    first = "http://a.example/87"
-    assert_same_rows(found, [(f"http://a.example/{n}", 0, first, True, True) for n in range(0, 87, 3)])
+    *later, first = (f"http://a.example/{n}" for n in range(0, 90, 3))
+    assert_same_rows(found, [(url, 0, first, True, True) for url in later])
 
 
 def test_the_caller_chooses_the_original_and_a_second_run_gives_the_same_bytes(spark, tmp_path):
@@ -104,7 +106,8 @@ def test_damage_is_reported_and_loses_no_readable_byte(spark, tmp_path):
         "notes.txt": b"no archive",
     }
     report, records = convert(spark, tmp_path, files)
-    assert {name: (r.n_response, r.n_metadata, r.n_truncated, r.is_damaged) for name, r in report.items()} == {
+    shown = attrgetter("n_response", "n_metadata", "n_truncated", "is_damaged")
+    assert {name: shown(row) for name, row in report.items()} == {
         "short.arc": (1, 1, 0, False),
         "long.arc": (1, 0, 1, False),
         "date.arc": (1, 1, 0, False),
@@ -118,7 +121,8 @@ def test_the_reader_notices_a_changed_payload(spark, tmp_path):
     convert(spark, tmp_path, {"old.arc": opening(1) + record("http://a.test/", HEAD + b"true")})
     written = tmp_path / "warc" / "old.arc.warc.gz"
     written.write_bytes(gzip.decompress(written.read_bytes()).replace(b"true", b"fake"))
-    assert [row.is_intact for row in read_warc(spark, f"{tmp_path}/warc").collect()] == [True, False]
+    records = read_warc(spark, f"{tmp_path}/warc").collect()
+    assert [row.is_intact for row in records] == [True, False]
 
 
 def test_a_folder_without_archives(spark, tmp_path):

@@ -64,7 +64,8 @@ def test_ties_merge_from_the_left_and_whole_pieces_are_not_merged():
     merges = [b"aa", b"ab", b"aab", b"xyz"]
     ranks = {token: n for n, token in enumerate([*(bytes([b]) for b in range(256)), *merges])}
     small = Tokenizer.from_ranks(ranks)
-    assert small.encode(pa.array(["aaa", "aaab", "xyz"])).to_pylist() == [[256, 97], [256, 257], [259]]
+    ids = small.encode(pa.array(["aaa", "aaab", "xyz"]))
+    assert ids.to_pylist() == [[256, 97], [256, 257], [259]]
     assert_encodes(small, library_encoder(small), ["aaaab", "xyzxyz", "a" * 1001 + "b"])
     with pytest.raises(ValueError, match="256 bytes"):
         Tokenizer.from_ranks({b"a": 0})

@@ -13,7 +13,8 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table
 
 BLOCKS = {
-    "<p>a <b>b</b>c\n\t d</p><p> </p><p>&lt;e&gt; &amp;amp; &#233;&#x41;": ["a bc d", "<e> &amp; éA"],
+    "<p>a <b>b</b>c\n\t d</p><p> </p>": ["a bc d"],
+    "&lt;e&gt; &amp;amp; &#233;&#x41;": ["<e> &amp; éA"],
     "<p><b>one<br><p>two</i></span><div>three</div>four": ["one", "two", "three", "four"],
     "<ul><li>one<li>two</ul><table><tr><td>3<td>4<tr><td>5": ["one", "two", "3", "4", "5"],
     "<title>t</title><style>p{}</style>a<script>'</p><p>x'</script><!-- <p>c -->b": ["ab"],
@@ -67,7 +68,8 @@ def test_the_gradient_equals_finite_differences():
     (chains, scores, transitions, _), (_, nudge, shift, _) = random_field(0), random_field(1)
     labels = np.arange(9) % 2
     loss, by_score, by_transition = negative_log_likelihood(chains, labels, scores, transitions)
-    moved = negative_log_likelihood(chains, labels, scores + 1e-7 * nudge, transitions + 1e-7 * shift)
+    nearby = scores + 1e-7 * nudge, transitions + 1e-7 * shift
+    moved = negative_log_likelihood(chains, labels, *nearby)
     slope = by_score @ nudge + (by_transition * shift).sum()
     assert (moved[0] - loss) / 1e-7 == pytest.approx(slope, rel=1e-4)
 

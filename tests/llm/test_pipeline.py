@@ -26,8 +26,9 @@ SPOILT = {
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
+    texts = (CLEAN | SPOILT).items()
     tables = {
-        "documents": [(n, text, "en", "web", len(text or "")) for n, text in (CLEAN | SPOILT).items()],
+        "documents": [(n, text, "en", "web", len(text or "")) for n, text in texts],
         "labels": [(n, int(n in CLEAN), 0) for n in range(70)],
         "benchmark": [(1, QUESTION)],
     }

@@ -68,7 +68,7 @@ def test_the_filter_keeps_repeated_rows_and_clashing_columns(spark):
     training = documents(spark, [junk(n) if n % 4 == 0 else prose(n) for n in range(120)])
     labels = [(n, int(n % 4 > 0)) for n in range(120)] + [(None, 0), (1, None), (999, 0)]
     forest = fit_quality_trees(training, table(spark, labels, "doc_id long, quality int"))
-    good = [(1, prose(200), "a", "b"), (1, prose(200), "a", "b"), (None, prose(201, 9000), None, None)]
+    good = [(1, prose(200), "a", "b")] * 2 + [(None, prose(201, 9000), None, None)]
     poor = [(2, text, None, None) for text in (None, "", prose(5, 49), "a b c " * 99, junk(202))]
     docs = table(spark, good + poor, "doc_id long, text string, kept string, _kept string")
     assert_same_rows(drop_poor_documents(docs, forest), good)

@@ -30,7 +30,8 @@ def replayed(log, host, path, time):
     latest = {}
     for pattern, category, action, start, expiry in log:
         domain, _, prefix = pattern.partition("/")
-        covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(prefix and f"{prefix}/")
+        covers = f".{host}".endswith(f".{domain}")
+        covers &= f"{path}/".startswith(prefix and f"{prefix}/")
         entry = start, ("remove", "allow", "block").index(action), expiry or float("inf")
         if covers and start <= time:
             latest[pattern, category] = max(entry, latest.get((pattern, category), entry))
@@ -120,5 +121,6 @@ def test_odd_captures(spark):
 def test_empty_tables(spark):
     listed = entries(spark, [("a.example", None, "block", 1, None)])
     assert evaluate_captures(table(spark, [], CAPTURES), listed).collect() == []
-    unlisted = evaluate_captures(table(spark, [("a.example", day(1))], CAPTURES), entries(spark, []))
+    capture = table(spark, [("a.example", day(1))], CAPTURES)
+    unlisted = evaluate_captures(capture, entries(spark, []))
     assert unlisted.first()[2:] == (False, None, None, None)
