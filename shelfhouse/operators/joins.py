@@ -11,7 +11,7 @@ from shelfhouse.functions.columns import comparable_columns, unused_name
 from shelfhouse.sources.scans import fits_broadcast, is_small, shuffle_partitions
 
 _FINEST_SPLIT = 4096
-_COUNTERS_PER_TASK = 16
+_COUNTED_SHARE = 0.05
 _SALTS_PER_TASK = 8
 _FILTER_WORDS = 1 << 21
 
@@ -24,19 +24,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def _salts_of_hot_keys(rows: DataFrame, hashed_key: Column) -> dict[int, int]:
     """The number of salts for each key that has more rows than a shuffle task gets on average.
 
-    One pass with a frequent-items sketch of fixed size finds those keys and their weights.
+    The hashes of the keys are counted in one pass. Salts change no result, so for a large table a
+    sample of them is enough.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    parts = min(partitions, _FINEST_SPLIT)
-    sizes = F.lit(parts), F.lit(parts * _COUNTERS_PER_TASK)
-    total, frequent = rows.agg(
-        F.count("*"), F.call_function("approx_top_k", hashed_key, *sizes)
-    ).first()
-    return {
-        key: math.ceil(_SALTS_PER_TASK * partitions * count / total)
-        for key, count in frequent
-        if count * parts > total
-    }
+    keys = rows.select(hashed_key.alias("key"))
+    counts = (keys if is_small(rows) else keys.sample(_COUNTED_SHARE, 0)).groupBy("key").count()
+    total = counts.agg(F.sum("count")).scalar()
+    shares = counts.select("key", (F.col("count") / total).alias("share"))
+    hot = shares.where(F.col("share") > 1 / min(partitions, _FINEST_SPLIT))
+    return {key: math.ceil(_SALTS_PER_TASK * partitions * share) for key, share in hot.collect()}
 
 
 def join_dimension(

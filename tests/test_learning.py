@@ -138,18 +138,23 @@ def test_a_theme_needs_the_support_of_several_words(spark):
 
 
 def test_themes_in_new_words_agree_with_how_readers_filed_the_books(spark, sample_dir):
-    """About one in eight of the readers' tags is itself off."""
-    filed = {row["book_id"]: row["theme"] for row in read_rows(sample_dir, "book_themes")}
-    rows = with_written_summary(raw_books(spark, sample_dir)).dropna(subset="ai_summary").collect()
-    shelves_of, named = defaultdict(Counter), []
-    for row in (row for row in rows if row.book_id and filed.get(row.book_id)):
+    """Tags are noisy, so the yardstick is how often a word of the description itself agrees."""
+    tags = read_input(spark, sample_dir, "book_themes").dropna()
+    summaries = with_written_summary(raw_books(spark, sample_dir))
+    summaries = summaries.select("book_id", "description", "ai_summary").dropna().distinct()
+    shelves_of, named = defaultdict(Counter), {True: [], False: []}
+    for row in summaries.join(tags, "book_id").collect():
         words = set(re.findall(r"\w+", row.description.lower()))
         for word in words:
-            shelves_of[word][filed[row.book_id]] += 1
-        new_words = set(re.findall(r"about (\w+)", row.ai_summary)) - words
-        named += [(word, filed[row.book_id]) for word in new_words]
-    agreeing = sum(shelves_of[word].most_common(1)[0][0] == shelf for word, shelf in named)
-    assert len(named) > 500 and agreeing > 0.82 * len(named)
+            shelves_of[word][row.theme] += 1
+        for word in re.findall(r"about (\w+)", row.ai_summary):
+            named[word not in words].append((word, row.theme))
+
+    def agreement(pairs):
+        return numpy.mean([shelf in dict(shelves_of[word].most_common(1)) for word, shelf in pairs])
+
+    assert len(named[True]) > 500
+    assert agreement(named[True]) > max(0.82, agreement(named[False]))
 
 
 def test_every_record_gets_a_written_summary_if_it_has_a_description(spark, data_dir):
