@@ -1,5 +1,6 @@
 """What the corpus operators share on the Spark side: batches, row keys and training samples."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql.types import StructType
 from shelfhouse.functions.columns import named, unused_name
 from shelfhouse.operators.joins import join_dimension, split_by_keys
 from shelfhouse.sources.scans import fits_broadcast
+from shelfhouse.sources.scratch import materialize
 
 _SLICE_SIZE = 2 << 20
 
@@ -93,6 +95,18 @@ def with_findings(rows: DataFrame, key: Column, findings: DataFrame) -> DataFram
     return _unpacked(joined.drop(on), held)
 
 
+def drawn_keys(keys: DataFrame, most: int) -> DataFrame:
+    """Of the different values of a table's one column, the ``most`` with the lowest hashes.
+
+    A plain top-k would bring that many from every partition to one place. Hashes are spread evenly,
+    so all that lie well above the expected cut are dropped first.
+    """
+    keys = materialize(keys.distinct())
+    draw = F.xxhash64(*keys.columns)
+    share = (most + 10 * math.sqrt(most) + 30) / max(keys.count(), 1)
+    return keys.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *keys.columns).limit(most)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -102,8 +116,8 @@ def labelled_sample(
     several labels gets their mean, and an id with several texts the first in sort order.
     """
     texts = docs.select(named(id_column).alias("id"), text_of(text_column).alias("text"))
-    known = labels.groupBy(named(id_column).alias("id")).agg(F.avg("quality").alias("label"))
-    present = known.dropna().join(texts.select("id").distinct(), "id")
-    drawn = present.orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    sample = texts.join(F.broadcast(drawn), "id")
+    known = labels.select(named(id_column).alias("id"), "quality").dropna()
+    present = known.select("id").distinct().join(texts.select("id").distinct(), "id")
+    drawn = known.join(F.broadcast(drawn_keys(present, max_rows)), "id")
+    sample = texts.join(F.broadcast(drawn.groupBy("id").agg(F.avg("quality").alias("label"))), "id")
     return sample.groupBy("id", "label").agg(F.min("text").alias("text"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfhouse.llm.block_features import EDGE_KINDS, describe_blocks
 from shelfhouse.llm.crf import Chains, Crf, fit_crf
-from shelfhouse.llm.frames import text_of, with_results
+from shelfhouse.llm.frames import drawn_keys, text_of, with_results
 from shelfhouse.llm.html_blocks import parse_page
 
 MAX_TRAINING_PAGES = 2000
@@ -34,7 +34,7 @@ def train_extractor(
     """
     pages = labelled.select(text_of(html_column).alias("html"), text_of(text_column).alias("text"))
     pages = pages.withColumn("draw", F.xxhash64("html", "text"))
-    drawn = pages.select("draw").distinct().orderBy("draw").limit(max_pages)
+    drawn = drawn_keys(pages.select("draw"), max_pages)
     sample = pages.join(F.broadcast(drawn), "draw").distinct()
 
     schema = "blocks array<string>, features array<array<string>>, edges array<long>"
