@@ -1,10 +1,12 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and tokenise.
 
 Each stage takes the documents that the one before it kept, and the folder of the corpus, where it
-finds the labels and the benchmark. All stages but the last return the columns that they were given.
-Every stage accepts nulls in any column, repeated rows, extra columns and a table without rows.
+finds the labelled documents and the benchmark. All stages but the last return the columns that they
+were given. Each accepts nulls in any column, repeated rows, extra columns and an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ from shelfhouse.llm.quality_rules import drop_poor_documents, fit_quality_trees
 from shelfhouse.llm.queries import token_digests
 from shelfhouse.llm.secret_scan import redact_secrets
 from shelfhouse.llm.simhash import drop_near_duplicates
-from shelfhouse.sources.scratch import materialize
+from shelfhouse.session import build_session
+from shelfhouse.sources.scratch import materialize, release
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null, empty and very short texts."""
-    return drop_poor_documents(docs, fit_quality_trees(docs, read_corpus(spark, sf_dir, "labels")))
+    labelled = (read_corpus(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_poor_documents(docs, fit_quality_trees(*labelled))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and recount those texts' characters. All other rows stay as is."""
+    """Replace secrets by a marker and recount those texts' characters. Other rows do not change."""
     before = unused_name("before", docs)
     redacted = redact_secrets(docs.withColumn(before, F.col("text")))
     recounted = F.when(F.col("text") != F.col(before), F.length("text").cast("long"))
@@ -57,8 +61,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is stored as Parquet and read back."""
+    """Apply all stages to the documents.
+
+    Each result is stored as Parquet in the shared scratch folder and read back, and is removed
+    when the next one is complete.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(earlier)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
