@@ -17,6 +17,19 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """``argsort`` for unsigned 64-bit values, by way of NumPy's much faster plain sort.
+
+    Each value carries its place in its low bits. If that displaces bits of the value, a second sort
+    settles the few ties, and is quick because all else is in order.
+    """
+    place_bits = len(values).bit_length()
+    lost_bits = max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
+    tagged = values >> lost_bits << place_bits | np.arange(len(values), dtype=np.uint64)
+    order = (np.sort(tagged) & ((1 << place_bits) - 1)).view(np.int64)
+    return order[np.argsort(values[order], kind="stable")] if lost_bits else order
+
+
 def gathered(matrices: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarray]:
     """Join narrow matrices side by side until they have ``columns`` columns or run out."""
     waiting, size = [], 0

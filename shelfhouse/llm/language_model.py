@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -71,13 +72,14 @@ class LanguageModel:
         probability = np.full(len(places), 1 / (self.n_types + 1))
         context = np.array([self.empty_context])
         for order, (table, discounts) in enumerate(zip(self.ngrams, self.discounts), 1):
-            columns = [np.roll(ids, back) for back in reversed(range(order))]
-            found = table.lookup(tuple_hashes(columns))
-            count, total = found[places, 0], context[:, 0]
+            keys = tuple_hashes([np.roll(ids, back) for back in reversed(range(order))])
+            codes, different = pd.factorize(keys)
+            found = table.lookup(different)
+            count, total = found[codes[places], 0], context[:, 0]
             own = count - np.array([0, *discounts])[np.minimum(count, 3)]
             freed = sum(context[:, times] * d for times, d in enumerate(discounts, 1))
             np.divide(own + freed * probability, total, out=probability, where=total > 0)
-            context = found.take(places - 1, axis=0)[:, 1:]
+            context = found.take(codes[places - 1], axis=0)[:, 1:]
         return probability
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -243,7 +245,7 @@ def _lower_order(tally: np.ndarray, order: int) -> Iterator[np.ndarray]:
 
     Each is one more token seen before its suffix, and one more follower of its prefix.
     """
-    seen = tally[: order + 1, tally[order] > 0]
+    seen = tally[: order + 1].compress(tally[order] > 0, axis=1)
     ids, count = seen[:order], seen[order]
     nothing = np.zeros(len(count), bool)
     yield np.vstack([ids[1:], ~nothing, nothing, nothing, nothing, nothing])

@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfhouse.llm.arrays import gathered, run_starts, tuple_hashes
+from shelfhouse.llm.arrays import gathered, run_starts, sort_order, tuple_hashes
 from shelfhouse.llm.hash_arrays import HashArrays
 
 TALLY_SIZE = 800_000
@@ -28,13 +28,17 @@ BLOCK = from_arrow_schema(_BLOCK)
 def summed(tally: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the different n-grams, and the tally with one column for each."""
     keys = tuple_hashes(tally[:order])
-    by_key = np.argsort(keys)
-    starts = run_starts(keys[by_key])
-    firsts = by_key[starts]
-    result = tally.take(firsts, axis=1)
-    for row in range(order, len(tally)):
-        result[row] = np.add.reduceat(tally[row][by_key], starts)
-    return keys[firsts], result
+    by_key = sort_order(keys)
+    keys = keys[by_key]
+    starts = run_starts(keys)
+    result = np.zeros((len(tally), len(starts)), np.uint64)
+    result[:order] = tally[:order].take(by_key[starts], axis=1)
+    for counts, sums in zip(tally[order:], result[order:]):
+        # Counts are mostly tiny, and in a narrow type they stay in cache while they are reordered.
+        if largest := counts.max(initial=0):
+            narrow = counts.astype(np.min_scalar_type(largest))
+            np.add.reduceat(narrow[by_key], starts, dtype=np.uint64, out=sums)
+    return keys[starts], result
 
 
 def to_blocks(tally: np.ndarray, order: int, table: HashArrays) -> pa.RecordBatch:
@@ -50,11 +54,11 @@ def to_blocks(tally: np.ndarray, order: int, table: HashArrays) -> pa.RecordBatc
 
 def _packed(tally: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[list[bytes]]:
     """For each row, the bytes of each significance compressed apart, without leading zeros."""
-    tally = tally.take(np.argsort(tally[0]), axis=1)
+    tally = tally.take(sort_order(tally[0]), axis=1)
     tally[0, 1:] = np.diff(tally[0])
     widths = [(int(largest).bit_length() + 7) // 8 for largest in tally.max(axis=1)]
     return [
-        [compressor.compress(row.view(np.uint8)[place::8].tobytes()) for place in range(width)]
+        [compressor.compress(row.view(np.uint8)[place::8].copy()) for place in range(width)]
         for row, width in zip(tally, widths)
     ]
 
