@@ -1,10 +1,11 @@
 """Score the quality of documents by the labels of their nearest neighbours in a latent space.
 
 A text's terms are its lower-cased words, the shapes of its words (``Aa,`` for ``Well,``) and the
-pairs of adjacent shapes, so both topic and style count. Their weights are the square root of the
-count times the inverse document frequency over the whole corpus. A signed random projection
-shortens these vectors, and latent semantic analysis keeps their strongest directions, after
-Papadimitriou et al., "Latent semantic indexing: a probabilistic analysis" (1998).
+pairs of adjacent shapes, marked where one word comes three times running. So both topic and style
+count. A term weighs the square root of its count times its inverse document frequency over the
+whole corpus. A signed random projection shortens these vectors, and latent semantic analysis keeps
+their strongest directions, after Papadimitriou et al., "Latent semantic indexing: a probabilistic
+analysis" (1998).
 
 A bounded sample of labelled documents is broadcast as unit vectors. Every document is compared
 with all of them, in blocks and without an index, so its neighbours are exact.
@@ -127,8 +128,9 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         shapes = pc.replace_substring_regex(shapes, pattern, symbol)
     shape = tuple_hashes([string_hashes(shapes)])[words.codes]
     word = string_hashes(pc.utf8_lower(words.distinct))[words.codes]
-    later = np.flatnonzero(np.diff(words.rows, prepend=-1) == 0)
-    pair = tuple_hashes([shape[later - 1], shape[later], word[later - 1] == word[later]])
+    has_previous = np.diff(words.rows, prepend=-1) == 0
+    repeats, later = has_previous & (word == np.roll(word, 1)), np.flatnonzero(has_previous)
+    pair = tuple_hashes([shape[later - 1], shape[later], repeats[later - 1] & repeats[later]])
 
     terms = (np.concatenate([word, shape, pair]) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
     rows = np.concatenate([words.rows, words.rows, words.rows[later]])
@@ -145,7 +147,10 @@ def _sketches(texts: pa.Array, rarities: np.ndarray) -> np.ndarray:
 
 
 def _rarities(texts: DataFrame) -> np.ndarray:
-    """The inverse document frequencies. One term past the hashed ones counts the documents."""
+    """The inverse document frequencies, plus one so that ordinary texts resemble each other.
+
+    One term past the hashed ones counts the documents.
+    """
     every_text = 1 << _TERM_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,4 +164,4 @@ def _rarities(texts: DataFrame) -> np.ndarray:
     counted = texts.mapInArrow(count, "term long, texts long").groupBy("term").sum("texts")
     terms, totals = (column.to_numpy() for column in counted.toArrow().columns)
     frequencies = np.bincount(terms, totals, every_text + 1)
-    return np.log((frequencies[every_text] + 2) / (frequencies[:every_text] + 1))
+    return 1 + np.log((frequencies[every_text] + 2) / (frequencies[:every_text] + 1))
