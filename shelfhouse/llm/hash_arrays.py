@@ -57,9 +57,9 @@ class HashArrays:
     width: int
     tail_bytes: int = 8
 
-    def shard_ranges(self, sorted_keys: np.ndarray) -> list[tuple[int, slice]]:
-        """Each shard that some of the keys belong to, with the part of them that it takes."""
-        shard_of = self._shard_of(sorted_keys)
+    def shard_ranges(self, sorted_keys: np.ndarray, span: int = 1) -> list[tuple[int, slice]]:
+        """Each shard, or run of ``span`` shards, with the part of the keys that belongs to it."""
+        shard_of = self._shard_of(sorted_keys) // span
         starts = run_starts(shard_of).tolist()
         stops = [*starts[1:], len(sorted_keys)]
         return [(int(shard_of[start]), slice(start, stop)) for start, stop in zip(starts, stops)]

@@ -43,7 +43,7 @@ _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
 _CONTEXT_WIDTH = 5
 # For counts of 1, 2 and more, where a corpus is too small or too regular to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-_TOKENS_WORTH_A_SHARD = 50_000
+_ENTRIES_WORTH_A_SHARD = 20_000
 
 _SCORES = "n_tokens long, n_known long, unigram_log10 double, log10 double, perplexity double"
 
@@ -119,12 +119,14 @@ def train_language_model(
     _store_vocabulary(texts, vocabulary)
     ((n_tokens, n_types, *_),) = _count_spectra(spark, [vocabulary])
 
-    busy = min(shuffle_partitions(spark), n_tokens // _TOKENS_WORTH_A_SHARD)
-    shards = max(1, busy, math.ceil(n_tokens / TALLY_SIZE))
-    ngrams = [
-        HashArrays(f"{prefix}-order-{n}", shards, 1 if n == order else _CONTEXT_WIDTH, tail_bytes=4)
-        for n in range(1, order + 1)
-    ]
+    def table_of(n: int) -> HashArrays:
+        most_entries = n_types if n == 1 else n_tokens
+        busy = min(shuffle_partitions(spark), most_entries // _ENTRIES_WORTH_A_SHARD)
+        shards = max(1, busy, math.ceil(most_entries / TALLY_SIZE))
+        width = 1 if n == order else _CONTEXT_WIDTH
+        return HashArrays(f"{prefix}-order-{n}", shards, width, tail_bytes=4)
+
+    ngrams = [table_of(n) for n in range(1, order + 1)]
     _store_ngrams(texts, vocabulary, ngrams)
     spectra = _count_spectra(spark, ngrams)
 
@@ -274,9 +276,11 @@ def _count_spectra(spark: SparkSession, tables: list[HashArrays]) -> list[tuple[
                 dict(zip(names, [number, *of_shard(table, shard)]))
                 for shard in batch[0].to_pylist()
                 for number, table in enumerate(tables)
+                if shard < table.shards
             ]
             yield pa.RecordBatch.from_pylist(rows)
 
-    shards = spark.range(tables[0].shards).mapInArrow(read, ", ".join(f"{n} long" for n in names))
-    totals = shards.groupBy("table").agg(*map(F.sum, names[1:]))
+    shards = spark.range(max(table.shards for table in tables))
+    spectra = shards.mapInArrow(read, ", ".join(f"{name} long" for name in names))
+    totals = spectra.groupBy("table").agg(*map(F.sum, names[1:]))
     return [row[1:] for row in sorted(totals.collect())]

@@ -4,20 +4,26 @@ A tally is a matrix with one column per n-gram: ``order`` rows of token ids, the
 Each task sums its own tally, cuts it by the hash of the whole n-gram into one compressed block per
 shard, and Spark brings the blocks of a shard together. No frequent word or context can make a shard
 larger than the others, and a frequent n-gram arrives once per block.
+
+With very many shards, blocks would shrink to a few n-grams each. They are then addressed to spans
+of shards, and relaying tasks gather the blocks of one span, sum them and cut them finer.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfhouse.llm.arrays import gathered, run_starts, sort_order, tuple_hashes
 from shelfhouse.llm.hash_arrays import HashArrays
 
 TALLY_SIZE = 800_000
+MOST_BLOCKS_PER_TALLY = 512
 
 _BLOCK = pa.schema(
     {"shard": pa.int64(), "size": pa.int64(), "planes": pa.list_(pa.list_(pa.binary()))}
@@ -41,13 +47,23 @@ def summed(tally: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[starts], result
 
 
-def to_blocks(tally: np.ndarray, order: int, table: HashArrays) -> pa.RecordBatch:
-    """Sum a tally and cut it into the blocks that go to the shards of ``table``."""
+def _spans(table: HashArrays) -> list[int]:
+    """How many shards a block is addressed to on each leg of its way. On the last it is one."""
+    spans = [1]
+    while spans[0] * MOST_BLOCKS_PER_TALLY < table.shards:
+        spans.insert(0, spans[0] * MOST_BLOCKS_PER_TALLY)
+    return spans
+
+
+def to_blocks(
+    tally: np.ndarray, order: int, table: HashArrays, span: int | None = None
+) -> pa.RecordBatch:
+    """Sum a tally and cut it into blocks for ``span`` shards each, by default for the first leg."""
     keys, tally = summed(tally, order)
     compressor = zstandard.ZstdCompressor(level=1)
     blocks = [
         {"shard": shard, "size": len(keys[part]), "planes": _packed(tally[:, part], compressor)}
-        for shard, part in table.shard_ranges(keys)
+        for shard, part in table.shard_ranges(keys, span or _spans(table)[0])
     ]
     return pa.RecordBatch.from_pylist(blocks, _BLOCK)
 
@@ -72,6 +88,23 @@ def _unpacked(block: dict, decompressor: zstandard.ZstdDecompressor) -> np.ndarr
     return tally
 
 
+def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    decompressor = zstandard.ZstdDecompressor()
+    filled = (block for batch in batches for block in batch.to_pylist() if block["size"])
+    return gathered((_unpacked(block, decompressor) for block in filled), TALLY_SIZE)
+
+
+def _relayed(blocks: DataFrame, table: HashArrays, order: int, span: int, finer: int) -> DataFrame:
+    """A span's blocks are shared among as many groups as it has shards."""
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tally in _tallies(batches):
+            yield to_blocks(tally, order, table, finer)
+
+    dealt = blocks.withColumn("share", F.pmod(F.xxhash64("planes"), F.lit(span)))
+    return dealt.groupBy("shard", "share").applyInArrow(relay, BLOCK)
+
+
 def for_each_shard(
     blocks: DataFrame,
     table: HashArrays,
@@ -87,13 +120,13 @@ def for_each_shard(
     def sum_shard(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        decompressor = zstandard.ZstdDecompressor()
-        filled = (block for batch in batches for block in batch.to_pylist() if block["size"])
         keys, tally = np.zeros(0, np.uint64), np.zeros((order + n_counts, 0), np.uint64)
-        for more in gathered((_unpacked(block, decompressor) for block in filled), TALLY_SIZE):
+        for more in _tallies(batches):
             keys, tally = summed(np.hstack([tally, more]) if len(keys) else more, order)
         yield from finish(key[0].as_py(), keys, tally)
 
+    for span, finer in pairwise(_spans(table)):
+        blocks = _relayed(blocks, table, order, span, finer)
     every_shard = blocks.sparkSession.range(table.shards).toDF("shard")
     complete = blocks.unionByName(every_shard, allowMissingColumns=True)
     return complete.groupBy("shard").applyInArrow(sum_shard, BLOCK)

@@ -61,14 +61,15 @@ def zipf_texts(seed, count):
     return [" ".join(draw.choices(words, weights, k=draw.randrange(40))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_scores_equal_the_textbook_recursion(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "blocks"), [(1, 512), (2, 512), (3, 512), (3, 3), (5, 512)])
+def test_scores_equal_the_textbook_recursion(spark, monkeypatch, order, blocks):
+    monkeypatch.setattr("shelfhouse.llm.ngram_counts.MOST_BLOCKS_PER_TALLY", blocks)
     for module in ("language_model", "ngram_counts"):
-        monkeypatch.setattr(f"shelfhouse.llm.{module}.TALLY_SIZE", 500)
+        monkeypatch.setattr(f"shelfhouse.llm.{module}.TALLY_SIZE", 50 * order)
     training = zipf_texts(1, 200) + ["w0 w1 w2 w3"] * 100 + ODD_TEXTS
     scored = zipf_texts(2, 20) + training[:5] + ODD_TEXTS + ["never seen before"]
     model = train_language_model(documents(spark, training).repartition(3), order=order)
-    assert model.ngrams[0].shards > 5
+    assert model.ngrams[-1].shards > 5
 
     textbook = TextbookModel(training, order)
     for row in score_texts(documents(spark, scored), model).collect():
