@@ -30,7 +30,8 @@ _LAYOUT_TAGS = frozenset(
 _MAIN_ROLES = frozenset({"content", "lead"})
 # How much text counts towards the main container when it is in one of several like items.
 _LISTED_WEIGHT = 0.3
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A word in a name such as "top-ad2" or "topAd", but not in a generated one such as "f3ad9c".
+_NAME_WORD = re.compile(r"(?:(?<![A-Za-z0-9])[a-z]++|[A-Z][a-z]++|[A-Z]++)(?![0-9]++[a-z])")
 _SMALL_PRINT = re.compile(r"©|cookie|rights reserved|subscribe|sponsored|advertisement|sign in")
 
 

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from shelfhouse.llm.block_features import describe_blocks
 from shelfhouse.llm.crf import Chains, Crf, fit_crf, negative_log_likelihood
 from shelfhouse.llm.html_blocks import parse_page
 from shelfhouse.llm.main_text import extract_main_text, train_extractor
@@ -42,6 +43,13 @@ def test_a_link_that_is_never_closed_ends_with_its_element():
     assert [block.link_chars for block in page.blocks] == [4, 4]
 
 
+def test_roles_come_from_the_words_of_names_and_not_from_generated_ones():
+    names = {"top-ad2": True, "topAd": True, "AD_SLOT": True, "f3ad9c": False, "shadow": False}
+    page = parse_page("".join(f'<div class="{name}"><p>text</div>' for name in names))
+    features, _ = describe_blocks(page)
+    assert ["role:advert" in of_block for of_block in features] == list(names.values())
+
+
 def random_field(seed):
     draw, lengths = np.random.default_rng(seed), np.array([3, 0, 1, 5])
     chains = Chains([[str(n)] for n in range(9)], draw.integers(0, 2, 9), lengths)
