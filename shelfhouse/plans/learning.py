@@ -7,6 +7,7 @@ reach training, so they measure how well a model does on books it has not seen.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfhouse.functions.names import split_names
 from shelfhouse.functions.numbers import exact_mean
 from shelfhouse.functions.text import marked_negations, tokens
 from shelfhouse.operators.joins import join_dimension, narrowed_to
@@ -17,8 +18,6 @@ from shelfhouse.sources.scratch import materialize
 
 _SENTIMENT_PENALTY = 2.0
 _RATING_PENALTY = 8.0
-# An author's record is averaged with this many imagined books that are rated just as predicted.
-_AUTHOR_PRIOR_BOOKS = 1.5
 
 
 def _held_out() -> Column:
@@ -73,12 +72,35 @@ def _rating_examples(books: DataFrame) -> DataFrame:
     return described.join(rated.agg(exact_mean(rating).alias("known_rating")), "book_id", "left")
 
 
+def _bylines(books: DataFrame) -> DataFrame:
+    """Each book's authors, and whether they are named first on any of its records."""
+    names = F.posexplode(split_names(F.col("authors"))).alias("place", "author_name")
+    named = records.identified(books).select("book_id", names).groupBy("book_id", "author_name")
+    return named.agg((F.min("place") == 0).alias("is_lead"))
+
+
 def _author_effects(bylines: DataFrame, errors: DataFrame) -> DataFrame:
-    """Per book, the mean ``effect`` of those of its authors who have a book with an ``error``."""
-    effect = (F.sum("error") / (F.count("*") + _AUTHOR_PRIOR_BOOKS)).alias("effect")
-    by_author = join_dimension(bylines, errors, "book_id").groupBy("author_name").agg(effect)
-    credited = join_dimension(bylines, materialize(by_author), "author_name")
-    return credited.groupBy("book_id").agg(F.avg("effect").alias("effect"))
+    """Per book, the mean ``effect`` of its lead authors plus that of its other authors.
+
+    An author's mean error is shrunk by how little two books of one author tend to agree. That is
+    measured apart for leads and for the others, so the data decide how much each role counts.
+    """
+    bylines = bylines.select("book_id", F.struct("author_name", "is_lead").alias("credit"))
+    error, books, total = F.col("error"), F.col("books"), F.col("total")
+    credited = join_dimension(bylines, errors, "book_id").groupBy("credit")
+    sums = credited.agg(F.count("*"), F.sum(error), F.sum(error**2))
+    credits = materialize(sums.toDF("credit", "books", "total", "squares"))
+
+    covariance = F.try_divide(F.sum((total**2 - F.col("squares")) / books), F.sum(books - 1))
+    agreement = F.try_divide(covariance, F.sum("squares") / F.sum(books))
+    agreement = F.round(F.least(F.greatest(agreement, F.lit(0.0)), F.lit(1.0)), 6)
+    by_role = dict(credits.groupBy("credit.is_lead").agg(agreement).collect())
+    alike = F.when(F.col("credit.is_lead"), by_role.get(True)).otherwise(by_role.get(False))
+    effects = credits.select("credit", (alike * total / (1 + alike * (books - 1))).alias("effect"))
+
+    roles = join_dimension(bylines, effects, "credit").groupBy("book_id", "credit.is_lead")
+    means = roles.agg(F.avg("effect").alias("effect"))
+    return means.groupBy("book_id").agg(F.sum("effect").alias("effect"))
 
 
 def predicted_ratings(books: DataFrame) -> DataFrame:
@@ -94,7 +116,7 @@ def predicted_ratings(books: DataFrame) -> DataFrame:
     predict = fit_ridge(training, _RATING_PENALTY)
 
     errors = materialize(predict(training).selectExpr("book_id", "label - prediction AS error"))
-    effects = _author_effects(materialize(records.book_authors(books)), errors)
+    effects = _author_effects(materialize(_bylines(books)), errors)
     rating = F.col("prediction") + F.coalesce("effect", F.lit(0.0))
     rating = _reported(rating, *records.RATING_SCALE).alias("predicted_rating")
     scored = predict(examples).join(effects, "book_id", "left")

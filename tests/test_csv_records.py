@@ -108,11 +108,13 @@ def test_files_of_other_names_are_not_opened(spark, tmp_path):
 
 def test_a_plain_folder_is_a_stage_too(spark, tmp_path):
     files = {"a b+c.csv": "h\n1,,,\nx,,,", "empty.csv": "", "semi.csv": "h\n1;;;", "_SUCCESS": ""}
+    files["blank.csv"] = "h\n\r\n\n"
     stage = write_stage(tmp_path / "plain folder", files)
     assert_same_rows(
         load_report(list_files(spark, stage), FORMAT.read(list_files(spark, stage))),
         [
             (None, "a b+c.csv", 2, 1, 1, "partly_loaded"),
+            (None, "blank.csv", 0, 0, 0, "loaded"),
             (None, "empty.csv", 0, 0, 0, "loaded"),
             (None, "semi.csv", 1, 0, 1, "failed"),
         ],
