@@ -4,6 +4,8 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
+_VALUES_IN_CACHE = 1 << 14
+
 
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For runs of these lengths laid end to end, the run that each element belongs to."""
@@ -17,17 +19,24 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
-def sort_order(values: np.ndarray) -> np.ndarray:
-    """``argsort`` for unsigned 64-bit values, by way of NumPy's much faster plain sort.
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted unsigned 64-bit values and their ``argsort``, by way of the much faster plain sort.
 
-    Each value carries its place in its low bits. If that displaces bits of the value, a second sort
-    settles the few ties, and is quick because all else is in order.
+    Each value carries its place in its low bits. If that displaces bits which decide the order, a
+    second sort settles it, and is quick because all else is in place.
     """
     place_bits = len(values).bit_length()
-    lost_bits = max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
-    tagged = values >> lost_bits << place_bits | np.arange(len(values), dtype=np.uint64)
-    order = (np.sort(tagged) & ((1 << place_bits) - 1)).view(np.int64)
-    return order[np.argsort(values[order], kind="stable")] if lost_bits else order
+    tagged = values >> max(0, int(values.max(initial=0)).bit_length() + place_bits - 64)
+    tagged <<= place_bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << place_bits) - 1
+    order = tagged.view(np.int64)
+    values = values[order]
+    if (values[:-1] <= values[1:]).all():
+        return values, order
+    settled = np.argsort(values, kind="stable")
+    return values[settled], order[settled]
 
 
 def gathered(matrices: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarray]:
@@ -47,15 +56,18 @@ def gathered(matrices: Iterable[np.ndarray], columns: int) -> Iterator[np.ndarra
 def tuple_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A 64-bit hash of each tuple across equally long integer ``columns``.
 
-    Every step is the SplitMix64 finaliser, so tuples of one value never collide.
+    Every step adds a value and applies the SplitMix64 finaliser. So tuples of one value never
+    collide, and a tuple hashes like the sum of its last value and the hash of the others.
     """
     hashes = np.zeros(len(columns[0]), np.uint64)
-    for column in columns:
-        hashes += column.astype(np.uint64, copy=False)
-        hashes += np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(30)
-        hashes *= np.uint64(0xBF58476D1CE4E5B9)
-        hashes ^= hashes >> np.uint64(27)
-        hashes *= np.uint64(0x94D049BB133111EB)
-        hashes ^= hashes >> np.uint64(31)
+    for start in range(0, len(hashes), _VALUES_IN_CACHE):
+        strip = hashes[start : start + _VALUES_IN_CACHE]
+        for column in columns:
+            strip += column[start : start + len(strip)].astype(np.uint64, copy=False)
+            strip += np.uint64(0x9E3779B97F4A7C15)
+            strip ^= strip >> np.uint64(30)
+            strip *= np.uint64(0xBF58476D1CE4E5B9)
+            strip ^= strip >> np.uint64(27)
+            strip *= np.uint64(0x94D049BB133111EB)
+            strip ^= strip >> np.uint64(31)
     return hashes

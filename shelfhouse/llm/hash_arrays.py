@@ -18,10 +18,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from shelfhouse.llm.arrays import owners, run_starts, tuple_hashes
+from shelfhouse.llm.arrays import run_starts, sorted_with_order, tuple_hashes
 from shelfhouse.sources import folders
 from shelfhouse.sources.files import create_file, mounted_path
 
@@ -88,19 +89,28 @@ class HashArrays:
         return Shard(arrays[1].reshape(-1, self.width), *arrays[2:])
 
     def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """A row of ``width`` counts for each key, all zero if the key is not stored."""
-        by_shard = np.argsort(self._shard_of(keys), kind="stable")
-        keys, found = keys[by_shard], np.zeros((len(keys), self.width), np.int64)
-        for shard, part in self.shard_ranges(keys):
-            tuples, tails, index, codes = self._mapped(shard)
-            stretch = self._stretch_of(keys[part], len(index) - 1)
-            stops = index[stretch + 1].astype(np.int64)
-            sizes = stops - index[stretch]
-            askers = owners(sizes)
-            entries = np.arange(len(askers)) + (stops - np.cumsum(sizes))[askers]
-            hits = np.flatnonzero(tails[entries] == keys[part].astype(tails.dtype)[askers])
-            found[by_shard[part][askers[hits]]] = tuples.take(codes[entries[hits]], axis=0)
-        return found
+        """A row of ``width`` counts for each key, all zero if the key is not stored.
+
+        The different keys are sought once each and in order, so every file is read front to back.
+        """
+        keys, by_key = sorted_with_order(keys)
+        different, numbers = keys[run_starts(keys)], np.zeros(len(keys), np.int64)
+        numbers[by_key[1:]] = np.cumsum(keys[1:] != keys[:-1])
+        found = np.zeros((len(different), self.width), np.int64)
+        for shard, part in self.shard_ranges(different):
+            self._fill_from(self._mapped(shard), different[part], found[part])
+        return found.take(numbers, axis=0)
+
+    def _fill_from(self, shard: Shard, keys: np.ndarray, found: np.ndarray) -> None:
+        tuples, tails, index, codes = shard
+        stretch, wanted = self._stretch_of(keys, len(index) - 1), keys.astype(tails.dtype)
+        starts, stops = index.take(stretch), index[1:].take(stretch)
+        if longest := int((stops - starts).max()):
+            starts = np.minimum(starts, len(tails) - longest, dtype=np.int64)
+            is_equal = sliding_window_view(tails, longest)[starts] == wanted[:, None]
+            entries = starts + is_equal.argmax(axis=1)
+            tuples.take(codes.take(entries), axis=0, out=found, mode="clip")
+            found[(tails.take(entries) != wanted) | (entries >= stops)] = 0
 
     @cached_property
     def _mapped(self) -> Callable[[int], Shard]:

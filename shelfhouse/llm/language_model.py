@@ -27,7 +27,7 @@ from shelfhouse.llm.arrays import gathered, owners, tuple_hashes
 from shelfhouse.llm.frames import slices, text_of, with_results
 from shelfhouse.llm.hash_arrays import HashArrays, make_mappable
 from shelfhouse.llm.ngram_counts import BLOCK, TALLY_SIZE, for_each_shard, to_blocks
-from shelfhouse.llm.words import split_words, string_hashes
+from shelfhouse.llm.words import word_hashes
 from shelfhouse.sources import folders
 from shelfhouse.sources.files import create_file, open_file
 from shelfhouse.sources.scans import shuffle_partitions
@@ -35,8 +35,7 @@ from shelfhouse.sources.scratch import scratch_folder
 
 ORDER = 3
 
-# No word holds white space, so no word can be taken for the end mark.
-_END_MARK = "\n"
+_END_MARK_HASH = 0
 _UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
 # Below the highest order an n-gram has its own count, and as a context the sum of its followers'
 # counts and the numbers of followers counted once, twice and more often.
@@ -69,18 +68,17 @@ class LanguageModel:
         The lowest order is interpolated with a uniform choice among the known tokens and one more
         that stands for all unknown ones.
         """
-        probability = np.full(len(places), 1 / (self.n_types + 1))
-        context = np.array([self.empty_context])
-        for order, (table, discounts) in enumerate(zip(self.ngrams, self.discounts), 1):
-            keys = tuple_hashes([np.roll(ids, back) for back in reversed(range(order))])
-            codes, different = pd.factorize(keys)
-            found = table.lookup(different)
-            count, total = found[codes[places], 0], context[:, 0]
-            own = count - np.array([0, *discounts])[np.minimum(count, 3)]
-            freed = sum(context[:, times] * d for times, d in enumerate(discounts, 1))
+        probability = np.full(len(ids), 1 / (self.n_types + 1))
+        keys, context = np.zeros_like(ids), np.array([self.empty_context])
+        for table, discounts in zip(self.ngrams, self.discounts):
+            total = np.roll(context[:, 0], 1)
+            freed = np.roll(sum(context[:, times] * d for times, d in enumerate(discounts, 1)), 1)
+            keys = tuple_hashes([np.roll(keys, 1) + ids])
+            found = table.lookup(keys)
+            count, context = found[:, 0], found[:, 1:]
+            own = count - np.take([0, *discounts], count, mode="clip")
             np.divide(own + freed * probability, total, out=probability, where=total > 0)
-            context = found.take(codes[places - 1], axis=0)[:, 1:]
-        return probability
+        return probability[places]
 
     def score(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """The columns that ``score_texts`` adds, for one batch."""
@@ -172,10 +170,10 @@ def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> l
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the different tokens, each token's place among them, and tokens per text."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = np.append(string_hashes(words.distinct), string_hashes(pa.array([_END_MARK])))
-    codes = np.insert(words.codes, np.cumsum(words.counts), len(words.distinct))
-    return hashes, codes, words.counts + 1
+    hashes, counts = word_hashes(pc.ascii_lower(texts))
+    hashes = np.insert(hashes, np.cumsum(counts), _END_MARK_HASH)
+    codes, different = pd.factorize(hashes, size_hint=len(hashes) // 4)
+    return different, codes, counts + 1
 
 
 def _token_ids(texts: pa.Array, vocabulary: HashArrays, order: int) -> tuple[np.ndarray, ...]:

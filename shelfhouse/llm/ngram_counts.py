@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfhouse.llm.arrays import gathered, run_starts, sort_order, tuple_hashes
+from shelfhouse.llm.arrays import gathered, run_starts, sorted_with_order, tuple_hashes
 from shelfhouse.llm.hash_arrays import HashArrays
 
 TALLY_SIZE = 800_000
@@ -33,17 +33,17 @@ BLOCK = from_arrow_schema(_BLOCK)
 
 def summed(tally: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted keys of the different n-grams, and the tally with one column for each."""
-    keys = tuple_hashes(tally[:order])
-    by_key = sort_order(keys)
-    keys = keys[by_key]
+    keys, by_key = sorted_with_order(tuple_hashes(tally[:order]))
     starts = run_starts(keys)
+    bounds, running = np.append(starts, len(keys)), np.zeros(len(keys) + 1, np.uint64)
     result = np.zeros((len(tally), len(starts)), np.uint64)
-    result[:order] = tally[:order].take(by_key[starts], axis=1)
+    tally[:order].take(by_key[starts], axis=1, out=result[:order], mode="clip")
     for counts, sums in zip(tally[order:], result[order:]):
         # Counts are mostly tiny, and in a narrow type they stay in cache while they are reordered.
         if largest := counts.max(initial=0):
-            narrow = counts.astype(np.min_scalar_type(largest))
-            np.add.reduceat(narrow[by_key], starts, dtype=np.uint64, out=sums)
+            running[1:] = counts.astype(np.min_scalar_type(largest)).take(by_key)
+            reached = np.cumsum(running, out=running)[bounds]
+            np.subtract(reached[1:], reached[:-1], out=sums)
     return keys[starts], result
 
 
@@ -70,7 +70,7 @@ def to_blocks(
 
 def _packed(tally: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[list[bytes]]:
     """For each row, the bytes of each significance compressed apart, without leading zeros."""
-    tally = tally.take(sort_order(tally[0]), axis=1)
+    tally = tally.take(sorted_with_order(tally[0])[1], axis=1)
     tally[0, 1:] = np.diff(tally[0])
     widths = [(int(largest).bit_length() + 7) // 8 for largest in tally.max(axis=1)]
     return [

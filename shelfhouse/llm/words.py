@@ -8,10 +8,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelfhouse.llm.arrays import owners
+from shelfhouse.llm.arrays import owners, tuple_hashes
 
 HASH_SEED = 42
 
+_LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -42,6 +44,35 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, codes, rows, np.bincount(rows, minlength=len(texts)))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word that ``split_words`` finds, and each text's number of words.
+
+    A word of up to 15 bytes and its length fit in two integers, which are read straight from the
+    texts. Only longer words are cut out as strings.
+    """
+    joined = b" ".join([b"", *texts.cast(pa.large_binary()).to_pylist(), b" " * 8])
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
+    eight_bytes_at = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+
+    def bytes_from(skipped: int, words: np.ndarray | slice) -> np.ndarray:
+        within_word = _LOW_BYTES.take(sizes[words] - skipped, mode="clip")
+        return eight_bytes_at[skipped:][starts[words]] & within_word
+
+    long, longer = np.flatnonzero(sizes > 8), np.flatnonzero(sizes > 15)
+    rest = sizes.astype(np.uint64)
+    rest[long] |= bytes_from(8, long) << 8
+    rest[longer] = [
+        xxhash.xxh64_intdigest(joined[start : start + size])
+        for start, size in zip(starts[longer].tolist(), sizes[longer].tolist())
+    ]
+    text_ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
+    counts = np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return tuple_hashes([bytes_from(0, slice(None)), rest]), counts
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8, with the seed of Spark's ``xxhash64``."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
