@@ -162,16 +162,17 @@ def _classify(record: ArcRecord) -> tuple[str, str, bytes, bytes]:
 
 def _as_warc(file: str, record: ArcRecord, original: dict | None) -> tuple[dict, bytes]:
     kind, content_type, head, payload = _classify(record)
+    date, url = _date(record), _uri(record)
     headers = {
         "WARC-Type": kind,
-        "WARC-Record-ID": _record_id(file, record.offset, _date(record), _uri(record)),
-        "WARC-Date": _date(record),
+        "WARC-Record-ID": _record_id(file, record.offset, date, url),
+        "WARC-Date": date,
         "Content-Type": content_type,
         "WARC-Truncated": "unspecified" if record.is_truncated else None,
     }
     if kind in ("response", "resource"):
         headers |= {
-            "WARC-Target-URI": _uri(record),
+            "WARC-Target-URI": url,
             "WARC-IP-Address": record.address if record.address.strip("0.-") else None,
             "WARC-Payload-Digest": labelled_digest(hashlib.sha1(payload).digest()),
         }

@@ -1,6 +1,5 @@
 """List the archives in a folder, and read one as a stream whether it is compressed or not."""
 
-import gzip
 import io
 import re
 import zlib
@@ -11,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfhouse.sources.files import open_file
 
+GZIP_FRAMING = 31
+
 _CHUNK_BYTES = 1 << 20
+# Each record is a gzip member, and whatever zlib was given beyond a member's end is copied.
+_PACKED_BYTES = 8 << 10
 _BATCH_BYTES = 8 << 20
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 
@@ -26,22 +29,39 @@ def list_archives(spark: SparkSession, folder: str, extension: str) -> DataFrame
 class _Unpacked(io.RawIOBase):
     def __init__(self, path: str):
         self.is_damaged = False
-        self._file = open_file(path)
-        is_compressed = self._file.read(2) == b"\x1f\x8b"
-        self._file.seek(0)
-        self._read = gzip.GzipFile(None, "rb", 0, self._file).read1 if is_compressed else None
+        self._file = io.BufferedReader(open_file(path), _CHUNK_BYTES)
+        self._is_compressed = self._file.peek(2).startswith(b"\x1f\x8b")
+        self._member, self._waiting = zlib.decompressobj(GZIP_FRAMING), b""
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer) -> int:
+        read = self._inflate if self._is_compressed else self._file.read
         try:
-            data = b"" if self.is_damaged else (self._read or self._file.read)(len(buffer))
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+            data = b"" if self.is_damaged else read(len(buffer))
+        except (EOFError, zlib.error):
             data, self.is_damaged = b"", True
         buffer[: len(data)] = data
         return len(data)
 
+    def _inflate(self, size: int) -> bytes:
+        """Up to ``size`` bytes, or none at the end. Zero bytes between members are padding."""
+        while True:
+            packed, self._waiting = self._waiting or self._file.read(_PACKED_BYTES), b""
+            if self._member.eof:
+                if not packed:
+                    return b""
+                if not (packed := packed.lstrip(b"\0")):
+                    continue
+                self._member = zlib.decompressobj(GZIP_FRAMING)
+            data = self._member.decompress(packed, size)
+            self._waiting = self._member.unused_data or self._member.unconsumed_tail
+            if data:
+                return data
+            if not packed and not self._member.eof:
+                raise EOFError
+
     def close(self) -> None:
         self._file.close()
         super().close()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfhouse.llm.archive_files import (
+    GZIP_FRAMING,
     ArchiveStream,
     list_archives,
     record_batches,
@@ -21,7 +22,6 @@ from shelfhouse.llm.frames import with_findings
 from shelfhouse.sources.scratch import materialize
 
 _COMPRESSION_LEVEL = 3
-_GZIP_FRAMING = 31
 
 _RECORD = pa.schema(
     {
@@ -50,7 +50,7 @@ def compressed_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     fields = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     record = b"".join([b"WARC/1.1\r\n", lines.encode(), b"\r\n", block, b"\r\n\r\n"])
-    return zlib.compress(record, _COMPRESSION_LEVEL, _GZIP_FRAMING)
+    return zlib.compress(record, _COMPRESSION_LEVEL, GZIP_FRAMING)
 
 
 def read_warc(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
