@@ -6,13 +6,15 @@ bounded size that each hold one population count. Two fingerprints whose counts
 the radius cannot be within it, so such pairs of tiles are never formed. The other pairs are spread
 over the cluster and compared in full, by exclusive-or and bit count.
 
-That alone grows with the square of the corpus. But of ``radius + 1`` bands of bits, two linked
-fingerprints agree on at least one. So a large corpus is tiled once per band, apart for each value
-of as many of the band's bits as keep the sets small. No link is lost by that.
+That alone grows with the square of the corpus. But if the bits are cut into bands, two linked
+fingerprints agree on all but ``radius`` of them (Manku et al., "Detecting near-duplicates for web
+crawling", 2007). So a large corpus is tiled once for each choice of the agreeing bands, apart for
+each value of as many of their bits as keep the sets small. No link is lost by that.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ RADIUS = 3
 TILE_SIZE = 4096
 
 _TILES_PER_SET = 4
+_MOST_TILINGS = 64
 _STRIP_ROWS = 32
 _LINKS_IN_MEMORY = 500_000
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
@@ -188,15 +191,29 @@ def fingerprint_links(
     return pairs.select("values", "partner_values").mapInArrow(compare, "a long, b long").distinct()
 
 
+def tiling_masks(n_fingerprints: int, radius: int, tile_size: int = TILE_SIZE) -> list[int]:
+    """Bit masks, under at least one of which any two fingerprints within ``radius`` are equal.
+
+    More bands give longer masks but more of them. The cut that leaves the fewest pairs is taken:
+    at radius 3 that is four masks for a billion fingerprints, and up to ten for a hundred billion.
+    """
+    length = math.ceil(math.log2(max(n_fingerprints / (tile_size * _TILES_PER_SET), 1)))
+
+    def masks_of(bands: int) -> list[int]:
+        choices = combinations(range(bands), bands - radius)
+        places = ([bit for bit in range(64) if bit * bands // 64 in kept] for kept in choices)
+        return sorted({sum(1 << bit for bit in bits[:length]) for bits in places})
+
+    cuts = (bands for bands in range(radius + 1, 65) if math.comb(bands, radius) <= _MOST_TILINGS)
+    layouts = [[0], *map(masks_of, cuts)]
+    return min(layouts, key=lambda masks: sum(0.5 ** mask.bit_count() for mask in masks))
+
+
 def _sets(n_fingerprints: int, radius: int, tile_size: int) -> Column:
     """The sets in which a fingerprint is compared. Linked fingerprints share at least one."""
-    bands = radius + 1
-    parts = n_fingerprints / (tile_size * _TILES_PER_SET)
-    bits = min(64 // bands, 48, math.ceil(math.log2(max(parts, 1))))
-    if 1 << bits <= bands:
-        return F.array(F.lit(0).cast("long"))
-    values = (F.shiftright("fingerprint", band * (64 // bands)) for band in range(bands))
-    return F.array(*(v.bitwiseAND((1 << bits) - 1) * bands + n for n, v in enumerate(values)))
+    masks = np.array(tiling_masks(n_fingerprints, radius, tile_size), np.uint64).view(np.int64)
+    value = F.col("fingerprint")
+    return F.array(*(F.xxhash64(F.lit(mask), value.bitwiseAND(mask)) for mask in masks.tolist()))
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:

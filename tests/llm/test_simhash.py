@@ -1,18 +1,20 @@
 """SimHash fingerprints and groups against brute force."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 
-from shelfhouse.llm import queries
+from shelfhouse.llm import queries, simhash
 from shelfhouse.llm.simhash import (
     drop_near_duplicates,
     fingerprint_links,
     fingerprints,
     near_duplicate_groups,
+    tiling_masks,
 )
 from shelfhouse.sources.scratch import materialize
 from tests.builders import read_rows
@@ -84,6 +86,25 @@ def test_tiles_lose_no_link_in_chains_and_in_one_dense_group(spark, radius, tile
     assert len(links) <= len(expected) / 2
 
 
+@pytest.mark.parametrize("size", [0, 10**4, 10**5, 10**9, 10**10, 10**11])
+def test_masks_miss_no_three_bits_and_keep_the_work_per_fingerprint_bounded(size):
+    masks = tiling_masks(size, 3)
+    for places in combinations(range(64), 3):
+        flipped = sum(1 << place for place in places)
+        assert any(not mask & flipped for mask in masks)
+    assert sum(size >> mask.bit_count() for mask in masks) <= 40 * simhash.TILE_SIZE
+
+
+def test_the_tiling_of_a_huge_corpus_finds_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "tiling_masks", lambda *_: tiling_masks(10**12, 3))
+    draw = random.Random(1)
+    firsts = [draw.getrandbits(64) for _ in range(500)]
+    seconds = [value ^ sum(1 << bit for bit in draw.sample(range(64), 3)) for value in firsts]
+    pairs = np.array([firsts, seconds], np.uint64).view(np.int64)
+    stored = materialize(table(spark, zip(pairs.ravel().tolist()), "fingerprint long"))
+    assert_same_rows(fingerprint_links(stored), list(zip(*np.sort(pairs, axis=0).tolist())))
+
+
 ODD_ROWS = [
     (5, prose(1), "a"),
     (5, prose(1), "b"),
