@@ -21,7 +21,13 @@ from shelfhouse.model import (
     PRIMARY_KEYS,
     SILVER,
 )
-from shelfhouse.operators.joins import join_dimension, join_totals, narrowed_to
+from shelfhouse.operators.joins import (
+    join_dimension,
+    join_salted,
+    join_totals,
+    narrowed_to,
+    salts_for,
+)
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.parallel import run_each
 from shelfhouse.plans import records, silver
@@ -133,25 +139,19 @@ def _first_arrivals(books: DataFrame, arrival: Column) -> DataFrame:
 def described_links(warehouse: Warehouse, bridge: DataFrame) -> DataFrame:
     """Bridge rows with the version and the author that their keys point to."""
     named = join_dimension(bridge, warehouse.read(DIM_AUTHOR), "author_key")
-    return named.join(warehouse.read(DIM_BOOK), "book_key")
+    return join_salted(named, warehouse.read(DIM_BOOK), "book_key", salts_for(bridge, "book_key"))
 
 
 def described_facts(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Facts with the book, title, language and year that their keys point to."""
-    return _described(warehouse, facts, _titles(warehouse))
+    titles = warehouse.read(DIM_BOOK).select("book_key", "book_id", "title")
+    titled = join_dimension(facts, titles, "book_key")
+    return silver.with_language_and_year(titled, *map(warehouse.read, (DIM_LANGUAGE, DIM_YEAR)))
 
 
 def flat_star(warehouse: Warehouse) -> DataFrame:
     """The whole star joined up: one row per fact and author, or per fact if there is no author."""
+    facts = warehouse.read(FACTS)
     bylines = join_dimension(warehouse.read(BRIDGE), warehouse.read(DIM_AUTHOR), "author_key")
-    versions = _titles(warehouse).join(bylines, "book_key", "left")
-    return _described(warehouse, warehouse.read(FACTS), versions)
-
-
-def _titles(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(DIM_BOOK).select("book_key", "book_id", "title")
-
-
-def _described(warehouse: Warehouse, facts: DataFrame, versions: DataFrame) -> DataFrame:
-    titled = join_dimension(facts, versions, "book_key")
-    return silver.with_language_and_year(titled, *map(warehouse.read, (DIM_LANGUAGE, DIM_YEAR)))
+    described = described_facts(warehouse, facts)
+    return join_salted(described, bylines, "book_key", salts_for(facts, "book_key"), "left")

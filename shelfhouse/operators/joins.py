@@ -1,19 +1,24 @@
 """Joins that stay balanced under a hot key and cheap against a very large table."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.columns import comparable_columns, unused_name
-from shelfhouse.sources.scans import fits_broadcast, is_small, shuffle_partitions
+from shelfhouse.sources.scans import fits_broadcast, is_small, reads_little, shuffle_partitions
+
+# For the hash of each hot key, the number of parts that its rows are dealt into.
+Salts = Mapping[int, int]
 
 _FINEST_SPLIT = 4096
 _COUNTED_SHARE = 0.05
 _SALTS_PER_TASK = 8
 _FILTER_WORDS = 1 << 21
+# With this many keys in each of its words, the filter lets half of all other keys through.
+_KEYS_PER_FULL_WORD = 40
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -21,54 +26,75 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _salts_of_hot_keys(rows: DataFrame, hashed_key: Column) -> dict[int, int]:
+def _hashed(rows: DataFrame, key: str) -> Column:
+    """The hash of a key in the type that it has in ``rows``, so that both sides of a join agree."""
+    return F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
+
+
+def _count_salts(rows: DataFrame, key: str) -> Salts:
     """The number of salts for each key that has more rows than a shuffle task gets on average.
 
     The hashes of the keys are counted in one pass. Salts change no result, so for a large table a
     sample of them is enough.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    keys = rows.select(hashed_key.alias("key"))
-    counts = (keys if is_small(rows) else keys.sample(_COUNTED_SHARE, 0)).groupBy("key").count()
+    keys = rows.select(_hashed(rows, key).alias("key"))
+    counts = (keys if reads_little(rows) else keys.sample(_COUNTED_SHARE, 0)).groupBy("key").count()
     total = counts.agg(F.sum("count")).scalar()
     shares = counts.select("key", (F.col("count") / total).alias("share"))
     hot = shares.where(F.col("share") > 1 / min(partitions, _FINEST_SPLIT))
     return {key: math.ceil(_SALTS_PER_TASK * partitions * share) for key, share in hot.collect()}
 
 
+def salts_for(rows: DataFrame, key: str) -> Salts:
+    """Salts for the hot keys of ``rows``, or none if they come from too little data to matter."""
+    return {} if reads_little(rows) else _count_salts(rows, key)
+
+
+def join_salted(
+    rows: DataFrame, other: DataFrame, key: str, salts: Salts, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals the rows of each hot key over many tasks.
+
+    ``salts`` may come from any table with much the same keys as ``rows``, such as the scan they
+    derive from. Only the hot keys' part of ``other`` is repeated. A salt depends on a row's values
+    and partition but not on its position, so a retried task deals its rows out the same way.
+    """
+    if not salts:
+        return rows.join(other, key, how)
+    hashed_key, hot = _hashed(rows, key), list(salts)
+    by_key = F.map_from_arrays(F.lit(hot).cast("array<long>"), F.lit(list(salts.values())))
+    number = F.when(hashed_key.isin(hot), by_key[hashed_key]).otherwise(1)
+    salt = unused_name("salt", rows, other)
+    drawn = F.hash(F.spark_partition_id(), *comparable_columns(rows))
+    salted = rows.withColumn(salt, F.pmod(drawn, number))
+    repeated = other.withColumn(salt, F.explode(F.sequence(F.lit(0), number - 1)))
+    return salted.join(repeated, [key, salt], how).drop(salt)
+
+
 def join_dimension(
     rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a stored table that they point to.
 
-    The dimension is broadcast if its size allows. Beyond that, the rows of each hot key get salts
-    in proportion to their number, and only their part of the dimension is repeated for each salt.
-    The salt depends on a row's values and partition but not on its position, so a retried task
-    deals its rows out the same way.
+    The dimension is broadcast if its size allows. Beyond that, hot keys are salted.
     """
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), key, how)
-    hashed_key = F.xxhash64(F.col(key).cast(rows.schema[key].dataType.simpleString()))
-    hot = _salts_of_hot_keys(rows, hashed_key)
-    if not hot:
-        return rows.join(dimension, key, how)
-    by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<long>"), F.lit(list(hot.values())))
-    salts = F.when(hashed_key.isin(list(hot)), by_key[hashed_key]).otherwise(1)
-    salt = unused_name("salt", rows, dimension)
-    drawn = F.hash(F.spark_partition_id(), *comparable_columns(rows))
-    salted = rows.withColumn(salt, F.pmod(drawn, salts))
-    repeated = dimension.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [key, salt], how).drop(salt)
+    return join_salted(rows, dimension, key, _count_salts(rows, key), how)
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with an aggregate over ``key``, in a form in which Spark can split a hot key.
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: str, how: str = "inner", salts: Salts | None = None
+) -> DataFrame:
+    """Join ``rows`` with a table of one row per ``key``, splitting a hot key over many tasks.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
-    an aggregate is already partitioned by its key, so it would get none. Restating the key as an
-    expression hides that partitioning and costs one more shuffle of the aggregated side.
+    Large inputs are salted, by ``salts`` if the caller has them already. Small ones are left to
+    adaptive execution. That splits a join only if both sides come straight from a shuffle, and an
+    aggregate is already partitioned by its key. Restating the key hides that partitioning.
     """
-    return rows.join(totals.withColumn(key, F.greatest(key, key)), key, how)
+    salts = salts_for(rows, key) if salts is None else salts
+    return join_salted(rows, totals.withColumn(key, F.greatest(key, key)), key, salts, how)
 
 
 def _filter_slot(key: str) -> tuple[Column, Column]:
@@ -82,14 +108,22 @@ def _filter_slot(key: str) -> tuple[Column, Column]:
     return F.pmod(hashed, F.lit(_FILTER_WORDS)), bit(40).bitwiseOR(bit(50))
 
 
+def _would_fill_the_filter(keys: DataFrame) -> bool:
+    if reads_little(keys):
+        return False
+    different = keys.agg(F.approx_count_distinct(F.xxhash64(*keys.columns))).first()[0]
+    return different > _FILTER_WORDS * _KEYS_PER_FULL_WORD
+
+
 def split_by_keys(table: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split a stored table into the rows that may have a ``wanted`` key and those that cannot.
 
     The keys are folded into a Bloom filter of at most ``_FILTER_WORDS`` rows of two numbers, so
     it can be broadcast however many they are. The table is scanned but not shuffled, and an exact
-    join then has to move only the first part. A small table is all in the first part.
+    join then has to move only the first part. Where the filter would not repay its cost, because
+    the table is small or the keys would fill it, all rows are in the first part.
     """
-    if is_small(table):
+    if is_small(table) or _would_fill_the_filter(wanted.select(key)):
         return table, table.where(F.lit(False))
     word, bits = _filter_slot(key)
     bloom = wanted.select(F.col(key).cast(table.schema[key].dataType.simpleString()))

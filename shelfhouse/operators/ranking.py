@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfhouse.operators.joins import join_dimension
+
 RANK = "rank_no"
 
 
@@ -61,8 +63,9 @@ def top_by_limits(rows: DataFrame, limits: DataFrame, order: Sequence[Column]) -
     (key,) = (name for name in limits.columns if name != "limit")
     is_small = F.col("limit") <= _largest_early_cut(rows)
     largest = dict(limits.groupBy(is_small).max("limit").dropna().collect()) or {True: 1}
+    limited = join_dimension(rows, limits, key)
     parts = (
-        top_per_group(rows.join(limits.where(is_small == small), key), [key], order, count)
+        top_per_group(limited.where(is_small == small), [key], order, count)
         for small, count in sorted(largest.items())
     )
     return reduce(DataFrame.union, parts).where(F.col(RANK) <= F.col("limit")).drop("limit")

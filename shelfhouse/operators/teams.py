@@ -7,7 +7,7 @@ for a very large team is shared among many tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfhouse.operators.joins import join_totals
+from shelfhouse.operators.joins import Salts, join_totals, salts_for
 from shelfhouse.operators.ranking import ascending, descending, first_per_group
 from shelfhouse.sources.scratch import materialize, release
 
@@ -62,6 +62,7 @@ def influence(
     if large.isEmpty():
         large = None
     links = _links(members, large)
+    hubs = salts_for(links, "partner")
     nodes = links.where(F.col("member") == F.col("partner")).drop("partner")
 
     start = F.when(F.col("partner_count") > 0, 1.0).otherwise(1 - damping)
@@ -69,7 +70,7 @@ def influence(
     boost, written = 1.0, None
     for step in range(1, _MOST_STEPS):
         # Rounded, the boost soon stops changing, and later steps reuse the same generated code.
-        state = _advanced(state, links, large, damping, round(boost, 2))
+        state = _advanced(state, links, hubs, large, damping, round(boost, 2))
         boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
         due = step % _STEPS_PER_CHECK == 0
         # With homes a step reads the state twice, so an unwritten plan would double each time.
@@ -110,7 +111,12 @@ def _links(members: DataFrame, large: DataFrame | None) -> DataFrame:
 
 
 def _advanced(
-    state: DataFrame, links: DataFrame, large: DataFrame | None, damping: float, boost: float
+    state: DataFrame,
+    links: DataFrame,
+    hubs: Salts,
+    large: DataFrame | None,
+    damping: float,
+    boost: float,
 ) -> DataFrame:
     """One step: ``influence`` is the plain update, which the next ``value`` overshoots."""
     share = "try_divide(value, partner_count)"
@@ -120,7 +126,7 @@ def _advanced(
         for name in ("partner_count", "home", "value", "earlier")
     )
     received = (
-        join_totals(links, senders, "partner")
+        join_totals(links, senders, "partner", salts=hubs)
         .groupBy("member")
         .agg(F.expr("sum(if(member = partner, 0, share)) AS inflow"), *own)
     )

@@ -144,7 +144,8 @@ class SearchIndex:
         if isinstance(limit, int):
             hits = materialize(top_per_group(scores, ["query_id"], order, limit))
         else:
-            hits = materialize(top_by_limits(scores, limit.select("query_id", "limit"), order))
+            limits = materialize(limit.select("query_id", "limit"))
+            hits = materialize(top_by_limits(scores, limits, order))
         texts = self.texts.select("book_id", *SEARCHED_COLUMNS)
         return hits.join(documents(join_dimension(texts, hits, "book_id", "left_semi")), "book_id")
 
@@ -159,4 +160,4 @@ class SearchIndex:
         scores = self.scores(query_terms(queries))
         if among is not None:
             scores = scores.join(among, "book_id")
-        return self.best(scores, limit).join(queries, "query_id")
+        return join_totals(self.best(scores, limit), queries, "query_id")

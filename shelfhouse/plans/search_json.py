@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.json_values import as_array, as_integer, as_text, member, parse_whole
+from shelfhouse.operators.joins import join_totals
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.plans.search import SEARCHED_COLUMNS, SearchIndex, query_terms
 
@@ -34,7 +35,7 @@ def answer_requests(index: SearchIndex, requests: DataFrame) -> DataFrame:
     """One response per parsed request: its hits' ids, and JSON with the requested columns."""
     valid = requests.where("is_valid")
     scores = index.scores(query_terms(valid))
-    hits = index.best(scores, valid).join(valid.select("query_id", "columns"), "query_id")
+    hits = join_totals(index.best(scores, valid), valid.select("query_id", "columns"), "query_id")
 
     texts = F.map_from_arrays(F.lit(list(SEARCHED_COLUMNS)), F.array(*SEARCHED_COLUMNS))
     shown = F.map_filter(texts, lambda name, _: F.array_contains("columns", name))

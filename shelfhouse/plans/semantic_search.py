@@ -83,7 +83,7 @@ def search_by_meaning(index: SearchIndex, relations: DataFrame, queries: DataFra
     scores = index.scores(materialize(widened_terms(relations, queries)))
     hits = index.best(scores, queries)
     shared = F.array_intersect(tokens(F.col("query")), tokens(F.concat_ws(" ", *SEARCHED_COLUMNS)))
-    return hits.join(queries.select("query_id", "query"), "query_id").select(
+    return join_totals(hits, queries.select("query_id", "query"), "query_id").select(
         "query_id",
         "query",
         RANK,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.languages import ALL_LANGUAGES, MAIN_LANGUAGES, language_name
 from shelfhouse.functions.years import ALL_CENTURIES, MODERN_CENTURIES, century_label, decade_label
-from shelfhouse.operators.joins import join_dimension
+from shelfhouse.operators.joins import join_dimension, join_salted, salts_for
 from shelfhouse.plans import records
 
 
@@ -69,7 +69,8 @@ def links(books: DataFrame, dim_book: DataFrame, dim_author: DataFrame) -> DataF
     """The key pairs that link every stored version of a book to every author of that book."""
     named = records.mentions(records.identified(books), "book_id")
     bylines = join_dimension(named, dim_author, "author_name").select("book_id", "author_key")
-    return bylines.distinct().join(dim_book, "book_id").select("book_key", "author_key")
+    linked = join_salted(bylines.distinct(), dim_book, "book_id", salts_for(named, "book_id"))
+    return linked.select("book_key", "author_key")
 
 
 def facts(

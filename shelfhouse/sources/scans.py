@@ -24,6 +24,16 @@ def is_small(scan: DataFrame) -> bool:
     return _estimated_bytes(scan) < SMALL_SCAN_BYTES
 
 
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all scans under ``rows`` are small together.
+
+    Spark sizes a join as the product of its sides, so its estimate says little about derived rows.
+    """
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+    return sum(sizes) < SMALL_SCAN_BYTES
+
+
 def fits_broadcast(scan: DataFrame) -> bool:
     """Whether ``scan`` is tiny, or within the size up to which the session broadcasts."""
     allowed = scan.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfhouse.operators import joins
 from shelfhouse.operators.audits import (
     check_foreign_key,
     check_primary_key,
@@ -70,6 +71,15 @@ def test_splitting_by_keys_loses_no_row_and_misses_no_key(spark, monkeypatch):
     assert len(likely) < 5_100
 
 
+def test_keys_that_would_fill_the_filter_leave_the_table_whole(spark, monkeypatch):
+    monkeypatch.setattr(scans, "SMALL_SCAN_BYTES", 0)
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 16)
+    table = spark.range(5_000).toDF("key")
+    likely, others = split_by_keys(table, spark.range(1_000).toDF("key"), "key")
+    assert likely is table and others.isEmpty()
+    assert split_by_keys(table, spark.range(100).toDF("key"), "key")[0].count() < 500
+
+
 def test_key_checks_count_nulls_repeats_and_orphans(spark):
     child = spark.createDataFrame([(1,), (1,), (2,), (3,), (3,), (None,), (None,)], "key long")
     parent = spark.createDataFrame([(1,), (1,), (4,), (None,)], "key long")

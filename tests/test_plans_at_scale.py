@@ -16,7 +16,7 @@ from shelfhouse.jobs.search_index import (
 )
 from shelfhouse.jobs.silver import build_silver, extend_silver
 from shelfhouse.model import DIM_AUTHOR, DIM_BOOK, DIM_LANGUAGE, DIM_YEAR, DIMENSIONS
-from shelfhouse.operators.joins import join_dimension, narrowed_to
+from shelfhouse.operators.joins import join_dimension, join_totals, narrowed_to
 from shelfhouse.plans import search, silver
 from shelfhouse.plans.ratings import Ratings
 from shelfhouse.plans.semantic_search import search_by_meaning
@@ -105,6 +105,29 @@ def test_the_authors_of_a_hot_book_are_split_over_tasks(warehouse, configure, sk
         assert "skew=true" in final_plan(result)
 
 
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Every table counts as large, and Spark neither broadcasts nor splits a join by itself."""
+    monkeypatch.setattr(scans, "SMALL_SCAN_BYTES", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+
+
+def test_the_links_of_a_hot_book_are_salted(warehouse, skewed_books, as_if_large):
+    build_silver(warehouse, skewed_books, DIMENSIONS)
+    links = silver.links(skewed_books, warehouse.read(DIM_BOOK), warehouse.read(DIM_AUTHOR))
+    assert largest_share(links) < 0.25
+    assert links.count() == links.distinct().count() == skewed_books.count()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_join_with_totals_salts_hot_and_null_keys(spark, as_if_large, how):
+    rows = spark.range(0, 9_000, 1, 4).selectExpr("id", "array(0, NULL, id)[int(id % 3)] AS key")
+    totals = rows.where("key % 2 = 0").groupBy("key").count()
+    joined = join_totals(rows, totals, "key", how)
+    assert largest_share(joined) < 0.25
+    assert_same_rows(joined, rows.join(totals, "key", how))
+
+
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample_dir, skewed_books):
     documents = search.documents(skewed_books)
     for result in (gold.top_authors_per_language(spark, sample_dir), documents):

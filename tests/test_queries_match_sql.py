@@ -25,7 +25,16 @@ def test_query_matches_sql(spark, data_dir, name):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, statement(name))
 
 
-@pytest.mark.parametrize("name", ["gold_refresh", "search_index_refresh", "text_search"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "author_name_variants",
+        "gold_author_changes",
+        "gold_refresh",
+        "search_index_refresh",
+        "text_search",
+    ],
+)
 def test_query_matches_sql_when_no_table_counts_as_small(
     spark, awkward_dir, configure, monkeypatch, name
 ):
