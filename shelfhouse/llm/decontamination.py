@@ -7,7 +7,8 @@
    across windows. "Tom gives Ann 3, so Tom has" fits "Bo gives Li 8, so Bo has", but not "Bo gives
    Li 8, so Ed has".
 3. Matching windows that overlap or nearly touch make a passage. A document is contaminated if one
-   passage is long enough and its slots are consistent enough.
+   passage is long enough, its slots are consistent enough, and it has enough fixed words or is an
+   unchanged copy. So one row of figures is not taken for another.
 
 Only built-in functions are used. Items that share a window and its ties share one row of the
 index, so a stock phrase does not pair its documents with all its items. Only matches are shuffled,
@@ -21,7 +22,13 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.columns import unused_name
 from shelfhouse.llm.frames import document_key, text_of, with_findings
-from shelfhouse.llm.templates import NAME, PRONOUN, slots_in_window, window_hash, with_template
+from shelfhouse.llm.templates import (
+    NAME,
+    PRONOUN,
+    fixed_in_window,
+    with_template,
+    with_window_hashes,
+)
 from shelfhouse.operators.joins import join_dimension, narrowed_to
 from shelfhouse.sources.scratch import materialize
 
@@ -40,6 +47,8 @@ class Matching:
     """The share of a passage's slots that must keep their ties."""
     max_broadcast_windows: int = 1_000_000
     """A larger index is joined by a salted shuffle, behind a Bloom filter, with the same result."""
+    min_fixed_words: int = 3
+    """Matched words other than slots that a passage needs, unless it is an unchanged copy."""
 
 
 def find_contamination(
@@ -82,13 +91,14 @@ def drop_contaminated(
     return marked.where(F.isnull(leaks)).drop(leaks)
 
 
-def _window_index(benchmark: DataFrame, size: int) -> DataFrame:
+def _window_index(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row for each different ``window`` hash and list of ``ties``.
 
     A token's tie is the distance back to a slot that must be equal, or minus the distance to one
     that must differ, or 0. Items are also indexed in lower case, where they have no names, to find
     copies whose case was folded.
     """
+    size = matching.window
     spellings = F.explode(F.array(text_of("text"), F.lower(text_of("text")))).alias("text")
     items = benchmark.select("item_id", spellings).groupBy("text")
     items = items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.sha1("text"))
@@ -110,7 +120,8 @@ def _window_index(benchmark: DataFrame, size: int) -> DataFrame:
     parts = {"words": word, "template": kind, "ties": F.col("tie")}
     windows = tied.withColumns({name: F.collect_list(c).over(ahead) for name, c in parts.items()})
     whole = windows.where(F.size("ties") == size)
-    return whole.groupBy(window_hash(F.lit(0), size).alias("window"), "ties").agg(
+    hashed = with_window_hashes(whole, F.lit(0), size, matching.min_fixed_words)
+    return hashed.groupBy("window", "ties").agg(
         F.min("item_id").alias("item_id"),
         F.count_distinct("item_id").alias("n_items"),
         F.min("item_tokens").alias("item_tokens"),
@@ -122,11 +133,13 @@ def _matches(texts: DataFrame, index: DataFrame, matching: Matching) -> DataFram
     start, last = F.col("start"), F.size("template") - matching.window
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
     windows = with_template(texts).withColumn("start", starts)
-    windows = windows.select(
+    windows = with_window_hashes(windows, start, matching.window, matching.min_fixed_words).select(
         "key",
         "start",
-        window_hash(start, matching.window).alias("window"),
-        slots_in_window(start, matching.window).alias("slots"),
+        "window",
+        "is_literal",
+        "slots",
+        fixed_in_window(start, matching.window).alias("fixed"),
         F.slice("words", start + 1, matching.window).alias("words"),
     )
     if index.count() <= matching.max_broadcast_windows:
@@ -149,31 +162,50 @@ def _with_broken_ties(matches: DataFrame) -> DataFrame:
     is_broken = (F.col("word") == F.col("far_word")) != (tie > 0)
     broken = tied.join(far_ends, ["key", "far"]).where(is_broken).groupBy("key", "start", "ties")
 
-    checked = matches.join(broken.count(), ["key", "start", "ties"], "left")
+    # A window that matches by its template and by its words breaks each tie only once.
+    counts = broken.agg(F.size(F.collect_set("step")).alias("count"))
+    checked = matches.join(counts, ["key", "start", "ties"], "left")
     fit = F.struct(F.coalesce("count", F.lit(0)).alias("broken"), "n_items", "item_id")
-    best = checked.groupBy("key", "start", "slots").agg(
-        F.min(fit).alias("fit"), F.min("item_tokens").alias("item_tokens")
+    best = checked.groupBy("key", "start", "slots", "fixed").agg(
+        F.min(fit).alias("fit"),
+        F.min("item_tokens").alias("item_tokens"),
+        F.max("is_literal").alias("is_literal"),
     )
-    return best.select("key", "start", "slots", "item_tokens", "fit.*")
+    return best.select("key", "start", "slots", "fixed", "item_tokens", "is_literal", "fit.*")
 
 
 def _strongest_passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """For each text with a match, its longest contaminating passage, or else its longest one."""
-    index = materialize(_window_index(benchmark, matching.window))
+    index = materialize(_window_index(benchmark, matching))
     windows = _with_broken_ties(materialize(_matches(texts, index, matching)))
 
     in_text = Window.partitionBy("key").orderBy("start")
-    stepped = windows.withColumn("step", F.col("start") - F.lag("start").over(in_text))
+    earlier = in_text.rowsBetween(Window.unboundedPreceding, -1)
+    start, is_literal = F.col("start"), F.col("is_literal")
+    stepped = windows.withColumns(
+        {
+            "step": start - F.lag(start).over(in_text),
+            "literal_step": start - F.max(F.when(is_literal, start)).over(earlier),
+        }
+    )
     opens = F.col("step") > matching.window + matching.max_gap
     numbered = stepped.withColumn("passage", F.count_if(opens).over(in_text))
+    new_tokens = F.least("step", F.lit(matching.window))
+    new_literal = F.when(is_literal, F.least("literal_step", F.lit(matching.window))).otherwise(0)
+    new_fixed = F.size(F.array_remove(F.slice("fixed", -new_tokens, new_tokens), False))
     passages = numbered.groupBy("key", "passage").agg(
-        F.sum(F.least("step", F.lit(matching.window))).alias("matched_tokens"),
+        F.sum(new_tokens).alias("matched_tokens"),
+        F.sum(new_literal).alias("literal_tokens"),
+        F.sum(new_fixed).alias("fixed_words"),
         (1 - F.sum("broken") / F.greatest(F.sum("slots"), F.lit(1))).alias("slot_consistency"),
         F.min(F.struct("n_items", "item_id"))["item_id"].alias("item_id"),
         F.least(F.min("item_tokens"), F.lit(matching.min_tokens)).alias("needed"),
     )
     is_long = F.col("matched_tokens") >= F.col("needed")
-    is_leak = is_long & (F.col("slot_consistency") >= matching.min_consistency)
+    is_consistent = F.col("slot_consistency") >= matching.min_consistency
+    is_worded = F.col("fixed_words") >= matching.min_fixed_words
+    is_unchanged = F.col("literal_tokens") >= F.col("needed")
+    is_leak = is_long & is_consistent & (is_worded | is_unchanged)
     shown = F.struct(is_leak.alias("contaminated"), "item_id", "matched_tokens", "slot_consistency")
     strength = F.struct(is_leak, "matched_tokens", -F.col("passage"))
     strongest = passages.groupBy("key").agg(F.max_by(shown, strength).alias("passage"))

@@ -59,12 +59,25 @@ def slots_in_window(start: Column, size: int) -> Column:
     return sum((F.get("template", start + step) >= 0).cast("int") for step in range(size))
 
 
-def window_hash(start: Column, size: int) -> Column:
-    """The hash of a window's template.
+def fixed_in_window(start: Column, size: int) -> Column:
+    """For each of the ``size`` tokens from ``start`` on, whether it is a fixed word, not a slot."""
+    return F.array(*(F.get("template", start + step) < 0 for step in range(size)))
 
-    A window that is half slots or more, such as a row of figures, fits too many texts. Its words
-    are hashed instead, so that it matches only itself.
+
+def with_window_hashes(
+    windows: DataFrame, start: Column, size: int, min_fixed_words: int
+) -> DataFrame:
+    """A row for each hash that a ``window`` is looked up by, with ``slots`` and ``is_literal``.
+
+    Every window with a fixed word has the hash of its template. One that is half slots or more, or
+    has under ``min_fixed_words``, has the hash of its words too. That tells a copied row of figures
+    from any other row of the same shape.
     """
+    slots = F.col("slots")
     template = F.xxhash64(*(F.get("template", start + step) for step in range(size)))
     wording = F.xxhash64(F.slice("words", start + 1, size))
-    return F.when(2 * slots_in_window(start, size) < size, template).otherwise(wording)
+    is_vague = (2 * slots >= size) | (size - slots < min_fixed_words)
+    hashes = F.array(F.when(slots < size, template), F.when(is_vague, wording))
+    counted = windows.withColumn("slots", slots_in_window(start, size))
+    hashed = counted.select("*", F.posexplode(hashes).alias("is_literal", "window"))
+    return hashed.where(F.isnotnull("window")).withColumn("is_literal", F.col("is_literal") == 1)

@@ -73,6 +73,38 @@ def test_leaks_are_found_and_look_alikes_left_alone(spark, request, written_plan
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(written_plans))
 
 
+def test_questions_full_of_slots_are_found_and_rows_of_figures_are_not(spark):
+    # The questions and figures are made up for the test.
+    wage = "{} earns ${} per hour and works {} hours a day for {} days. How much does he earn?"
+    train = "A train travels {} {} in {} {}. How many {} does it travel in {} {}?"
+    row = "{} {} {} {} {} {} to {} and {} {} {} {} {} {} {}"
+    items = [
+        (1, wage.format("John", 15, 8, 5)),
+        (2, train.format(60, "miles", 2, "hours", "miles", 5, "hours")),
+        (3, row.format(*range(14))),
+    ]
+    expected = [
+        (wage.format("Mark", 20, 6, 4), True, 1, 20),
+        (train.format(90, "km", 3, "days", "km", 7, "days"), True, 2, 17),
+        (items[0][1].title(), True, 1, 20),
+        (items[2][1], True, 3, 16),
+        (row.format(*range(50, 64)), False, 3, 16),
+        (row.format(*range(8), *range(50, 56)), False, 3, 16),
+    ]
+    docs = documents(spark, [text for text, *_ in expected])
+    found = find_contamination(docs, benchmark(spark, items))
+    assert_same_rows(found.select("text", "contaminated", "item_id", "matched_tokens"), expected)
+
+
+def test_questions_full_of_slots_must_keep_their_ties(spark):
+    # The question is made up for the test.
+    debts = "{} pays {} 5, {} owes {} 7, {} lends {} 9 and {} repays {} 2"
+    item, copy = debts.format(*["Tom", "Ann"] * 4), debts.format(*["Bo", "Li"] * 4)
+    unrelated = debts.format("Bo", "Li", "Ed", "Kim", "Al", "Jo", "Max", "Sue")
+    kept = drop_contaminated(documents(spark, [copy, unrelated]), benchmark(spark, [(1, item)]))
+    assert_same_rows(kept, [(1, unrelated)])
+
+
 def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, corpus_dir):
     items = [row["text"] for row in read_rows(corpus_dir, "benchmark")]
     expected = [
