@@ -95,6 +95,24 @@ def test_keys_of_no_known_form_are_found_and_ordinary_tokens_are_not(spark):
     assert caught >= 0.97 * len(secrets)
 
 
+def test_short_keys_are_found_from_the_least_entropy_on_and_words_are_not(spark):
+    sizes = [("base62", 14), ("base62", 16), ("base64", 16), ("base36", 16), ("base64url", 19)]
+    secrets = [key for name, length in sizes for key in keys(name, length, 200)]
+    weak = keys("base62", 13, 50) + keys("base36", 15, 50) + keys("upper_hex", 19, 50)
+    words = """responsibility Accomplishment machine-learning getElementById XMLHttpRequest
+        MAX_BUFFER_SIZE usr/local/share release-2024-01""".split()
+    rows = redact_secrets(documents(spark, secrets + weak + words)).collect()
+    texts = [row.text for row in sorted(rows)]
+    assert texts[: len(secrets)].count("[SECRET]") >= 0.97 * len(secrets)
+    assert texts[len(secrets) :] == weak + words
+
+
+def test_short_look_alikes_do_not_raise_the_threshold_of_longer_keys(spark):
+    look_alikes = [f"{key}2024" for key in keys("base36", 12, 3000)]
+    thresholds = fit_thresholds(documents(spark, look_alikes + keys("base36", 24, 300)))
+    assert thresholds["base36", 4] > thresholds["base36", 5] == 0.001
+
+
 def test_thresholds_rise_only_for_lengths_that_are_crowded_with_look_alikes(spark):
     draw = random.Random(3)
     short, long = keys("upper_hex", 24, 1500), keys("upper_hex", 64, 300)
