@@ -39,7 +39,7 @@ def keys(encoding, length, count, seed=0):
 def known_spans(text):
     forms = [(ASSIGNMENT, 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, least) in enumerate(forms)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -84,6 +84,15 @@ def test_known_forms_overlap_and_count_code_points(spark):
         assert [tuple(span) for span in row.secrets] == known_spans(row.text)
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    texts = [f'é token = "{"0f" * 12}"', f"Api_Key:AKIA{'Q7' * 8}", "password=short", None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = ["assign:2:35,hex:11:35", "assign:0:28,access:8:28", "", ""]
+    expected = [(n, s, hashlib.sha256(s.encode()).hexdigest()) for n, s in enumerate(spans)]
+    found = queries.document_secrets(spark, str(tmp_path))
+    assert_same_rows(found.select("doc_id", "spans", "base_sha256"), expected)
+
+
 def test_keys_of_no_known_form_are_found_and_ordinary_tokens_are_not(spark):
     secrets = [key for name in ("base62", "base64", "upper_hex") for key in keys(name, 40, 100)]
     texts = [f"{prose(n, 9)} live_{key} {' '.join(ORDINARY)}" for n, key in enumerate(secrets)]
