@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfhouse.model import DOUBLE, INT, LONG, TEXT, columns
 from shelfhouse.operators.joins import narrowed_to
 from shelfhouse.plans import search, search_json, semantic_search
-from shelfhouse.sources.scans import spread
+from shelfhouse.sources.scans import portions, spread
 from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Table, Warehouse
 
@@ -74,7 +74,8 @@ def learn_relations(warehouse: Warehouse) -> None:
     They change slowly, so they need not be learned again after every refresh.
     """
     relations = semantic_search.related_terms(open_index(warehouse))
-    warehouse.replace(RELATIONS, relations.sortWithinPartitions("term"))
+    dealt = relations.repartition(portions(relations), "term")
+    warehouse.replace(RELATIONS, dealt.sortWithinPartitions("term"))
 
 
 def serve_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.text import tokens
 from shelfhouse.operators.joins import join_dimension, join_totals
+from shelfhouse.operators.near_words import count_meetings
 from shelfhouse.operators.ranking import RANK
 from shelfhouse.operators.word_tables import WordTable
 from shelfhouse.plans.search import SEARCHED_COLUMNS, SearchIndex, query_terms
-from shelfhouse.sources.scans import spread
+from shelfhouse.sources.scans import portions, spread
 from shelfhouse.sources.scratch import materialize
 
 # Words in more than this share of the documents say nothing about a subject.
@@ -31,11 +32,9 @@ _RELATED_WEIGHT = 1.0
 
 def related_terms(index: SearchIndex) -> DataFrame:
     """Each ``term`` of the index with its ``related`` words and their ``relatedness``, up to 1."""
-    pairs = materialize(_near_pairs(index))
-    ends = pairs.select(F.explode(F.array("term", "related")).alias("term"), "count")
-    meetings = materialize(ends.groupBy("term").agg(F.sum("count")))
-    seen, total = F.col("count"), ends.agg(F.sum("count")).scalar()
-    frequent = pairs.where(seen >= _LEAST_EVIDENCE**2)
+    words, tasks = _telling_words(index), portions(index.texts)
+    frequent, meetings = count_meetings(words, _REACH, _LEAST_EVIDENCE**2, tasks)
+    seen, total = F.col("count"), meetings.agg(F.sum("count")).scalar()
     frequent = join_dimension(frequent, meetings.toDF("term", "own"), "term")
     frequent = join_dimension(frequent, meetings.toDF("related", "its"), "related")
 
@@ -48,17 +47,13 @@ def related_terms(index: SearchIndex) -> DataFrame:
     return frequent.where(is_related).select(both_ways, relatedness.alias("relatedness"))
 
 
-def _near_pairs(index: SearchIndex) -> DataFrame:
-    """Each two telling words, in sort order, with the ``count`` of texts in which they are near."""
+def _telling_words(index: SearchIndex) -> DataFrame:
+    """The different ``words`` of each document in their order, without the common ones."""
     common = index.terms.where(F.col("doc_count") > _COMMON_SHARE * index.doc_total.scalar())
     common = WordTable(common.select(F.col("term").alias("word"), F.lit(1).alias("value")))
     text = F.concat_ws(" ", *SEARCHED_COLUMNS)
     telling = F.filter(F.array_distinct(tokens(text)), lambda word: common.value_of(word).isNull())
-    words = common.attach(spread(index.texts), text).select(telling.alias("words"))
-    placed = words.select("words", F.posexplode_outer("words").alias("place", "word"))
-    near = placed.select("word", F.explode(F.slice("words", F.col("place") + 2, _REACH)))
-    pair = F.least(*near.columns).alias("term"), F.greatest(*near.columns).alias("related")
-    return near.groupBy(*pair).count()
+    return common.attach(spread(index.texts), text).select(telling.alias("words"))
 
 
 def widened_terms(relations: DataFrame, queries: DataFrame) -> DataFrame:

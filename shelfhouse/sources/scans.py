@@ -1,12 +1,18 @@
 """Choices that depend on how much data lies under a scan."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 TINY_SCAN_BYTES = 64 << 10
 SMALL_SCAN_BYTES = 128 << 20
+# So much stored text fits in memory even when it has become a row for each word.
+PORTION_BYTES = 6 << 20
 
 _BYTES_WORTH_A_TASK = 256 << 10
 _FULL_TASK_BYTES = 64 << 20
+# What Spark reports for rows that it cannot size.
+_UNKNOWN_BYTES = (1 << 63) - 1
 
 
 def _estimated_bytes(scan: DataFrame) -> int:
@@ -24,14 +30,30 @@ def is_small(scan: DataFrame) -> bool:
     return _estimated_bytes(scan) < SMALL_SCAN_BYTES
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether all scans under ``rows`` are small together.
+def _scanned_bytes(rows: DataFrame) -> int:
+    """The size of all scans under ``rows`` together.
 
     Spark sizes a join as the product of its sides, so its estimate says little about derived rows.
     """
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
-    return sum(sizes) < SMALL_SCAN_BYTES
+    return sum(int(scans.apply(number).stats().sizeInBytes()) for number in range(scans.size()))
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all scans under ``rows`` are small together."""
+    return _scanned_bytes(rows) < SMALL_SCAN_BYTES
+
+
+def portions(rows: DataFrame) -> int:
+    """The number of tasks for a step that multiplies ``rows`` and then sorts or groups them.
+
+    Spark sizes a task by the bytes that it reads, not by what they become. This number grows with
+    the scans under ``rows``, so that the memory of a task does not. It also fills idle cores.
+    """
+    size, cores = _scanned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(rows.sparkSession)
+    return max(1, min(cores, size // _BYTES_WORTH_A_TASK), math.ceil(size / PORTION_BYTES))
 
 
 def fits_broadcast(scan: DataFrame) -> bool:

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfhouse.model import BOOK_RECORD
 from shelfhouse.sources.inputs import INPUT_SCHEMAS
+from shelfhouse.sources.scratch import materialize
 
 HEADER = ",".join(BOOK_RECORD.names)
 
@@ -36,6 +37,14 @@ def frame(spark: SparkSession, rows: list, name: str = "raw_books") -> DataFrame
     return spark.createDataFrame(_arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
+def made_up_books(spark: SparkSession, count: int) -> DataFrame:
+    """Stored records with the ids from 0 to ``count``, each of 20 words drawn from 500 by hash."""
+    words = "transform(sequence(1, 20), n -> concat('word', pmod(hash(id, n), 500)))"
+    description = f"array_join({words}, ', ') AS description"
+    records = spark.range(0, count, 1, 1).selectExpr("id AS book_id", description)
+    return materialize(records.to(BOOK_RECORD))
+
+
 def write_inputs(folder: Path, **tables: list) -> str:
     """Write a folder of all input tables. Those that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
