@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.columns import comparable_columns, unused_name
 from shelfhouse.sources.scans import fits_broadcast, is_small, reads_little, shuffle_partitions
+from shelfhouse.sources.scratch import materialize
 
 # For the hash of each hot key, the number of parts that its rows are dealt into.
 Salts = Mapping[int, int]
@@ -84,6 +85,23 @@ def join_dimension(
     return join_salted(rows, dimension, key, _count_salts(rows, key), how)
 
 
+def join_gathered(
+    rows: DataFrame, dimension: DataFrame, key: str, group: str, tasks: int
+) -> DataFrame:
+    """An inner ``join_dimension`` whose result lies in ``tasks`` parts, each ``group`` in one.
+
+    This is for a dimension with many rows per key. If its keys can be broadcast, rows without a
+    match are never shuffled. If all of it can, the others are moved before it multiplies them.
+    """
+    keys, fits = dimension.select(key), fits_broadcast(dimension)
+    keys = keys if fits else materialize(keys.distinct())
+    if fits_broadcast(keys):
+        rows = join_dimension(rows, keys, key, "left_semi")
+    if fits:
+        return join_dimension(rows.repartition(tasks, group), dimension, key)
+    return join_dimension(rows, dimension, key).repartition(tasks, group)
+
+
 def join_totals(
     rows: DataFrame, totals: DataFrame, key: str, how: str = "inner", salts: Salts | None = None
 ) -> DataFrame:

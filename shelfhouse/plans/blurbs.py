@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfhouse.functions.digests import text_digest
 from shelfhouse.functions.text import tokens
-from shelfhouse.operators.joins import join_dimension
+from shelfhouse.operators.joins import join_dimension, join_gathered
 from shelfhouse.operators.keys import with_keys
 from shelfhouse.operators.ranking import RANK, ascending, descending, first_per_group, top_per_group
+from shelfhouse.sources.scans import portions
 from shelfhouse.sources.scratch import materialize
 
 _SUBJECTS = 3
@@ -110,13 +111,14 @@ def _supports(nouns: DataFrame) -> DataFrame:
     return tested.where(evidence >= _LEAST_EVIDENCE).select("word", "theme", "leads")
 
 
-def _themes(weighed: DataFrame, key_words: DataFrame) -> DataFrame:
+def _themes(weighed: DataFrame, key_words: DataFrame, tasks: int) -> DataFrame:
     """The ``theme`` of each text that has one: the broadest of those with the most support."""
     nouns = weighed.where(~F.col("is_name")).join(key_words, "text_id")
     is_subject = F.array_contains("subjects", F.col("word")).alias("is_subject")
     lead = F.get("subjects", 0).alias("theme")
     nouns = materialize(nouns.select("text_id", "word", "text_share", is_subject, lead))
-    votes = join_dimension(nouns.drop("theme"), materialize(_supports(nouns)), "word")
+    supports = materialize(_supports(nouns))
+    votes = join_gathered(nouns.drop("theme"), supports, "word", "text_id", tasks)
     tallies = votes.groupBy("text_id", "theme").agg(
         F.count("*").alias("supporters"),
         F.count_if(F.col("is_subject")).alias("subjects"),
@@ -148,12 +150,15 @@ def with_written_summary(books: DataFrame) -> DataFrame:
     described = books.where(description.isNotNull()).select("digest", "title", "description")
     texts = first_per_group(described, ["digest"], ascending("title"))
     texts = materialize(with_keys(texts, "text_id"))
-    uses = materialize(_word_uses(texts.repartition("text_id")))
+    tasks = portions(texts)
+    uses = materialize(_word_uses(texts.repartition(tasks, "text_id")))
     weighed = join_dimension(uses, materialize(_vocabulary(texts, uses)), "word")
     weighed = weighed.withColumn("weight", F.col("salience") * (1 + F.log("uses")))
+    weighed = weighed.repartition(tasks, "text_id")
     key_words = materialize(_key_words(weighed))
 
-    themed = key_words.join(_themes(weighed, key_words), "text_id", "left").join(texts, "text_id")
+    themes = _themes(weighed, key_words, tasks)
+    themed = key_words.join(themes, "text_id", "left").join(texts, "text_id")
     sentences = materialize(themed.select("digest", _sentence().alias("sentence")))
     summary = F.when(F.isnotnull("digest"), F.coalesce("sentence", F.lit("")))
     summarised = join_dimension(books, sentences, "digest", "left")

@@ -76,6 +76,12 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def small_portions(monkeypatch):
+    """A few hundred books are as much as one task should take apart into words."""
+    monkeypatch.setattr("shelfhouse.sources.scans.PORTION_BYTES", 16 << 10, raising=False)
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The physical plan of everything that is written as Parquet during the test."""
