@@ -7,6 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfhouse.sources.scans import portions
+
 HASHED_FEATURES = 1 << 16
 # Training ends when twenty more passes lower the loss by less than this share of where it began.
 TOLERANCE = 1e-3
@@ -29,12 +31,16 @@ def with_pooled_features(
 ) -> DataFrame:
     """One row per ``key``, with the ``features`` of the terms of all its rows together.
 
-    Terms are hashed before they are pooled, so a key has a bounded number whatever its rows.
+    Terms are hashed before they are pooled, so a key has a bounded number whatever its rows. They
+    are pooled per input partition first, so the rows of a hot key never meet in one task. Rows are
+    shuffled whole, and a task takes only one portion of them apart into terms.
     """
-    hashed = F.pmod(F.xxhash64("term"), F.lit(8 * size))
-    used = rows.select(key, F.explode_outer(F.array_distinct(terms)).alias("term"))
-    pooled = used.select(key, hashed.alias("term")).distinct().groupBy(key)
-    pooled = pooled.agg(F.collect_list("term").alias("pooled"))
+    tasks, hashed = portions(rows), F.pmod(F.xxhash64("term"), F.lit(8 * size))
+    parts = rows.withColumn("_part", F.spark_partition_id()).repartition(tasks, key, "_part")
+    used = parts.select(key, "_part", F.explode_outer(F.array_distinct(terms)).alias("term"))
+    partial = used.groupBy(key, "_part").agg(F.collect_set(hashed).alias("pooled"))
+    met = partial.repartition(tasks, key).select(key, F.explode("pooled").alias("term"))
+    pooled = met.groupBy(key).agg(F.collect_set("term").alias("pooled"))
     return with_features(pooled, F.col("pooled"), size).drop("pooled")
 
 

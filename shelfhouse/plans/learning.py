@@ -13,7 +13,7 @@ from shelfhouse.functions.text import marked_negations, tokens
 from shelfhouse.operators.joins import join_dimension, narrowed_to
 from shelfhouse.operators.regression import fit_ridge, with_features, with_pooled_features
 from shelfhouse.plans import records
-from shelfhouse.sources.scans import spread
+from shelfhouse.sources.scans import portions
 from shelfhouse.sources.scratch import materialize
 
 _SENTIMENT_PENALTY = 2.0
@@ -66,10 +66,12 @@ def _rating_examples(books: DataFrame) -> DataFrame:
         F.concat_ws(":", F.lit("language:"), "language_code"),
     )
     terms = F.concat(tokens(F.concat_ws(" ", "title", "description")), context)
-    described = with_pooled_features(spread(books), "book_id", terms)
+    described = with_pooled_features(books, "book_id", terms)
     rating = F.col("average_rating")
     rated = books.where(rating.between(*records.RATING_SCALE)).groupBy("book_id")
-    return described.join(rated.agg(exact_mean(rating).alias("known_rating")), "book_id", "left")
+    known = rated.agg(exact_mean(rating).alias("known_rating"))
+    # Dealt out like the features, the ratings go to them, and no vector is shuffled.
+    return described.join(known.repartition(portions(books), "book_id"), "book_id", "left")
 
 
 def _bylines(books: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfhouse.operators.regression import with_pooled_features
 from shelfhouse.plans import blurbs
 from shelfhouse.sources.scratch import materialize
 from tests.builders import made_up_books
@@ -30,3 +31,16 @@ def test_summaries_count_words_in_portions(spark, monkeypatch):
         return next(table for table in stored if "phrase_ends" in table.columns)
 
     assert_bounded(spark, word_uses)
+
+
+def test_features_are_pooled_in_portions(spark):
+    terms = F.split("description", ", ")
+    assert_bounded(spark, lambda books: materialize(with_pooled_features(books, "book_id", terms)))
+
+
+def test_the_terms_of_one_key_are_pooled_across_partitions(spark):
+    def features(partitions):
+        rows = spark.range(0, 200, 1, partitions).withColumn("key", F.lit(1))
+        return with_pooled_features(rows, "key", F.array(F.col("id") % 70)).collect()
+
+    assert features(8) == features(1)
