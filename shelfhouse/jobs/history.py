@@ -2,51 +2,97 @@
 
 The table also keeps the changes that changed nothing. One of them becomes a version when a late
 change takes its place just before it.
+
+A merge writes only the books that it concerns. It appends their whole revised histories under the
+next ``revision``, and readers take each book's latest one. The table is rewritten without the
+superseded rows once merges have doubled it, so writing stays in proportion to what changed.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfhouse.jobs.catalogue import VALUES, precedence
 from shelfhouse.model import BOOK_RECORD, INT, TIME, columns
-from shelfhouse.operators.joins import split_by_keys
+from shelfhouse.operators.joins import join_dimension, join_totals, narrowed_to, split_by_keys
 from shelfhouse.operators.ranking import first_per_group
 from shelfhouse.plans import records
 from shelfhouse.plans.history import with_versions
 from shelfhouse.sources.scratch import materialize, release
-from shelfhouse.sources.warehouse import Table, Warehouse
+from shelfhouse.sources.warehouse import FIRST_LOAD, Table, Warehouse
 
 _CHANGE = columns(BOOK_RECORD, delivery_no=INT, changed_at=TIME)
-BOOK_HISTORY = Table("silver", "book_history", columns(_CHANGE, version_no=INT, valid_to=TIME))
+BOOK_HISTORY = Table(
+    "silver", "book_history", columns(_CHANGE, version_no=INT, valid_to=TIME, revision=INT)
+)
 
 
-def _store(warehouse: Warehouse, changes: DataFrame, untouched: DataFrame | None = None) -> None:
-    winners = first_per_group(records.identified(changes), ["book_id", "changed_at"], precedence())
-    winners = materialize(winners)
-    rows = with_versions(winners)
-    warehouse.replace(BOOK_HISTORY, rows if untouched is None else untouched.unionByName(rows))
-    release(winners)
+def _winners(changes: DataFrame) -> DataFrame:
+    return first_per_group(records.identified(changes), ["book_id", "changed_at"], precedence())
 
 
 def build_history(warehouse: Warehouse, books: DataFrame) -> None:
-    """Create or reset the history from the first load, whose records have no time."""
-    _store(warehouse, books.select(BOOK_RECORD.names).to(_CHANGE))
+    """Create or reset the history from the first load, whose records have no time.
+
+    Each book then has one version, which is still open, so there are no periods to work out.
+    """
+    winners = _winners(books.select(BOOK_RECORD.names).to(_CHANGE))
+    versions = winners.withColumn("version_no", F.lit(1))
+    warehouse.replace(BOOK_HISTORY, versions.to(BOOK_HISTORY.schema))
 
 
 def merge_changes(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Put each delivered change in its place by time. Order and repetition do not matter.
 
-    Books that the deliveries cannot concern are copied over without being shuffled.
+    Books that the deliveries do not concern stay where they are.
     """
-    concerned, untouched = split_by_keys(warehouse.read(BOOK_HISTORY), deliveries, "book_id")
-    _store(warehouse, concerned.to(_CHANGE).union(deliveries.to(_CHANGE)), untouched)
+    warehouse.add_columns(BOOK_HISTORY, columns(revision=INT))
+    sent = deliveries.to(_CHANGE)
+    books = sent.select("book_id").distinct()
+    books = materialize(books.join(_latest_revisions(warehouse), "book_id", "left"))
+    stored = narrowed_to(warehouse.read(BOOK_HISTORY), books, "book_id")
+    concerned = join_dimension(stored, books, "book_id").where(_is_latest())
+    winners = materialize(_winners(concerned.to(_CHANGE).union(sent)))
+
+    revision = len(warehouse.loads(BOOK_HISTORY))
+    revised = with_versions(winners).withColumn("revision", F.lit(revision))
+    warehouse.append_once(BOOK_HISTORY, f"revision_{revision}", revised)
+    release(books)
+    release(winners)
+    if _merged(warehouse).count() > warehouse.read(BOOK_HISTORY, [FIRST_LOAD]).count():
+        warehouse.replace(BOOK_HISTORY, _live(warehouse).to(BOOK_HISTORY.schema))
+
+
+def _merged(warehouse: Warehouse) -> DataFrame:
+    """The rows that merges have appended. All others have a null ``revision``."""
+    if loads := warehouse.loads(BOOK_HISTORY)[1:]:
+        return warehouse.read(BOOK_HISTORY, loads)
+    return warehouse.spark.range(0).to(BOOK_HISTORY.schema)
+
+
+def _latest_revisions(warehouse: Warehouse) -> DataFrame:
+    return _merged(warehouse).groupBy("book_id").agg(F.max("revision").alias("latest"))
+
+
+def _is_latest() -> Column:
+    return F.col("revision").eqNullSafe(F.col("latest"))
+
+
+def _live(warehouse: Warehouse) -> DataFrame:
+    """The table without superseded rows. Books that no merge can have revised are not shuffled."""
+    rows = warehouse.read(BOOK_HISTORY)
+    if len(warehouse.loads(BOOK_HISTORY)) > 1:
+        latest = _latest_revisions(warehouse)
+        revised, untouched = split_by_keys(rows, latest, "book_id")
+        revised = join_totals(revised, latest, "book_id", "left").where(_is_latest())
+        rows = untouched.unionByName(revised.drop("latest"))
+    return rows.drop("revision")
 
 
 def book_versions(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     """Every version with its period, or only those that held at ``as_of``, a time in UTC."""
-    versions = warehouse.read(BOOK_HISTORY).where(F.isnotnull("version_no"))
+    versions = _live(warehouse).where(F.isnotnull("version_no"))
     if as_of is not None:
         time = F.lit(as_of.isoformat()).cast(TIME)
         has_begun = F.isnull("changed_at") | (F.col("changed_at") <= time)

@@ -3,7 +3,9 @@
 import random
 from datetime import datetime, timedelta
 
-from shelfhouse.jobs.history import book_versions, build_history, merge_changes
+import pytest
+
+from shelfhouse.jobs.history import BOOK_HISTORY, book_versions, build_history, merge_changes
 from shelfhouse.queries.increments import book_change_history
 from shelfhouse.queries.increments_sql import BOOK_CHANGE_HISTORY
 from tests.builders import book, frame, write_inputs
@@ -48,3 +50,27 @@ def test_many_changes_within_and_across_hours(spark, tmp_path, monkeypatch):
     ]
     folder = write_inputs(tmp_path, raw_books=[book(1), book(4)], incoming_books=changes)
     assert_matches_sql(book_change_history(spark, folder), folder, BOOK_CHANGE_HISTORY)
+
+
+@pytest.mark.parametrize("small_scan_bytes", [0, 1 << 30])
+def test_a_merge_writes_only_the_books_it_concerns(spark, warehouse, monkeypatch, small_scan_bytes):
+    monkeypatch.setattr("shelfhouse.sources.scans.SMALL_SCAN_BYTES", small_scan_bytes)
+
+    def rows_written(title, when):
+        before = set(warehouse.read(BOOK_HISTORY).inputFiles())
+        sent = [book(book_id, title=title, delivery_no=1, changed_at=when) for book_id in (0, None)]
+        merge_changes(warehouse, frame(spark, sent, "incoming_books"))
+        return spark.read.parquet(*set(warehouse.read(BOOK_HISTORY).inputFiles()) - before).count()
+
+    def periods():
+        return book_versions(warehouse).select("book_id", "version_no", "valid_to", "title")
+
+    build_history(warehouse, frame(spark, [book(number, title="Old") for number in range(7)]))
+    assert [rows_written("Old", day(20)), rows_written("Late", day(10))] == [2, 3]
+    expected = [(0, 1, day(10), "Old"), (0, 2, day(20), "Late"), (0, 3, None, "Old")]
+    expected += [(number, 1, None, "Old") for number in range(1, 7)]
+    assert_same_rows(periods(), expected)
+
+    # This replay doubles the table, which is then rewritten without its superseded rows.
+    assert rows_written("Old", day(20)) == warehouse.read(BOOK_HISTORY).count() == len(expected)
+    assert_same_rows(periods(), expected)
