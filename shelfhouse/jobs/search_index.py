@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfhouse.model import DOUBLE, INT, LONG, TEXT, columns
 from shelfhouse.operators.joins import narrowed_to
 from shelfhouse.plans import search, search_json, semantic_search
-from shelfhouse.sources.scans import portions, spread
+from shelfhouse.sources.scans import portions
 from shelfhouse.sources.scratch import materialize
 from shelfhouse.sources.warehouse import Table, Warehouse
 
@@ -29,8 +29,12 @@ RELATIONS = Table(
 
 
 def _postings(documents: DataFrame) -> DataFrame:
-    """Postings stay with their documents, so no term is hot. Sorting lets scans skip most."""
-    return search.postings(spread(documents)).sortWithinPartitions("term")
+    """Postings stay with their documents, so no term is hot. Sorting lets scans skip most.
+
+    A task sorts the postings of one portion of the documents, however many there are in all.
+    """
+    dealt = documents.repartition(portions(documents), "book_id")
+    return search.postings(dealt).sortWithinPartitions("term")
 
 
 def build_index(warehouse: Warehouse, books: DataFrame) -> None:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfhouse.jobs import search_index
 from shelfhouse.operators.regression import with_pooled_features
 from shelfhouse.plans import blurbs
 from shelfhouse.sources.scratch import materialize
@@ -44,3 +45,11 @@ def test_the_terms_of_one_key_are_pooled_across_partitions(spark):
         return with_pooled_features(rows, "key", F.array(F.col("id") % 70)).collect()
 
     assert features(8) == features(1)
+
+
+def test_postings_are_sorted_in_portions(spark, warehouse):
+    def postings(books):
+        search_index.build_index(warehouse, books)
+        return warehouse.read(search_index.POSTINGS)
+
+    assert_bounded(spark, postings)
