@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfhouse.functions.text import term_counts, tokens
-from shelfhouse.operators.joins import join_dimension, join_totals
+from shelfhouse.operators.joins import join_dimension, join_gathered, join_totals
 from shelfhouse.operators.ranking import (
     ascending,
     descending,
@@ -20,6 +20,7 @@ from shelfhouse.operators.ranking import (
     top_per_group,
 )
 from shelfhouse.plans import records
+from shelfhouse.sources.scans import portions
 from shelfhouse.sources.scratch import materialize
 
 SEARCHED_COLUMNS = ("title", "authors", "description")
@@ -131,7 +132,8 @@ class SearchIndex:
         share = F.col("weight") * (_K1 + 1) * count / (count + _K1 * (1 - _B + _B * length))
         score = F.sum(F.floor(share * _SCORE_UNITS + 0.5)) / _SCORE_UNITS
         # Stored, the terms have a known size, and go to the postings unless they are very many.
-        matches = join_dimension(entries, materialize(weighted), "term")
+        weighted = materialize(weighted)
+        matches = join_gathered(entries, weighted, "term", "book_id", portions(entries))
         return matches.groupBy("query_id", "book_id").agg(score.alias("score"))
 
     def best(self, scores: DataFrame, limit: int | DataFrame) -> DataFrame:

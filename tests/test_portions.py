@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfhouse.jobs import search_index
 from shelfhouse.operators.regression import with_pooled_features
 from shelfhouse.plans import blurbs
+from shelfhouse.plans.search import query_table, query_terms
 from shelfhouse.sources.scratch import materialize
 from tests.builders import made_up_books
 
@@ -53,3 +54,15 @@ def test_postings_are_sorted_in_portions(spark, warehouse):
         return warehouse.read(search_index.POSTINGS)
 
     assert_bounded(spark, postings)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_matches_are_scored_in_portions(spark, warehouse, monkeypatch, broadcast):
+    monkeypatch.setattr("shelfhouse.operators.joins.fits_broadcast", lambda _: broadcast)
+
+    def scores(books):
+        search_index.build_index(warehouse, books)
+        wanted = query_terms(query_table(spark, [f"word{n} word{n + 1}" for n in range(9)]))
+        return materialize(search_index.open_index(warehouse).scores(wanted))
+
+    assert_bounded(spark, scores)
