@@ -48,12 +48,13 @@ def portions(rows: DataFrame) -> int:
     """The number of tasks for a step that multiplies ``rows`` and then sorts or groups them.
 
     Spark sizes a task by the bytes that it reads, not by what they become. This number grows with
-    the scans under ``rows``, so that the memory of a task does not. It also fills idle cores.
+    the scans under ``rows``, so that the memory of a task does not. It also fills idle cores. It is
+    never 1, because Spark would then drop the later shuffles and run those steps in one task too.
     """
     size, cores = _scanned_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     if size >= _UNKNOWN_BYTES:
         return shuffle_partitions(rows.sparkSession)
-    return max(1, min(cores, size // _BYTES_WORTH_A_TASK), math.ceil(size / PORTION_BYTES))
+    return max(2, min(cores, size // _BYTES_WORTH_A_TASK), math.ceil(size / PORTION_BYTES))
 
 
 def fits_broadcast(scan: DataFrame) -> bool:
