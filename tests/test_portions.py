@@ -66,3 +66,12 @@ def test_matches_are_scored_in_portions(spark, warehouse, monkeypatch, broadcast
         return materialize(search_index.open_index(warehouse).scores(wanted))
 
     assert_bounded(spark, scores)
+
+
+def test_a_refresh_sorts_its_postings_in_portions(spark, warehouse):
+    def added_postings(books):
+        search_index.build_index(warehouse, books.limit(1))
+        search_index.refresh_index(warehouse, books, "later")
+        return warehouse.read(search_index.POSTINGS, ["later"])
+
+    assert_bounded(spark, added_postings)
